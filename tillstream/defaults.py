@@ -8,6 +8,9 @@ AS_OF = datetime(2026, 5, 8, 12, tzinfo=UTC)
 RAW_RETENTION = timedelta(days=90)
 METRIC_RETENTION = timedelta(days=15)
 
+# Replaced files stay this long, so that readers who have already listed them can finish.
+READER_GRACE = timedelta(hours=1)
+
 # A longer pause than this ends a visit.
 VISIT_GAP = timedelta(minutes=30)
 

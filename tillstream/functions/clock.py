@@ -23,14 +23,6 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def from_micros(since_epoch: int) -> datetime:
-    """The instant that many microseconds after the epoch, kept within the years 1 to 9999."""
-    try:
-        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
-    except OverflowError:
-        return in_utc(datetime.min if since_epoch < 0 else datetime.max)
-
-
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
@@ -39,6 +31,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(in_utc(moment))
 
 
+def on_days(first_day: date, last_day: date, moment: str = "timestamp") -> Column:
+    """Whether ``moment`` is on one of those UTC days, in a form that reaches a Parquet scan."""
+    return (F.col(moment) >= midnight(first_day)) & (F.col(moment) < midnight(last_day + DAY))
+
+
 def floor_div(value: Column, width: int) -> Column:
     """Whole-number division that rounds down for negative values too."""
     return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
@@ -66,6 +63,11 @@ def utc_day(moment: Column | str = "timestamp") -> Column:
     return F.date_from_unix_date(slot(moment, DAY).cast("int"))
 
 
+def days_touched(start: Column | str, end: Column | str) -> Column:
+    """The UTC days from that of ``start`` to that of ``end``, as an array."""
+    return F.sequence(utc_day(start), utc_day(end))
+
+
 def hour_of_day(moment: Column | str) -> Column:
     return F.pmod(slot(moment, HOUR), F.lit(24)).cast("int")
 

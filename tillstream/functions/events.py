@@ -31,6 +31,10 @@ def is_identified() -> Column:
     return F.col("user_id") != ""
 
 
+def has_user_and_product() -> Column:
+    return is_identified() & F.col("product_id").isNotNull()
+
+
 def count_of(event_type: str) -> Column:
     return F.count_if(is_type(event_type))
 

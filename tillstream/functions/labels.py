@@ -31,7 +31,7 @@ def unescape(text: Column) -> Column:
     """Undo ``escape``. Splitting at escaped backslashes keeps them out of the other escapes."""
     pieces = F.split(text, r"\\\\")
     plain = F.transform(pieces, lambda piece: _swap(_swap(piece, '\\"', '"'), "\\n", "\n"))
-    return F.array_join(plain, "\\")
+    return F.when(text.contains("\\"), F.array_join(plain, "\\")).otherwise(text)
 
 
 def _swap(text: Column, old: str, new: str) -> Column:

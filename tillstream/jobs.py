@@ -69,8 +69,10 @@ JOBS = {
         dashboard.consumer_lag_total,
         dashboard.health_snapshot,
         scraping.scrape_to_samples,
+        scraping.scrape_to_dashboard,
         scraping.metrics_exposition,
         scraping.scrape_gaps,
+        scraping.target_uptime,
         topic.topic_partition_audit,
         topic.payload_field_profile,
         arrivals.arrival_delay_quantiles,

@@ -1,4 +1,4 @@
-"""The four marts: what each counts, and how it is stored.
+"""The stored aggregates: the four marts, and the counters that the ingest keeps about itself.
 
 Each definition serves the bulk build, the stream, the merge and the rebuild alike.
 """
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_day, utc_hour
+from tillstream.functions.columns import named
 from tillstream.functions.events import FUNNEL_STEPS, count_of, sales_measures
 from tillstream.functions.sketches import user_counter
 from tillstream.schemas import FUNNEL_MEASURES, SALES_MEASURES
+from tillstream.sources.payloads import STAGES, stage_counts
+from tillstream.storage.layout import Layout, by_day, by_month
 from tillstream.storage.summary import Summary
-from tillstream.storage.table import Layout, by_day, by_month
 
 _MONTHLY = by_month("event_month", "event_date")
 
@@ -25,17 +27,17 @@ def _daily_events(events: DataFrame) -> DataFrame:
 
 
 def _category_sales(events: DataFrame) -> DataFrame:
-    name = F.coalesce(F.max("category_name"), F.lit("")).alias("category_name")
-    keys = [utc_day().alias("event_date"), "category_id"]
     # Summing per name first keeps the pass over the events a hash aggregation; a maximum of
     # strings would make Spark sort them.
     per_name = (
         events.where(F.col("category_id").isNotNull())
-        .groupBy(*keys, "category_name")
+        .groupBy(utc_day().alias("event_date"), "category_id", "category_name")
         .agg(*sales_measures())
     )
-    sums = [F.sum(measure).alias(measure) for measure in SALES_MEASURES]
-    return per_name.groupBy("event_date", "category_id").agg(name, *sums)
+    return per_name.groupBy("event_date", "category_id").agg(
+        F.coalesce(F.max("category_name"), F.lit("")).alias("category_name"),
+        *(F.sum(measure).alias(measure) for measure in SALES_MEASURES),
+    )
 
 
 def _brand_sales(events: DataFrame) -> DataFrame:
@@ -48,6 +50,16 @@ def _funnel_steps(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_hour().alias("event_hour")).agg(*counts)
 
 
+def _stage_traffic(decoded: DataFrame) -> DataFrame:
+    hourly = decoded.groupBy(utc_hour("broker_ts").alias("broker_hour")).agg(*stage_counts())
+    stages, received = [], F.col("messages")
+    for stage in STAGES:
+        counts = {"received": received, "sent": received - F.col(stage), "dropped": F.col(stage)}
+        stages.append(F.struct(F.lit(stage).alias("stage"), *named(counts)))
+        received = counts["sent"]
+    return hourly.select("broker_hour", F.inline(F.array(*stages)))
+
+
 DAILY_EVENTS = Summary(
     "daily_events_summary",
     Layout(
@@ -67,7 +79,7 @@ DAILY_EVENTS = Summary(
 CATEGORY_STATS = Summary(
     "category_stats",
     Layout(
-        {"event_date": "date", "category_id": "string", "category_name": "string", **SALES_MEASURES},
+        {"event_date": "date", "category_id": "string", "category_name": "string"} | SALES_MEASURES,
         order=("event_date", "category_id"),
         split=_MONTHLY,
     ),
@@ -77,7 +89,7 @@ CATEGORY_STATS = Summary(
 BRAND_STATS = Summary(
     "brand_stats",
     Layout(
-        {"event_date": "date", "brand": "string", **SALES_MEASURES},
+        {"event_date": "date", "brand": "string"} | SALES_MEASURES,
         order=("event_date", "brand"),
         split=_MONTHLY,
     ),
@@ -87,7 +99,7 @@ BRAND_STATS = Summary(
 CONVERSION_FUNNEL = Summary(
     "conversion_funnel",
     Layout(
-        {"event_hour": "timestamp", **FUNNEL_MEASURES},
+        {"event_hour": "timestamp"} | FUNNEL_MEASURES,
         order=("event_hour",),
         split=by_day("event_date", "event_hour"),
     ),
@@ -96,11 +108,28 @@ CONVERSION_FUNNEL = Summary(
 
 MARTS = (DAILY_EVENTS, CATEGORY_STATS, BRAND_STATS, CONVERSION_FUNNEL)
 
+# Unlike the marts, this is computed from all decoded messages, valid or not.
+STAGE_COUNTERS = Summary(
+    "stage_counters",
+    Layout(
+        {
+            "broker_hour": "timestamp",
+            "stage": "string",
+            "received": "bigint",
+            "sent": "bigint",
+            "dropped": "bigint",
+        },
+        order=("broker_hour", "stage"),
+        split=by_day("broker_date", "broker_hour"),
+    ),
+    _stage_traffic,
+)
+
 
-def sketch_user_lists(increments: DataFrame) -> DataFrame:
-    """Daily mart rows that list their ``user_ids``, converted to the stored form with a sketch."""
+def sketch_user_lists(increments: DataFrame, *keys: str) -> DataFrame:
+    """Daily mart rows that list their ``user_ids``, summed per ``keys`` in the stored form."""
     listed = increments.select("*", F.posexplode_outer("user_ids").alias("index", "user_id"))
     on_first_row = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("event_count"))
-    return listed.groupBy("batch_id", *DAILY_EVENTS.key).agg(
+    return listed.groupBy(*keys).agg(
         F.sum(on_first_row).alias("event_count"), user_counter().alias("unique_users")
     )

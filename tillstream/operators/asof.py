@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ def asof_join(
 
     No candidate pairs are formed. Both sides are sorted together within each key and hour, and an
     hour's last candidate is carried on to the hours after it. ``left`` should be aggregated
-    already, so that copies of one row do not pile up in one hour.
+    already, so that copies of one row do not pile up in one hour. Rows with a null key are dropped.
     """
     position = F.unix_micros(moment) * (-1 if forward else 1)
     candidates = (
@@ -42,10 +44,11 @@ def asof_join(
     probes = left.select(
         *keys, (position - int(strict)).alias("_at"), F.struct(*carried_along).alias("_row")
     )
-    # Both uses of the timeline need the same columns and filters, so they share one shuffle.
+    # With no null among the join keys, both uses of the timeline get the same plan and one shuffle.
     hour = F.coalesce(floor_div(F.col("_at"), micros(HOUR)), F.lit(0))
     timeline = (
         probes.unionByName(candidates, allowMissingColumns=True)
+        .where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
         .withColumn("_hour", hour)
         .repartition(*keys, "_hour")
     )

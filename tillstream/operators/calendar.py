@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, micros, slot, utc_day
+from tillstream.functions.clock import HOUR, days_touched, micros, slot
 
 
 def every_day(rows: DataFrame, day: str) -> DataFrame:
     """The column ``day`` with each date from the first in ``rows`` to the last."""
-    span = rows.agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day))).alias("_days"))
-    return span.select(F.explode("_days").alias(day)).select(F.date_from_unix_date(day).alias(day))
+    span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    return span.select(F.explode("days").alias(day))
 
 
-def every_hour(bounds: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """The start of each hour from ``first`` to ``last``, which are read from a one-row frame."""
-    span = bounds.select(first.alias("_first"), last.alias("_last")).where("_first <= _last")
-    day_numbers = F.sequence(F.unix_date(utc_day("_first")), F.unix_date(utc_day("_last")))
-    days = span.select("*", F.explode(day_numbers).alias("_day"))
-    first_hour = F.greatest(F.col("_day") * 24, slot("_first", HOUR))
-    last_hour = F.least(F.col("_day") * 24 + 23, slot("_last", HOUR))
-    hours = days.select(F.explode(F.sequence(first_hour, last_hour)).alias("_hour"))
-    return hours.select(F.timestamp_micros(F.col("_hour") * micros(HOUR)).alias(name))
+def every_hour(span: DataFrame, name: str) -> DataFrame:
+    """The start of each hour that a span touches, given as one row of its first and last moment."""
+    days = span.toDF("first", "last").where("first <= last")
+    days = days.withColumn("day", F.explode(days_touched("first", "last")))
+    first_hour = F.greatest(F.unix_date("day") * 24, slot("first", HOUR))
+    last_hour = F.least(F.unix_date("day") * 24 + 23, slot("last", HOUR))
+    hours = days.select(F.explode(F.sequence(first_hour, last_hour)).alias("hour"))
+    return hours.select(F.timestamp_micros(F.col("hour") * micros(HOUR)).alias(name))

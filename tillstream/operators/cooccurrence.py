@@ -36,7 +36,7 @@ def top_companions(
     """For each ``item``, the ``count`` partners that share the most baskets with it.
 
     ``contents`` holds distinct rows of ``basket`` and a string ``item``; it is read several times.
-    The result has ``item``, ``partner``, ``together`` and ``place``; the smaller partner wins a tie.
+    The result has ``item``, ``partner``, ``together`` and ``place``. The smaller partner wins ties.
     """
     items = contents.agg(F.approx_count_distinct("item")).first()[0]
     cores = contents.sparkSession.sparkContext.defaultParallelism

@@ -6,12 +6,13 @@ the shared folder, so plans stay short and a lost executor costs only the curren
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
+from tillstream.operators.lookup import lookup_join
 from tillstream.session import materialize
 
 STEPS_PER_CHECK = 6
@@ -25,12 +26,10 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 def hops_from(edges: DataFrame, root: str) -> DataFrame:
     """Breadth-first search: ``node``, ``depth`` and smallest predecessor ``via`` of all reached."""
-    no_node = F.lit(None).cast("string")
-    start = edges.sparkSession.range(1, numPartitions=1)
-    frontier = start.select(F.lit(root).alias("node"), F.lit(0).alias("depth"), no_node.alias("via"))
-    levels = [frontier]
+    start = {"node": F.lit(root), "depth": F.lit(0), "via": F.lit(None).cast("string")}
+    frontier = edges.sparkSession.range(1, numPartitions=1).select(named(start))
+    reached = frontier
     for depth in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
         frontier = materialize(
             edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
@@ -40,9 +39,9 @@ def hops_from(edges: DataFrame, root: str) -> DataFrame:
         )
         if frontier.isEmpty():
             return reached
-        if len(levels) == LEVELS_PER_CHECKPOINT:
-            levels = [materialize(reached.repartition("node"))]
-        levels.append(frontier)
+        reached = reached.unionByName(frontier)
+        if depth % LEVELS_PER_CHECKPOINT == 0:
+            reached = materialize(reached.repartition("node"))
 
 
 def accumulate_flow(
@@ -52,7 +51,9 @@ def accumulate_flow(
 
     ``seeds`` has ``node`` and a non-negative ``seed`` for every node. The seeds are pushed along
     the edges step by step and what arrives is added up; the flow must die away in the long run.
-    Once it shrinks by a steady factor, the rest is a geometric series and is added in one go.
+    Once it shrinks by a steady factor, the rest is a geometric series and is added in one go. The
+    factor is taken over two steps, because visitors go back and forth between pages.
+
     There is no step limit: the loop ends when every node's estimated relative error is within
     ``tolerance``. A node that no seed reaches gets exactly 0.
     """
@@ -61,17 +62,17 @@ def accumulate_flow(
         for _ in range(STEPS_PER_CHECK):
             state = _push(routes, state)
         state = materialize(state)
-        flow, earlier_flow = state.agg(F.sum("flow"), F.sum("earlier_flow")).first()
+        flow, earlier_flow = state.agg(F.sum("flow"), F.sum("two_steps_ago")).first()
         if not flow:
             return state.select("node", "total")
         decay = flow / earlier_flow
         if decay >= 1:
             continue
-        estimate = F.col("total") + F.col("flow") * (decay / (1 - decay))
-        residual = F.abs(F.col("flow") - F.col("earlier_flow") * decay) / (1 - decay)
-        worst = state.agg(F.max(F.try_divide(residual, F.col("total")))).first()[0]
-        # A residual is passed on for as long as flow travels, which the steps so far indicate.
-        if worst * (steps + 1 / (1 - decay)) <= tolerance:
+        estimate = F.col("total") + (F.col("flow") + F.col("one_step_ago")) * (decay / (1 - decay))
+        residual = F.abs(F.col("flow") - F.col("two_steps_ago") * decay) / (1 - decay)
+        worst = state.agg(F.max(F.try_divide(residual, estimate))).first()[0]
+        # A residual is passed on for as long as flow travels: the steps so far, and the tail's.
+        if worst * (steps + 2 / (1 - decay)) <= tolerance:
             return state.select("node", estimate.alias("total"))
 
 
@@ -83,32 +84,31 @@ def _routes(edges: DataFrame, seeds: DataFrame, edges_per_lane: int) -> tuple[Da
     lanes = F.ceil(F.count("*") / edges_per_lane).cast("int").alias("lanes")
     widths = edges.groupBy(F.col("source").alias("node")).agg(lanes)
     nodes = materialize(seeds.join(widths, "node", "left").fillna({"lanes": 1}))
-    onward = edges.join(nodes.select(F.col("node").alias("source"), "lanes"), "source").select(
-        "source", F.pmod(F.hash("target"), "lanes").alias("lane"), "target", "weight"
-    )
-    home = nodes.select(
-        F.col("node").alias("source"),
-        F.lit(0).alias("lane"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("weight"),
+    hubs = nodes.where("lanes > 1").select(F.col("node").alias("source"), "lanes")
+    lane = F.coalesce(F.pmod(F.hash("target"), "lanes"), F.lit(0)).alias("lane")
+    onward = lookup_join(edges, hubs, ["source"]).select(
+        "source", lane, "target", "weight", F.lit(False).alias("home")
     )
-    routes = onward.withColumn("home", F.lit(False)).union(home.withColumn("home", F.lit(True)))
-    state = nodes.select("node", "lanes", F.col("seed").alias("total"), F.col("seed").alias("flow"))
-    return materialize(routes), state
+    home = nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(True))
+    start = {"total": F.col("seed"), "flow": F.col("seed"), "one_step_ago": F.lit(0.0)}
+    return materialize(onward.union(home)), nodes.withColumns(start)
 
 
 def _push(routes: DataFrame, state: DataFrame) -> DataFrame:
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    senders = state.select(F.col("node").alias("source"), lane, "lanes", "total", "flow")
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("home"), F.col(column)))
+
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    senders = state.withColumnRenamed("node", "source").withColumn("lane", lane)
     arriving = F.sum(F.col("weight") * F.col("flow"))
-    kept = {name: F.max(F.when(F.col("home"), F.col(name))) for name in ("lanes", "total", "flow")}
     return (
         routes.join(senders, ["source", "lane"])
         .groupBy(F.col("target").alias("node"))
         .agg(
-            kept["lanes"].alias("lanes"),
-            (kept["total"] + arriving).alias("total"),
+            own("lanes").alias("lanes"),
+            (own("total") + arriving).alias("total"),
             arriving.alias("flow"),
-            kept["flow"].alias("earlier_flow"),
+            own("flow").alias("one_step_ago"),
+            own("one_step_ago").alias("two_steps_ago"),
         )
     )

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT = 32 * 2**20
-LANES = 32
+LANES = 64
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per ``key``, to every fact.
+    """Add the columns of ``lookup``, which has one row per ``keys``, to every fact.
 
     The lookup is measured first and broadcast only if its rows, written as JSON, take at most
     ``broadcast_limit`` bytes. A larger one is shuffled, with each key's facts spread over several
@@ -20,7 +22,7 @@ def lookup_join(
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_limit:
-        return facts.join(F.broadcast(lookup), key, "left")
+        return facts.join(F.broadcast(lookup), list(keys), "left")
     spread = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), F.lit(LANES)))
     copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    return spread.join(copies.hint("merge"), [key, "_lane"], "left").drop("_lane")
+    return spread.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")

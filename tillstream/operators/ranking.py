@@ -22,7 +22,7 @@ def top_per_group(
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str], weight: Column
+    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str], weight: Column
 ) -> DataFrame:
     """Add each group's ``running`` and ``total`` weight, with rows sorted by ``band``, ``order``.
 

@@ -92,13 +92,15 @@ def runs(
     )
 
 
-def with_context(rows: DataFrame, moment: str, reach: timedelta) -> DataFrame:
+def with_context(
+    rows: DataFrame, moment: str, reach: timedelta, width: timedelta = HOUR
+) -> DataFrame:
     """Add a ``slot`` column to partition a window by, so that it can look ``reach`` far.
 
     A negative reach looks back. Rows that a neighbouring slot needs are copied into it with
     ``is_context`` set, and should be dropped once the window has been computed.
     """
-    width = max(HOUR, abs(reach))
+    width = max(width, abs(reach))
     home, neighbour = slot(moment, width), slot(shifted(moment, -reach), width)
     slots = F.when(home == neighbour, F.array(home)).otherwise(F.array(home, neighbour))
     copies = rows.select("*", F.posexplode(slots).alias("is_context", "slot"))

@@ -35,12 +35,13 @@ def dominant_users(events: DataFrame, percent: float = 1) -> DataFrame:
     At most ``100 / percent`` users can have that much, so only each day's leaders are compared
     with the day's total.
     """
-    dated = events.select(utc_day().alias("event_date"), "user_id")
-    per_user = dated.groupBy("event_date", "user_id").agg(F.count("*").alias("events"))
+    per_user = events.groupBy(utc_day().alias("event_date"), "user_id").agg(
+        F.count("*").alias("events")
+    )
     leaders = top_per_group(per_user, ["event_date"], [F.desc("events")], math.ceil(100 / percent))
-    days = dated.groupBy("event_date").agg(F.count("*").alias("day_events"))
-    heavy = leaders.join(days, "event_date").where(F.col("events") * 100 >= F.col("day_events") * percent)
-    return heavy.drop("place")
+    days = per_user.groupBy("event_date").agg(F.sum("events").alias("day_events"))
+    is_heavy = F.col("events") * 100 >= F.col("day_events") * percent
+    return leaders.join(days, "event_date").where(is_heavy).drop("place")
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import sum_where
 from tillstream.sources.dataset import read_table
 from tillstream.sources.payloads import PAYLOAD_FIELDS, json_kind, with_document
 
@@ -17,7 +18,7 @@ def partition_spread(messages: DataFrame) -> DataFrame:
         F.max("msg_offset").alias("last_offset"),
         F.sum(F.coalesce(F.length("payload"), F.lit(0))).alias("payload_bytes"),
     )
-    keyed, messages_of_key = F.col("message_key").isNotNull(), F.col("messages")
+    keyed, size = F.col("message_key").isNotNull(), F.col("messages")
     first, last, total = F.min("first_offset"), F.max("last_offset"), F.sum("messages")
     return per_key.groupBy("msg_partition").agg(
         total.alias("messages"),
@@ -25,17 +26,17 @@ def partition_spread(messages: DataFrame) -> DataFrame:
         last.alias("last_offset"),
         (last - first + 1 - total).alias("missing_offsets"),
         F.sum("payload_bytes").alias("payload_bytes"),
-        F.sum(F.when(keyed, 0).otherwise(messages_of_key)).alias("null_keys"),
+        sum_where(~keyed, "messages").alias("null_keys"),
         F.count("message_key").alias("distinct_keys"),
-        F.min_by("message_key", F.when(keyed, F.struct(-messages_of_key, "message_key"))).alias("top_key"),
-        F.max(F.when(keyed, messages_of_key).otherwise(0)).alias("top_key_messages"),
+        F.min_by("message_key", F.when(keyed, F.struct(-size, "message_key"))).alias("top_key"),
+        F.max(F.when(keyed, size).otherwise(0)).alias("top_key_messages"),
     )
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON kind: how often and when senders used it."""
-    members = F.try_variant_get("document", "$", "map<string, variant>")
-    fields = with_document(messages).select("broker_ts", F.explode(members).alias("field_name", "value"))
+    members = F.explode(F.try_variant_get("document", "$", "map<string, variant>"))
+    fields = with_document(messages).select("broker_ts", members.alias("field_name", "value"))
     usage = fields.groupBy("field_name", json_kind(F.col("value")).alias("kind")).agg(
         F.count("*").alias("messages"),
         F.min("broker_ts").alias("first_seen"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_day
-from tillstream.functions.events import PRODUCT_VIEW, is_identified, is_type
+from tillstream.functions.events import PRODUCT_VIEW, has_user_and_product, is_identified, is_type
 from tillstream.functions.sketches import user_sample
 from tillstream.operators.cooccurrence import top_companions
 from tillstream.session import materialize
@@ -22,7 +22,7 @@ def viewed_together(events: DataFrame, count: int = 10) -> DataFrame:
 
     ``confidence`` is the share of such baskets with the product that also hold the partner.
     """
-    views = events.where(is_type(PRODUCT_VIEW) & is_identified() & F.col("product_id").isNotNull())
+    views = events.where(is_type(PRODUCT_VIEW) & has_user_and_product())
     basket = F.concat_ws(" ", F.unix_date(utc_day()), "user_id").alias("basket")
     contents = materialize(views.select(basket, F.col("product_id").alias("item")).distinct())
     return top_companions(contents, count).join(contents.groupBy("item").count(), "item").select(
@@ -55,10 +55,9 @@ def shared_audiences(events: DataFrame) -> DataFrame:
         )
 
     pairs = side("a", "b").join(side("b", "a"), ["block_a", "block_b"]).where("brand_a < brand_b")
-    shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
-    return pairs.select(
-        "brand_a", "brand_b", "users_a", "users_b", F.least(shared, "users_a", "users_b").alias("shared_users")
-    )
+    overlap = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
+    shared = F.least(overlap, "users_a", "users_b").alias("shared_users")
+    return pairs.select("brand_a", "brand_b", "users_a", "users_b", shared)
 
 
 def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def rolling_actives(events: DataFrame) -> DataFrame:
         *(F.sum(F.when(age < days, users)).alias(f"active_{days}d") for days in ACTIVE_PERIODS),
         F.sum(F.when((age == 0) & F.col("is_new"), users)).alias("new_users"),
     )
-    return every_day(groups, "day").join(daily, "day", "left").fillna(0).withColumnRenamed("day", "event_date")
+    filled = every_day(groups, "day").join(daily, "day", "left").fillna(0)
+    return filled.withColumnRenamed("day", "event_date")
 
 
 def weekly_cohorts(events: DataFrame) -> DataFrame:
@@ -64,9 +65,12 @@ def weekly_cohorts(events: DataFrame) -> DataFrame:
 
 
 def profiles(events: DataFrame) -> DataFrame:
-    """One row per known user, in one shuffle: a user's partial state grows with the number of
-    days, categories and devices, not with the number of events."""
-    return events.where(is_identified()).groupBy("user_id").agg(
+    """One row per known user, in one shuffle.
+
+    A user's partial state grows with their days, categories and devices, not with their events.
+    """
+    known = events.where(is_identified())
+    return known.groupBy("user_id").agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.size(F.collect_set(utc_day())).cast("bigint").alias("active_days"),

@@ -7,53 +7,58 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import SECOND, micros, slot, utc_day
+from tillstream.functions.clock import SECOND, floor_div, micros, slot, utc_day
 from tillstream.functions.events import FUNNEL_STEPS, is_identified, is_type
 from tillstream.sources.dataset import read_table
 
 _REACHED = ("viewed_page", "viewed_product", "added_to_cart", "checked_out")
+_STEPS = len(FUNNEL_STEPS)
 _SLOT = timedelta(minutes=10)
+_MOST_THAT_MATTER = _STEPS * (_STEPS + 1) // 2
 
 
 def users_by_step(events: DataFrame) -> DataFrame:
     """Per day, the users who reached each step in order, and the mean time to the last.
 
-    Within ten minutes of one user, an event can only matter if it is the first of its step, or
-    the first after one that matters to the step before. That leaves at most ten instants per slot
+    Within ten minutes of one user, an event matters only if it lies on the earliest path from one
+    of the steps at which the user may have entered them. That leaves at most ten events per slot
     for the user's day to be worked out from, however busy the user is.
     """
-    at = F.unix_micros("timestamp")
     slots = (
         events.where(is_identified() & is_type(*FUNNEL_STEPS))
-        .groupBy("user_id", utc_day().alias("event_date"), slot("timestamp", _SLOT))
-        .agg(*(F.collect_set(F.when(is_type(step), at)).alias(step) for step in FUNNEL_STEPS))
+        .groupBy(slot("timestamp", _SLOT), utc_day().alias("event_date"), "user_id")
+        .agg(F.sort_array(F.collect_set(_mark())).alias("marks"))
     )
-    for before, step in zip((None, *FUNNEL_STEPS), FUNNEL_STEPS):
-        slots = slots.withColumn(step, _instants_that_matter(step, before))
+    paths = F.concat(*(_earliest_path(F.col("marks"), entry) for entry in range(_STEPS)))
+    that_matter = F.when(F.size("marks") > _MOST_THAT_MATTER, paths).otherwise(F.col("marks"))
+    whole_day = F.sort_array(F.flatten(F.collect_list(that_matter)))
+    days = slots.groupBy("event_date", "user_id").agg(_earliest_path(whole_day, 0).alias("path"))
 
-    days = slots.groupBy("user_id", "event_date").agg(
-        *(F.flatten(F.collect_list(step)).alias(step) for step in FUNNEL_STEPS)
-    )
-    for before, step in zip((None, *FUNNEL_STEPS), FUNNEL_STEPS):
-        days = days.withColumn(step, _first_after(step, F.col(before)) if before else F.array_min(step))
-
-    start, end = F.col(FUNNEL_STEPS[0]), F.col(FUNNEL_STEPS[-1])
+    start, end = (floor_div(F.get("path", step), _STEPS) for step in (0, _STEPS - 1))
     daily = days.groupBy("event_date").agg(
-        *(F.count(step).alias(name) for step, name in zip(FUNNEL_STEPS, _REACHED)),
+        *(F.count_if(F.size("path") > step).alias(name) for step, name in enumerate(_REACHED)),
         F.avg((end - start) / micros(SECOND)).alias("avg_seconds"),
     )
     return daily.where(F.col(_REACHED[0]) > 0)
 
 
-def _first_after(instants: str, moment: Column) -> Column:
-    return F.array_min(F.filter(instants, lambda instant: instant > moment))
+def _mark() -> Column:
+    """An event's time and step as one number.
+
+    Marks sort by time. At one instant the later step comes first, so that it does not follow on.
+    """
+    position = F.array_position(F.lit(list(FUNNEL_STEPS)), F.col("event_type"))
+    return F.unix_micros("timestamp") * _STEPS + (_STEPS - position)
+
+
+def _earliest_path(sorted_marks: Column, entry: int) -> Column:
+    """The first mark of step ``entry``, the first of the next step after it, and so on."""
 
+    def extend(path: Column, mark: Column) -> Column:
+        step = _STEPS - 1 - F.pmod(mark, F.lit(_STEPS))
+        return F.when(step == entry + F.size(path), F.concat(path, F.array(mark))).otherwise(path)
 
-def _instants_that_matter(step: str, before: str | None) -> Column:
-    kept = F.array(F.array_min(step))
-    if before:
-        kept = F.concat(kept, F.transform(before, lambda moment: _first_after(step, moment)))
-    return F.array_compact(kept)
+    return F.aggregate(sorted_marks, F.array().cast("array<bigint>"), extend)
 
 
 def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, SECOND, micros, micros_between, month_key, utc_day
+from tillstream.functions.columns import sum_where
 from tillstream.functions.events import (
     ADD_TO_CART,
     ADD_TO_WISHLIST,
@@ -16,6 +17,7 @@ from tillstream.functions.events import (
     REMOVE_FROM_CART,
     SEARCH,
     distinct_users,
+    has_user_and_product,
     is_identified,
     is_type,
     price_or_zero,
@@ -29,23 +31,26 @@ _USER_PRODUCT = ["user_id", "product_id"]
 
 
 def cart_outcomes(events: DataFrame, within: timedelta = timedelta(days=1)) -> DataFrame:
-    """Per day and category, the cart additions that were bought, removed or left ``within`` time."""
-    known = _about_products(events)
+    """Per day and category, the cart additions that were bought, removed or left in that time."""
+    known = events.where(has_user_and_product())
     additions = (
         known.where(is_type(ADD_TO_CART))
-        .groupBy(*_USER_PRODUCT, "timestamp", F.coalesce("category_id", F.lit(NO_CATEGORY)).alias("category_id"))
+        .fillna({"category_id": NO_CATEGORY})
+        .groupBy(*_USER_PRODUCT, "timestamp", "category_id")
         .agg(F.count("*").alias("adds"), F.sum(price_or_zero()).alias("worth"))
     )
     # False sorts first, so a checkout wins over a removal at the same instant.
-    endings = known.where(is_type(CHECKOUT, REMOVE_FROM_CART)).withColumn("was_removed", ~is_type(CHECKOUT))
-    settled = asof_join(additions, endings, _USER_PRODUCT, "was_removed", forward=True, within=within)
+    endings = known.where(is_type(CHECKOUT, REMOVE_FROM_CART))
+    endings = endings.withColumn("is_removal", is_type(REMOVE_FROM_CART))
+    ended = asof_join(additions, endings, _USER_PRODUCT, "is_removal", forward=True, within=within)
 
-    removed = F.col("was_removed")
-    outcomes = {"bought": ~removed, "removed": removed, "abandoned": removed.isNull()}
-    return settled.groupBy(utc_day().alias("event_date"), "category_id").agg(
+    is_removal = F.col("is_removal")
+    return ended.groupBy(utc_day().alias("event_date"), "category_id").agg(
         F.sum("adds").alias("cart_adds"),
-        *(F.sum(F.when(case, F.col("adds")).otherwise(0)).alias(name) for name, case in outcomes.items()),
-        F.sum(F.when(removed.isNull(), F.col("worth")).otherwise(0.0)).alias("abandoned_value"),
+        sum_where(~is_removal, "adds").alias("bought"),
+        sum_where(is_removal, "adds").alias("removed"),
+        sum_where(is_removal.isNull(), "adds").alias("abandoned"),
+        sum_where(is_removal.isNull(), "worth").alias("abandoned_value"),
     )
 
 
@@ -80,11 +85,13 @@ def leading_searches(
         .count()
     )
     checkouts = events.where(is_type(CHECKOUT) & is_identified()).withColumn("bought", F.lit(True))
-    followed = asof_join(searches, checkouts, ["user_id"], "bought", forward=True, strict=True, within=within)
+    followed = asof_join(
+        searches, checkouts, ["user_id"], "bought", forward=True, strict=True, within=within
+    )
     phrases = followed.groupBy(month_key(utc_day()).alias("month_key"), "phrase").agg(
         F.sum("count").alias("searches"),
         distinct_users().alias("users"),
-        F.sum(F.when(F.col("bought"), F.col("count")).otherwise(0)).alias("converted"),
+        sum_where(F.col("bought"), "count").alias("converted"),
     )
     leading = top_per_group(phrases, ["month_key"], [F.desc("searches"), "phrase"], count)
     return leading.select("month_key", "place", "phrase", "searches", "users", "converted")
@@ -92,13 +99,20 @@ def leading_searches(
 
 def fulfilled_wishes(events: DataFrame) -> DataFrame:
     """Per product: the users who wished for it, those who bought it later, and the median wait."""
-    known = _about_products(events)
-    wishes = known.where(is_type(ADD_TO_WISHLIST)).groupBy(_USER_PRODUCT).agg(F.min("timestamp").alias("timestamp"))
+    known = events.where(has_user_and_product())
+    wishes = (
+        known.where(is_type(ADD_TO_WISHLIST))
+        .groupBy(_USER_PRODUCT)
+        .agg(F.min("timestamp").alias("timestamp"))
+    )
     checkouts = known.where(is_type(CHECKOUT)).withColumn("bought_at", F.col("timestamp"))
     followed = asof_join(wishes, checkouts, _USER_PRODUCT, "bought_at", forward=True, strict=True)
-    waits = materialize(followed.select("product_id", micros_between("timestamp", "bought_at").alias("wait")))
+    wait = micros_between("timestamp", "bought_at").alias("wait")
+    waits = materialize(followed.select("product_id", wait))
 
-    counts = waits.groupBy("product_id").agg(F.count("*").alias("wishes"), F.count("wait").alias("fulfilled"))
+    counts = waits.groupBy("product_id").agg(
+        F.count("*").alias("wishes"), F.count("wait").alias("fulfilled")
+    )
     medians = exact_median(waits, ["product_id"], "wait", band_width=micros(10 * MINUTE))
     return counts.join(medians, "product_id", "left").select(
         *counts.columns,
@@ -107,10 +121,6 @@ def fulfilled_wishes(events: DataFrame) -> DataFrame:
     )
 
 
-def _about_products(events: DataFrame) -> DataFrame:
-    return events.where(is_identified() & F.col("product_id").isNotNull())
-
-
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of cart additions within a day, per category: bought, removed or abandoned."""
     return cart_outcomes(read_table(spark, data_dir, "raw_events"))

@@ -39,7 +39,11 @@ def sessions_by_day(events: DataFrame) -> DataFrame:
 
 def visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each known user's visits, numbered in time order, with their size and revenue."""
-    measures = {"events": F.lit(1), "purchases": is_type(CHECKOUT).cast("int"), "revenue": amount_paid()}
+    measures = {
+        "events": F.lit(1),
+        "purchases": is_type(CHECKOUT).cast("int"),
+        "revenue": amount_paid(),
+    }
     found = sessionize(_spans(events, measures), ["user_id"], gap, dict.fromkeys(measures, F.sum))
     return found.withColumnRenamed("session_no", "visit_no")
 
@@ -54,8 +58,8 @@ def entries_and_exits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
     hit = F.struct(at.alias("at"), page, "event_type")
     hits = {"first_hit": hit, "last_hit": hit, "exit": F.struct((-at).alias("at"), page)}
     spans = _spans(events.where(F.col("url").isNotNull()), hits)
-    found = sessionize(spans, ["user_id"], gap, {"first_hit": F.min, "last_hit": F.max, "exit": F.min})
-    ends = found.select(
+    extremes = {"first_hit": F.min, "last_hit": F.max, "exit": F.min}
+    ends = sessionize(spans, ["user_id"], gap, extremes).select(
         F.posexplode(F.array("first_hit.page", "exit.page")).alias("end", "page"),
         (F.col("first_hit") == F.col("last_hit")).alias("bounced"),
     )

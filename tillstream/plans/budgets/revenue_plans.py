@@ -11,11 +11,12 @@ from tillstream.session import cached, materialize, run_together, scratch_folder
 from tillstream.sources.dataset import read_table
 from tillstream.sources.uploads import PLAN_RECORDS, check_uploads, good_records, refusals
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.table import Layout, Table, by_month
+from tillstream.storage.layout import Layout, by_month
+from tillstream.storage.table import Table
 
 PLAN_KEY = ["plan_date", "brand"]
 _MONTHLY = by_month("plan_month", "plan_date")
-_FIGURE = {"plan_date": "date", "brand": "string", "planned_revenue": "double", "upload_id": "bigint"}
+_FIGURE = {name: PLAN_RECORDS[name] for name in (*PLAN_KEY, "planned_revenue", "upload_id")}
 
 RECORDS_LAYOUT = Layout(PLAN_RECORDS, order=PLAN_KEY, split=_MONTHLY)
 REFUSALS_LAYOUT = Layout(
@@ -73,12 +74,11 @@ class PlanBook:
 
     def apply(self, uploads: DataFrame) -> None:
         incoming = materialize(figures_by_file(uploads))
-        months = self.ledger.partitions_of(incoming)
-        self.ledger.append(incoming.join(self.ledger.read(months), [*PLAN_KEY, "upload_id"], "left_anti"))
-        mentioned = incoming.select(PLAN_KEY).distinct()
-        old = self.plan.read(months).join(mentioned, PLAN_KEY, "left_semi")
-        new = current_figures(self.ledger.read(months)).join(mentioned, PLAN_KEY, "left_semi")
-        self.plan.swap(old, new)
+        months = FIGURES_LAYOUT.partitions_of(incoming)
+        recorded = self.ledger.read(self.ledger.parts(months))
+        self.ledger.append(incoming.join(recorded, [*PLAN_KEY, "upload_id"], "left_anti"))
+        current = current_figures(self.ledger.read(self.ledger.parts(months)))
+        self.plan.upsert(current.join(incoming.select(PLAN_KEY).distinct(), PLAN_KEY, "left_semi"))
 
 
 def import_uploads(uploads: DataFrame, root: str | None) -> tuple[Table, Table]:

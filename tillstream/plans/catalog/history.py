@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import sum_where
 from tillstream.operators.sequences import runs
 from tillstream.sources.catalog import products
 from tillstream.sources.dataset import read_table
@@ -17,24 +18,20 @@ def disagreements(events: DataFrame, entries: DataFrame) -> DataFrame:
 
     Events are counted per combination of attributes before they meet the catalogue.
     """
-    variants = (
-        events.where(F.col("product_id").isNotNull()).groupBy("product_id", *_COMPARED.values()).count()
-    )
-    listed, count = F.col("listings").isNotNull(), F.coalesce("count", F.lit(0))
-    differing = [
-        F.sum(F.when(listed & ~F.col(column).eqNullSafe(F.col("listing")[column]), count).otherwise(0)).alias(name)
-        for name, column in _COMPARED.items()
-    ]
-    status = (
-        F.when(F.max("listings").isNull(), "not_listed")
-        .when(F.sum(count) == 0, "never_seen")
-        .otherwise("seen")
-    )
-    return variants.join(products(entries), "product_id", "full").groupBy("product_id").agg(
+    about_products = events.where(F.col("product_id").isNotNull())
+    variants = about_products.groupBy("product_id", *_COMPARED.values()).count()
+    both = variants.join(products(entries), "product_id", "full").fillna(0, ["count", "listings"])
+
+    def differs(column: str) -> Column:
+        return (F.col("listings") > 0) & ~F.col(column).eqNullSafe(F.col("listing")[column])
+
+    listings, seen = F.max("listings"), F.sum("count")
+    status = F.when(listings == 0, "not_listed").when(seen == 0, "never_seen").otherwise("seen")
+    return both.groupBy("product_id").agg(
         status.alias("status"),
-        F.coalesce(F.max("listings"), F.lit(0)).alias("listings"),
-        F.sum(count).alias("events"),
-        *differing,
+        listings.alias("listings"),
+        seen.alias("events"),
+        *(sum_where(differs(column), "count").alias(name) for name, column in _COMPARED.items()),
     )
 
 

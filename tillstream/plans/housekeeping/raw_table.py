@@ -27,31 +27,45 @@ def without_copies(events: DataFrame) -> DataFrame:
     """
     content = [name for name in RAW_EVENTS if name != "processed_at"]
     has_id = F.col("event_id") != ""
-    unique = events.where(has_id).groupBy(content).agg(
-        F.min("processed_at").alias("processed_at"), F.count("*").alias("copies")
+    unique = (
+        events.where(has_id)
+        .groupBy(content)
+        .agg(F.min("processed_at").alias("processed_at"), F.count("*").alias("copies"))
     )
     return unique.unionByName(events.where(~has_id).select(*RAW_EVENTS, F.lit(1).alias("copies")))
 
 
-def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_days(raw: DataFrame) -> DataFrame:
+    """Per stored day and event type: the rows, and the range of users and times among them."""
+    # Reducing to users first keeps the pass over the events a hash aggregation.
+    per_user = raw.groupBy(day_key("event_date").alias("day_key"), "event_type", "user_id").agg(
+        F.count("*").alias("rows"),
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+    )
+    return per_user.groupBy("day_key", "event_type").agg(
+        F.sum("rows").alias("row_count"),
+        F.min("user_id").alias("first_user"),
+        F.max("user_id").alias("last_user"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    )
+
+
+def compact_raw_table(spark: SparkSession, data_dir: str, shift_hours: int = 8) -> DataFrame:
     """Fill a raw table by several appends, compact it, and describe it by day and event type.
 
-    The events that were processed before noon and those after it are appended separately, as a
-    loader that runs twice a day would leave them.
+    There is one append for each shift of the day, by the time at which the events were processed,
+    which leaves several files per day.
     """
     events = read_table(spark, data_dir, "raw_events")
-    raw = Warehouse.at(spark, None).raw
-    before_noon = hour_of_day("processed_at") < 12
-    run_together(spark, [partial(raw.append, events.where(half)) for half in (before_noon, ~before_noon)])
+    raw = Warehouse(spark).raw
+    hour = hour_of_day("processed_at")
+    shifts = [hour.between(start, start + shift_hours - 1) for start in range(0, 24, shift_hours)]
+    run_together(spark, [partial(raw.append, events.where(shift)) for shift in shifts])
     raw.compact()
     raw.purge()
-    return raw.read().groupBy(day_key("event_date").alias("day_key"), "event_type").agg(
-        F.count("*").alias("row_count"),
-        F.min("user_id").alias("first_user"),
-        F.max("user_id").alias("last_user"),
-        F.min("timestamp").alias("first_event"),
-        F.max("timestamp").alias("last_event"),
-    )
+    return describe_days(raw.read())
 
 
 def raw_json_lines_export(

@@ -23,7 +23,7 @@ def raw_retention_90d(
 ) -> DataFrame:
     """Remove raw events once they are 90 days old; report each day's rows before and after."""
     events = read_table(spark, data_dir, "raw_events")
-    raw = Warehouse.at(spark, None).raw
+    raw = Warehouse(spark).raw
     report = _store_and_expire(events, raw, "timestamp", first_kept_event(as_of, keep))
     return report.select(day_key("day").alias("day_key"), *report.columns[1:])
 
@@ -33,7 +33,7 @@ def metrics_retention_15d(
 ) -> DataFrame:
     """Remove samples older than 15 days; report each day's and metric's rows before and after."""
     samples = read_table(spark, data_dir, "metric_samples")
-    metrics = Warehouse.at(spark, None).metrics
+    metrics = Warehouse(spark).metrics
     report = _store_and_expire(samples, metrics, "ts", first_kept_sample(as_of, keep), "metric")
     return report.withColumnRenamed("day", "sample_date")
 
@@ -42,7 +42,7 @@ def marts_survive_retention(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep: timedelta = RAW_RETENTION
 ) -> DataFrame:
     """Load events, fill two marts and expire old raw rows. The marts keep every month's totals."""
-    warehouse = Warehouse.at(spark, None)
+    warehouse = Warehouse(spark)
     warehouse.insert(read_table(spark, data_dir, "raw_events"), marts=(DAILY_EVENTS, BRAND_STATS))
     expire(warehouse.raw, "timestamp", first_kept_event(as_of, keep))
     warehouse.raw.purge()
@@ -70,8 +70,8 @@ def _store_and_expire(
     table.purge()
     before = rows.select(moment, *keys, F.lit(False).alias("kept"))
     after = table.read().select(moment, *keys, F.lit(True).alias("kept"))
-    kept = F.col("kept")
-    return before.union(after).groupBy(utc_day(moment).alias("day"), *keys).agg(
+    both, kept = before.union(after), F.col("kept")
+    return both.groupBy(utc_day(moment).alias("day"), *keys).agg(
         F.count_if(~kept).alias("rows_before"),
         F.count_if(kept).alias("rows_after"),
         F.min(F.when(kept, F.col(moment))).alias("oldest_kept"),

@@ -33,6 +33,4 @@ def conversion_funnel(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _build(spark: SparkSession, data_dir: str, out_dir: str | None, summary: Summary) -> DataFrame:
-    mart = Warehouse.at(spark, out_dir).mart(summary)
-    mart.build(read_table(spark, data_dir, "raw_events"))
-    return mart.read()
+    return Warehouse(spark, out_dir).mart(summary).build(read_table(spark, data_dir, "raw_events"))

@@ -22,11 +22,12 @@ def reconcile_funnel(funnel_mart: DataFrame, events: DataFrame) -> DataFrame:
     stored = funnel_mart.select("event_hour", *FUNNEL_MEASURES, F.lit(True).alias("in_mart"))
     recounted = CONVERSION_FUNNEL.increments(events).withColumn("in_mart", F.lit(False))
     in_mart, total = F.col("in_mart"), sum(map(F.col, FUNNEL_MEASURES))
-    surpluses = [F.sum(F.when(in_mart, F.col(name)).otherwise(-F.col(name))) for name in FUNNEL_MEASURES]
-    hourly = stored.unionByName(recounted).groupBy("event_hour").agg(
+    sign = F.when(in_mart, 1).otherwise(-1)
+    both = stored.unionByName(recounted)
+    hourly = both.groupBy("event_hour").agg(
         F.sum(F.when(in_mart, total)).alias("mart_total"),
         F.sum(F.when(~in_mart, total)).alias("raw_total"),
-        F.greatest(*(surplus != 0 for surplus in surpluses)).alias("differs"),
+        F.greatest(*(F.sum(sign * F.col(name)) != 0 for name in FUNNEL_MEASURES)).alias("differs"),
     )
     daily = hourly.groupBy(utc_day("event_hour").alias("event_date")).agg(
         F.sum("mart_total").alias("mart_total"),
@@ -48,17 +49,17 @@ def upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the months that they fall into are rewritten. ``origin`` tells whether a key was
     'stored', is 'new', or 'both'.
     """
-    mart = Warehouse.at(spark, None).mart(BRAND_STATS)
+    mart = Warehouse(spark).mart(BRAND_STATS)
     mart.table.append(BRAND_STATS.merge(read_table(spark, data_dir, "brand_increments")))
     before = mart.table.read()
     late = materialize(BRAND_STATS.increments(read_table(spark, data_dir, "raw_events")))
     mart.upsert(late, Batch("late-events", 0))
 
     key = list(BRAND_STATS.key)
-    sources = before.select(*key, F.lit(1).alias("source")).union(late.select(*key, F.lit(2)))
-    origin = F.when(F.count("*") > 1, "both").when(F.max("source") == 1, "stored").otherwise("new")
-    origins = sources.groupBy(key).agg(origin.alias("origin"))
-    return mart.read().join(origins, key)
+    stored_keys = before.select(*key, F.lit("stored").alias("origin"))
+    all_keys = stored_keys.union(late.select(*key, F.lit("new")))
+    origin = F.when(F.count("*") > 1, "both").otherwise(F.max("origin")).alias("origin")
+    return mart.read().join(all_keys.groupBy(key).agg(origin), key)
 
 
 def rebuild_mart_days(
@@ -72,7 +73,7 @@ def rebuild_mart_days(
 
     Days whose raw rows are due to expire are refused, logged and left as they are.
     """
-    warehouse = Warehouse.at(spark, None)
+    warehouse = Warehouse(spark)
     mart = warehouse.mart(CATEGORY_STATS)
     mart.table.append(CATEGORY_STATS.merge(read_table(spark, data_dir, "category_increments")))
     events = read_table(spark, data_dir, "raw_events")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import month_key, utc_day
+from tillstream.functions.columns import named
 from tillstream.functions.events import ALL
 from tillstream.marts import (
     BRAND_STATS,
@@ -25,11 +26,13 @@ def users_by_month(daily_mart: DataFrame) -> DataFrame:
 
     Sketches are united, so a user who was active on many days, types or devices counts once.
     """
-    totals = [F.sum("event_count").alias("event_count"), F.hll_union_agg("unique_users").alias("unique_users")]
-    month = month_key("event_date").alias("month_key")
-    monthly = daily_mart.groupBy(month, "event_type", "device").agg(*totals)
-    subtotals = [["month_key", *kept] for kept in (["event_type", "device"], ["event_type"], ["device"], [])]
-    rolled_up = monthly.groupingSets(subtotals, "month_key", "event_type", "device").agg(*totals)
+    totals = named(
+        {"event_count": F.sum("event_count"), "unique_users": F.hll_union_agg("unique_users")}
+    )
+    keys = ["month_key", "event_type", "device"]
+    monthly = daily_mart.withColumn("month_key", month_key("event_date")).groupBy(keys).agg(*totals)
+    subtotals = [keys, ["month_key", "event_type"], ["month_key", "device"], ["month_key"]]
+    rolled_up = monthly.groupingSets(subtotals, *keys).agg(*totals)
     counted = rolled_up.withColumn("unique_users", F.hll_sketch_estimate("unique_users"))
     return counted.fillna(ALL, ["event_type", "device"])
 
@@ -50,7 +53,8 @@ def daily_conversion(funnel_mart: DataFrame) -> DataFrame:
 
 def merge_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily mart to one row per key, adding event counts and uniting the users."""
-    increments = sketch_user_lists(read_table(spark, data_dir, "daily_increments"))
+    listing_users = read_table(spark, data_dir, "daily_increments")
+    increments = sketch_user_lists(listing_users, "batch_id", *DAILY_EVENTS.key)
     return _store_and_merge(increments, DAILY_EVENTS, drop_zero_rows=False)
 
 
@@ -71,7 +75,8 @@ def merge_funnel_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique users per month, type and device from the daily mart, which outlives the raw rows."""
-    return users_by_month(sketch_user_lists(read_table(spark, data_dir, "daily_increments")))
+    listing_users = read_table(spark, data_dir, "daily_increments")
+    return users_by_month(sketch_user_lists(listing_users, *DAILY_EVENTS.key))
 
 
 def funnel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +84,11 @@ def funnel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_conversion(read_table(spark, data_dir, "funnel_increments"))
 
 
-def _store_and_merge(increments: DataFrame, summary: Summary, drop_zero_rows: bool = True) -> DataFrame:
-    mart = Warehouse.at(increments.sparkSession, None).mart(summary)
+def _store_and_merge(
+    increments: DataFrame, summary: Summary, drop_zero_rows: bool = True
+) -> DataFrame:
+    """The data folder is never changed, so the increments are merged in a mart of their own."""
+    mart = Warehouse(increments.sparkSession).mart(summary)
     mart.table.append(increments)
     mart.merge_all(drop_zero_rows)
     mart.table.purge()

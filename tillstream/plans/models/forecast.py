@@ -21,26 +21,28 @@ def forecast_hours(hourly: DataFrame, start: date, days: int) -> DataFrame:
     """
     cutoff = midnight(start)
     past = hourly.where(F.col("event_hour") < cutoff)
-    earliest = past.agg(F.min("event_hour").alias("first"))
-    history = _in_week(every_hour(earliest, F.col("first"), instant(cutoff - HOUR), "event_hour"))
-    history = history.join(past, "event_hour", "left").fillna(0, ["events"])
+    known_span = past.agg(F.min("event_hour"), instant(cutoff - HOUR))
+    history = _hours_in_week(known_span).join(past, "event_hour", "left").fillna(0, ["events"])
 
     daily = history.groupBy("weekday", utc_day("event_hour")).agg(F.avg("events").alias("mean"))
     levels = daily.groupBy("weekday").agg(F.median("mean").alias("level"))
-    shape = history.join(levels, "weekday").groupBy("hour").agg(
+    levelled = history.join(levels, "weekday")
+    shape = levelled.groupBy("hour").agg(
         F.median(F.try_divide("events", "level")).alias("factor"), F.median("events").alias("usual")
     )
 
     one_row = hourly.sparkSession.range(1, numPartitions=1)
-    ahead = every_hour(one_row, instant(cutoff), instant(cutoff + timedelta(days) - HOUR), "event_hour")
+    ahead = one_row.select(instant(cutoff), instant(cutoff + timedelta(days) - HOUR))
     # A history shorter than a week has no level for some weekdays.
     forecast = F.coalesce(F.col("level") * F.col("factor"), "usual", F.lit(0.0))
-    joined = _in_week(ahead).join(levels, "weekday", "left").join(shape, "hour", "left")
+    joined = _hours_in_week(ahead).join(levels, "weekday", "left").join(shape, "hour", "left")
     return joined.select("event_hour", forecast.alias("forecast"))
 
 
-def _in_week(hours: DataFrame) -> DataFrame:
-    return hours.withColumns({"weekday": F.weekday(utc_day("event_hour")), "hour": hour_of_day("event_hour")})
+def _hours_in_week(span: DataFrame) -> DataFrame:
+    return every_hour(span, "event_hour").withColumns(
+        {"weekday": F.weekday(utc_day("event_hour")), "hour": hour_of_day("event_hour")}
+    )
 
 
 def traffic_forecast(

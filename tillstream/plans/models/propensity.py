@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.defaults import TRAINING_CUTOFF
-from tillstream.functions.clock import midnight, utc_day
+from tillstream.functions.clock import midnight, on_days, utc_day
 from tillstream.functions.events import ADD_TO_CART, CHECKOUT, count_of, is_identified, is_type
 from tillstream.session import materialize
 from tillstream.sources.dataset import read_table
@@ -28,15 +28,20 @@ def purchase_scores(events: DataFrame, cutoff: date, horizon_days: int = HORIZON
     user_days = (
         events.where(is_identified() & (F.col("timestamp") < midnight(cutoff)))
         .groupBy("user_id", F.datediff(F.lit(cutoff), utc_day()).alias("days_ago"))
-        .agg(F.count("*").alias("events"), count_of(ADD_TO_CART).alias("adds"), count_of(CHECKOUT).alias("buys"))
+        .agg(
+            F.count("*").alias("events"),
+            count_of(ADD_TO_CART).alias("adds"),
+            count_of(CHECKOUT).alias("buys"),
+        )
     )
     days_ago = F.col("days_ago")
+    bought_since = F.bool_or((days_ago <= horizon_days) & (F.col("buys") > 0))
     users = materialize(
         user_days.groupBy("user_id").agg(
             _features(days_ago).alias("now"),
             _features(days_ago - horizon_days).alias("then"),
             (F.max(days_ago) > horizon_days).alias("known_then"),
-            F.bool_or((days_ago <= horizon_days) & (F.col("buys") > 0)).cast("double").alias("label"),
+            bought_since.cast("double").alias("label"),
         )
     )
     examples = users.where("known_then").select(array_to_vector("then").alias("features"), "label")
@@ -64,9 +69,9 @@ def _features(age: Column) -> Column:
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Score every user known before the cutoff, beside whether they bought in the 30 days after."""
+    """Score every user known before the cutoff, beside whether they bought in the next 30 days."""
     events = read_table(spark, data_dir, "raw_events")
-    start, end = midnight(cutoff), midnight(cutoff + timedelta(HORIZON_DAYS))
-    in_horizon = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
-    buyers = events.where(is_type(CHECKOUT) & in_horizon).select("user_id", F.lit(True).alias("bought"))
-    return purchase_scores(events, cutoff).join(buyers.distinct(), "user_id", "left").fillna({"bought": False})
+    in_horizon = on_days(cutoff, cutoff + timedelta(HORIZON_DAYS - 1))
+    buyers = events.where(is_type(CHECKOUT) & in_horizon).groupBy("user_id").count()
+    compared = purchase_scores(events, cutoff).join(buyers, "user_id", "left")
+    return compared.select("user_id", "score", F.col("count").isNotNull().alias("bought"))

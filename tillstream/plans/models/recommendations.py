@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tillstream.defaults import TRAINING_CUTOFF
 from tillstream.functions.clock import midnight
-from tillstream.functions.events import NO_CATEGORY, is_identified
+from tillstream.functions.events import NO_CATEGORY, has_user_and_product
+from tillstream.operators.lookup import lookup_join
 from tillstream.operators.ranking import running_total, top_per_group
 from tillstream.session import materialize
 from tillstream.sources.dataset import read_table
 
 # Everybody's taste weighs as much as this many of a user's own contacts.
 PRIOR_CONTACTS = 3.0
+_OVERALL = "overall"
 _TIE_BANDS = 64
 
 
@@ -29,68 +31,62 @@ def suggestions(events: DataFrame, count: int = 10) -> DataFrame:
 
     Users are not scored against the catalogue. Within a category, and over the categories a user
     has not touched, the order is that of popularity. So a user with n contacts on such a chart
-    needs only its first n + ``count`` places, and the result is still exact.
+    needs only its first n + ``count`` places, and the result is still exact. A user's scores are
+    proportional to the chances.
     """
-    seen = events.where(is_identified() & F.col("product_id").isNotNull())
-    contacts = materialize(
-        seen.groupBy("user_id", "product_id").agg(F.max("category_id").alias("category_id"))
-    )
-    products = materialize(_products(contacts))
-    all_contacts = contacts.count()
-
-    per_category = materialize(
-        contacts.select("user_id", "product_id")
-        .join(products.select("product_id", "category_id"), "product_id")
-        .groupBy("user_id", "category_id")
-        .agg(F.count("*").alias("own"))
+    by_contact = events.where(has_user_and_product()).groupBy("product_id", "user_id")
+    contacts = materialize(by_contact.agg(F.max("category_id").alias("category_id")))
+    usual_category = F.coalesce(F.mode("category_id", deterministic=True), F.lit(NO_CATEGORY))
+    products = materialize(
+        contacts.groupBy("product_id").agg(
+            usual_category.alias("category_id"), F.count("*").alias("contacts")
+        )
     )
-    per_user = per_category.groupBy("user_id").agg(F.sum("own").alias("own_total"))
 
-    def places(contacts_there: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.col(contacts_there) + count)).alias("rank")
+    known = contacts.select("user_id", "product_id")
+    tastes = _on_charts(lookup_join(known, products, ["product_id"]))
+    tastes = tastes.groupBy("user_id", "chart").agg(F.count("*").alias("own"))
+    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("own") + count)))
+    charts = materialize(_charts(products, contacts.count()))
+    offered = lookup_join(wanted, charts, ["chart", "rank"]).where(F.col("product_id").isNotNull())
 
-    on_category_chart = per_category.select("*", places("own")).join(
-        products.withColumnRenamed("category_rank", "rank"), ["category_id", "rank"]
-    )
-    on_overall_chart = per_user.select("user_id", places("own_total")).join(
-        products.withColumnRenamed("overall_rank", "rank"), "rank"
-    )
-    # A product on both charts keeps the greater weight, which includes the user's own taste.
-    popularity = F.col("contacts")
-    prior = PRIOR_CONTACTS * popularity / all_contacts
-    taste = F.col("own") * popularity / F.col("category_contacts")
+    # A product on both of its charts keeps the greater score, which includes the user's taste.
+    score = F.col("prior") + F.col("own") * F.col("share")
     candidates = (
-        on_category_chart.select("user_id", "product_id", (prior + taste).alias("weight"))
-        .union(on_overall_chart.select("user_id", "product_id", prior))
+        offered.select("user_id", "product_id", score.alias("score"))
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.max("weight").alias("weight"))
-        .join(contacts, ["user_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_known"))
+        .where(~F.col("is_known"))
+    )
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count)
+    return best.select("user_id", "place", "product_id", "score")
+
+
+def _on_charts(rows: DataFrame) -> DataFrame:
+    """Each row twice: for the ``chart`` of its category, and for the overall one."""
+    charts = F.array(F.concat(F.lit("in "), "category_id"), F.lit(_OVERALL))
+    return rows.withColumn("chart", F.explode(charts))
+
+
+def _charts(products: DataFrame, all_contacts: int) -> DataFrame:
+    """Each product's ``rank`` on its charts, its ``prior``, and its ``share`` of its category."""
+    listed = _on_charts(products)
+    sizes = listed.groupBy("chart").agg(F.sum("contacts").alias("chart_contacts"))
+    ranked = running_total(listed, ["chart"], _popularity_band(), ["product_id"], F.lit(1))
+    share = F.col("contacts") / F.col("chart_contacts")
+    return lookup_join(ranked, sizes, ["chart"]).select(
+        "chart",
+        F.col("running").alias("rank"),
+        "product_id",
+        (PRIOR_CONTACTS * F.col("contacts") / all_contacts).alias("prior"),
+        F.when(F.col("chart") == _OVERALL, 0.0).otherwise(share).alias("share"),
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("weight"), "product_id"], count)
-    score = F.col("weight") / (F.col("own_total") + PRIOR_CONTACTS)
-    return best.join(per_user, "user_id").select("user_id", "place", "product_id", score.alias("score"))
 
 
-def _products(contacts: DataFrame) -> DataFrame:
-    """Each product's usual category, its contacts, and its rank in the category and overall."""
-    category = F.coalesce(F.mode("category_id", deterministic=True), F.lit(NO_CATEGORY))
-    products = materialize(
-        contacts.groupBy("product_id").agg(category.alias("category_id"), F.count("*").alias("contacts"))
-    )
-    # Most products share a few small counts, so ties are spread over several bands.
-    band = -F.col("contacts") * _TIE_BANDS + F.pmod(F.hash("product_id"), F.lit(_TIE_BANDS))
-
-    def ranks(chart: Column, name: str) -> DataFrame:
-        charted = products.withColumn("chart", chart)
-        ranked = running_total(charted, ["chart"], band, ["product_id"], F.lit(1))
-        return ranked.select("product_id", F.col("running").alias(name))
-
-    sizes = products.groupBy("category_id").agg(F.sum("contacts").alias("category_contacts"))
-    return (
-        products.join(sizes, "category_id")
-        .join(ranks(F.col("category_id"), "category_rank"), "product_id")
-        .join(ranks(F.lit(0), "overall_rank"), "product_id")
-    )
+def _popularity_band() -> Column:
+    """Most products share a few small counts, so ties are spread over several bands."""
+    return -F.col("contacts") * _TIE_BANDS + F.pmod(F.hash("product_id"), F.lit(_TIE_BANDS))
 
 
 def product_recommendations(

@@ -26,7 +26,9 @@ def segments(events: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, ACTIVITY)))
     points = materialize(users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY))
-    k_means = KMeans(k=count, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
+    k_means = KMeans(
+        k=count, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed
+    )
     model = k_means.fit(points.withColumn("features", point))
     return model.transform(users.withColumn("features", point)).drop("features")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SECOND, micros, utc_hour
+from tillstream.functions.columns import named, sum_where
 from tillstream.functions.labels import label_value, series_name
 from tillstream.operators.sequences import with_context
 from tillstream.plans.monitoring.series import (
@@ -27,23 +28,26 @@ def counter_rate(samples: DataFrame, metric: str, window: timedelta = RATE_WINDO
     """At each sample, the counter's increase per second over the ``window`` that ends there.
 
     The increase is divided by the time between the window's first and last sample, and is null
-    with only one. It is the difference of two running sums, so a sample costs the same however
-    many others its window holds.
+    with only one. With time cut into slots as long as the window, each window is the tail of one
+    slot and the head of the next. Both are running sums, so a sample costs the same however many
+    others its window holds.
     """
+    at, before = F.col("at"), F.col("is_context")
     timed = points(usable_samples(samples, metric)).withColumn("at", F.unix_micros("ts"))
-    in_order = Window.partitionBy("label_set", "slot").orderBy("at")
-    linked = with_context(timed, "ts", -window).withColumns(
-        {
-            "next_rise": rise(F.col("value"), F.lead("value").over(in_order)),
-            "next_at": F.lead("at").over(in_order),
-        }
+    two_slots = Window.partitionBy("slot", "label_set")
+    in_order = two_slots.orderBy(at)
+    head = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    tail = two_slots.orderBy(F.pmod(at, F.lit(micros(window))).desc())
+    sums = (
+        with_context(timed, "ts", -window, width=window)
+        .withColumn("next_rise", rise(F.col("value"), F.lead("value").over(in_order)))
+        .withColumn("head_rise", sum_where(~before, "next_rise").over(head))
+        .withColumn("head_start", F.min(F.when(~before, at)).over(head))
+        .withColumn("tail_rise", sum_where(before, "next_rise").over(tail))
+        .withColumn("tail_start", F.min(F.when(before, at)).over(tail))
     )
-    before_now = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    before_window = in_order.rangeBetween(Window.unboundedPreceding, -micros(window) - 1)
-    risen = F.sum("next_rise")
-    increase = risen.over(before_now) - F.coalesce(risen.over(before_window), F.lit(0.0))
-    first_at = F.coalesce(F.max("next_at").over(before_window), F.min("at").over(before_now))
-    rated = linked.withColumn("rate", F.try_divide(increase, (F.col("at") - first_at) / micros(SECOND)))
+    seconds = (at - F.coalesce("tail_start", "head_start")) / micros(SECOND)
+    rated = sums.withColumn("rate", F.try_divide(F.col("tail_rise") + F.col("head_rise"), seconds))
     return rated.where(~F.col("is_context")).select(
         series_name().alias("series"),
         "ts",
@@ -54,7 +58,7 @@ def counter_rate(samples: DataFrame, metric: str, window: timedelta = RATE_WINDO
 
 def hourly_increase(usable: DataFrame) -> DataFrame:
     """Each counter's ``increase`` per ``sample_hour``, from its previous sample however old."""
-    in_hour = Window.partitionBy(*SERIES, "sample_hour").orderBy("ts")
+    in_hour = Window.partitionBy("sample_hour", *SERIES).orderBy("ts")
     hours = (
         points(usable)
         .withColumn("sample_hour", utc_hour("ts"))
@@ -74,13 +78,10 @@ def hourly_increase(usable: DataFrame) -> DataFrame:
 def component_loss(samples: DataFrame) -> DataFrame:
     """Per hour and component, over all instances: events received, sent, failed and lost."""
     counters = {"received": RECEIVED, "sent": SENT, "errors": ERRORS}
-    component = F.coalesce(label_value("label_set", "component_id"), F.lit("")).alias("component_id")
-    sums = [
-        F.sum(F.when(F.col("metric") == metric, F.col("increase")).otherwise(0.0)).alias(name)
-        for name, metric in counters.items()
-    ]
+    component = F.coalesce(label_value("label_set", "component_id"), F.lit(""))
+    sums = {name: sum_where(F.col("metric") == of, "increase") for name, of in counters.items()}
     increases = hourly_increase(usable_samples(samples, *counters.values()))
-    totals = increases.groupBy("sample_hour", component).agg(*sums)
+    totals = increases.groupBy("sample_hour", component.alias("component_id")).agg(*named(sums))
     return totals.withColumn("lost", F.col("received") - F.col("sent"))
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.defaults import AS_OF
-from tillstream.functions.clock import floor_div, instant, micros, seconds_between, shifted, slot
+from tillstream.functions.clock import (
+    floor_div,
+    in_utc,
+    instant,
+    micros,
+    seconds_between,
+    shifted,
+    slot,
+)
 from tillstream.functions.labels import series_name
 from tillstream.operators.sequences import with_context
 from tillstream.plans.monitoring.series import (
@@ -26,6 +34,7 @@ from tillstream.plans.monitoring.series import (
     usable_samples,
 )
 from tillstream.sources.dataset import read_table
+from tillstream.storage.table import Table
 
 
 def total_over_time(
@@ -51,7 +60,9 @@ def total_over_time(
         .select(F.explode(F.sequence("tick", "last_tick")).alias("tick"), "value")
     )
     return held.groupBy(F.timestamp_micros(F.col("tick") * micros(step)).alias("ts")).agg(
-        F.count("*").alias("series_count"), F.sum("value").alias("total"), F.max("value").alias("peak")
+        F.count("*").alias("series_count"),
+        F.sum("value").alias("total"),
+        F.max("value").alias("peak"),
     )
 
 
@@ -84,6 +95,12 @@ def panels(samples: DataFrame, as_of: datetime) -> DataFrame:
     return rates.unionByName(totals.withColumn("series", F.lit("")))
 
 
+def stored_panels(samples: Table, as_of: datetime) -> DataFrame:
+    """``panels`` of a stored table, of which only the last day or two are opened."""
+    recent = samples.parts_between(in_utc(as_of - LOOKBACK).date(), in_utc(as_of).date())
+    return panels(samples.read(recent), as_of)
+
+
 def errors_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of all components' error counters, every 15 seconds."""
     totals = total_over_time(read_table(spark, data_dir, "metric_samples"), ERRORS)

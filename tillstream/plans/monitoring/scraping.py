@@ -1,27 +1,38 @@
-"""Getting samples from metric pages and back onto them, and finding the scrapes that are missing."""
+"""Getting samples from metric pages and back onto them, and finding the scrapes that failed."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import seconds_between
+from tillstream.defaults import AS_OF
+from tillstream.functions.clock import seconds_between, shifted, slot, utc_day
 from tillstream.functions.labels import label_set, series_name
-from tillstream.operators.sequences import runs
+from tillstream.plans.monitoring.dashboard import stored_panels
 from tillstream.plans.monitoring.series import RATE_WINDOW, latest, usable_samples
 from tillstream.schemas import METRIC_SAMPLES
 from tillstream.session import materialize, scratch_folder
-from tillstream.sources.dataset import read_table
-from tillstream.sources.metric_pages import parse_pages, sample_line
+from tillstream.sources.dataset import read_table, stream_table
+from tillstream.sources.metric_pages import TARGET_LABELS, parse_pages, sample_line
 from tillstream.storage.table import Table
+from tillstream.streaming.runner import UNTIL_DRAINED, finish, start_stream
 from tillstream.warehouse import METRICS_LAYOUT
 
 SCRAPED_LAYOUT = replace(METRICS_LAYOUT, columns={**METRIC_SAMPLES, "scrape_id": "bigint"})
 
 
+def store_pages(pages: DataFrame, root: str | None) -> Table:
+    """Append the samples of a stream of pages to a table. A later run adds only the new pages."""
+    root = root or scratch_folder(pages.sparkSession, "scrapes")
+    table = Table(pages.sparkSession, f"{root}/monitoring/scraped_samples", SCRAPED_LAYOUT)
+    progress_folder = f"{root}/checkpoints/scraped_samples"
+    finish(start_stream(parse_pages(pages), table.append, progress_folder, UNTIL_DRAINED))
+    return table
+
+
 def exposition(samples: DataFrame) -> DataFrame:
     """Each series' latest sample, with the ``line`` that shows it on a metric page."""
     return latest(usable_samples(samples)).select(
@@ -30,26 +41,47 @@ def exposition(samples: DataFrame) -> DataFrame:
 
 
 def silences(samples: DataFrame, longer_than: timedelta = RATE_WINDOW) -> DataFrame:
-    """The periods between two neighbouring sample times of one target that exceed the limit."""
-    target = ["job", "instance"]
-    labels = [F.coalesce(F.try_element_at("labels", F.lit(name)), F.lit("")).alias(name) for name in target]
-    stretches = runs(samples.select(*labels, "ts").distinct(), target, "ts", max_gap=longer_than)
-    return stretches.where(F.col("next_at").isNotNull()).select(
-        *target,
-        F.col("ended_at").alias("gap_start"),
-        F.col("next_at").alias("gap_end"),
-        seconds_between("ended_at", "next_at").alias("gap_seconds"),
+    """The periods between two neighbouring sample times of one target that exceed the limit.
+
+    No such period fits inside a slot of that length, so each slot's first and last time will do.
+    """
+    target = [F.coalesce(F.col("labels")[name], F.lit("")).alias(name) for name in TARGET_LABELS]
+    slots = samples.groupBy(*target, slot("ts", longer_than)).agg(
+        F.min("ts").alias("gap_end"), F.max("ts").alias("last")
+    )
+    in_order = Window.partitionBy(*TARGET_LABELS).orderBy("gap_end")
+    return (
+        slots.select(*TARGET_LABELS, F.lag("last").over(in_order).alias("gap_start"), "gap_end")
+        .where(F.col("gap_end") > shifted("gap_start", longer_than))
+        .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
+    )
+
+
+def availability(pages: DataFrame) -> DataFrame:
+    """Per day and target: the fetches, those that failed, and the share that succeeded."""
+    failed = F.col("body").isNull()
+    return pages.groupBy(utc_day("scraped_at").alias("scrape_date"), *TARGET_LABELS).agg(
+        F.count("*").alias("scrapes"),
+        F.count_if(failed).alias("failures"),
+        (F.count("body") / F.count("*")).alias("uptime"),
+        F.max(F.when(failed, F.col("scraped_at"))).alias("last_failure"),
     )
 
 
 def scrape_to_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the samples on fetched metric pages to a table, and return the table."""
-    table = Table(spark, out_dir or scratch_folder(spark, "samples"), SCRAPED_LAYOUT)
-    table.append(parse_pages(read_table(spark, data_dir, "scrape_pages")))
+    table = store_pages(stream_table(spark, data_dir, "scrape_pages"), out_dir)
     series = series_name(label_set()).alias("series")
     return table.read().select("scrape_id", "metric", series, "ts", "value")
 
 
+def scrape_to_dashboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Monitoring from end to end: store the fetched pages' samples, then fill the four panels."""
+    return stored_panels(store_pages(stream_table(spark, data_dir, "scrape_pages"), out_dir), as_of)
+
+
 def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the latest value of every series to a new folder of text files that a scraper reads."""
     lines = materialize(exposition(read_table(spark, data_dir, "metric_samples")))
@@ -61,3 +93,8 @@ def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None =
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a collector delivered nothing for longer than the one-minute window."""
     return silences(read_table(spark, data_dir, "metric_samples"))
+
+
+def target_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector's daily share of fetches that succeeded, to find the unreliable ones."""
+    return availability(read_table(spark, data_dir, "scrape_pages"))

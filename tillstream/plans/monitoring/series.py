@@ -42,7 +42,7 @@ def points(usable: DataFrame) -> DataFrame:
 
 def latest(usable: DataFrame, *within: Column) -> DataFrame:
     """The ``ts`` and ``value`` of each series' newest sample, overall or ``within`` each group."""
-    newest = usable.groupBy(*SERIES, *within).agg(F.max(F.struct("ts", "value")).alias("newest"))
+    newest = usable.groupBy(*within, *SERIES).agg(F.max(F.struct("ts", "value")).alias("newest"))
     return newest.select(*newest.columns[:-1], "newest.*")
 
 

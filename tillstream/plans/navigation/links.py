@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import VIEWS, distinct_users, is_type, page_of
 from tillstream.operators.graph import accumulate_flow, hops_from, nodes_of
+from tillstream.operators.lookup import lookup_join
 from tillstream.session import materialize
 from tillstream.sources.dataset import read_table
 
@@ -19,9 +20,10 @@ def flows(events: DataFrame) -> DataFrame:
     moves = events.where(is_type(*VIEWS) & F.col("url").isNotNull()).select(
         from_page.alias("from_page"), page_of("url").alias("to_page"), "user_id"
     )
-    pairs = moves.groupBy("from_page", "to_page").agg(F.count("*").alias("hits"), distinct_users().alias("users"))
-    joined = pairs.join(moves.groupBy("from_page").count(), "from_page")
-    return joined.select(*pairs.columns, (F.col("hits") / F.col("count")).alias("share"))
+    pairs = moves.groupBy("from_page", "to_page").agg(
+        F.count("*").alias("hits"), distinct_users().alias("users")
+    )
+    return _with_share(materialize(pairs), "from_page", "hits")
 
 
 def link_graph(events: DataFrame) -> DataFrame:
@@ -39,8 +41,7 @@ def rank_pages(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     Jumps, also those from dead ends, land evenly on all pages. The ranks are therefore
     proportional to the visits made by one walker per page who stops instead of jumping.
     """
-    outgoing = links.groupBy("source").agg(F.sum("count").alias("outgoing"))
-    edges = links.join(outgoing, "source").withColumn("weight", damping * F.col("count") / F.col("outgoing"))
+    edges = _with_share(links, "source", "count").withColumn("weight", damping * F.col("share"))
     visits = accumulate_flow(edges, nodes_of(links).withColumn("seed", F.lit(1.0)), tolerance)
     all_visits = visits.agg(F.sum("total")).first()[0] or 1.0
     incoming = links.groupBy(F.col("target").alias("node")).agg(F.sum("count").alias("links_in"))
@@ -52,8 +53,16 @@ def rank_pages(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
 
 
 def depths(links: DataFrame, start: str = HOME_PAGE) -> DataFrame:
-    """Each page's distance in clicks from ``start`` and the page before it; null if out of reach."""
-    return nodes_of(links).join(hops_from(links, start), "node", "left").withColumnRenamed("node", "page")
+    """Each page's distance in clicks from ``start`` and the page before it; null if unreachable."""
+    pages = nodes_of(links).join(hops_from(links, start), "node", "left")
+    return pages.withColumnRenamed("node", "page")
+
+
+def _with_share(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """Add each row's ``share`` of its group's sum, without gathering the home page's rows."""
+    totals = rows.groupBy(group).agg(F.sum(amount).alias("total"))
+    share = (F.col(amount) / F.col("total")).alias("share")
+    return lookup_join(rows, totals, [group]).select(*rows.columns, share)
 
 
 def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:

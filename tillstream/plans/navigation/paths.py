@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import hour_of_day, utc_day
+from tillstream.functions.columns import sum_where
 from tillstream.functions.events import CHECKOUT, VIEWS, is_identified, is_type, page_of
 from tillstream.operators.graph import accumulate_flow
+from tillstream.operators.lookup import lookup_join
 from tillstream.session import materialize
 from tillstream.sources.dataset import read_table
 
@@ -34,7 +36,8 @@ def page_moves(events: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
     buys = F.col("bought_at").isNotNull()
-    kept = views.join(checkouts, [*_PATH, "hour"], "left").where(~buys | (F.col("timestamp") < F.col("bought_at")))
+    in_time = ~buys | (F.col("timestamp") < F.col("bought_at"))
+    kept = views.join(checkouts, [*_PATH, "hour"], "left").where(in_time)
 
     in_hour = Window.partitionBy(*_PATH, "hour").orderBy("timestamp", "page")
     linked = kept.withColumns(
@@ -44,7 +47,8 @@ def page_moves(events: DataFrame) -> DataFrame:
     lane = F.when(F.col("next_page").isNotNull(), F.col("hour"))
     next_hour = F.lead("hour_opens_at").over(Window.partitionBy(*_PATH, lane).orderBy("hour"))
     moves = linked.withColumn("next_page", F.coalesce("next_page", next_hour))
-    return moves.groupBy("page", "next_page", (buys & F.col("next_page").isNull()).alias("buys")).count()
+    ends_in_checkout = (buys & F.col("next_page").isNull()).alias("buys")
+    return moves.groupBy("page", "next_page", ends_in_checkout).count()
 
 
 def chance_of_checkout(moves: DataFrame, tolerance: float = 2e-4) -> DataFrame:
@@ -54,18 +58,19 @@ def chance_of_checkout(moves: DataFrame, tolerance: float = 2e-4) -> DataFrame:
     leaves = ~F.col("page").eqNullSafe(F.col("next_page"))
     pages = moves.groupBy("page").agg(
         F.sum("count").alias("moves"),
-        F.sum(F.when(leaves, F.col("count"))).alias("leaving"),
-        F.sum(F.when(F.col("buys"), F.col("count")).otherwise(0)).alias("buying"),
+        sum_where(leaves, "count").alias("leaving"),
+        sum_where(F.col("buys"), "count").alias("buying"),
     )
     # The chance flows backwards, from a page to those that lead to it.
-    edges = moves.where("page != next_page").join(pages, "page").select(
+    edges = lookup_join(moves.where("page != next_page"), pages, ["page"]).select(
         F.col("next_page").alias("source"),
         F.col("page").alias("target"),
         (F.col("count") / F.col("leaving")).alias("weight"),
     )
-    seeds = pages.select(F.col("page").alias("node"), (F.col("buying") / F.col("leaving")).alias("seed"))
+    seeds = pages.selectExpr("page AS node", "buying / leaving AS seed")
     chances = accumulate_flow(edges, seeds, tolerance).withColumnRenamed("node", "page")
-    return pages.join(chances, "page").select("page", "moves", F.least("total", F.lit(1.0)).alias("probability"))
+    probability = F.least("total", F.lit(1.0)).alias("probability")
+    return pages.join(chances, "page").select("page", "moves", probability)
 
 
 def checkout_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:

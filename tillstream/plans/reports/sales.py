@@ -70,7 +70,8 @@ def best_sellers(events: DataFrame, count: int = 10) -> DataFrame:
         .agg(*sales_measures())
     )
     order = [F.desc("purchases"), F.desc("views_count"), "product_id"]
-    return top_per_group(products, group, order, count).select(*group, "place", "product_id", *SALES_MEASURES)
+    leading = top_per_group(products, group, order, count)
+    return leading.select(*group, "place", "product_id", *SALES_MEASURES)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

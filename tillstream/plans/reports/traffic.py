@@ -14,11 +14,12 @@ from tillstream.sources.dataset import read_table
 
 def hourly_events(events: DataFrame) -> DataFrame:
     """The number of ``events`` in each ``event_hour`` that has any, computed once."""
-    return materialize(events.groupBy(utc_hour().alias("event_hour")).agg(F.count("*").alias("events")))
+    by_hour = events.groupBy(utc_hour().alias("event_hour"))
+    return materialize(by_hour.agg(F.count("*").alias("events")))
 
 
 def weekly_profile(events: DataFrame) -> DataFrame:
-    """Totals, averages and peaks for each of the week's 168 hours; quiet days count in averages."""
+    """Totals, averages and peaks for each of the week's 168 hours. Empty days count too."""
     hourly = materialize(
         events.groupBy(utc_day().alias("day"), hour_of_day("timestamp").alias("hour_of_day")).agg(
             F.count("*").alias("events"), count_of(CHECKOUT).alias("checkouts")
@@ -42,8 +43,7 @@ def weekly_profile(events: DataFrame) -> DataFrame:
 def unusual_hours(events: DataFrame, factor: float = 3) -> DataFrame:
     """Judge each hour against the median of the same hour on the seven days before."""
     hourly = hourly_events(events)
-    bounds = hourly.agg(F.min("event_hour").alias("first"), F.max("event_hour").alias("last"))
-    calendar = every_hour(bounds, F.col("first"), F.col("last"), "event_hour")
+    calendar = every_hour(hourly.agg(F.min("event_hour"), F.max("event_hour")), "event_hour")
     filled = calendar.join(hourly, "event_hour", "left").fillna(0, ["events"])
 
     same_hour = Window.partitionBy(hour_of_day("event_hour")).orderBy("event_hour")
@@ -51,7 +51,9 @@ def unusual_hours(events: DataFrame, factor: float = 3) -> DataFrame:
     judged = filled.withColumn("past_week", past_week).where(F.size("past_week") == 7)
     count, baseline = F.col("events"), F.get("past_week", 3)
     status = (
-        F.when(count > baseline * factor, "spike").when(count * factor < baseline, "dip").otherwise("normal")
+        F.when(count > baseline * factor, "spike")
+        .when(count * factor < baseline, "dip")
+        .otherwise("normal")
     )
     return judged.select("event_hour", "events", baseline.alias("baseline"), status.alias("status"))
 

@@ -19,8 +19,6 @@ WITH sales AS (
     FROM marts_brand_stats
     WHERE purchases > 0
     GROUP BY ALL
-), months AS (
-    SELECT month_key, sum(purchases) AS all_purchases FROM sales GROUP BY ALL
 ), buyers AS (
     SELECT year(event_date) * 100 + month(event_date) AS month_key, brand,
            count(DISTINCT nullif(user_id, '')) AS buyers
@@ -28,9 +26,10 @@ WITH sales AS (
     WHERE event_type = 'checkout' AND brand IS NOT NULL
     GROUP BY ALL
 )
-SELECT month_key, brand, purchases, revenue, purchases / all_purchases AS purchase_share,
+SELECT month_key, brand, purchases, revenue,
+       purchases / sum(purchases) OVER (PARTITION BY month_key) AS purchase_share,
        coalesce(buyers, 0) AS buyers
-FROM sales JOIN months USING (month_key) LEFT JOIN buyers USING (month_key, brand)
+FROM sales LEFT JOIN buyers USING (month_key, brand)
 """
 
 DEVICE_REPORT = """
@@ -52,7 +51,8 @@ class Workbench:
 
     def __init__(self, raw: DataFrame, marts: Mapping[str, DataFrame]):
         self._spark = raw.sparkSession
-        self._views = {"dwh_raw_events": raw} | {f"marts_{name}": rows for name, rows in marts.items()}
+        self._views = {f"marts_{name}": rows for name, rows in marts.items()}
+        self._views["dwh_raw_events"] = raw
 
     @classmethod
     def on_warehouse(cls, warehouse: Warehouse) -> Workbench:
@@ -66,14 +66,14 @@ class Workbench:
         return cls(raw, {mart.name: mart.of(events) for mart in MARTS})
 
     def sql(self, text: str, /, **parameters: object) -> DataFrame:
-        """Run a statement. Values are bound to its ``:name`` markers, never pasted into the text."""
+        """Run a statement. Values are bound to its ``:name`` markers, never pasted into it."""
         for name, rows in self._views.items():
             rows.createOrReplaceTempView(name)
         return self._spark.sql(text, args=parameters)
 
 
 def adhoc_sql_brand_share(spark: SparkSession, data_dir: str, text: str = BRAND_SHARE) -> DataFrame:
-    """Answer a question in SQL; by default each brand's monthly share of purchases and its buyers."""
+    """Answer a question in SQL; by default each brand's monthly share of purchases and buyers."""
     return Workbench.on_events(read_table(spark, data_dir, "raw_events")).sql(text)
 
 
@@ -88,5 +88,9 @@ def templated_sql_report(
 ) -> DataFrame:
     """Run a saved report with a dashboard's filters. Quotes in a value are just characters."""
     return Workbench.on_events(read_table(spark, data_dir, "raw_events")).sql(
-        text, first_day=first_day, last_day=last_day, devices=list(devices), excluded_brand=excluded_brand
+        text,
+        first_day=first_day,
+        last_day=last_day,
+        devices=list(devices),
+        excluded_brand=excluded_brand,
     )

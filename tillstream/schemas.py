@@ -45,11 +45,13 @@ SITE_ACTIONS = {
     "search_query": "string",
 }
 
+PRODUCT = "struct<id: string, name: string, brand: string, price: bigint, url: string>"
+
 CATALOG_ENTRIES = {
     "entry_no": "bigint",
     "category_id": "string",
     "category_name": "string",
-    "products": "array<struct<id: string, name: string, brand: string, price: bigint, url: string>>",
+    "products": f"array<{PRODUCT}>",
 }
 
 SALES_MEASURES = {

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these; they are about speed and tidiness.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -77,9 +78,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        for running in [pool.submit(inheriting(action)) for action in actions]:
-            running.result()
+        # Each thread needs a copy of its own of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in running:
+        outcome.result()

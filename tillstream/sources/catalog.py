@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import PRODUCT_EVENTS, is_type
 from tillstream.operators.lookup import lookup_join
-from tillstream.schemas import CATALOG_ENTRIES
+from tillstream.schemas import PRODUCT
 
-DOCUMENT_SCHEMA = (
-    f"categories array<struct<id: string, name: string, products: {CATALOG_ENTRIES['products']}>>"
-)
+DOCUMENT_SCHEMA = f"categories array<struct<id: string, name: string, products: array<{PRODUCT}>>>"
 PRODUCT_ATTRIBUTES = ("product_name", "category_id", "category_name", "brand", "price", "url")
 
 
@@ -58,7 +56,7 @@ def with_products(actions: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Other rows keep their own url and get nulls. ``actions`` may be a stream.
     """
-    joined = lookup_join(actions, catalog.select("product_id", "listing"), "product_id")
+    joined = lookup_join(actions, catalog.select("product_id", "listing"), ["product_id"])
     matched = is_type(*PRODUCT_EVENTS) & F.col("listing").isNotNull()
     attributes = {name: F.when(matched, F.col("listing")[name]) for name in PRODUCT_ATTRIBUTES}
     attributes["url"] = attributes["url"].otherwise(F.col("url"))

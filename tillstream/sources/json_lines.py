@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import utc_text
+from tillstream.functions.clock import MILLISECOND, floor_time, utc_text
 from tillstream.schemas import RAW_EVENTS, ddl
+from tillstream.sources.payloads import NEVER_NULL
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _TIMES = [name for name, kind in RAW_EVENTS.items() if kind == "timestamp"]
 
 
 def with_text_times(events: DataFrame) -> DataFrame:
-    return events.select(*RAW_EVENTS).withColumns({name: utc_text(name, TIME_FORMAT) for name in _TIMES})
-
-
-def with_typed_times(lines: DataFrame) -> DataFrame:
-    """Turn what ``read_json_lines`` returns into raw table rows."""
-    return lines.withColumns({name: F.concat(name, F.lit("Z")).cast("timestamp") for name in _TIMES})
+    texts = {name: utc_text(name, TIME_FORMAT) for name in _TIMES}
+    return events.select(*RAW_EVENTS).withColumns(texts)
 
 
 def write_json_lines(events: DataFrame, path: str) -> None:
@@ -29,3 +26,14 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the declared columns and ignore other keys. A malformed line fails the load."""
     columns = {**RAW_EVENTS, **dict.fromkeys(_TIMES, "string")}
     return spark.read.schema(ddl(columns)).json(path, mode="FAILFAST")
+
+
+def as_raw_events(lines: DataFrame) -> DataFrame:
+    """Turn what ``read_json_lines`` returns into raw table rows. A bad time fails the load."""
+
+    def moment(name: str) -> Column:
+        text = F.coalesce(name, F.raise_error(f"a line has no {name}"))
+        return floor_time(F.concat(text, F.lit("Z")).cast("timestamp"), MILLISECOND)
+
+    filled = {name: F.coalesce(name, F.lit("")) for name in ("event_type", *NEVER_NULL)}
+    return lines.withColumns(filled | {name: moment(name) for name in _TIMES})

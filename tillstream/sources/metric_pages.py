@@ -1,20 +1,23 @@
-"""The text format in which collectors expose their metrics: ``name{label="value"} 12 1700000000000``."""
+"""The text in which collectors expose their metrics: ``name{label="value"} 12 1700000000000``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import computed_once
 from tillstream.functions.labels import escape, unescape
 
-_LABEL = r'([A-Za-z_][A-Za-z0-9_]*+)="((?:[^"\\]++|\\.)*+)"'
-_LABELS = r'(?:[A-Za-z_][A-Za-z0-9_]*+="(?:[^"\\]++|\\.)*+"(?:,|(?=\})))*+'
-_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]Inf"
-_SAMPLE = rf"(?s)\A([A-Za-z0-9_:]++)(?:\{{({_LABELS})\}})? ({_NUMBER})(?: (-?\d++))?\z"
+# The labels that say which collector a page came from.
+TARGET_LABELS = ("job", "instance")
+
+_LABEL = r'([A-Za-z_]\w*+)="((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]Inf"
+_SAMPLE = rf"(?s)\A[\w:]++(?:\{{(?:{_LABEL}(?:,|(?=\}})))*+\}})? (?:{_NUMBER})(?: -?\d++)?\z"
+_NEXT_LABEL = rf"(?s)[{{,]{_LABEL}"
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 _EARLIEST, _LATEST = -62_135_596_800_000, 253_402_300_799_999
-_TARGET_LABELS = ("job", "instance")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -23,34 +26,30 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Comments and malformed lines are skipped. The page's job and instance label every sample.
     """
     up = F.when(F.col("body").isNull(), "up 0").otherwise("up 1")
-    page_lines = F.split(F.concat_ws("\n", up, "body"), r"\r?\n")
+    text = F.replace(F.concat_ws("\n", up, "body"), F.lit("\r\n"), F.lit("\n"))
     lines = pages.select(
-        "scrape_id", "scraped_at", *_TARGET_LABELS, F.explode(page_lines).alias("line")
+        "scrape_id", "scraped_at", *TARGET_LABELS, F.explode(F.split(text, "\n")).alias("line")
     ).where(F.col("line").rlike(_SAMPLE))
 
-    metric, label_text, number, time_text = (
-        F.regexp_extract("line", _SAMPLE, group) for group in (1, 2, 3, 4)
-    )
-    names, values = (F.regexp_extract_all(label_text, F.lit(f"(?s){_LABEL}"), i) for i in (1, 2))
-    parts = F.struct(
-        metric.alias("metric"),
-        names.alias("names"),
-        F.transform(values, unescape).alias("values"),
-        number.try_cast("double").alias("value"),
-        time_text.alias("time_text"),
+    after_labels = F.split(F.substring_index("line", "}", -1), " ")
+    pieces = {
+        "metric": F.substring_index(F.substring_index("line", " ", 1), "{", 1),
+        "names": F.regexp_extract_all("line", F.lit(_NEXT_LABEL), 1),
+        "values": F.regexp_extract_all("line", F.lit(_NEXT_LABEL), 2),
+        "value": F.get(after_labels, 1).try_cast("double"),
+        "time": F.get(after_labels, 2),
+    }
+    millis, timeless = F.col("time").try_cast("bigint"), F.col("time").isNull()
+    samples = (
+        lines.select("*", computed_once(pieces))
+        .where(F.size(F.array_distinct("names")) == F.size("names"))
+        .where(timeless | millis.between(_EARLIEST, _LATEST))
     )
-    parsed = lines.select("*", F.inline(F.array(parts)))
 
-    millis = F.col("time_text").try_cast("bigint")
-    timeless = F.col("time_text") == ""
-    well_formed = (F.size(F.array_distinct("names")) == F.size("names")) & (
-        timeless | millis.between(_EARLIEST, _LATEST)
-    )
-    own_labels = F.map_filter(
-        F.map_from_arrays("names", "values"), lambda name, _: ~name.isin(*_TARGET_LABELS)
-    )
-    target = F.create_map(*(part for name in _TARGET_LABELS for part in (F.lit(name), name)))
-    return parsed.where(well_formed).select(
+    labels = F.map_from_arrays("names", F.transform("values", unescape))
+    own_labels = F.map_filter(labels, lambda name, _: ~name.isin(*TARGET_LABELS))
+    target = F.map_from_arrays(F.lit(list(TARGET_LABELS)), F.array(*TARGET_LABELS))
+    return samples.select(
         "scrape_id",
         "metric",
         F.map_concat(own_labels, target).alias("labels"),
@@ -64,6 +63,6 @@ def sample_line() -> Column:
     labels = F.transform(
         "label_set", lambda label: F.concat(label.key, F.lit('="'), escape(label.value), F.lit('"'))
     )
-    braces = F.when(F.size("label_set") > 0, F.concat(F.lit("{"), F.array_join(labels, ","), F.lit("}")))
-    name = F.concat_ws("", "metric", braces)
+    braced = F.concat(F.lit("{"), F.array_join(labels, ","), F.lit("}"))
+    name = F.concat_ws("", "metric", F.when(F.size("label_set") > 0, braced))
     return F.concat_ws(" ", name, F.col("value").cast("string"), F.unix_millis("ts").cast("string"))

@@ -1,17 +1,21 @@
 """Decoding, validation and cleaning of JSON event payloads, the same for batches and streams.
 
-Payloads are parsed once into a VARIANT, which keeps apart what a typed JSON reader blurs: an
-absent key and an explicit null, or the number 5 and the string "5".
+A payload is parsed once, into the text of each known key, and that nearly always settles the
+checks. Only where it cannot tell an absent key from an explicit null, or the number 5 from the
+string "5", is that one payload looked at again.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MILLISECOND, floor_time, instant
+from tillstream.functions.columns import computed_once, literal_map, named
 from tillstream.functions.numbers import is_decimal_text, is_finite
 from tillstream.schemas import RAW_EVENTS, ddl
 
@@ -19,7 +23,7 @@ PAYLOAD_FIELDS = tuple(name for name in RAW_EVENTS if name != "processed_at")
 REQUIRED_KEYS = ("event_type", "user_id", "timestamp")
 
 # What an absent key becomes. An explicit null does not get these.
-WHEN_ABSENT = {"referrer": "direct", "device": "unknown", "price": 0.0}
+WHEN_ABSENT = {"referrer": "direct", "device": "unknown", "price": "0"}
 
 # Raw table columns that hold '' in place of null.
 NEVER_NULL = ("event_id", "user_id", "session_id", "device")
@@ -32,99 +36,149 @@ STAGES = {
     "store": ("bad_price",),
 }
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+# The JSON kind for each type that a VARIANT can report.
+_KINDS = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
+_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ENVELOPE = ("msg_partition", "msg_offset", "broker_ts")
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add the parsed payload as ``document``, null unless it is exactly one UTF-8 JSON value."""
-    # The parser stops after the first value and ignores the rest. Wrapping the text in an array
-    # that ends with its checksum proves that all of it was read.
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    checksum = F.crc32("payload")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
-    document = F.when(complete, F.try_variant_get("_framed", "$[0]", "variant"))
-    return messages.withColumn("_framed", framed).withColumn("document", document).drop("_framed")
-
-
-def json_kind(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
-    kinds = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
-    kinds |= dict.fromkeys(("BIGI", "DECI", "DOUB"), "number")
-    by_type_prefix = F.create_map(*(F.lit(part) for pair in kinds.items() for part in pair))
-    return F.try_element_at(by_type_prefix, F.substring(F.schema_of_variant(value), 1, 4))
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """One row per message: its position, a refusal ``reason`` or null, and the raw table's columns.
 
     The payload is kept for refused messages only.
     """
-    as_texts = f"struct<{ddl(dict.fromkeys(PAYLOAD_FIELDS, 'string'))}>"
-    parsed = with_document(messages).withColumn("text", F.try_variant_get("document", "$", as_texts))
-    text = F.col("text")
-    typed = parsed.withColumns(
-        {
-            "_time": F.when(
-                text["timestamp"].rlike(_ISO_INSTANT), text["timestamp"].try_cast("timestamp")
-            ),
-            "_price": text["price"].try_cast("double"),
-        }
+    texts = (
+        _with_members(messages)
+        .withColumns({name: _text_of(name) for name in PAYLOAD_FIELDS})
+        .withColumns({"moment": _instant_of("timestamp"), "amount": _amount_of("price")})
     )
-    judged = typed.withColumn("reason", _refusal_reason())
-
-    cleaned = {name: text[name] for name in PAYLOAD_FIELDS} | {
-        "event_type": F.lower(text["event_type"]),
-        "timestamp": floor_time("_time", MILLISECOND),
-        "price": F.col("_price"),
-    }
-    for name, default in WHEN_ABSENT.items():
-        cleaned[name] = F.when(_is_absent(name), default).otherwise(cleaned[name])
-    for name in NEVER_NULL:
-        cleaned[name] = F.coalesce(cleaned[name], F.lit(""))
-
-    outcome = F.struct(
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-        *(value.alias(name) for name, value in cleaned.items()),
+    no_object = F.when(_document().isNull(), "bad_json").otherwise("not_object")
+    reason = (
+        F.when(F.col("members").isNull(), no_object)
+        .when(reduce(or_, map(_is_absent, REQUIRED_KEYS)), "missing_required")
+        .when(~_is_string("event_type"), "bad_event_type")
+        .when(F.col("moment").isNull(), "bad_timestamp")
+        .when(F.col("price").isNotNull() & F.col("amount").isNull(), "bad_price")
     )
-    # Filters cannot be pushed through a generator. Pushed down, they would parse the payload anew
-    # for every check that they mention.
-    decoded = judged.select(*_ENVELOPE, F.inline(F.array(outcome)))
-    return decoded.withColumn("processed_at", floor_time(F.current_timestamp(), MILLISECOND))
+    cleaned = {
+        "reason": F.col("reason"),
+        "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+        **{name: F.col(name) for name in PAYLOAD_FIELDS},
+        **{name: F.coalesce(name, F.lit("")) for name in NEVER_NULL},
+        "event_type": F.lower("event_type"),
+        "timestamp": floor_time("moment", MILLISECOND),
+        "price": F.col("amount"),
+    }
+    return texts.withColumn("reason", reason).select(*_ENVELOPE, computed_once(cleaned))
 
 
 def accepted(decoded: DataFrame, *envelope: str) -> DataFrame:
-    """The valid messages as raw table rows, with the named envelope columns."""
-    return decoded.where(F.col("reason").isNull()).select(*RAW_EVENTS, *envelope)
+    """The valid messages as raw table rows, stamped now, with the named envelope columns."""
+    stamped = decoded.withColumn("processed_at", floor_time(F.current_timestamp(), MILLISECOND))
+    return stamped.where(F.col("reason").isNull()).select(*RAW_EVENTS, *envelope)
 
 
 def refused(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*_ENVELOPE, "reason", "payload")
 
 
-def _refusal_reason() -> Column:
-    text = F.col("text")
-    lacks_key = F.lit(False)
-    for name in REQUIRED_KEYS:
-        lacks_key |= _is_absent(name)
-    has_time = F.col("_time").between(instant(datetime.min), instant(datetime.max))
-    is_amount = is_decimal_text(text["price"]) | (json_kind(_value_of("price")) == "number")
-    has_price = text["price"].isNull() | (is_amount & is_finite(F.col("_price")))
-    return (
-        F.when(F.col("document").isNull(), "bad_json")
-        .when(text.isNull(), "not_object")
-        .when(lacks_key, "missing_required")
-        .when(json_kind(_value_of("event_type")) != "string", "bad_event_type")
-        .when(~F.coalesce(has_time, F.lit(False)), "bad_timestamp")
-        .when(~F.coalesce(has_price, F.lit(False)), "bad_price")
+def stage_counts() -> list[Column]:
+    """Aggregates over decoded messages: all ``messages``, and those that each stage dropped."""
+    dropped = {stage: F.count_if(F.col("reason").isin(*why)) for stage, why in STAGES.items()}
+    return named({"messages": F.count("*"), **dropped})
+
+
+def with_document(messages: DataFrame) -> DataFrame:
+    """Add the payload as the VARIANT ``document``, null unless it is one UTF-8 JSON value."""
+    parsed = messages.withColumn("frame", F.try_parse_json(_framed_payload()))
+    return parsed.withColumn("document", _unframed(F.col("frame"))).drop("frame")
+
+
+def json_kind(value: Column) -> Column:
+    """A VARIANT's kind: 'string', 'number', 'boolean', 'null', 'object' or 'array'."""
+    by_initials = literal_map({name[:4]: kind for name, kind in _KINDS.items()})
+    return by_initials[F.substring(F.schema_of_variant(value), 1, 4)]
+
+
+def _framed_payload() -> Column:
+    """``[<payload>, {"end": <checksum>}]``, or null if the payload is not UTF-8.
+
+    Spark's JSON parsers stop after the first value and ignore what follows. Finding the checksum
+    in second place proves that the payload was exactly one value.
+    """
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    return F.concat(F.lit("["), text, F.lit(',{"end":'), F.crc32("payload"), F.lit("}]"))
+
+
+def _with_members(messages: DataFrame) -> DataFrame:
+    """Add ``members``, null unless the payload is an object, and ``keys`` if it may hold a null."""
+    texts = ddl(dict.fromkeys((*PAYLOAD_FIELDS, "end"), "string"))
+    # The parser can skip a damaged value and carry on, and says so only for an object.
+    wrapped = F.concat(F.lit('{"frame":'), _framed_payload(), F.lit("}"))
+    parsed = F.from_json(wrapped, f"frame array<struct<{texts}>>, damaged string", _STRICT_JSON)
+    is_whole = F.col("parsed.damaged").isNull() & (
+        F.get("parsed.frame", 1)["end"] == F.crc32("payload").cast("string")
     )
+    text = F.col("payload").cast("string")
+    return messages.withColumn("parsed", parsed).withColumns(
+        {
+            "members": F.when(is_whole, F.get("parsed.frame", 0)),
+            "keys": F.when(text.contains("null"), F.json_object_keys(text)),
+        }
+    )
+
+
+def _unframed(frame: Column) -> Column:
+    is_whole = F.try_variant_get(frame, "$[1].end", "bigint") == F.crc32("payload")
+    return F.when(is_whole, F.try_variant_get(frame, "$[0]", "variant"))
 
 
-def _value_of(key: str) -> Column:
-    return F.try_variant_get("document", f"$.{key}", "variant")
+def _document() -> Column:
+    return _unframed(F.try_parse_json(_framed_payload()))
+
+
+def _kind_of(key: str) -> Column:
+    document = F.try_parse_json(F.col("payload").cast("string"))
+    return json_kind(F.try_variant_get(document, f"$.{key}", "variant"))
 
 
 def _is_absent(key: str) -> Column:
-    return F.col("text")[key].isNull() & _value_of(key).isNull()
+    return F.col("members")[key].isNull() & ~F.array_contains("keys", key).eqNullSafe(True)
+
+
+def _text_of(key: str) -> Column:
+    text = F.col("members")[key]
+    return F.when(_is_absent(key), WHEN_ABSENT[key]).otherwise(text) if key in WHEN_ABSENT else text
+
+
+def _is_string(key: str) -> Column:
+    """No other JSON value than a string, true or false is written with a letter first."""
+    is_word = F.col(key).rlike(r"^(?!true\z|false\z)[A-Za-z]")
+    return F.when(is_word, True).otherwise(_kind_of(key).eqNullSafe("string"))
+
+
+def _instant_of(key: str) -> Column:
+    moment = F.col(key).try_cast("timestamp")
+    is_real = moment.between(instant(datetime.min), instant(datetime.max))
+    return F.when(F.col(key).rlike(_ISO_INSTANT) & is_real, moment)
+
+
+def _amount_of(key: str) -> Column:
+    """The value of a finite JSON number or of decimal text, else null."""
+    amount = F.col(key).try_cast("double")
+    is_amount = is_decimal_text(F.col(key)) | (_kind_of(key) == "number")
+    return F.when(is_finite(amount), F.when(is_amount, amount))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.schemas import TOPIC_MESSAGES, ddl
+from tillstream.session import scratch_folder
 from tillstream.sources.dataset import stream_files, table_path
+from tillstream.storage.files import Folder
 
 EVENT_TOPIC = "raw_events"
 PARTITIONS = 3
@@ -20,12 +22,16 @@ PARTITIONS = 3
 # Producer settings: wait for all replicas, and resend without creating copies.
 PRODUCER_SETTINGS = {
     "acks": "all",
-    "enable.idempotence": "true",
     "retries": "5",
     "retry.backoff.ms": "500",
+    "enable.idempotence": "true",
     "compression.type": "lz4",
 }
 
+# The least that is worth a decoding task, and the size from which Spark splits a file by itself.
+_SMALLEST_TASK_BYTES = 2**18
+_FILE_SPLIT_BYTES = 2**27
+
 
 class Topic(Protocol):
     name: str
@@ -54,7 +60,13 @@ class FolderTopic:
         return cls(table_path(data_dir, "topic_messages"))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, TOPIC_MESSAGES, self.files_per_batch)
+        messages = stream_files(spark, self.path, TOPIC_MESSAGES, self.files_per_batch)
+        # Decoding costs far more than a shuffle, so a few small files are dealt out to idle cores.
+        size = Folder(spark, self.path).size()
+        wanted = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+        if size // _FILE_SPLIT_BYTES < wanted and self._file_count(spark) < wanted:
+            return messages.repartition(wanted)
+        return messages
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(TOPIC_MESSAGES)).parquet(self.path)
@@ -73,10 +85,30 @@ class FolderTopic:
     def backlog(self, spark: SparkSession, progress: Mapping, consumed: int) -> int:
         return max(self.read(spark).count() - consumed, 0)
 
+    def in_batches(self, spark: SparkSession, batches: int) -> FolderTopic:
+        """The same messages as a topic that a stream reads in about that many batches.
+
+        A batch is made of whole files, so a topic with too few is copied into smaller ones.
+        """
+        topic = self
+        if self._file_count(spark) < batches:
+            topic = replace(self, path=scratch_folder(spark, "topic"))
+            messages = self.read(spark)
+            per_file = math.ceil(messages.count() / batches / spark.sparkContext.defaultParallelism)
+            messages.write.option("maxRecordsPerFile", per_file).parquet(topic.path)
+        return replace(topic, files_per_batch=math.ceil(topic._file_count(spark) / batches))
+
+    def _file_count(self, spark: SparkSession) -> int:
+        return len(self.read(spark).inputFiles())
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path. The broker partitions messages by key."""
+    """Needs Spark's Kafka connector on the class path.
+
+    The broker partitions messages by key. The connector has no transactions, so a batch that is
+    published again after a crash arrives twice.
+    """
 
     servers: str
     name: str = EVENT_TOPIC
@@ -101,12 +133,12 @@ class KafkaTopic:
         return from_kafka_records(records)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+        records = messages.selectExpr("message_key AS key", "payload AS value")
         return records.writeStream.format("kafka").options(**self.writer_options())
 
     def backlog(self, spark: SparkSession, progress: Mapping, consumed: int) -> int:
         source = progress["sources"][0]
-        latest, read = (_offsets(source[end]).get(self.name, {}) for end in _OFFSET_FIELDS)
+        latest, read = (source[end][self.name] for end in ("latestOffset", "endOffset"))
         return sum(max(offset - read.get(partition, 0), 0) for partition, offset in latest.items())
 
     def _client(self, settings: Mapping[str, str]) -> dict[str, str]:
@@ -114,11 +146,12 @@ class KafkaTopic:
         return {f"kafka.{name}": value for name, value in chosen.items()}
 
 
-_OFFSET_FIELDS = ("latestOffset", "endOffset")
-
-
-def _offsets(reported: Mapping | str | None) -> Mapping:
-    return json.loads(reported) if isinstance(reported, str) else reported or {}
+def topic_at(address: str) -> Topic:
+    """The topic named ``kafka://<servers>[/<topic>]``, or else the folder at that path."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or EVENT_TOPIC)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import floor_div
+from tillstream.functions.columns import computed_once
 from tillstream.functions.numbers import is_decimal_text, is_finite
 
+# The accepted file endings and the field separator of each.
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 PLAN_RECORDS = {
     "upload_id": "bigint",
@@ -15,14 +20,15 @@ PLAN_RECORDS = {
     "planned_revenue": "double",
     "note": "string",
 }
+RECORDS_PER_SLICE = 1000
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_FILE = ("upload_id", "file_name", "uploaded_at")
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder as upload rows, identified by their path and modification time."""
-    return spark.read.format("binaryFile").load(path).select(
+    return spark.read.load(path, format="binaryFile").select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
@@ -33,52 +39,35 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """One typed row per record and per refused file, with a refusal ``reason`` or null.
 
-    Spark's CSV reader takes files and not column values, and treats blank and short records
-    leniently, so records and fields are split by pattern. Each file is read on its own: broken
-    quoting cannot spill into another.
+    Each file is cut into records on its own, so broken quoting cannot spill into another. The
+    records are then dealt out in slices, and a very long file is checked by many tasks.
     """
-    ending = F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1))
-    separator = F.lit(None).cast("string")
-    for known, character in SEPARATORS.items():
-        separator = F.when(ending == known, character).otherwise(separator)
-    files = uploads.withColumn("separator", separator)
-
-    field = F.concat(F.lit(f"(?:{_QUOTED})?+(?:[^"), "separator", F.lit(r"\r\n]++|\r(?!\n))*+"))
-    record = F.concat(F.lit("("), field, F.lit("(?:"), "separator", field, F.lit(r")*+)(?:\r?\n)?"))
-    lines = F.regexp_extract_all(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), record)
+    files = uploads.withColumn("ending", F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1)))
+    is_refused_file = ~F.col("ending").isin(*SEPARATORS)
     # A refused file has null for its records, which leaves it as one row without a position.
-    records = files.select(
-        "upload_id",
-        "file_name",
-        "uploaded_at",
-        "separator",
-        F.posexplode_outer(F.array_remove(lines, "")).alias("record_no", "record"),
-    ).where(F.col("separator").isNull() | (F.col("record_no") > 0))
-
-    each_field = F.concat("separator", F.lit("("), field, F.lit(")"))
-    fields = F.transform(F.regexp_extract_all(F.concat("separator", "record"), each_field), _unquote)
-    split = records.withColumn("fields", fields)
-    day, brand, amount, note = (F.get("fields", index) for index in range(4))
-    typed = split.withColumns(
-        {
-            "plan_date": F.when(day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), day.try_cast("date")),
-            "brand": brand,
-            "planned_revenue": F.when(is_decimal_text(amount), amount.try_cast("double")),
-            "note": F.nullif(note, F.lit("")),
-        }
+    numbered = F.posexplode_outer(_per_format(_records)).alias("record_no", "record")
+    records = (
+        files.select(*_FILE, "ending", numbered)
+        .where(is_refused_file | (F.col("record_no") > 0))
+        .repartition("upload_id", floor_div(F.col("record_no"), RECORDS_PER_SLICE))
+        .withColumn("fields", _per_format(_fields))
     )
+
+    day, amount = F.col("fields.day"), F.col("fields.amount")
+    typed = {
+        "plan_date": F.when(day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), day.try_cast("date")),
+        "brand": F.col("fields.brand"),
+        "planned_revenue": F.when(is_decimal_text(amount), amount.try_cast("double")),
+        "note": F.col("fields.note"),
+    }
     reason = (
-        F.when(F.col("separator").isNull(), "bad_file_type")
-        .when(F.size("fields") != 4, "bad_field_count")
-        .when(F.col("plan_date").isNull(), "bad_date")
-        .when(F.col("brand") == "", "bad_brand")
-        .when(~F.coalesce(is_finite(F.col("planned_revenue")), F.lit(False)), "bad_amount")
-    )
-    # The generator keeps later filters from being pushed down to split each record again.
-    outcome = F.struct(reason.alias("reason"), "plan_date", "brand", "planned_revenue", "note")
-    return typed.select(
-        "upload_id", "file_name", "uploaded_at", "record_no", "record", F.inline(F.array(outcome))
+        F.when(is_refused_file, "bad_file_type")
+        .when(F.col("fields.miscounted").isNotNull(), "bad_field_count")
+        .when(typed["plan_date"].isNull(), "bad_date")
+        .when(typed["brand"].isNull(), "bad_brand")
+        .when(~is_finite(typed["planned_revenue"]).eqNullSafe(True), "bad_amount")
     )
+    return records.select(*_FILE, "record_no", "record", computed_once({"reason": reason, **typed}))
 
 
 def good_records(checked: DataFrame) -> DataFrame:
@@ -90,7 +79,22 @@ def refusals(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*columns)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), unquoted).otherwise(field)
+def _per_format(with_separator: Callable[[str], Column]) -> Column:
+    """The expression for each row's own separator; null for a file of another type."""
+    cases = SEPARATORS.items()
+    return F.coalesce(*(F.when(F.col("ending") == end, with_separator(sep)) for end, sep in cases))
+
+
+def _records(separator: str) -> Column:
+    """A body's non-blank records. A line break inside a quoted field does not end one."""
+    field = rf'(?:"(?:[^"]++|"")*+")?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+    record = rf"({field}(?:{separator}{field})*+)(?:\r?\n)?"
+    body = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
+    return F.array_remove(F.regexp_extract_all(body, F.lit(record)), "")
+
+
+def _fields(separator: str) -> Column:
+    """A record's four fields as text, null where empty."""
+    options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": "miscounted"}
+    schema = "day string, brand string, amount string, note string, miscounted string"
+    return F.from_csv("record", schema, options)

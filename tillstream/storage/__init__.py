@@ -1 +1 @@
-"""Parquet tables whose changes appear all at once and can be repeated safely."""
+"""Writing partitioned Parquet so that a retry adds nothing twice and a stop loses nothing."""

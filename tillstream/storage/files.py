@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A location addressed through Hadoop, with the session's credentials."""
+    """A location addressed through Hadoop, with the session's credentials.
+
+    It remembers the names that it has made, and deletes nothing else.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
         self.path: str = self._fs.makeQualified(root).toString()
 
     def is_file(self) -> bool:
-        return self._fs.isFile(self._hadoop_path(self.path))
+        return self._fs.isFile(self._child(""))
 
-    def exists(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or below ``name``."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
     def names(self, name: str) -> list[str]:
         """What a subfolder holds; nothing if it is missing."""
-        if not self.exists(name):
+        if not self._fs.exists(self._child(name)):
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._child(name))]
 
@@ -36,23 +42,31 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> bool:
-        """Make a complete file appear under ``name``; return False if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before, for the caller to write to."""
+        name = prefix + uuid.uuid4().hex
+        self._made.add(name)
+        return name
+
+    def publish(self, name: str, text: str) -> None:
+        """Make a complete file appear under ``name``, which must be free."""
+        draft, target = self.new_name(f"{name}.draft-"), self._child(name)
         stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(name) and self._fs.rename(self._child(draft), self._child(name)):
-            return True
-        self.remove(draft)
-        if not self.exists(name):
-            raise OSError(f"could not write {self.path}/{name}")
-        return False
-
-    def remove(self, name: str) -> None:
-        self._fs.delete(self._child(name), True)
+        if self._fs.exists(target) or not self._fs.rename(self._child(draft), target):
+            self.discard_own(draft)
+            raise FileExistsError(f"{self.path}/{name}")
+        self._made.remove(draft)
+        self._made.add(name)
+
+    def discard_own(self, name: str) -> None:
+        """Delete ``name`` if this object made it or the folder that it lies in."""
+        if name in self._made or posixpath.dirname(name) in self._made:
+            self._fs.delete(self._child(name), True)
+            self._made.discard(name)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

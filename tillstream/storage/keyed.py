@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import timedelta
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.storage.table import Batch, Layout, Table
+from tillstream.storage.layout import Layout
+from tillstream.storage.table import SMALL_PART_BYTES, Batch, Table, sharing_partitions
 
 
 class KeyedTable:
@@ -20,29 +23,34 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.key: Sequence[str] = layout.order
+        self.key = list(layout.order)
         self.columns = list(layout.columns)
         self._values = [name for name in layout.columns if name not in self.key]
         stored = {**layout.columns, "_version": "bigint", "_deleted": "boolean"}
         self.table = Table(spark, path, replace(layout, columns=stored))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows. Only partitions with unsettled changes are shuffled."""
-        snapshot = self.table.snapshot()
-        wanted = set(snapshot.parts if partitions is None else partitions)
-        unsettled = wanted.intersection(snapshot.fragmented())
-        rows = self.table.read(wanted - unsettled, snapshot).where(~F.col("_deleted"))
-        rows = rows.select(self.columns)
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, of the keys that ``choose_keys`` lets through.
+
+        Only those keys' rows in partitions with unsettled changes are shuffled.
+        """
+        parts = self.table.parts(partitions)
+        unsettled = sharing_partitions(parts)
+        rows = self._present(choose_keys(self.table.read(sorted(set(parts) - set(unsettled)))))
         if unsettled:
-            rows = rows.unionByName(self._newest(self.table.read(unsettled, snapshot)))
+            rows = rows.unionByName(self._newest(choose_keys(self.table.read(unsettled))))
         return rows
 
-    def apply(
+    def upsert(
         self, changes: DataFrame, batch: Batch | None = None, deleted: Column | None = None
     ) -> None:
-        """Upsert ``changes``, one row per key, but delete the keys where ``deleted`` holds."""
+        """Store ``changes``, one row per key, but delete the keys where ``deleted`` holds."""
         marks = {
-            "_version": F.lit(self.table.snapshot().version + 1).cast("bigint"),
+            "_version": F.lit(self.table.manifest().version + 1),
             "_deleted": F.lit(False) if deleted is None else deleted,
         }
         self.table.append(changes.withColumns(marks), batch)
@@ -51,19 +59,31 @@ class KeyedTable:
         """Replace the stored rows ``old`` by ``new``, writing only what differs."""
         before = old.select(*self.key, F.struct(*self._values).alias("_old"))
         after = new.select(*self.key, F.struct(*self._values).alias("_new"))
-        changes = before.join(after, list(self.key), "full").where(
-            ~F.col("_old").eqNullSafe(F.col("_new"))
-        )
-        self.apply(changes.select(*self.key, "_new", "_new.*"), batch, F.col("_new").isNull())
+        changes = before.join(after, self.key, "full").where("_old IS DISTINCT FROM _new")
+        self.upsert(changes.select(*self.key, "_new", "_new.*"), batch, F.col("_new").isNull())
+
+    def compact(self) -> None:
+        """Leave one stored row per key.
 
-    def compact(self) -> list[str]:
-        settled = {"_version": F.lit(0).cast("bigint"), "_deleted": F.lit(False)}
-        return self.table.compact(lambda rows: self._newest(rows).withColumns(settled))
+        That takes a rewrite of the whole partition, so a large one waits until its changes amount
+        to a tenth of it.
+        """
+        due = []
+        for _, group in groupby(sharing_partitions(self.table.parts()), attrgetter("partition")):
+            parts = list(group)
+            *changes, largest = sorted(map(self.table.size_of, parts))
+            if largest < SMALL_PART_BYTES or sum(changes) * 10 >= largest:
+                due += parts
+        if due:
+            settled = {"_version": F.lit(0), "_deleted": F.lit(False)}
+            self.table.replace(due, self._newest(self.table.read(due)).withColumns(settled))
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
         self.table.purge(grace)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._values, "_deleted"), "_version").alias("_row")
-        current = rows.groupBy(*self.key).agg(newest).select(*self.key, "_row.*")
-        return current.where(~F.col("_deleted")).select(self.columns)
+        return self._present(rows.groupBy(self.key).agg(newest).select(*self.key, "_row.*"))
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(self.columns)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from tillstream.defaults import METRIC_RETENTION, RAW_RETENTION
-from tillstream.functions.clock import SECOND, in_utc, instant
+from tillstream.functions.clock import DAY, SECOND, in_utc, instant
 from tillstream.storage.table import Table
 
 
@@ -27,12 +27,10 @@ def expire(table: Table, moment: str, first_kept: datetime) -> None:
     Earlier days are dropped unread and later days are left alone. Only the day of ``first_kept``
     is rewritten, and only if it has rows to lose.
     """
-    snapshot = table.snapshot()
-    boundary = in_utc(first_kept).date().isoformat()
-    kept = F.col(moment) >= instant(first_kept)
-    rows = table.read([boundary], snapshot)
-    past = [day for day in snapshot.parts if day < boundary]
+    day = in_utc(first_kept).date()
+    past, boundary = table.parts_between(date.min, day - DAY), table.parts_between(day, day)
+    rows, kept = table.read(boundary), F.col(moment) >= instant(first_kept)
     if rows.where(~kept).isEmpty():
-        table.drop(past, snapshot)
+        table.drop(past)
     else:
-        table.replace(rows.where(kept), [*past, boundary], snapshot)
+        table.replace(past + boundary, rows.where(kept))

@@ -6,23 +6,27 @@ no more than a punctual one and nothing is ever recounted. Merging in storage on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.storage.table import Batch, Layout, Snapshot, Table
+from tillstream.functions.clock import on_days, utc_day
+from tillstream.storage.layout import Layout
+from tillstream.storage.table import Batch, Table
 
 
 @dataclass(frozen=True)
 class Summary:
-    """Defines an aggregate.
+    """Defines an aggregate; ``increments`` computes it over some source rows.
 
-    The layout's order is the key. Numbers are merged by adding, ``binary`` columns as user
-    sketches, and ``string`` columns by taking the greatest, so that any name beats ''.
+    The layout's order is the key, and starts with a day or an hour. Numbers are merged by adding,
+    ``binary`` columns as user sketches, and ``string`` columns by taking the greatest, so that
+    any name beats ''.
     """
 
     name: str
@@ -33,22 +37,22 @@ class Summary:
     def key(self) -> Sequence[str]:
         return self.layout.order
 
-    def measures(self, *kinds: str) -> list[str]:
-        columns = self.layout.columns
-        return [name for name in columns if name not in self.key and columns[name] in kinds]
+    def day(self) -> Column:
+        """The day that a row is about."""
+        period = self.key[0]
+        return F.col(period) if self.layout.columns[period] == "date" else utc_day(period)
 
-    def merge(self, rows: DataFrame, *extra: Column) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key, in a form that can be merged again."""
-        merged = [
-            *(F.max(name).alias(name) for name in self.measures("string")),
-            *(F.sum(name).alias(name) for name in self.measures("bigint", "double")),
-            *(F.hll_union_agg(name).alias(name) for name in self.measures("binary")),
-        ]
-        return rows.groupBy(*self.key).agg(*merged, *extra)
+        return rows.groupBy(*self.key).agg(
+            *(F.max(name).alias(name) for name in self._measures("string")),
+            *(F.sum(name).alias(name) for name in self._measures("bigint", "double")),
+            *(F.hll_union_agg(name).alias(name) for name in self._measures("binary")),
+        )
 
     def finish(self, merged: DataFrame) -> DataFrame:
         """Turn merged rows into their reported form, with sketches as counts."""
-        counts = {name: F.hll_sketch_estimate(name) for name in self.measures("binary")}
+        counts = {name: F.hll_sketch_estimate(name) for name in self._measures("binary")}
         return merged.withColumns(counts).select(*self.layout.columns)
 
     def of(self, source: DataFrame) -> DataFrame:
@@ -56,9 +60,13 @@ class Summary:
         return self.finish(self.increments(source))
 
     def without_zero_rows(self, merged: DataFrame) -> DataFrame:
-        sums = self.measures("bigint", "double")
+        sums = self._measures("bigint", "double")
         return merged.where(reduce(or_, (F.col(name) != 0 for name in sums)))
 
+    def _measures(self, *kinds: str) -> list[str]:
+        columns = self.layout.columns
+        return [name for name in columns if name not in self.key and columns[name] in kinds]
+
 
 class SummaryTable:
     """A stored ``Summary``."""
@@ -67,38 +75,44 @@ class SummaryTable:
         self.summary = summary
         self.table = Table(spark, path, summary.layout)
 
-    def read(
-        self, partitions: Iterable[str] | None = None, snapshot: Snapshot | None = None
-    ) -> DataFrame:
+    def read(self) -> DataFrame:
         """One finished row per key, whether or not storage has been merged."""
-        return self.summary.finish(self.summary.merge(self.table.read(partitions, snapshot)))
+        return self.summary.finish(self.summary.merge(self.table.read()))
 
     def add(self, source: DataFrame, batch: Batch | None = None) -> None:
         """Append the share of new source rows."""
         self.table.append(self.summary.increments(source), batch)
 
-    def build(self, source: DataFrame) -> None:
-        """Replace the whole table by the aggregate of ``source``."""
+    def build(self, source: DataFrame) -> DataFrame:
+        """Replace the whole table by the aggregate of ``source``, and return what is stored."""
         self.table.overwrite(self.summary.increments(source))
+        return self.summary.finish(self.table.read())
+
+    def recount(self, events: DataFrame, first_day: date, last_day: date) -> None:
+        """Replace the rows of those days by the aggregate of their ``events``."""
+        summary = self.summary
+        parts = self.table.parts_between(first_day, last_day)
+        other_days = self.table.read(parts).where(~summary.day().between(first_day, last_day))
+        recounted = summary.increments(events.where(on_days(first_day, last_day)))
+        self.table.replace(parts, summary.merge(other_days).unionByName(recounted))
 
     def upsert(self, increments: DataFrame, batch: Batch | None = None) -> None:
         """Add ``increments`` in place: only the partitions that they touch are rewritten."""
-        snapshot = self.table.snapshot()
-        if snapshot.holds(batch):
-            return
-        touched = self.table.partitions_of(increments)
-        stored = self.table.read(touched, snapshot).select(increments.columns)
-        merged = self.summary.merge(stored.unionByName(increments))
-        self.table.replace(merged, touched, snapshot, batch)
-
-    def compact(self) -> list[str]:
-        """Merge the partitions that have had several writes."""
-        return self.table.compact(self.summary.merge)
+        parts = self.table.parts(self.summary.layout.partitions_of(increments))
+        stored = self.table.read(parts).select(increments.columns)
+        self.table.replace(parts, self.summary.merge(stored.unionByName(increments)), batch)
+
+    def compact(self) -> None:
+        """Merge the small parts that batches have left."""
+        self.table.compact(self.summary.merge)
 
     def merge_all(self, drop_zero_rows: bool = False) -> None:
         """Merge every partition, also one that a bulk load filled with unmerged rows."""
-        snapshot = self.table.snapshot()
-        merged = self.summary.merge(self.table.read(snapshot=snapshot))
+        parts = self.table.parts()
+        merged = self.summary.merge(self.table.read(parts))
         if drop_zero_rows:
             merged = self.summary.without_zero_rows(merged)
-        self.table.replace(merged, snapshot.parts, snapshot)
+        self.table.replace(parts, merged)
+
+    def purge(self, grace: timedelta = timedelta(0)) -> None:
+        self.table.purge(grace)

@@ -1,14 +1,13 @@
-"""A partitioned Parquet table with all-or-nothing, repeatable writes.
+"""A partitioned Parquet table that can be appended to and rewritten while it is being read.
 
-Spark's own overwrite deletes a partition before it moves the new files in, and its append cannot
-tell a retry from new data. So each write goes to a folder of its own, and becomes visible when a
-small numbered file in ``_commits`` lists it::
+Spark's overwrite deletes a partition before it moves the new files in, and its append cannot tell
+a retry from new data. So every write is an ordinary Parquet write to a new folder, and a small
+manifest says which folders make up the table::
 
-    data/write=<id>/<partition column>=<value>/*.parquet
-    _commits/<version>.json
+    data/write=<id>/<partition column>=<date>/*.parquet
+    _manifests/<version>.json
 
-Several processes may write to one table where a rename refuses to overwrite, as on HDFS.
-Elsewhere, keep to one writing process; its threads can share a ``Table``.
+One process writes to a table at a time; its threads can share a ``Table``.
 """
 
 from __future__ import annotations
@@ -16,102 +15,41 @@ from __future__ import annotations
 import json
 import threading
 import time
-import uuid
-from collections import deque
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date, datetime, timedelta
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import in_utc, utc_day
-from tillstream.schemas import Columns, ddl
+from tillstream.schemas import ddl
 from tillstream.storage.files import Folder
+from tillstream.storage.layout import Layout
 
-COMMITS_KEPT = 100
-
-
-class ConcurrentRewrite(RuntimeError):
-    """Another writer has already replaced the rows that this write was computed from."""
+MANIFESTS_KEPT = 10
+# Compaction leaves larger parts alone, so a few late rows never cause a full day to be rewritten.
+SMALL_PART_BYTES = 2**30
 
 
 class Batch(NamedTuple):
-    """Names one write, so that a table can recognise it when it comes again."""
+    """Names a write, so that a table can skip it when it comes again. A writer counts upwards."""
 
     writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Split:
-    """A date column, derived from each row, by which a table is split into folders.
-
-    ``start_of`` gives the value for the rows of a calendar day.
-    """
-
-    name: str
-    value: Callable[[], Column]
-    start_of: Callable[[date], date]
-
+    number: int = 0
 
-def by_day(name: str, moment: str) -> Split:
-    return Split(name, lambda: utc_day(moment), lambda day: day)
 
+class Part(NamedTuple):
+    """The folder that one write made for one partition: an ISO date, or '' without a split."""
 
-def by_month(name: str, column: str) -> Split:
-    return Split(name, lambda: F.trunc(column, "month"), lambda day: day.replace(day=1))
+    partition: str
+    write: str
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, the order of rows within each file, and its split if it has one."""
-
-    columns: Columns
-    order: Sequence[str]
-    split: Split | None = None
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table.
-
-    ``parts`` maps each partition, an ISO date or '' without a split, to the writes that hold its
-    rows. ``applied`` maps each writer to the inclusive ranges of its batch numbers.
-    """
-
-    version: int = 0
-    parts: Mapping[str, list[str]] = field(default_factory=dict)
-    applied: Mapping[str, list[list[int]]] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        ranges = self.applied.get(batch.writer, []) if batch else []
-        return any(first <= batch.number <= last for first, last in ranges)
-
-    def fragmented(self) -> list[str]:
-        """The partitions whose rows are spread over several writes."""
-        return [partition for partition, writes in self.parts.items() if len(writes) > 1]
-
-    def pairs(self, partitions: Iterable[str] | None = None) -> set[tuple[str, str]]:
-        """(partition, write) for each folder of those partitions, or of all."""
-        chosen = self.parts if partitions is None else partitions
-        return {(name, write) for name in chosen for write in self.parts.get(name, [])}
-
-    def following(self, pairs: set[tuple[str, str]], batch: Batch | None) -> Snapshot:
-        parts: dict[str, list[str]] = {}
-        for partition, write in sorted(pairs):
-            parts.setdefault(partition, []).append(write)
-        applied = dict(self.applied)
-        if batch:
-            ranges: list[list[int]] = []
-            for first, last in sorted([*applied.get(batch.writer, []), [batch.number] * 2]):
-                if ranges and first == ranges[-1][1] + 1:
-                    ranges[-1][1] = last
-                else:
-                    ranges.append([first, last])
-            applied[batch.writer] = ranges
-        return Snapshot(self.version + 1, parts, applied)
+class Manifest(NamedTuple):
+    version: int
+    parts: frozenset[Part]
+    last_batches: Mapping[str, int]
 
 
 class Table:
@@ -121,172 +59,129 @@ class Table:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._lock = threading.RLock()
-        self._latest = Snapshot()
-        self._own_writes: set[str] = set()
-        self._own_commits: deque[int] = deque()
-        self._retired: dict[tuple[str, str], float] = {}
+        self._replaced_at: dict[Part, float] = {}
 
-    @property
-    def path(self) -> str:
-        return self._folder.path
-
-    def create(self) -> None:
-        """Start an empty table unless there already is one."""
+    def manifest(self) -> Manifest:
+        """What the table consists of now; version 0 if it does not exist."""
         with self._lock:
-            if self.snapshot().version == 0:
-                self._publish(Snapshot(version=1))
+            names = [name for name in self._folder.names("_manifests") if name.endswith(".json")]
+            if not names:
+                return Manifest(0, frozenset(), {})
+            saved = json.loads(self._folder.read(f"_manifests/{max(names)}"))
+        return Manifest(**saved | {"parts": frozenset(map(Part._make, saved["parts"]))})
 
-    def snapshot(self) -> Snapshot:
-        with self._lock:
-            known = self._latest.version
-            exists = self._folder.exists
-            if exists(_commit_file(known + 1)) or not exists(_commit_file(known)):
-                names = [name for name in self._folder.names("_commits") if name.endswith(".json")]
-                if names:
-                    newest = self._folder.read(f"_commits/{max(names)}")
-                    self._latest = Snapshot(**json.loads(newest))
-            return self._latest
-
-    def read(
-        self, partitions: Iterable[str] | None = None, snapshot: Snapshot | None = None
-    ) -> DataFrame:
-        """The stored rows and their split column, fixed to one version of the table."""
-        columns = dict(self.layout.columns)
-        if self.layout.split:
-            columns[self.layout.split.name] = "date"
-        pairs = sorted((snapshot or self.snapshot()).pairs(partitions))
-        if not pairs:
+    def holds(self, batch: Batch | None) -> bool:
+        return bool(batch) and batch.number <= self.manifest().last_batches.get(batch.writer, -1)
+
+    def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
+        """The current parts of those partitions, or of all."""
+        current = sorted(self.manifest().parts)
+        return [part for part in current if partitions is None or part.partition in partitions]
+
+    def parts_between(self, first_day: date, last_day: date) -> list[Part]:
+        """The current parts that can hold rows of those days, both included."""
+        first, last = self.layout.split.start_of(first_day).isoformat(), last_day.isoformat()
+        return [part for part in self.parts() if first <= part.partition <= last]
+
+    def size_of(self, part: Part) -> int:
+        return self._folder.size(self._name_of(part))
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows of those parts, or of the whole table as it is now, with the split column."""
+        parts = self.parts() if parts is None else parts
+        columns = self.layout.stored_columns
+        if not parts:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
-        folders = [f"{self.path}/{self._part_folder(*pair)}" for pair in pairs]
+        folders = [f"{self.path}/{self._name_of(part)}" for part in parts]
         return reader.parquet(*folders).select(*columns)
 
-    def days_between(self, first: datetime, last: datetime | None = None) -> list[str]:
-        """The stored partitions of a table split by day that a period touches."""
-        since = in_utc(first).date().isoformat()
-        until = (in_utc(last).date() if last else date.max).isoformat()
-        return [day for day in self.snapshot().parts if since <= day <= until]
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into; there is at most one per calendar day."""
-        values = rows.select(self.layout.split.value().cast("string")).distinct()
-        return sorted(row[0] for row in values.collect())
+    def create(self) -> None:
+        """Start an empty table unless there already is one."""
+        if self.manifest().version == 0:
+            self._commit([], [], None)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the table already holds ``batch``."""
-        if not self.snapshot().holds(batch):
-            self._commit(self._write(rows), set(), batch)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[str],
-        snapshot: Snapshot,
-        batch: Batch | None = None,
-    ) -> None:
-        """Swap what ``snapshot`` held in ``partitions`` for ``rows``, keeping later appends."""
-        if not self.snapshot().holds(batch):
-            self._commit(self._write(rows), snapshot.pairs(partitions), batch)
+        self.replace([], rows, batch)
+
+    def replace(self, parts: Collection[Part], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Swap ``parts`` for ``rows`` in one step. Whatever was appended meanwhile stays."""
+        if not self.holds(batch):
+            write = self._folder.new_name("data/write=")
+            self.layout.write(rows, f"{self.path}/{write}")
+            self._commit(parts, self._parts_of(write), batch)
 
     def overwrite(self, rows: DataFrame) -> None:
-        snapshot = self.snapshot()
-        self.replace(rows, snapshot.parts, snapshot)
-
-    def drop(self, partitions: Collection[str], snapshot: Snapshot) -> None:
-        """Take whole partitions out of the table without reading them."""
-        if partitions:
-            self._commit(set(), snapshot.pairs(partitions), None)
-
-    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[str]:
-        """Rewrite each partition that several writes share as ``fold`` of its rows."""
-        snapshot = self.snapshot()
-        partitions = snapshot.fragmented()
-        if partitions:
-            self.replace(fold(self.read(partitions, snapshot)), partitions, snapshot)
-        return partitions
+        self.replace(self.parts(), rows)
+
+    def drop(self, parts: Collection[Part]) -> None:
+        """Take parts out of the table without reading them."""
+        if parts:
+            self._commit(parts, [], None)
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the small parts of each partition that has several as one, through ``fold``."""
+        candidates = sharing_partitions(self.parts())
+        small = [part for part in candidates if self.size_of(part) < SMALL_PART_BYTES]
+        if parts := sharing_partitions(small):
+            self.replace(parts, fold(self.read(parts)))
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
-        """Delete the folders that this object wrote and that left the table ``grace`` ago.
+        """Delete the parts that this object wrote and that left the table ``grace`` ago.
 
-        The grace period lets running readers finish. Folders written by an earlier run are never
-        deleted; ``leftovers`` names them.
+        The grace period lets running readers finish. What an earlier run wrote is never deleted;
+        ``leftovers`` names it.
         """
         with self._lock:
             due = time.monotonic() - grace.total_seconds()
-            in_use = {write for _, write in self.snapshot().pairs()}
-            old = [pair for pair, retired_at in self._retired.items() if retired_at <= due]
-            for pair in old:
-                self._folder.remove(self._part_folder(*pair))
-                del self._retired[pair]
-            in_use |= {write for _, write in self._retired}
-            for write in {write for _, write in old} - in_use:
-                self._folder.remove(self._part_folder("", write))
-                self._own_writes.discard(write)
+            gone = [part for part, moment in self._replaced_at.items() if moment <= due]
+            for part in gone:
+                del self._replaced_at[part]
+            in_use = {part.write for part in (*self.parts(), *self._replaced_at)}
+            for part in gone:
+                is_last = part.write not in in_use
+                self._folder.discard_own(part.write if is_last else self._name_of(part))
 
     def leftovers(self) -> list[str]:
-        """Data folders outside the current version, including those of writes still running."""
-        written = [name.removeprefix("write=") for name in self._folder.names("data")]
-        found = {pair for write in written for pair in self._parts_of(write)}
-        unused = found - self.snapshot().pairs()
-        return sorted(f"{self.path}/{self._part_folder(*pair)}" for pair in unused)
-
-    def _write(self, rows: DataFrame) -> set[tuple[str, str]]:
-        layout = self.layout
-        rows = rows.select(*layout.columns)
-        split = [layout.split.name] if layout.split else []
-        if layout.split:
-            rows = rows.withColumn(layout.split.name, layout.split.value())
-        write = uuid.uuid4().hex
-        self._own_writes.add(write)
-        # Rebalancing gathers each small partition into one file and cuts a large one into many.
-        (
-            rows.hint("rebalance", *(split or layout.order))
-            .sortWithinPartitions(*split, *layout.order)
-            .write.partitionBy(*split)
-            .parquet(f"{self.path}/{self._part_folder('', write)}")
-        )
-        return self._parts_of(write)
-
-    def _commit(
-        self, added: set[tuple[str, str]], removed: set[tuple[str, str]], batch: Batch | None
-    ) -> None:
+        """Data folders that are no part of the table, including those of writes still running."""
+        writes = [f"data/{name}" for name in self._folder.names("data")]
+        unused = {part for write in writes for part in self._parts_of(write)} - set(self.parts())
+        return sorted(f"{self.path}/{self._name_of(part)}" for part in unused)
+
+    def _commit(self, old: Collection[Part], new: Iterable[Part], batch: Batch | None) -> None:
         with self._lock:
-            while True:
-                current = self.snapshot()
-                if current.holds(batch):
-                    return self._retire(added)
-                if not removed <= current.pairs():
-                    self._retire(added)
-                    raise ConcurrentRewrite(self.path)
-                if self._publish(current.following(current.pairs() - removed | added, batch)):
-                    return self._retire(removed)
-
-    def _publish(self, snapshot: Snapshot) -> bool:
-        if not self._folder.publish(_commit_file(snapshot.version), json.dumps(asdict(snapshot))):
-            return False
-        self._latest = snapshot
-        self._own_commits.append(snapshot.version)
-        if len(self._own_commits) > COMMITS_KEPT:
-            self._folder.remove(_commit_file(self._own_commits.popleft()))
-        return True
-
-    def _retire(self, pairs: set[tuple[str, str]]) -> None:
-        own = [(partition, write) for partition, write in pairs if write in self._own_writes]
-        self._retired |= dict.fromkeys(own, time.monotonic())
-
-    def _parts_of(self, write: str) -> set[tuple[str, str]]:
+            version, parts, last_batches = self.manifest()
+            if not parts.issuperset(old):
+                raise RuntimeError(f"{self.path}: these rows have been replaced in the meantime")
+            saved = {
+                "version": version + 1,
+                "parts": sorted(parts.difference(old).union(new)),
+                "last_batches": {**last_batches, **dict([batch] if batch else [])},
+            }
+            self._folder.publish(_manifest_name(version + 1), json.dumps(saved))
+            self._folder.discard_own(_manifest_name(version + 1 - MANIFESTS_KEPT))
+            self._replaced_at |= dict.fromkeys(old, time.monotonic())
+
+    def _parts_of(self, write: str) -> list[Part]:
         if not self.layout.split:
-            return {("", write)}
-        prefix = f"{self.layout.split.name}="
-        names = self._folder.names(self._part_folder("", write))
-        return {(name.removeprefix(prefix), write) for name in names if name.startswith(prefix)}
+            return [Part("", write)]
+        folders = (name.partition("=") for name in self._folder.names(write))
+        return [Part(value, write) for name, _, value in folders if name == self.layout.split.name]
+
+    def _name_of(self, part: Part) -> str:
+        split = self.layout.split
+        return f"{part.write}/{split.name}={part.partition}" if split else part.write
+
 
-    def _part_folder(self, partition: str, write: str) -> str:
-        folder = f"data/write={write}"
-        return f"{folder}/{self.layout.split.name}={partition}" if partition else folder
+def sharing_partitions(parts: Collection[Part]) -> list[Part]:
+    """Those of ``parts`` that are not alone in their partition."""
+    counts = Counter(part.partition for part in parts)
+    return [part for part in parts if counts[part.partition] > 1]
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:012d}.json"

@@ -5,19 +5,18 @@ from __future__ import annotations
 import logging
 import threading
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import utc_hour
+from tillstream.functions.clock import DAY, utc_hour
 from tillstream.functions.events import CHECKOUT, is_type
 from tillstream.marts import CONVERSION_FUNNEL
 from tillstream.operators.totals import side_by_side
 from tillstream.schemas import FUNNEL_MEASURES
-from tillstream.sources.topic import FolderTopic
+from tillstream.sources.topic import FolderTopic, Topic
 from tillstream.storage.table import Batch
 from tillstream.streaming.ingest import drain, into_mart, into_raw, start_ingest
-from tillstream.streaming.runner import UNTIL_DRAINED, Retry, finish
+from tillstream.streaming.runner import UNTIL_DRAINED, Pace, Sink, finish
 from tillstream.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,50 +26,50 @@ class DrillFailure(RuntimeError):
     """A failure raised on purpose."""
 
 
-def in_batches(spark: SparkSession, topic: FolderTopic, path: str, batches: int) -> FolderTopic:
-    """A copy of a topic that a stream reads in about that many batches, each of many files."""
-    messages = topic.read(spark)
-    files_per_batch = max(messages.rdd.getNumPartitions() // batches, 1)
-    segments = messages.repartitionByRange(
-        files_per_batch * batches, "broker_ts", "msg_partition", "msg_offset"
-    )
-    segments.write.parquet(path)
-    return FolderTopic(path, topic.name, files_per_batch)
+def fail_once() -> Sink:
+    """A sink that writes nothing and fails the first time it is called."""
+    has_failed = threading.Event()
+
+    def sink(_: DataFrame, batch: Batch) -> None:
+        if not has_failed.is_set():
+            has_failed.set()
+            raise DrillFailure(f"failing batch {batch.number} on purpose")
+
+    return sink
+
+
+def stop_after_one_batch(topic: Topic, warehouse: Warehouse, name: str, sink: Sink) -> None:
+    """Like ``drain``, but stop the stream while it waits for its second batch."""
+    messages = topic.subscribe(warehouse.spark)
+    query = start_ingest(messages, [[sink]], warehouse.progress_folder(name), Pace(DAY))
+    try:
+        while query.lastProgress is None:
+            query.awaitTermination(0.05)
+    finally:
+        query.stop()
+    log.info("stopped %s after %d messages", name, query.lastProgress.numInputRows)
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the ingest midway, resume it, and start it once more with nothing new to read.
+    """Stop the ingest halfway, resume it, and start it once more with nothing new to read.
 
-    The stop falls at the worst moment: the second batch is stored, but its progress is not saved.
     Returns the stored rows and distinct event ids per day and type, which must be those of an
     uninterrupted run.
     """
-    warehouse = Warehouse.at(spark, None)
-    topic = in_batches(spark, FolderTopic.of(data_dir), f"{warehouse.root}/topic", 3)
-    store = into_raw(warehouse)
-
-    def store_then_stop(decoded: DataFrame, batch: Batch) -> None:
-        store(decoded, batch)
-        if batch.number == 1:
-            raise DrillFailure("stopping the ingest")
-
-    checkpoint = warehouse.checkpoint("raw_events")
-    try:
-        once = Retry(attempts=1)
-        finish(start_ingest(spark, topic, [[store_then_stop]], checkpoint, UNTIL_DRAINED, once))
-    except StreamingQueryException as error:
-        if DrillFailure.__name__ not in str(error):
-            raise
-        log.info("the ingest has stopped at version %d", warehouse.raw.snapshot().version)
-
-    drain(topic, warehouse, "raw_events", store)
-    complete = warehouse.raw.snapshot()
-    drain(topic, warehouse, "raw_events", store)
-    if warehouse.raw.snapshot() != complete:
+    topic = FolderTopic.of(data_dir).in_batches(spark, 2)
+    stopped = Warehouse(spark)
+    stop_after_one_batch(topic, stopped, "raw_events", into_raw(stopped))
+
+    # Opened anew, the warehouse knows only what the stopped run has saved.
+    resumed = Warehouse(spark, stopped.root)
+    drain(topic, resumed, "raw_events", into_raw(resumed))
+    complete = resumed.raw.manifest()
+    drain(topic, resumed, "raw_events", into_raw(resumed))
+    if resumed.raw.manifest() != complete:
         raise RuntimeError("a start with no new messages changed the raw table")
 
     event_ids = F.count_distinct(F.nullif(F.col("event_id"), F.lit("")))
-    stored = warehouse.raw.read().groupBy("event_date", "event_type")
+    stored = resumed.raw.read().groupBy("event_date", "event_type")
     return stored.agg(F.count("*").alias("stored_rows"), event_ids.alias("event_ids"))
 
 
@@ -79,24 +78,18 @@ def ingest_retry_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the raw table's and the funnel mart's counts per hour, which must agree.
     """
-    warehouse = Warehouse.at(spark, None)
-    failed = threading.Event()
-
-    def fail_once(_: DataFrame, batch: Batch) -> None:
-        if not failed.is_set():
-            failed.set()
-            raise DrillFailure(f"batch {batch.number} is in the raw table but not in the mart")
-
-    steps = [[into_raw(warehouse)], [fail_once], [into_mart(warehouse, CONVERSION_FUNNEL)]]
-    checkpoint = warehouse.checkpoint("warehouse")
-    finish(start_ingest(spark, FolderTopic.of(data_dir), steps, checkpoint, UNTIL_DRAINED))
+    warehouse = Warehouse(spark)
+    messages = FolderTopic.of(data_dir).subscribe(spark)
+    steps = [[into_raw(warehouse)], [fail_once()], [into_mart(warehouse, CONVERSION_FUNNEL)]]
+    finish(start_ingest(messages, steps, warehouse.progress_folder("warehouse"), UNTIL_DRAINED))
 
     raw = warehouse.raw.read().select(
         utc_hour().alias("event_hour"),
         F.lit(1).alias("raw_rows"),
         is_type(CHECKOUT).cast("int").alias("raw_checkouts"),
     )
-    mart = warehouse.mart(CONVERSION_FUNNEL).table.read().select(
+    funnel = warehouse.mart(CONVERSION_FUNNEL).table.read()
+    mart = funnel.select(
         "event_hour",
         sum(map(F.col, FUNNEL_MEASURES)).alias("mart_events"),
         F.col("checkouts").alias("mart_checkouts"),

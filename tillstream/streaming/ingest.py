@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.marts import BRAND_STATS, CATEGORY_STATS, CONVERSION_FUNNEL, DAILY_EVENTS, MARTS
 from tillstream.operators.totals import side_by_side
 from tillstream.schemas import FUNNEL_MEASURES, RAW_EVENTS
-from tillstream.session import cached, run_together
+from tillstream.session import run_together
 from tillstream.sources.json_lines import with_text_times
-from tillstream.sources.payloads import accepted, decode, refused
+from tillstream.sources.payloads import accepted, decode, refused, stage_counts
 from tillstream.sources.topic import FolderTopic, Topic
 from tillstream.storage.summary import Summary
 from tillstream.storage.table import Batch
 from tillstream.streaming.runner import (
+    BACKING_OFF,
     CONTINUOUS,
     UNTIL_DRAINED,
     Pace,
@@ -30,7 +30,7 @@ from tillstream.streaming.runner import (
 )
 from tillstream.warehouse import Warehouse
 
-# The name under which each batch's progress report gives its counts of sent and refused messages.
+# The name under which each batch's progress report gives its ``stage_counts``.
 OBSERVED = "ingest"
 
 
@@ -50,35 +50,32 @@ def to_console(count: int) -> Sink:
     """For debugging: print the first cleaned events of each batch as JSON."""
 
     def show(decoded: DataFrame, _: Batch) -> None:
-        for (line,) in with_text_times(accepted(decoded)).select(F.to_json(F.struct("*"))).take(count):
+        lines = with_text_times(accepted(decoded)).select(F.to_json(F.struct("*")))
+        for (line,) in lines.take(count):
             print(line)
 
     return show
 
 
 def start_ingest(
-    spark: SparkSession,
-    topic: Topic,
+    messages: DataFrame,
     steps: Sequence[Sequence[Sink]],
-    checkpoint: str,
+    progress_folder: str,
     pace: Pace = CONTINUOUS,
-    retry: Retry = Retry(),
+    retry: Retry = BACKING_OFF,
 ) -> StreamingQuery:
-    """Decode each message once and hand every batch to the sinks.
+    """Decode each message of a stream once and hand every batch to the sinks.
 
     Steps run in order, and the sinks of one step side by side. A batch that fails anywhere is
     tried again as a whole; tables that already hold it skip it.
     """
-    shared = sum(map(len, steps)) > 1
 
     def write(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded) if shared else nullcontext():
-            for sinks in steps:
-                run_together(decoded.sparkSession, [partial(sink, decoded, batch) for sink in sinks])
+        for sinks in steps:
+            run_together(decoded.sparkSession, [partial(sink, decoded, batch) for sink in sinks])
 
-    counts = [F.count("*").alias("received"), F.count("reason").alias("refused")]
-    decoded = decode(topic.subscribe(spark)).observe(OBSERVED, *counts)
-    return start_stream(decoded, write, checkpoint, pace, retry=retry)
+    stream = decode(messages).observe(OBSERVED, *stage_counts())
+    return start_stream(stream, write, progress_folder, pace, retry, cache=sum(map(len, steps)) > 1)
 
 
 def start_warehouse(
@@ -89,18 +86,18 @@ def start_warehouse(
     ``echo`` is the number of cleaned events to print per batch.
     """
     warehouse.create()
-    derived = [into_quarantine(warehouse), *(into_mart(warehouse, mart) for mart in MARTS)]
-    steps = [[into_raw(warehouse)], derived, [to_console(echo)] if echo else []]
-    return start_ingest(warehouse.spark, topic, steps, warehouse.checkpoint("warehouse"), pace)
+    derived = [into_mart(warehouse, mart) for mart in MARTS]
+    derived += [into_quarantine(warehouse), warehouse.counters.add]
+    if echo:
+        derived.append(to_console(echo))
+    messages, steps = topic.subscribe(warehouse.spark), [[into_raw(warehouse)], derived]
+    return start_ingest(messages, steps, warehouse.progress_folder("warehouse"), pace)
 
 
-def topic_to_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, echo: int = 0
-) -> DataFrame:
-    """Run the whole system over the topic, then set the five tables' daily totals side by side."""
-    warehouse = Warehouse.at(spark, out_dir)
-    finish(start_warehouse(FolderTopic.of(data_dir), warehouse, UNTIL_DRAINED, echo))
-    return daily_totals(warehouse)
+def drain(topic: Topic, warehouse: Warehouse, name: str, sink: Sink) -> None:
+    """Feed one sink with all that the topic has gained since the stream ``name`` last ran."""
+    messages = topic.subscribe(warehouse.spark)
+    finish(start_ingest(messages, [[sink]], warehouse.progress_folder(name), UNTIL_DRAINED))
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
@@ -125,16 +122,27 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def ingest_topic_to_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def topic_to_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, echo: int = 0
+) -> DataFrame:
+    """Run the whole system over the topic, then set the five tables' daily totals side by side."""
+    warehouse = Warehouse(spark, out_dir)
+    finish(start_warehouse(FolderTopic.of(data_dir), warehouse, UNTIL_DRAINED, echo))
+    return daily_totals(warehouse)
+
+
+def ingest_topic_to_raw(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the topic's valid messages, cleaned and typed, to the raw table and return it."""
-    warehouse = Warehouse.at(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
     drain(FolderTopic.of(data_dir), warehouse, "raw_events", into_raw(warehouse))
     return warehouse.raw.read().select(*RAW_EVENTS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside each refused message with the reason, so that it can be mended and sent again."""
-    warehouse = Warehouse.at(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
     drain(FolderTopic.of(data_dir), warehouse, "rejected_messages", into_quarantine(warehouse))
     return warehouse.quarantine.read().select("msg_partition", "msg_offset", "reason", "payload")
 
@@ -143,35 +151,28 @@ def stream_daily_events_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep events and unique users per day, event type and device up to date from the topic."""
-    return _stream_mart(spark, data_dir, out_dir, DAILY_EVENTS)
+    return _stream_mart(Warehouse(spark, out_dir), data_dir, DAILY_EVENTS)
 
 
 def stream_category_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each category's daily views, cart additions and sales up to date from the topic."""
-    return _stream_mart(spark, data_dir, out_dir, CATEGORY_STATS)
+    return _stream_mart(Warehouse(spark, out_dir), data_dir, CATEGORY_STATS)
 
 
 def stream_brand_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each brand's daily views, cart additions and sales up to date from the topic."""
-    return _stream_mart(spark, data_dir, out_dir, BRAND_STATS)
+    return _stream_mart(Warehouse(spark, out_dir), data_dir, BRAND_STATS)
 
 
 def stream_conversion_funnel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the hourly counts of the four funnel steps up to date from the topic."""
-    return _stream_mart(spark, data_dir, out_dir, CONVERSION_FUNNEL)
-
-
-def drain(topic: Topic, warehouse: Warehouse, name: str, sink: Sink) -> None:
-    """Feed one sink with all that the topic has gained since the stream ``name`` last ran."""
-    checkpoint = warehouse.checkpoint(name)
-    finish(start_ingest(warehouse.spark, topic, [[sink]], checkpoint, UNTIL_DRAINED))
+    return _stream_mart(Warehouse(spark, out_dir), data_dir, CONVERSION_FUNNEL)
 
 
-def _stream_mart(spark: SparkSession, data_dir: str, out_dir: str | None, mart: Summary) -> DataFrame:
-    warehouse = Warehouse.at(spark, out_dir)
+def _stream_mart(warehouse: Warehouse, data_dir: str, mart: Summary) -> DataFrame:
     drain(FolderTopic.of(data_dir), warehouse, mart.name, into_mart(warehouse, mart))
     return warehouse.mart(mart).read()

@@ -1,37 +1,38 @@
-"""A stored table together with the stream that keeps it up to date."""
+"""What the live tables share: a stored table together with the stream that keeps it up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import from_micros
+from tillstream.defaults import READER_GRACE
 from tillstream.session import scratch_folder
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.table import Layout, Table
-from tillstream.streaming.runner import Pace, finish, start_stream
+from tillstream.storage.layout import Layout
+from tillstream.storage.table import Batch, Table
+from tillstream.streaming.runner import Pace, Sink, finish, start_stream
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``read`` gives the current rows at any time. Call ``compact`` on a schedule."""
+    """``read`` gives the current rows at any time."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
     stores: tuple[KeyedTable | Table, ...]
 
     def result(self) -> DataFrame:
-        """The rows once the stream has ended."""
-        finish(self.query)
+        """The rows once the stream has ended. Storage is compacted now and then until it does."""
+        finish(self.query, self.compact)
         return self.read()
 
-    def compact(self, grace: timedelta = timedelta(hours=1)) -> None:
+    def compact(self, grace: timedelta = READER_GRACE) -> None:
         for store in self.stores:
             store.compact()
             store.purge(grace)
@@ -39,7 +40,7 @@ class LiveTable:
 
 class Paths(NamedTuple):
     table: str
-    checkpoint: str
+    progress: str
 
 
 def paths_for(spark: SparkSession, root: str | None, name: str) -> Paths:
@@ -48,31 +49,39 @@ def paths_for(spark: SparkSession, root: str | None, name: str) -> Paths:
     return Paths(f"{root}/live/{name}", f"{root}/checkpoints/{name}")
 
 
+def once_per_batch(table: Table, update: Sink) -> Sink:
+    """A sink for a stream with state that leaves out ``update`` if ``table`` holds the batch."""
+
+    def sink(rows: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            # State only advances when the batch is computed.
+            rows.count()
+        else:
+            update(rows, batch)
+
+    return sink
+
+
 def upserting(
-    changes: DataFrame,
-    name: str,
-    layout: Layout,
-    root: str | None,
-    pace: Pace,
-    deleted: Column | None = None,
+    changes: DataFrame, paths: Paths, layout: Layout, pace: Pace, deleted: Column | None = None
 ) -> LiveTable:
     """Mirror a streaming aggregate in a keyed table, without the keys where ``deleted`` holds."""
-    paths = paths_for(changes.sparkSession, root, name)
-    table = KeyedTable(changes.sparkSession, paths.table, layout)
-    query = start_stream(
-        changes,
-        lambda rows, batch: table.apply(rows, batch, deleted),
-        paths.checkpoint,
-        pace,
-        stateful=True,
-        output_mode="update",
-    )
-    return LiveTable(query, table.read, (table,))
-
-
-def time_span(
-    rows: DataFrame, start: Column | str, end: Column | str
-) -> tuple[datetime, datetime] | None:
-    """The earliest ``start`` and the latest ``end``, for choosing partitions; None without rows."""
-    first, last = rows.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
-    return None if first is None else (from_micros(first), from_micros(last))
+    keyed = KeyedTable(changes.sparkSession, paths.table, layout)
+    sink = once_per_batch(keyed.table, lambda rows, batch: keyed.upsert(rows, batch, deleted))
+    query = start_stream(changes, sink, paths.progress, pace, output_mode="update")
+    return LiveTable(query, keyed.read, (keyed,))
+
+
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Pass each ``key`` on once, where rows that share it are equal.
+
+    Spark's streaming de-duplication has no step before its shuffle, so a row that was sent
+    millions of times would arrive in one task that often. Each Arrow batch is thinned out first.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates([key])

@@ -8,20 +8,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import micros, micros_between, shifted
+from tillstream.functions.clock import days_touched, shifted
 from tillstream.functions.labels import LABEL_SET_TYPE, series_name
+from tillstream.operators.lookup import lookup_join
 from tillstream.operators.sequences import runs
 from tillstream.plans.monitoring.series import LAG, LOOKBACK, usable_samples
 from tillstream.session import cached
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.table import Batch, Layout, Table, by_day
-from tillstream.streaming.live import LiveTable, paths_for, time_span
+from tillstream.storage.layout import Layout, by_day, distinct_days
+from tillstream.storage.table import Batch, Table
+from tillstream.streaming.live import LiveTable, paths_for
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, start_stream
 
 LAG_SAMPLES = Layout(
     {"label_set": LABEL_SET_TYPE, "ts": "timestamp", "value": "double"},
-    order=("label_set", "ts"),
+    order=("ts",),
     split=by_day("sample_date", "ts"),
 )
 EPISODES = Layout(
@@ -45,6 +47,9 @@ class LagRule:
     max_gap: timedelta = LOOKBACK
 
 
+FAR_BEHIND = LagRule()
+
+
 def high_lag_runs(samples: DataFrame, rule: LagRule) -> DataFrame:
     """Each series' stretches of consecutive samples above the threshold, of any length."""
     points = samples.groupBy("label_set", "ts").agg(F.max("value").alias("peak_lag"))
@@ -54,7 +59,7 @@ def high_lag_runs(samples: DataFrame, rule: LagRule) -> DataFrame:
 
 
 def track_lag_alerts(
-    samples: DataFrame, root: str | None, pace: Pace = CONTINUOUS, rule: LagRule = LagRule()
+    samples: DataFrame, root: str | None, pace: Pace = CONTINUOUS, rule: LagRule = FAR_BEHIND
 ) -> LiveTable:
     """Keep the episodes up to date.
 
@@ -68,33 +73,34 @@ def track_lag_alerts(
 
     def revise(new: DataFrame, batch: Batch) -> None:
         history.append(new, batch)
-        arrived = new.groupBy("label_set").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
-        near = (shifted("ended_at", rule.max_gap) >= F.col("since")) & (
-            shifted("started_at", -rule.max_gap) <= F.col("until")
-        )
-        old = episodes.read().join(arrived, "label_set").where(near).select(episodes.columns)
-        widened = (
-            arrived.union(old.select("label_set", "started_at", "ended_at"))
-            .groupBy("label_set")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        arrived = _extent(new.select("label_set", "ts", "ts"))
+        old = (
+            episodes.read()
+            .join(arrived, "label_set")
+            .where(shifted("ended_at", rule.max_gap) >= F.col("since"))
+            .where(shifted("started_at", -rule.max_gap) <= F.col("until"))
         )
-        with cached(widened) as stretches:
-            span = time_span(stretches, "since", "until")
-            if span is None:
-                return
-            stored = history.read(history.days_between(*span))
-            affected = stored.join(stretches, "label_set").where("ts BETWEEN since AND until")
+        spans = arrived.union(old.select("label_set", "started_at", "ended_at"))
+        with cached(_extent(spans)) as stretches:
+            days = distinct_days(stretches, F.explode(days_touched("since", "until")))
+            stored = lookup_join(history.read(history.parts(days)), stretches, ["label_set"])
+            affected = stored.where("ts BETWEEN since AND until")
             episodes.swap(old, high_lag_runs(affected, rule), batch)
 
     def alerts() -> DataFrame:
-        long_enough = micros_between("started_at", "ended_at") >= micros(rule.duration)
-        rows = episodes.read().where(long_enough)
-        return rows.select(series_name().alias("series"), *episodes.columns[1:])
+        lasting = episodes.read().where(F.col("ended_at") >= shifted("started_at", rule.duration))
+        return lasting.select(series_name().alias("series"), *episodes.columns[1:])
 
-    query = start_stream(usable_samples(samples, LAG), revise, paths.checkpoint, pace)
+    query = start_stream(usable_samples(samples, LAG), revise, paths.progress, pace, cache=True)
     return LiveTable(query, alerts, (history, episodes))
 
 
+def _extent(spans: DataFrame) -> DataFrame:
+    """From rows of a label set, a start and an end: each series' earliest start and latest end."""
+    by_series = spans.toDF("label_set", "since", "until").groupBy("label_set")
+    return by_series.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
 def stream_lag_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The episodes in which a consumer stays over 1,000 messages behind for a minute or longer."""
     samples = stream_table(spark, data_dir, "metric_samples")

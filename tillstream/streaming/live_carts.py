@@ -12,12 +12,19 @@ from tillstream.functions.events import (
     ADD_TO_CART,
     CHECKOUT,
     REMOVE_FROM_CART,
-    is_identified,
+    has_user_and_product,
     is_type,
 )
 from tillstream.sources.dataset import stream_table
-from tillstream.storage.table import Layout, Table, by_day
-from tillstream.streaming.live import LiveTable, paths_for, upserting
+from tillstream.storage.layout import Layout, by_day
+from tillstream.storage.table import Table
+from tillstream.streaming.live import (
+    LiveTable,
+    once_per_batch,
+    paths_for,
+    upserting,
+    without_repeats,
+)
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, start_stream
 
 OPEN_CARTS = Layout(
@@ -43,18 +50,20 @@ def track_carts(events: DataFrame, root: str | None, pace: Pace = CONTINUOUS) ->
 
     Only those two times matter, and maxima do not depend on the order in which events arrive.
     """
-    adds = is_type(ADD_TO_CART)
-    latest = (
-        _product_events(events, ADD_TO_CART, REMOVE_FROM_CART, CHECKOUT)
+    adds, addition = is_type(ADD_TO_CART), F.struct(F.col("timestamp").alias("added_at"), "price")
+    changes = (
+        events.where(is_type(ADD_TO_CART, REMOVE_FROM_CART, CHECKOUT) & has_user_and_product())
         .groupBy("user_id", "product_id")
         .agg(
-            F.max(F.when(adds, F.struct(F.col("timestamp").alias("added_at"), "price"))).alias("add"),
+            F.max(F.when(adds, addition)).alias("addition"),
             F.max(F.when(~adds, F.col("timestamp"))).alias("left_at"),
         )
+        .where(F.col("addition").isNotNull())
+        .select("user_id", "product_id", "addition.*", "left_at")
     )
-    changes = latest.where(F.col("add").isNotNull()).select("user_id", "product_id", "add.*", "left_at")
     gone = F.coalesce(F.col("left_at") >= F.col("added_at"), F.lit(False))
-    return upserting(changes, "open_carts", OPEN_CARTS, root, pace, deleted=gone)
+    paths = paths_for(events.sparkSession, root, "open_carts")
+    return upserting(changes, paths, OPEN_CARTS, pace, deleted=gone)
 
 
 def track_cart_matches(
@@ -70,24 +79,23 @@ def track_cart_matches(
     """
 
     def side(event_type: str, event_id: str, moment: str) -> DataFrame:
-        chosen = _product_events(actions, event_type).select(
-            F.col("event_id").alias(event_id), "user_id", "product_id", F.col("timestamp").alias(moment)
-        )
-        return chosen.dropDuplicates([event_id])
+        chosen = actions.where(is_type(event_type) & has_user_and_product())
+        renamed = chosen.withColumnsRenamed({"event_id": event_id, "timestamp": moment})
+        return without_repeats(renamed.select(event_id, "user_id", "product_id", moment), event_id)
 
+    additions = side(ADD_TO_CART, "cart_event_id", "added_at")
+    checkouts = side(CHECKOUT, "checkout_event_id", "bought_at")
     bought_in = slot("bought_at", within)
-    additions = side(ADD_TO_CART, "cart_event_id", "added_at").withColumn("slot", slot("added_at", within))
-    checkouts = side(CHECKOUT, "checkout_event_id", "bought_at").withColumn(
-        "slot", F.explode(F.array(bought_in, bought_in - 1))
-    )
+    looking_back = checkouts.withColumn("slot", F.explode(F.array(bought_in, bought_in - 1)))
     matches = (
-        additions.join(checkouts, ["user_id", "product_id", "slot"])
+        additions.withColumn("slot", slot("added_at", within))
+        .join(looking_back, ["user_id", "product_id", "slot"])
         .where(micros_between("added_at", "bought_at").between(0, micros(within)))
         .withColumn("seconds", seconds_between("added_at", "bought_at"))
     )
     paths = paths_for(actions.sparkSession, root, "cart_matches")
     table = Table(actions.sparkSession, paths.table, CART_MATCHES)
-    query = start_stream(matches, table.append, paths.checkpoint, pace, stateful=True)
+    query = start_stream(matches, once_per_batch(table, table.append), paths.progress, pace)
     return LiveTable(query, lambda: table.read().select(*_MATCH_COLUMNS), (table,))
 
 
@@ -102,7 +110,3 @@ def stream_cart_to_checkout(
     """Match each checkout with the same user's cart additions of that product in the past hour."""
     actions = stream_table(spark, data_dir, "site_actions")
     return track_cart_matches(actions, out_dir, UNTIL_DRAINED).result()
-
-
-def _product_events(events: DataFrame, *event_types: str) -> DataFrame:
-    return events.where(is_type(*event_types) & is_identified() & F.col("product_id").isNotNull())

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillstream.sources.dataset import stream_table
 from tillstream.sources.payloads import accepted, decode
 from tillstream.sources.topic import FolderTopic
-from tillstream.storage.table import Layout, by_day
-from tillstream.streaming.live import LiveTable, upserting
+from tillstream.storage.layout import Layout, by_day
+from tillstream.streaming.live import LiveTable, paths_for, upserting
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace
 
 UNIQUE_EVENTS = Layout(
@@ -29,24 +29,32 @@ UNIQUE_EVENTS = Layout(
     order=("event_id",),
 )
 TRAFFIC_WINDOWS = Layout(
-    {"window_start": "timestamp", "event_type": "string", "events": "bigint", "per_second": "double"},
+    {
+        "window_start": "timestamp",
+        "event_type": "string",
+        "events": "bigint",
+        "per_second": "double",
+    },
     order=("window_start", "event_type"),
     split=by_day("window_date", "window_start"),
 )
 
 
-def track_unique_events(messages: DataFrame, root: str | None, pace: Pace = CONTINUOUS) -> LiveTable:
+def track_unique_events(
+    messages: DataFrame, root: str | None, pace: Pace = CONTINUOUS
+) -> LiveTable:
     """Keep one row per event id: that of the message received first, and the number of copies."""
     arrival = ("broker_ts", "msg_partition", "msg_offset")
     first = F.min(F.struct(*arrival, "event_type", "user_id", "timestamp")).alias("first")
-    events = (
+    changes = (
         accepted(decode(messages), *arrival)
         .where(F.col("event_id") != "")
         .groupBy("event_id")
         .agg(first, F.count("*").alias("copies"))
+        .select("event_id", "first.*", "copies")
     )
-    changes = events.select("event_id", "first.*", "copies")
-    return upserting(changes, "unique_events", UNIQUE_EVENTS, root, pace)
+    paths = paths_for(messages.sparkSession, root, "unique_events")
+    return upserting(changes, paths, UNIQUE_EVENTS, pace)
 
 
 def track_traffic(
@@ -65,10 +73,13 @@ def track_traffic(
         F.col("count").alias("events"),
         (F.col("count") / length.total_seconds()).alias("per_second"),
     )
-    return upserting(changes, "traffic_windows", TRAFFIC_WINDOWS, root, pace)
+    paths = paths_for(actions.sparkSession, root, "traffic_windows")
+    return upserting(changes, paths, TRAFFIC_WINDOWS, pace)
 
 
-def stream_dedupe_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedupe_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Pass each event of the topic on once, however often and however late it is sent again."""
     messages = FolderTopic.of(data_dir).subscribe(spark)
     return track_unique_events(messages, out_dir, UNTIL_DRAINED).result()

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.defaults import VISIT_GAP
-from tillstream.functions.clock import shifted
+from tillstream.functions.clock import DAY, days_touched, shifted, utc_day
 from tillstream.functions.events import CHECKOUT, is_identified, is_type
 from tillstream.operators.sequences import sessionize
 from tillstream.session import cached
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.table import Batch, Layout, by_day
-from tillstream.streaming.live import LiveTable, paths_for, time_span
+from tillstream.storage.layout import Layout, Split, distinct_days
+from tillstream.storage.table import Batch
+from tillstream.streaming.live import LiveTable, once_per_batch, paths_for, without_repeats
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, start_stream
 
-# Split by the day a visit ends, so that all visits still going on are in the newest partitions.
+# The few visits that outlast a day are stored under this date. All others that an action can
+# touch then started within a day of it.
+LONG_VISITS = date.max
+
+
+def _filed_under() -> Column:
+    is_long = F.col("ended_at") > shifted("started_at", DAY)
+    return F.when(is_long, LONG_VISITS).otherwise(utc_day("started_at"))
+
+
 VISITS = Layout(
     {
         "user_id": "string",
@@ -28,7 +38,7 @@ VISITS = Layout(
         "purchases": "bigint",
     },
     order=("user_id", "started_at", "ended_at"),
-    split=by_day("end_date", "ended_at"),
+    split=Split("start_date", _filed_under),
 )
 _MEASURES = {"events": F.sum, "purchases": F.sum}
 
@@ -43,35 +53,38 @@ def track_visits(
     """
     paths = paths_for(actions.sparkSession, root, "visits")
     visits = KeyedTable(actions.sparkSession, paths.table, VISITS)
-    spans = actions.where(is_identified()).select(
-        "event_id",
-        "user_id",
-        F.col("timestamp").alias("started_at"),
-        F.col("timestamp").alias("ended_at"),
-        F.lit(1).cast("bigint").alias("events"),
-        is_type(CHECKOUT).cast("bigint").alias("purchases"),
-    )
 
     def merge(new: DataFrame, batch: Batch) -> None:
-        span = time_span(new, shifted("started_at", -gap), shifted("ended_at", gap))
-        if span is None:
-            return
-        reach = new.groupBy("user_id").agg(
-            shifted(F.min("started_at"), -gap).alias("since"),
-            shifted(F.max("ended_at"), gap).alias("until"),
+        spans = new.select(
+            "user_id",
+            F.col("timestamp").alias("started_at"),
+            F.col("timestamp").alias("ended_at"),
+            F.lit(1).alias("events"),
+            is_type(CHECKOUT).cast("int").alias("purchases"),
         )
-        first, last = span
-        candidates = visits.read(visits.table.days_between(first)).where(F.col("started_at") <= last)
-        nearby = candidates.join(reach, "user_id").where("ended_at >= since AND started_at <= until")
-        with cached(nearby.select(visits.columns)) as old:
-            pieces = new.select(visits.columns).unionByName(old)
-            visits.swap(old, sessionize(pieces, ["user_id"], gap, _MEASURES), batch)
-
-    unique = spans.dropDuplicates(["event_id"])
-    query = start_stream(unique, merge, paths.checkpoint, pace, stateful=True)
+        with cached(_visits_around(new, visits, gap)) as old:
+            merged = sessionize(spans.unionByName(old), ["user_id"], gap, _MEASURES)
+            visits.swap(old, merged, batch)
+
+    known = actions.where(is_identified()).select("event_id", "user_id", "timestamp", "event_type")
+    sink = once_per_batch(visits.table, merge)
+    query = start_stream(without_repeats(known, "event_id"), sink, paths.progress, pace, cache=True)
     return LiveTable(query, visits.read, (visits,))
 
 
+def _visits_around(actions: DataFrame, visits: KeyedTable, gap: timedelta) -> DataFrame:
+    """Stored visits, among them all that are within ``gap`` of an action of their user."""
+    start_days = days_touched(shifted("timestamp", -gap - DAY), shifted("timestamp", gap))
+    partitions = {*distinct_days(actions, F.explode(start_days)), LONG_VISITS.isoformat()}
+    reach = actions.groupBy("user_id").agg(
+        shifted(F.min("timestamp"), -gap).alias("since"),
+        shifted(F.max("timestamp"), gap).alias("until"),
+    )
+    in_reach = "ended_at >= since AND started_at <= until"
+    return visits.read(partitions, lambda rows: rows.join(reach, "user_id").where(in_reach))
+
+
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Users' visits, split at pauses of over 30 minutes and kept current as actions arrive."""
-    return track_visits(stream_table(spark, data_dir, "site_actions"), out_dir, UNTIL_DRAINED).result()
+    actions = stream_table(spark, data_dir, "site_actions")
+    return track_visits(actions, out_dir, UNTIL_DRAINED).result()

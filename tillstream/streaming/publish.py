@@ -28,22 +28,27 @@ def to_messages(actions: DataFrame, entries: DataFrame) -> DataFrame:
     )
     payload = F.to_json(F.struct(*PAYLOAD_FIELDS), {"ignoreNullFields": "true"})
     return events.select(
-        F.col("user_id").cast("binary").alias("message_key"), payload.cast("binary").alias("payload")
+        F.col("user_id").cast("binary").alias("message_key"),
+        payload.cast("binary").alias("payload"),
     )
 
 
 def start_publishing(
-    actions: DataFrame, entries: DataFrame, topic: Topic, checkpoint: str, pace: Pace = CONTINUOUS
+    actions: DataFrame,
+    entries: DataFrame,
+    topic: Topic,
+    progress_folder: str,
+    pace: Pace = CONTINUOUS,
 ) -> StreamingQuery:
-    writer = topic.writer(to_messages(actions, entries))
-    return pace.apply(writer).option("checkpointLocation", checkpoint).start()
+    """Publish a stream of actions, completed from the catalogue's ``entries``."""
+    return pace.start(topic.writer(to_messages(actions, entries)), progress_folder)
 
 
 def publish_actions_to_topic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the shop's actions to a folder topic and return its messages as text."""
-    topic = _publish(spark, data_dir, out_dir or scratch_folder(spark, "topic"))
+    topic = _publish(spark, data_dir, out_dir or scratch_folder(spark, "shop"))
     payload = F.col("payload").cast("string")
     return topic.read(spark).select(
         F.get_json_object(payload, "$.event_id").alias("event_id"),
@@ -54,9 +59,11 @@ def publish_actions_to_topic(
     )
 
 
-def actions_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def actions_to_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Take the shop's actions all the way: publish them, ingest the topic, total each table."""
-    warehouse = Warehouse.at(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
     finish(start_warehouse(_publish(spark, data_dir, warehouse.root), warehouse, UNTIL_DRAINED))
     return daily_totals(warehouse)
 

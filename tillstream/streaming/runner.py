@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import cached
+from tillstream.session import cached, configured
 from tillstream.storage.table import Batch
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 # Writes one micro-batch. It must be safe to call again with the same batch.
 Sink = Callable[[DataFrame, Batch], None]
 
-# Without a watermark state is kept for good, so it belongs on disk and not on the heap.
+# No row is dropped for being late, so state is kept for good and belongs on disk, not on the heap.
+# These apply where the session has not chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark turns this off for a stream with state, but the sinks need it to split hot partitions.
+_SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,11 +39,13 @@ class Pace:
 
     interval: timedelta | None = timedelta(seconds=5)
 
-    def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
+        """Start the stream, from the position saved in ``progress_folder`` if there is one."""
+        writer = writer.option("checkpointLocation", progress_folder)
         if self.interval is None:
-            return writer.trigger(availableNow=True)
+            return writer.trigger(availableNow=True).start()
         milliseconds = self.interval // timedelta(milliseconds=1)
-        return writer.trigger(processingTime=f"{milliseconds} milliseconds")
+        return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
 
 
 CONTINUOUS = Pace()
@@ -66,41 +72,48 @@ class Retry:
                     raise
                 log.warning("batch failed, trying again in %g s: %s", wait, error)
                 time.sleep(wait)
-        action()
+        return action()
+
+
+BACKING_OFF = Retry()
 
 
 def start_stream(
     stream: DataFrame,
     sink: Sink,
-    checkpoint: str,
+    progress_folder: str,
     pace: Pace = CONTINUOUS,
+    retry: Retry = BACKING_OFF,
     *,
-    stateful: bool = False,
+    cache: bool = False,
     output_mode: str = "append",
-    retry: Retry = Retry(),
 ) -> StreamingQuery:
-    """Feed each micro-batch to ``sink``, saving progress in ``checkpoint``."""
+    """Feed each micro-batch to ``sink``; set ``cache`` if that reads the batch more than once."""
     spark = stream.sparkSession
 
     def write(rows: DataFrame, number: int) -> None:
-        # The query id lives in the checkpoint, so batch numbers stay unique to it over restarts.
+        # The query id is saved with the progress, so it numbers its batches on over restarts.
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        if not stateful:
-            return retry.run(lambda: sink(rows, batch))
-        with cached(rows):
-            # State only advances when the batch is computed, which a sink skips for a replay.
-            rows.count()
-            retry.run(lambda: sink(rows, batch))
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
-    with _unless_chosen(spark, STATE_SETTINGS if stateful else {}):
-        return pace.apply(writer).option("checkpointLocation", checkpoint).start()
-
-
-def finish(query: StreamingQuery) -> None:
-    """Wait for a stream to end, and stop it if the wait is interrupted."""
+        with configured(rows.sparkSession, _SINK_SETTINGS):
+            with cached(rows) if cache else nullcontext():
+                retry.run(lambda: sink(rows, batch))
+
+    # A stream copies the session's settings as it starts.
+    chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with configured(spark, chosen):
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+        return pace.start(writer, progress_folder)
+
+
+def finish(
+    query: StreamingQuery,
+    chore: Callable[[], None] = lambda: None,
+    every: timedelta = timedelta(minutes=10),
+) -> None:
+    """Wait for a stream to end, doing ``chore`` at intervals. Stop it if the wait is cut short."""
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(every.total_seconds()):
+            chore()
     finally:
         query.stop()
 
@@ -109,16 +122,3 @@ def _was_stopped(error: Exception) -> bool:
     """Stopping a query interrupts its thread and cancels its jobs; that is no reason to retry."""
     signs = ("InterruptedException", "InterruptedIOException", "SPARK_JOB_CANCELLED")
     return any(sign in str(error) for sign in signs)
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them as it starts."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_names:
-            spark.conf.unset(name)

@@ -1,25 +1,25 @@
-"""The ingest's own metrics: what each stage passed on, how fast it runs and how far behind it is."""
+"""The ingest's own metrics: what each stage passed on, how fast it runs, how far behind it is."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import instant, utc_hour
+from tillstream.functions.columns import literal_map
 from tillstream.functions.labels import label_set, series_name
 from tillstream.plans.monitoring.series import ERRORS, LAG, RECEIVED, SENT
 from tillstream.sources.payloads import STAGES
 from tillstream.sources.topic import FolderTopic, Topic
-from tillstream.storage.summary import Summary, SummaryTable
-from tillstream.storage.table import Batch, Layout, Table, by_day
-from tillstream.streaming.drills import in_batches
+from tillstream.storage.table import Batch, Table
 from tillstream.streaming.ingest import OBSERVED, drain, into_raw, start_ingest
-from tillstream.streaming.runner import UNTIL_DRAINED
+from tillstream.streaming.runner import UNTIL_DRAINED, finish
 from tillstream.warehouse import Warehouse
 
 BATCH_SECONDS = "ingest_batch_duration_seconds"
@@ -27,61 +27,20 @@ THROUGHPUT = "ingest_messages_per_second"
 SAMPLE_INTERVAL = timedelta(seconds=15)
 
 
-def _stage_counts(decoded: DataFrame) -> DataFrame:
-    dropped = [F.count_if(F.col("reason").isin(*why)).alias(stage) for stage, why in STAGES.items()]
-    hourly = decoded.groupBy(utc_hour("broker_ts").alias("broker_hour")).agg(
-        F.count("*").alias("messages"), *dropped
-    )
-    rows, received = [], F.col("messages")
-    for stage in STAGES:
-        sent = received - F.col(stage)
-        counts = {"stage": F.lit(stage), "received": received, "sent": sent, "dropped": F.col(stage)}
-        rows.append(F.struct(*(value.alias(name) for name, value in counts.items())))
-        received = sent
-    return hourly.select("broker_hour", F.inline(F.array(*rows)))
-
-
-STAGE_COUNTERS = Summary(
-    "stage_counters",
-    Layout(
-        {
-            "broker_hour": "timestamp",
-            "stage": "string",
-            "received": "bigint",
-            "sent": "bigint",
-            "dropped": "bigint",
-        },
-        order=("broker_hour", "stage"),
-        split=by_day("broker_date", "broker_hour"),
-    ),
-    _stage_counts,
-)
-
-
 class ProgressRecorder:
     """Turns a running ingest's progress reports into samples that the monitoring jobs can read.
 
-    Counters start at 0 with each run, which is a series of its own. ``consumed`` is the number of
-    messages that earlier runs have read.
+    Counters start at 0 with each run, which is an ``instance`` of its own. ``consumed`` is the
+    number of messages that earlier runs have read.
     """
 
     def __init__(self, query: StreamingQuery, topic: Topic, metrics: Table, consumed: int = 0):
-        self._query, self._topic, self._metrics, self._consumed = query, topic, metrics, consumed
-        self._labels = {"job": "ingest", "instance": str(query.runId), "component_id": "ingest"}
+        self._query = query
+        self._topic = topic
+        self._metrics = metrics
+        self._consumed = consumed
         self._last_batch = -1
-        self._received = self._refused = 0
-
-    def follow(
-        self, every: timedelta = SAMPLE_INTERVAL, between: Callable[[], None] = lambda: None
-    ) -> None:
-        """Record until the query ends, calling ``between`` after each recording."""
-        try:
-            while not self._query.awaitTermination(every.total_seconds()):
-                self.record()
-                between()
-        finally:
-            self._query.stop()
-        self.record()
+        self._counts: Counter[str] = Counter()
 
     def record(self) -> None:
         """Append the samples of the batches that have ended since the last call."""
@@ -90,55 +49,62 @@ class ProgressRecorder:
             progress = json.loads(report.json)
             if progress["batchId"] > self._last_batch and "addBatch" in progress["durationMs"]:
                 self._last_batch = progress["batchId"]
-                samples += self._samples(progress)
+                samples.extend(self._samples(progress))
         if samples:
-            labels = F.create_map(*(F.lit(part) for pair in self._labels.items() for part in pair))
-            rows = self._metrics.spark.range(1).select(F.inline(F.array(*samples)))
-            batch = Batch(str(self._query.id), self._last_batch)
+            run = literal_map({"job": "ingest", "instance": self._query.runId})
+            labels = F.map_concat(run, F.create_map(F.lit("component_id"), "component"))
+            rows = self._metrics.spark.createDataFrame(pa.Table.from_pylist(samples))
+            batch = Batch(self._query.id, self._last_batch)
             self._metrics.append(rows.withColumn("labels", labels), batch)
 
-    def _samples(self, progress: Mapping) -> list:
+    def _samples(self, progress: Mapping) -> Iterator[dict]:
         # A batch that every table skips as a replay is never computed and reports no counts.
-        counts = progress.get("observedMetrics", {}).get(OBSERVED) or {}
-        received = counts.get("received", 0)
-        self._received += received
-        self._refused += counts.get("refused", 0)
-        took = timedelta(milliseconds=progress["durationMs"]["triggerExecution"])
+        counts = Counter(progress.get("observedMetrics", {}).get(OBSERVED))
+        self._counts += counts
+        took = timedelta(milliseconds=max(progress["durationMs"]["triggerExecution"], 1))
+        received = self._counts["messages"]
+        backlog = self._topic.backlog(self._metrics.spark, progress, self._consumed + received)
         values = {
-            RECEIVED: self._received,
-            SENT: self._received - self._refused,
-            ERRORS: self._refused,
-            LAG: self._topic.backlog(self._metrics.spark, progress, self._consumed + self._received),
-            BATCH_SECONDS: took.total_seconds(),
-            THROUGHPUT: received / max(took.total_seconds(), 0.001),
+            (LAG, "ingest"): backlog,
+            (BATCH_SECONDS, "ingest"): took.total_seconds(),
+            (THROUGHPUT, "ingest"): counts["messages"] / took.total_seconds(),
         }
-        ended = instant(datetime.fromisoformat(progress["timestamp"]) + took).alias("ts")
-        return [
-            F.struct(F.lit(metric).alias("metric"), ended, F.lit(float(value)).alias("value"))
-            for metric, value in values.items()
-        ]
+        for stage in STAGES:
+            values[RECEIVED, stage] = received
+            values[ERRORS, stage] = self._counts[stage]
+            values[SENT, stage] = received = received - self._counts[stage]
+        ended = datetime.fromisoformat(progress["timestamp"]) + took
+        for (metric, component), value in values.items():
+            yield {"metric": metric, "component": component, "ts": ended, "value": float(value)}
+
+
+def messages_consumed(warehouse: Warehouse) -> int:
+    """How many messages the ingest has ever read into this warehouse."""
+    first_stage = warehouse.counters.table.read().where(F.col("stage") == next(iter(STAGES)))
+    return first_stage.agg(F.sum("received")).first()[0] or 0
 
 
 def ingest_stage_counters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """How many messages each ingest stage received, sent on and dropped per hour of arrival."""
-    warehouse = Warehouse.at(spark, out_dir)
-    counters = SummaryTable(spark, f"{warehouse.root}/monitoring/stage_counters", STAGE_COUNTERS)
-    drain(FolderTopic.of(data_dir), warehouse, STAGE_COUNTERS.name, counters.add)
-    return counters.read()
+    warehouse = Warehouse(spark, out_dir)
+    drain(FolderTopic.of(data_dir), warehouse, "stage_counters", warehouse.counters.add)
+    return warehouse.counters.read()
 
 
 def ingest_progress_metrics(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Ingest the topic in several batches and return the samples recorded along the way.
 
-    Each batch gives the received, sent and error counters, the unread backlog, its duration and
-    its throughput.
+    Each batch gives every stage's received, sent and error counters, the unread backlog, its
+    duration and its throughput.
     """
-    warehouse = Warehouse.at(spark, None)
-    topic = in_batches(spark, FolderTopic.of(data_dir), f"{warehouse.root}/topic", batches)
-    checkpoint = warehouse.checkpoint("raw_events")
-    query = start_ingest(spark, topic, [[into_raw(warehouse)]], checkpoint, UNTIL_DRAINED)
-    ProgressRecorder(query, topic, warehouse.metrics).follow(every=timedelta(seconds=2))
+    warehouse = Warehouse(spark)
+    topic = FolderTopic.of(data_dir).in_batches(spark, batches)
+    steps, progress_folder = [[into_raw(warehouse)]], warehouse.progress_folder("raw_events")
+    query = start_ingest(topic.subscribe(spark), steps, progress_folder, UNTIL_DRAINED)
+    recorder = ProgressRecorder(query, topic, warehouse.metrics)
+    finish(query, recorder.record, SAMPLE_INTERVAL)
+    recorder.record()
     series = series_name(label_set()).alias("series")
     return warehouse.metrics.read().select("metric", series, "ts", "value")

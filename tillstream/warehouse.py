@@ -9,21 +9,23 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstream.defaults import METRIC_RETENTION, RAW_RETENTION
+from tillstream.defaults import METRIC_RETENTION, RAW_RETENTION, READER_GRACE
 from tillstream.functions.clock import midnight
-from tillstream.marts import MARTS
+from tillstream.marts import MARTS, STAGE_COUNTERS
 from tillstream.schemas import METRIC_SAMPLES, RAW_EVENTS
 from tillstream.session import run_together, scratch_folder
+from tillstream.storage.layout import Layout, by_day
 from tillstream.storage.retention import expire, first_kept_event, first_kept_sample
 from tillstream.storage.summary import Summary, SummaryTable
-from tillstream.storage.table import Batch, Layout, Table, by_day
+from tillstream.storage.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
 RAW_LAYOUT = Layout(
-    RAW_EVENTS, order=("event_type", "user_id", "timestamp"), split=by_day("event_date", "timestamp")
+    RAW_EVENTS,
+    order=("event_type", "user_id", "timestamp"),
+    split=by_day("event_date", "timestamp"),
 )
 QUARANTINE_LAYOUT = Layout(
     {
@@ -49,25 +51,26 @@ class Rebuild(NamedTuple):
 class Warehouse:
     """Opening a warehouse touches nothing; each table appears with its first write."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        """Without a ``root``, this is a new warehouse in the shared folder."""
         self.spark = spark
-        self.root = root
+        self.root = root = root or scratch_folder(spark, "warehouse")
         self.raw = Table(spark, f"{root}/dwh/raw_events", RAW_LAYOUT)
         self.quarantine = Table(spark, f"{root}/dwh/rejected_messages", QUARANTINE_LAYOUT)
         self.metrics = Table(spark, f"{root}/monitoring/metric_samples", METRICS_LAYOUT)
+        self.counters = SummaryTable(spark, f"{root}/monitoring/stage_counters", STAGE_COUNTERS)
         self._marts = {
             mart.name: SummaryTable(spark, f"{root}/marts/{mart.name}", mart) for mart in MARTS
         }
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at ``root``, or a new one in the shared folder."""
-        return cls(spark, root or scratch_folder(spark, "warehouse"))
-
     def mart(self, summary: Summary) -> SummaryTable:
         return self._marts[summary.name]
 
-    def checkpoint(self, stream: str) -> str:
+    def tables(self) -> list[Table]:
+        summaries = [self.counters, *self._marts.values()]
+        return [self.raw, self.quarantine, self.metrics, *(each.table for each in summaries)]
+
+    def progress_folder(self, stream: str) -> str:
         """Where the stream of that name saves its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
@@ -79,7 +82,10 @@ class Warehouse:
     def insert(
         self, events: DataFrame, batch: Batch | None = None, marts: Iterable[Summary] = MARTS
     ) -> None:
-        """Bulk-load clean events into the raw table and add them to the marts."""
+        """Bulk-load clean events into the raw table and add them to the marts.
+
+        Name the ``batch`` to be able to repeat a load that failed halfway.
+        """
         writes = [self.raw.append, *(self.mart(mart).add for mart in marts)]
         run_together(self.spark, [partial(write, events, batch) for write in writes])
 
@@ -98,9 +104,11 @@ class Warehouse:
         Run it while the ingest is stopped, or a batch caught between its raw and its mart write
         would count twice.
         """
-        days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-        whole = [day for day in days if midnight(day) >= first_kept_event(as_of, keep)]
-        outcome = Rebuild(whole, [day for day in days if day not in whole])
+        outcome = Rebuild([], [])
+        for offset in range((last_day - first_day).days + 1):
+            day = first_day + timedelta(offset)
+            is_whole = midnight(day) >= first_kept_event(as_of, keep)
+            (outcome.rebuilt if is_whole else outcome.refused).append(day)
         if outcome.refused:
             log.warning(
                 "not rebuilding %s from %s to %s: raw rows of these days are due to expire",
@@ -108,46 +116,26 @@ class Warehouse:
                 outcome.refused[0],
                 outcome.refused[-1],
             )
-        if whole:
-            source = self.raw.read(day.isoformat() for day in whole) if events is None else events
-            self._recount(self.mart(summary), source, whole[0], whole[-1] + timedelta(1))
+        if outcome.rebuilt:
+            days = (outcome.rebuilt[0], last_day)
+            source = self.raw.read(self.raw.parts_between(*days)) if events is None else events
+            self.mart(summary).recount(source, *days)
         return outcome
 
-    def _recount(self, mart: SummaryTable, events: DataFrame, start: date, end: date) -> None:
-        summary = mart.summary
-        period = summary.key[0]
-        bounds = (start, end)
-        if summary.layout.columns[period] == "timestamp":
-            bounds = (midnight(start), midnight(end))
-        recounted = summary.increments(
-            events.where((F.col("timestamp") >= midnight(start)) & (F.col("timestamp") < midnight(end)))
-        )
-        snapshot = mart.table.snapshot()
-        earliest = summary.layout.split.start_of(start).isoformat()
-        touched = [name for name in snapshot.parts if earliest <= name < end.isoformat()]
-        others = mart.table.read(touched, snapshot).where(
-            (F.col(period) < bounds[0]) | (F.col(period) >= bounds[1])
-        )
-        mart.table.replace(summary.merge(others).unionByName(recounted), touched, snapshot)
-
     def maintain(
         self,
         as_of: datetime,
         raw_retention: timedelta = RAW_RETENTION,
         metric_retention: timedelta = METRIC_RETENTION,
-        grace: timedelta = timedelta(hours=1),
+        grace: timedelta = READER_GRACE,
     ) -> None:
-        """Expire old raw events and samples, and compact every table. Safe beside the ingest.
+        """Expire old raw events and samples, and compact every table. The marts never expire.
 
-        The marts never expire.
+        This is safe while an ingest on this object is running.
         """
         expire(self.raw, "timestamp", first_kept_event(as_of, raw_retention))
         expire(self.metrics, "ts", first_kept_sample(as_of, metric_retention))
-        compactable = [self.raw, self.quarantine, self.metrics, *self._marts.values()]
-        run_together(self.spark, [table.compact for table in compactable])
-        for table in self.tables():
-            table.purge(grace)
-
-    def tables(self) -> list[Table]:
-        marts = [mart.table for mart in self._marts.values()]
-        return [self.raw, self.quarantine, self.metrics, *marts]
+        stores = [self.raw, self.quarantine, self.metrics, self.counters, *self._marts.values()]
+        run_together(self.spark, [store.compact for store in stores])
+        for store in stores:
+            store.purge(grace)
