@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.schemas import INPUT_TABLES, Columns, ddl
 from tillstream.statements import statement
+from tillstream.storage.table import Table
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
 
@@ -30,12 +34,22 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def event(event_type: str = "page_view", when: datetime = START, user: str = "u1", **fields) -> dict:
+def event(event_type: str, when: datetime = START, user: str = "u1", **fields) -> dict:
     """A raw table row, made up for a test."""
     usual = {"event_id": "", "session_id": "s", "device": "mobile", "processed_at": when}
     return {**usual, "event_type": event_type, "timestamp": when, "user_id": user, **fields}
 
 
+def message(payload: bytes | str | Mapping | None, offset: int = 0, **fields) -> dict:
+    """A topic row, made up for a test. A mapping is written as JSON."""
+    if isinstance(payload, Mapping):
+        payload = json.dumps(payload, ensure_ascii=False, default=datetime.isoformat)
+    if isinstance(payload, str):
+        payload = payload.encode()
+    usual = {"msg_partition": 0, "topic": "raw_events", "broker_ts": START}
+    return {**usual, "msg_offset": offset, "payload": payload, **fields}
+
+
 def arrow_table(columns: Columns, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as an Arrow table; a column that a row leaves out is null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(columns))))
@@ -45,6 +59,26 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[Mapping]) -> Dat
     return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
+def events_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, INPUT_TABLES["raw_events"], rows)
+
+
+def rows_of(data_dir: str | Path, name: str) -> list[dict]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def data_files(table: Table) -> list[Path]:
+    """The Parquet files on disk under a table, whether or not they still belong to it."""
+    return sorted(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def add_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     """Add one more Parquet file to an input table, as an upstream writer would."""
     folder = data_dir / f"{name}.parquet"

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import materialize
+
 BROADCAST_LIMIT = 32 * 2**20
-LANES = 64
+FACTS_PER_LANE = 500_000
+# No key beyond this many of the busiest can hold more than a ten-thousandth of the facts.
+BUSIEST_KEYS = 10_000
 
 
 def lookup_join(
@@ -17,12 +21,39 @@ def lookup_join(
     """Add the columns of ``lookup``, which has one row per ``keys``, to every fact.
 
     The lookup is measured first and broadcast only if its rows, written as JSON, take at most
-    ``broadcast_limit`` bytes. A larger one is shuffled, with each key's facts spread over several
-    lanes so that a best seller, or the null key, does not end up in one task.
+    ``broadcast_limit`` bytes. A larger one is shuffled. A stream's busy keys cannot be counted in
+    advance, so they are left to adaptive execution, which splits them in each batch.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), "left")
-    spread = facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), F.lit(LANES)))
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    if facts.isStreaming:
+        return facts.join(lookup.hint("merge"), list(keys), "left")
+    return salted_join(facts, lookup, keys)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], facts_per_lane: int = FACTS_PER_LANE
+) -> DataFrame:
+    """A shuffled left join in which a best seller, or the null key, is spread over many tasks.
+
+    A busy key's facts are dealt out to as many lanes as they need, and its lookup row is copied
+    to each. Other keys keep one lane.
+    """
+    fingerprint = F.xxhash64(*keys).alias("_key")
+    busy = materialize(
+        facts.groupBy(fingerprint)
+        .agg(F.ceil(F.count("*") / facts_per_lane).alias("_lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"))
+        .limit(BUSIEST_KEYS)
+    )
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        marked = rows.select("*", fingerprint).join(F.broadcast(busy), "_key", "left")
+        return marked.select(*rows.columns, lane.alias("_lane"))
+
+    lanes = F.coalesce("_lanes", F.lit(1))
+    spread = in_lanes(facts, F.pmod(F.spark_partition_id(), lanes))
+    copies = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")

@@ -5,7 +5,10 @@ WITH top_keys AS (
     GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY msg_partition ORDER BY count(*) DESC, message_key) = 1
 )
-SELECT msg_partition, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+SELECT msg_partition,
+       count(*) AS messages,
+       min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset,
        max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
        coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
        count(*) - count(message_key) AS null_keys, count(DISTINCT message_key) AS distinct_keys,

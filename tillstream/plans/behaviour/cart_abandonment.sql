@@ -1,7 +1,9 @@
 -- with: clicks
 SELECT event_date, coalesce(category_id, '(none)') AS category_id, count(*) AS cart_adds,
-       count(*) FILTER (outcome = 'checkout') AS bought, count(*) FILTER (outcome = 'remove_from_cart') AS removed,
-       count(*) FILTER (outcome IS NULL) AS abandoned, sum(if(outcome IS NULL, coalesce(price, 0), 0)) AS abandoned_value
+       count(*) FILTER (outcome = 'checkout') AS bought,
+       count(*) FILTER (outcome = 'remove_from_cart') AS removed,
+       count(*) FILTER (outcome IS NULL) AS abandoned,
+       sum(if(outcome IS NULL, coalesce(price, 0), 0)) AS abandoned_value
 FROM (
     SELECT *, (
         SELECT later.event_type FROM clicks later

@@ -8,7 +8,9 @@ WITH baskets AS (
     WHERE a.product_id <> b.product_id
     GROUP BY 1, 2
 )
-SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY together DESC, partner_id))::INT AS place,
+SELECT product_id,
+       (row_number() OVER (PARTITION BY product_id ORDER BY together DESC, partner_id))::INT
+           AS place,
        partner_id, together, together / holding AS confidence
 FROM pairs JOIN (SELECT product_id, count(*) AS holding FROM baskets GROUP BY 1) USING (product_id)
 QUALIFY place <= 10

@@ -1,6 +1,8 @@
 -- with: clicks
 SELECT event_date, count(*) AS sessions, count(*) FILTER (bought) AS buying_sessions,
-       buying_sessions / sessions AS conversion_rate, avg(events) AS avg_events, avg(seconds) AS avg_seconds
+       buying_sessions / sessions AS conversion_rate,
+       avg(events) AS avg_events,
+       avg(seconds) AS avg_seconds
 FROM (
     SELECT event_date, count(*) AS events, bool_or(event_type = 'checkout') AS bought,
            (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS seconds

@@ -1,6 +1,11 @@
 -- with: clicks
-SELECT user_id, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(DISTINCT event_date) AS active_days,
-       count(*) AS events, count(*) FILTER (event_type = 'checkout') AS purchases, sum(paid) AS revenue,
+SELECT user_id,
+       min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen,
+       count(DISTINCT event_date) AS active_days,
+       count(*) AS events,
+       count(*) FILTER (event_type = 'checkout') AS purchases,
+       sum(paid) AS revenue,
        max(timestamp) FILTER (event_type = 'checkout') AS last_purchase,
        first(category_id ORDER BY in_category DESC, category_id) AS top_category,
        first(device ORDER BY on_device DESC, device) AS top_device

@@ -10,7 +10,10 @@ WITH wished AS (
           AND timestamp > wished_at) - epoch_us(wished_at) AS wait
     FROM wished w
 )
-SELECT product_id, count(*) AS wishes, count(wait) AS fulfilled, count(wait) / count(*) AS conversion_rate,
+SELECT product_id,
+       count(*) AS wishes,
+       count(wait) AS fulfilled,
+       count(wait) / count(*) AS conversion_rate,
        median(wait) / 1e6 AS median_seconds
 FROM waited
 GROUP BY ALL

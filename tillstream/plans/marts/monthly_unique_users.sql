@@ -1,4 +1,8 @@
-SELECT month_key, coalesce(event_type, '(all)') AS event_type, coalesce(device, '(all)') AS device, events AS event_count, unique_users
+SELECT month_key,
+       coalesce(event_type, '(all)') AS event_type,
+       coalesce(device, '(all)') AS device,
+       events AS event_count,
+       unique_users
 FROM (
     SELECT month_key, event_type, device, sum(event_count)::BIGINT AS events,
            len(list_distinct(flatten(list(user_ids)))) AS unique_users

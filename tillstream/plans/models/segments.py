@@ -22,12 +22,20 @@ def segments(events: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     """
     counts = [count_of(step).alias(name) for step, name in zip(FUNNEL_STEPS, ACTIVITY)]
     users = materialize(events.where(is_identified()).groupBy("user_id").agg(*counts))
-    if users.isEmpty():
+    points = materialize(users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY))
+    possible = min(count, points.count())
+    if possible < 2:
         return users.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, ACTIVITY)))
-    points = materialize(users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY))
     k_means = KMeans(
-        k=count, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed
+        k=possible,
+        weightCol="count",
+        predictionCol="segment",
+        # A far-off crawler can use up a whole step, which would leave too few starting centres.
+        initSteps=possible - 1,
+        maxIter=100,
+        tol=1e-3,
+        seed=seed,
     )
     model = k_means.fit(points.withColumn("features", point))
     return model.transform(users.withColumn("features", point)).drop("features")

@@ -32,28 +32,30 @@ def counter_rate(samples: DataFrame, metric: str, window: timedelta = RATE_WINDO
     slot and the head of the next. Both are running sums, so a sample costs the same however many
     others its window holds.
     """
-    at, before = F.col("at"), F.col("is_context")
-    timed = points(usable_samples(samples, metric)).withColumn("at", F.unix_micros("ts"))
-    two_slots = Window.partitionBy("slot", "label_set")
-    in_order = two_slots.orderBy(at)
-    head = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    tail = two_slots.orderBy(F.pmod(at, F.lit(micros(window))).desc())
+    timed = points(usable_samples(samples, metric)).select(
+        F.xxhash64("label_set").alias("series_id"),
+        series_name().alias("series"),
+        label_value("label_set", "component_id").alias("component_id"),
+        "ts",
+        F.unix_micros("ts").alias("at"),
+        "value",
+    )
+    at, in_slot_before = F.col("at"), F.col("is_context")
+    two_slots = Window.partitionBy("series_id", "slot", "series")
+    head = two_slots.orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    tail = two_slots.orderBy(F.desc("offset"))
     sums = (
         with_context(timed, "ts", -window, width=window)
-        .withColumn("next_rise", rise(F.col("value"), F.lead("value").over(in_order)))
-        .withColumn("head_rise", sum_where(~before, "next_rise").over(head))
-        .withColumn("head_start", F.min(F.when(~before, at)).over(head))
-        .withColumn("tail_rise", sum_where(before, "next_rise").over(tail))
-        .withColumn("tail_start", F.min(F.when(before, at)).over(tail))
+        .withColumn("offset", F.pmod(at, F.lit(micros(window))))
+        .withColumn("next_rise", rise(F.col("value"), F.lead("value").over(two_slots.orderBy(at))))
+        .withColumn("head_rise", sum_where(~in_slot_before, "next_rise").over(head))
+        .withColumn("head_start", F.min(F.when(~in_slot_before, at)).over(head))
+        .withColumn("tail_rise", sum_where(in_slot_before, "next_rise").over(tail))
+        .withColumn("tail_start", F.min(F.when(in_slot_before, at)).over(tail))
     )
     seconds = (at - F.coalesce("tail_start", "head_start")) / micros(SECOND)
-    rated = sums.withColumn("rate", F.try_divide(F.col("tail_rise") + F.col("head_rise"), seconds))
-    return rated.where(~F.col("is_context")).select(
-        series_name().alias("series"),
-        "ts",
-        label_value("label_set", "component_id").alias("component_id"),
-        "rate",
-    )
+    rate = F.try_divide(F.col("tail_rise") + F.col("head_rise"), seconds)
+    return sums.where(~in_slot_before).select("series", "ts", "component_id", rate.alias("rate"))
 
 
 def hourly_increase(usable: DataFrame) -> DataFrame:

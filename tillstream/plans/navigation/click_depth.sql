@@ -12,4 +12,8 @@ WITH RECURSIVE levels (depth, frontier, seen) AS (
 SELECT page, depth, (
     SELECT min(source) FROM page_links JOIN reached before ON before.page = source
     WHERE target = pages.page AND before.depth = reached.depth - 1) AS via
-FROM (SELECT source AS page FROM page_links UNION SELECT target FROM page_links) pages LEFT JOIN reached USING (page)
+FROM (
+    SELECT source AS page FROM page_links
+    UNION
+    SELECT target FROM page_links
+) pages LEFT JOIN reached USING (page)

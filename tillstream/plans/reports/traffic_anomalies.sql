@@ -3,7 +3,11 @@ WITH seen AS (
     SELECT date_trunc('hour', timestamp) AS event_hour, count(*) AS counted FROM clicks GROUP BY ALL
 ), hours AS (
     SELECT event_hour, coalesce(counted, 0) AS events
-    FROM (SELECT unnest(generate_series(min(event_hour), max(event_hour), INTERVAL 1 HOUR)) AS event_hour FROM seen)
+    FROM (
+        SELECT unnest(generate_series(min(event_hour), max(event_hour), INTERVAL 1 HOUR))
+                   AS event_hour
+        FROM seen
+    )
     LEFT JOIN seen USING (event_hour)
 )
 SELECT here.event_hour, here.events, median(past.events)::BIGINT AS baseline,

@@ -8,10 +8,12 @@ WITH texts AS (
 SELECT *, CASE
     WHEN doc IS NULL THEN 'bad_json'
     WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-    WHEN NOT list_has_all(json_keys(doc), ['event_type', 'user_id', 'timestamp']) THEN 'missing_required'
+    WHEN NOT list_has_all(json_keys(doc), ['event_type', 'user_id', 'timestamp'])
+        THEN 'missing_required'
     WHEN json_type(doc, '$.event_type') <> 'VARCHAR' THEN 'bad_event_type'
     WHEN try_cast(doc ->> '$.timestamp' AS TIMESTAMPTZ) IS NULL
-      OR NOT regexp_full_match(doc ->> '$.timestamp', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+      OR NOT regexp_full_match(doc ->> '$.timestamp',
+                               '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
         THEN 'bad_timestamp'
     WHEN json_type(doc, '$.price') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
      AND NOT regexp_full_match(doc ->> '$.price', '-?\d+(\.\d+)?') THEN 'bad_price'

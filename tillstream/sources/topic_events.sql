@@ -5,7 +5,8 @@ SELECT *, timestamp::DATE AS event_date,
 FROM (
     SELECT coalesce(doc ->> '$.event_id', '') AS event_id,
            lower(doc ->> '$.event_type') AS event_type,
-           date_trunc('millisecond', timezone('UTC', try_cast(doc ->> '$.timestamp' AS TIMESTAMPTZ))) AS timestamp,
+           date_trunc('millisecond',
+                      timezone('UTC', try_cast(doc ->> '$.timestamp' AS TIMESTAMPTZ))) AS timestamp,
            coalesce(doc ->> '$.user_id', '') AS user_id,
            coalesce(doc ->> '$.session_id', '') AS session_id,
            doc ->> '$.product_id' AS product_id,

@@ -22,8 +22,8 @@ from tillstream.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class DrillFailure(RuntimeError):
-    """A failure raised on purpose."""
+class DrillFailure(OSError):
+    """A write failure raised on purpose."""
 
 
 def fail_once() -> Sink:

@@ -12,5 +12,6 @@ SELECT broker_hour, stage,
        count(*) FILTER (stopped_at >= stage_no) AS received,
        count(*) FILTER (stopped_at > stage_no) AS sent,
        count(*) FILTER (stopped_at = stage_no) AS dropped
-FROM reached, (VALUES (1, 'decode'), (2, 'validate'), (3, 'enrich'), (4, 'store')) stages (stage_no, stage)
+FROM reached,
+     (VALUES (1, 'decode'), (2, 'validate'), (3, 'enrich'), (4, 'store')) stages (stage_no, stage)
 GROUP BY ALL

@@ -11,7 +11,7 @@ from tillstream.defaults import VISIT_GAP
 from tillstream.functions.clock import DAY, days_touched, shifted, utc_day
 from tillstream.functions.events import CHECKOUT, is_identified, is_type
 from tillstream.operators.sequences import sessionize
-from tillstream.session import cached
+from tillstream.session import cached, materialize
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import Layout, Split, distinct_days
@@ -54,34 +54,34 @@ def track_visits(
     paths = paths_for(actions.sparkSession, root, "visits")
     visits = KeyedTable(actions.sparkSession, paths.table, VISITS)
 
-    def merge(new: DataFrame, batch: Batch) -> None:
-        spans = new.select(
+    def merge(new_actions: DataFrame, batch: Batch) -> None:
+        spans = new_actions.select(
             "user_id",
             F.col("timestamp").alias("started_at"),
             F.col("timestamp").alias("ended_at"),
             F.lit(1).alias("events"),
             is_type(CHECKOUT).cast("int").alias("purchases"),
         )
+        new = materialize(sessionize(spans, ["user_id"], gap, _MEASURES).select(visits.columns))
         with cached(_visits_around(new, visits, gap)) as old:
-            merged = sessionize(spans.unionByName(old), ["user_id"], gap, _MEASURES)
-            visits.swap(old, merged, batch)
+            visits.swap(old, sessionize(new.unionByName(old), ["user_id"], gap, _MEASURES), batch)
 
     known = actions.where(is_identified()).select("event_id", "user_id", "timestamp", "event_type")
     sink = once_per_batch(visits.table, merge)
-    query = start_stream(without_repeats(known, "event_id"), sink, paths.progress, pace, cache=True)
+    query = start_stream(without_repeats(known, "event_id"), sink, paths.progress, pace)
     return LiveTable(query, visits.read, (visits,))
 
 
-def _visits_around(actions: DataFrame, visits: KeyedTable, gap: timedelta) -> DataFrame:
-    """Stored visits, among them all that are within ``gap`` of an action of their user."""
-    start_days = days_touched(shifted("timestamp", -gap - DAY), shifted("timestamp", gap))
-    partitions = {*distinct_days(actions, F.explode(start_days)), LONG_VISITS.isoformat()}
-    reach = actions.groupBy("user_id").agg(
-        shifted(F.min("timestamp"), -gap).alias("since"),
-        shifted(F.max("timestamp"), gap).alias("until"),
-    )
-    in_reach = "ended_at >= since AND started_at <= until"
-    return visits.read(partitions, lambda rows: rows.join(reach, "user_id").where(in_reach))
+def _visits_around(spans: DataFrame, visits: KeyedTable, gap: timedelta) -> DataFrame:
+    """Stored visits, among them all that are within ``gap`` of a span of their user."""
+    since, until = shifted("started_at", -gap), shifted("ended_at", gap)
+    start_days = distinct_days(spans, F.explode(days_touched(shifted(since, -DAY), until)))
+    reach = spans.groupBy("user_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+
+    def in_reach(stored: DataFrame) -> DataFrame:
+        return stored.join(reach, "user_id").where("ended_at >= since AND started_at <= until")
+
+    return visits.read({*start_days, LONG_VISITS.isoformat()}, in_reach)
 
 
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

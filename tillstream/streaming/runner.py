@@ -9,6 +9,8 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,6 +29,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark turns this off for a stream with state, but the sinks need it to split hot partitions.
@@ -64,10 +67,11 @@ class Retry:
         return [min(self.first_wait * 2**n, self.longest_wait) for n in range(self.attempts - 1)]
 
     def run(self, action: Callable[[], None]) -> None:
+        """Repeat ``action`` while Spark or the file system fails it. A bug is raised at once."""
         for wait in self.waits():
             try:
                 return action()
-            except Exception as error:
+            except (OSError, Py4JJavaError, PySparkException) as error:
                 if _was_stopped(error):
                     raise
                 log.warning("batch failed, trying again in %g s: %s", wait, error)

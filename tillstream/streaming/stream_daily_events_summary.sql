@@ -1,4 +1,8 @@
 -- with: topic_events
-SELECT event_date, event_type, device, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+SELECT event_date,
+       event_type,
+       device,
+       count(*) AS event_count,
+       count(DISTINCT user_id) AS unique_users
 FROM topic_events
 GROUP BY ALL
