@@ -88,16 +88,23 @@ def test_the_stop_drill_leaves_messages_unread(spark, odd_data):
     assert not spark.streams.active
 
 
-def test_retry_waits_grow_from_one_to_thirty_seconds_and_then_give_up(monkeypatch):
+def test_retry_waits_grow_from_one_to_thirty_seconds_and_then_give_up(monkeypatch, tmp_path):
     waits = []
     monkeypatch.setattr(runner.time, "sleep", waits.append)
 
-    with pytest.raises(ZeroDivisionError):
-        Retry().run(lambda: 1 / 0)
+    with pytest.raises(FileNotFoundError):
+        Retry().run((tmp_path / "missing").read_text)
 
     assert waits == [1, 2, 4, 8, 16, 30]
 
 
+def test_a_bug_is_not_retried(monkeypatch):
+    monkeypatch.setattr(runner.time, "sleep", lambda _: pytest.fail("waited for a retry"))
+
+    with pytest.raises(ZeroDivisionError):
+        Retry().run(lambda: 1 / 0)
+
+
 def test_batches_start_every_five_seconds_by_default():
     assert CONTINUOUS.interval == timedelta(seconds=5)
 

@@ -6,6 +6,7 @@ the shared folder, so plans stay short and a lost executor costs only the curren
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named
 from tillstream.operators.lookup import lookup_join
-from tillstream.session import materialize
+from tillstream.session import cached, materialize
 
 STEPS_PER_CHECK = 6
 EDGES_PER_LANE = 200_000
 LEVELS_PER_CHECKPOINT = 8
 
+_LANE = ["source", "lane"]
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
@@ -58,22 +61,30 @@ def accumulate_flow(
     ``tolerance``. A node that no seed reaches gets exactly 0.
     """
     routes, state = _routes(edges, seeds, edges_per_lane)
-    for steps in count(STEPS_PER_CHECK, STEPS_PER_CHECK):
-        for _ in range(STEPS_PER_CHECK):
-            state = _push(routes, state)
-        state = materialize(state)
-        flow, earlier_flow = state.agg(F.sum("flow"), F.sum("two_steps_ago")).first()
-        if not flow:
-            return state.select("node", "total")
-        decay = flow / earlier_flow
-        if decay >= 1:
-            continue
-        estimate = F.col("total") + (F.col("flow") + F.col("one_step_ago")) * (decay / (1 - decay))
-        residual = F.abs(F.col("flow") - F.col("two_steps_ago") * decay) / (1 - decay)
-        worst = state.agg(F.max(F.try_divide(residual, estimate))).first()[0]
-        # A residual is passed on for as long as flow travels: the steps so far, and the tail's.
-        if worst * (steps + 2 / (1 - decay)) <= tolerance:
-            return state.select("node", estimate.alias("total"))
+    # Kept in join order, the edges are neither shuffled nor sorted again by the steps.
+    with cached(routes.repartition(*_LANE).sortWithinPartitions(*_LANE)) as placed:
+        push = _step_along(placed)
+        for steps in count(STEPS_PER_CHECK, STEPS_PER_CHECK):
+            for _ in range(STEPS_PER_CHECK):
+                state = push(state)
+            state = materialize(state)
+            if (total := _settled_total(state, steps, tolerance)) is not None:
+                return state.select("node", total.alias("total"))
+
+
+def _settled_total(state: DataFrame, steps: int, tolerance: float) -> Column | None:
+    """Each node's total with the flow still to come, if that can be told well enough by now."""
+    flow, earlier_flow = state.agg(F.sum("flow"), F.sum("two_steps_ago")).first()
+    if not flow:
+        return F.col("total")
+    decay = flow / earlier_flow
+    if decay >= 1:
+        return None
+    estimate = F.col("total") + (F.col("flow") + F.col("one_step_ago")) * (decay / (1 - decay))
+    residual = F.abs(F.col("flow") - F.col("two_steps_ago") * decay) / (1 - decay)
+    worst = state.agg(F.max(F.try_divide(residual, estimate))).first()[0]
+    # A residual is passed on for as long as flow travels: the steps so far, and the tail's.
+    return estimate if worst * (steps + 2 / (1 - decay)) <= tolerance else None
 
 
 def _routes(edges: DataFrame, seeds: DataFrame, edges_per_lane: int) -> tuple[DataFrame, DataFrame]:
@@ -94,21 +105,24 @@ def _routes(edges: DataFrame, seeds: DataFrame, edges_per_lane: int) -> tuple[Da
     return materialize(onward.union(home)), nodes.withColumns(start)
 
 
-def _push(routes: DataFrame, state: DataFrame) -> DataFrame:
+def _step_along(routes: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def own(column: str) -> Column:
         return F.max(F.when(F.col("home"), F.col(column)))
 
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    senders = state.withColumnRenamed("node", "source").withColumn("lane", lane)
     arriving = F.sum(F.col("weight") * F.col("flow"))
-    return (
-        routes.join(senders, ["source", "lane"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            own("lanes").alias("lanes"),
-            (own("total") + arriving).alias("total"),
-            arriving.alias("flow"),
-            own("flow").alias("one_step_ago"),
-            own("one_step_ago").alias("two_steps_ago"),
-        )
+    next_state = named(
+        {
+            "lanes": own("lanes"),
+            "total": own("total") + arriving,
+            "flow": arriving,
+            "one_step_ago": own("flow"),
+            "two_steps_ago": own("one_step_ago"),
+        }
     )
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+
+    def push(state: DataFrame) -> DataFrame:
+        senders = state.withColumns({"source": F.col("node"), "lane": lane})
+        return routes.join(senders, _LANE).groupBy(F.col("target").alias("node")).agg(*next_state)
+
+    return push

@@ -35,7 +35,7 @@ def link_graph(events: DataFrame) -> DataFrame:
     return materialize(links.where("source != target").groupBy("source", "target").count())
 
 
-def rank_pages(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
+def rank_pages(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Weighted PageRank.
 
     Jumps, also those from dead ends, land evenly on all pages. The ranks are therefore

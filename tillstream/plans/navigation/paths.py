@@ -51,7 +51,7 @@ def page_moves(events: DataFrame) -> DataFrame:
     return moves.groupBy("page", "next_page", ends_in_checkout).count()
 
 
-def chance_of_checkout(moves: DataFrame, tolerance: float = 2e-4) -> DataFrame:
+def chance_of_checkout(moves: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Per page, the probability that a walk along ``moves`` from there ends in a checkout."""
     moves = materialize(moves)
     # Staying on a page only delays the outcome, so such moves are left out of the odds.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -49,6 +50,9 @@ GROUP BY ALL
 class Workbench:
     """Offers ``dwh_raw_events`` and ``marts_<name>`` as views, the marts with one row per key."""
 
+    # All workbenches of a session share the view names, so they take turns to resolve them.
+    _naming = threading.Lock()
+
     def __init__(self, raw: DataFrame, marts: Mapping[str, DataFrame]):
         self._spark = raw.sparkSession
         self._views = {f"marts_{name}": rows for name, rows in marts.items()}
@@ -67,9 +71,10 @@ class Workbench:
 
     def sql(self, text: str, /, **parameters: object) -> DataFrame:
         """Run a statement. Values are bound to its ``:name`` markers, never pasted into it."""
-        for name, rows in self._views.items():
-            rows.createOrReplaceTempView(name)
-        return self._spark.sql(text, args=parameters)
+        with self._naming:
+            for name, rows in self._views.items():
+                rows.createOrReplaceTempView(name)
+            return self._spark.sql(text, args=parameters)
 
 
 def adhoc_sql_brand_share(spark: SparkSession, data_dir: str, text: str = BRAND_SHARE) -> DataFrame:

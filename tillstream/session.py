@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of a stream reuse their generated code. No job adds session artifacts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -94,6 +97,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -33,7 +33,8 @@ def stream_files(
         # The file source takes a folder or a pattern, so match the one file with a pattern.
         parent, _, name = location.path.rpartition("/")
         path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(ddl(columns))
+    # By default, Spark skips a file that arrives with a modification time over a week behind.
+    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_day
 from tillstream.schemas import Columns
+from tillstream.session import unless_chosen
+
+# Late rows touch many days with a few rows each. Such a write costs per file and not per byte, so
+# it should not be gathered into one task for being small.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,8 @@ class Layout:
             rows = rows.withColumn(self.split.name, self.split.value())
         balanced = rows.hint("rebalance", *(partition or self.order))
         ordered = balanced.sortWithinPartitions(*partition, *self.order)
-        ordered.write.partitionBy(*partition).parquet(path)
+        with unless_chosen(rows.sparkSession, _WRITE_SETTINGS):
+            ordered.write.partitionBy(*partition).parquet(path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""

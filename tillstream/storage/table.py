@@ -111,7 +111,8 @@ class Table:
     def replace(self, parts: Collection[Part], rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap ``parts`` for ``rows`` in one step. Whatever was appended meanwhile stays."""
         if not self.holds(batch):
-            write = self._folder.new_name("data/write=")
+            # The letter keeps Spark from reading an id such as 12e345 as a huge number.
+            write = self._folder.new_name("data/write=w")
             self.layout.write(rows, f"{self.path}/{write}")
             self._commit(parts, self._parts_of(write), batch)
 

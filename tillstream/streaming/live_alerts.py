@@ -12,7 +12,7 @@ from tillstream.functions.clock import days_touched, shifted
 from tillstream.functions.labels import LABEL_SET_TYPE, series_name
 from tillstream.operators.lookup import lookup_join
 from tillstream.operators.sequences import runs
-from tillstream.plans.monitoring.series import LAG, LOOKBACK, usable_samples
+from tillstream.plans.monitoring.series import LAG, LOOKBACK, points, usable_samples
 from tillstream.session import cached
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.keyed import KeyedTable
@@ -52,8 +52,8 @@ FAR_BEHIND = LagRule()
 
 def high_lag_runs(samples: DataFrame, rule: LagRule) -> DataFrame:
     """Each series' stretches of consecutive samples above the threshold, of any length."""
-    points = samples.groupBy("label_set", "ts").agg(F.max("value").alias("peak_lag"))
-    judged = points.withColumn("high", F.col("peak_lag") > rule.threshold)
+    lags = samples.groupBy("label_set", "ts").agg(F.max("value").alias("peak_lag"))
+    judged = lags.withColumn("high", F.col("peak_lag") > rule.threshold)
     found = runs(judged, ["label_set"], "ts", "high", rule.max_gap, {"peak_lag": F.max})
     return found.where("high").withColumnRenamed("points", "samples").select(*EPISODES.columns)
 
@@ -72,7 +72,7 @@ def track_lag_alerts(
     episodes = KeyedTable(spark, paths.table, EPISODES)
 
     def revise(new: DataFrame, batch: Batch) -> None:
-        history.append(new, batch)
+        history.append(points(new), batch)
         arrived = _extent(new.select("label_set", "ts", "ts"))
         old = (
             episodes.read()

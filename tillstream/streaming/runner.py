@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import cached, configured
+from tillstream.session import cached, configured, unless_chosen
 from tillstream.storage.table import Batch
 
 log = logging.getLogger(__name__)
@@ -103,8 +103,7 @@ def start_stream(
                 retry.run(lambda: sink(rows, batch))
 
     # A stream copies the session's settings as it starts.
-    chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-    with configured(spark, chosen):
+    with unless_chosen(spark, STATE_SETTINGS):
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
         return pace.start(writer, progress_folder)
 

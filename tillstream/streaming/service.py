@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 from tillstream.sources.topic import Topic
 from tillstream.streaming.ingest import start_warehouse
-from tillstream.streaming.runner import CONTINUOUS, Pace, finish
+from tillstream.streaming.runner import BACKING_OFF, CONTINUOUS, Pace, finish
 from tillstream.streaming.telemetry import SAMPLE_INTERVAL, ProgressRecorder, messages_consumed
 from tillstream.warehouse import Warehouse
 
@@ -26,14 +26,13 @@ def run_warehouse(
     consumed = messages_consumed(warehouse)
     query = start_warehouse(topic, warehouse, pace, echo)
     recorder = ProgressRecorder(query, topic, warehouse.metrics, consumed)
-    maintained_at = time.monotonic()
 
-    def chores() -> None:
-        nonlocal maintained_at
-        recorder.record()
-        if time.monotonic() - maintained_at >= maintain_every.total_seconds():
-            warehouse.maintain(datetime.now(UTC))
-            maintained_at = time.monotonic()
+    def maintain() -> None:
+        BACKING_OFF.run(lambda: warehouse.maintain(datetime.now(UTC)))
 
-    finish(query, chores, sample_every)
+    # Upkeep has a thread of its own, so that a long compaction does not hold up the metrics.
+    with ThreadPoolExecutor(1) as pool:
+        upkeep = pool.submit(finish, query, maintain, maintain_every)
+        finish(query, recorder.record, sample_every)
+    upkeep.result()
     recorder.record()
