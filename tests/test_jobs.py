@@ -1,6 +1,7 @@
 """Every job against its plain-SQL definition, on the given tables, odd ones and empty ones."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,26 +9,46 @@ from tests.support import assert_same_rows, defined, plan_of
 from tillstream.jobs import JOBS
 from tillstream.statements import has_statement
 
+WITH_SQL = [name for name in JOBS if has_statement(name)]
+# These report on time passing, with or without input.
+NEVER_EMPTY = ("scrape_to_dashboard", "ingest_progress_metrics", "traffic_forecast")
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_sql(spark, any_data, name):
-    result = JOBS[name](spark, any_data)
-    expected = defined(any_data, name)
 
-    assert_same_rows(result, expected)
-    assert expected.num_rows > 0
-    plan = plan_of(result)
+@pytest.fixture(scope="module")
+def outcome(spark, request):
+    """Gives a job's rows and plan. Small jobs mostly wait, so those selected run side by side."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item for item in request.session.items if "outcome" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        running = {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in cases
+        }
+        yield lambda name, data: running[name, data].result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["given_data", "odd_data", "empty_data"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql(outcome, request, name, data):
+    rows, plan = outcome(name, data)
+
+    assert_same_rows(rows, defined(request.getfixturevalue(data), name))
+    assert rows.num_rows > 0 or data == "empty_data"
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data).toArrow()
+@pytest.mark.parametrize("data", ["empty_data"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
+def test_job_without_sql_copes_with_empty_tables(outcome, name, data):
+    rows, _ = outcome(name, data)
 
-    if has_statement(name):
-        assert_same_rows(result, defined(empty_data, name))
-    elif name not in ("ingest_progress_metrics", "scrape_to_dashboard", "traffic_forecast"):
-        assert result.num_rows == 0
+    assert (rows.num_rows > 0) == (name in NEVER_EMPTY)
 
 
 def test_every_job_says_what_it_does_and_needs_only_a_data_folder():

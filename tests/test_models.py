@@ -11,16 +11,18 @@ import pytest
 from tests.support import (
     add_file,
     assert_same_rows,
+    at,
     data_folder,
     event,
     events_frame,
+    frame,
     records,
     rows_of,
     tuples,
 )
 from tillstream.defaults import FORECAST_START, TRAINING_CUTOFF
 from tillstream.functions.clock import HOUR, midnight
-from tillstream.plans.models.forecast import traffic_forecast
+from tillstream.plans.models.forecast import forecast_hours, traffic_forecast
 from tillstream.plans.models.propensity import purchase_propensity, purchase_scores
 from tillstream.plans.models.recommendations import (
     PRIOR_CONTACTS,
@@ -138,6 +140,20 @@ def test_forecast_beats_the_mean(spark, large_data, events):
     assert (hours.forecast - hours.actual).abs().mean() <= 0.85 * (mean - hours.actual).abs().mean()
 
 
+def test_forecast_learns_the_rhythm_despite_a_burst_and_an_event_from_1970(spark):
+    def usual(hour):
+        return (1 + hour.hour) * (3 if hour.weekday() == 5 else 1)
+
+    counts = {hour: usual(hour) for number in range(20 * 168) for hour in [at(hours=-1 - number)]}
+    counts |= {at(hours=-5): 10_000, midnight(date(1970, 1, 1)): 1}
+    rows = [{"event_hour": hour, "events": events} for hour, events in counts.items()]
+    hourly = frame(spark, {"event_hour": "timestamp", "events": "bigint"}, rows)
+
+    found = dict(tuples(forecast_hours(hourly, at().date(), days=7)))
+
+    assert found == pytest.approx({at(hours=n): usual(at(hours=n)) for n in range(168)})
+
+
 def weekly_propensity(spark, data_dir, cutoff):
     return purchase_scores(read_table(spark, data_dir, "raw_events"), cutoff, horizon_days=7)
 

@@ -85,8 +85,11 @@ def _count_tile(tile: pa.Table, leaders: int | None) -> pa.Table:
         if own_code is not None:
             counts[own_code] = 0
         found = np.flatnonzero(counts)
-        kept.append(found[np.argsort(-counts[found], kind="stable")[:leaders]])
-        together.append(counts[kept[-1]])
+        if leaders and len(found) > leaders:
+            most_frequent_then_smallest = found - counts[found] * len(counts)
+            found = found[np.argpartition(most_frequent_then_smallest, leaders)[:leaders]]
+        kept.append(found)
+        together.append(counts[found])
     owners = np.repeat(np.arange(len(kept)), [len(codes) for codes in kept])
     return pa.table(
         {

@@ -18,6 +18,7 @@ from tillstream.session import cached, materialize
 
 STEPS_PER_CHECK = 6
 EDGES_PER_LANE = 200_000
+FEWEST_TASKS = 4
 LEVELS_PER_CHECKPOINT = 8
 
 _LANE = ["source", "lane"]
@@ -30,11 +31,12 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def hops_from(edges: DataFrame, root: str) -> DataFrame:
     """Breadth-first search: ``node``, ``depth`` and smallest predecessor ``via`` of all reached."""
     start = {"node": F.lit(root), "depth": F.lit(0), "via": F.lit(None).cast("string")}
-    frontier = edges.sparkSession.range(1, numPartitions=1).select(named(start))
-    reached = frontier
+    one_row = edges.sparkSession.range(1, numPartitions=1)
+    reached = frontier = materialize(one_row.select(named(start)))
     for depth in count(1):
         frontier = materialize(
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
+            lookup_join(edges, frontier.selectExpr("node AS source", "depth"), ["source"])
+            .where(F.col("depth").isNotNull())
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("source").alias("via"))
             .join(reached.select("node"), "node", "left_anti")
@@ -62,7 +64,8 @@ def accumulate_flow(
     """
     routes, state = _routes(edges, seeds, edges_per_lane)
     # Kept in join order, the edges are neither shuffled nor sorted again by the steps.
-    with cached(routes.repartition(*_LANE).sortWithinPartitions(*_LANE)) as placed:
+    tasks = max(routes.count() // edges_per_lane, FEWEST_TASKS)
+    with cached(routes.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE)) as placed:
         push = _step_along(placed)
         for steps in count(STEPS_PER_CHECK, STEPS_PER_CHECK):
             for _ in range(STEPS_PER_CHECK):

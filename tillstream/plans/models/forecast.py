@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.defaults import FORECAST_START
@@ -13,22 +13,31 @@ from tillstream.operators.calendar import every_hour
 from tillstream.plans.reports.traffic import hourly_events
 from tillstream.sources.dataset import read_table
 
+# A day counts half as much as one that is this many days more recent.
+HALF_LIFE_DAYS = 56
+_NEWEST_WEIGHT = 1_000_000
+
 
 def forecast_hours(hourly: DataFrame, start: date, days: int) -> DataFrame:
     """The ``forecast`` for each ``event_hour`` of ``days`` days, from the counts before ``start``.
 
-    Levels and shape are medians, so sales and outages in the history do not distort them.
+    Levels and shape are weighted medians. So neither sales and outages distort them, nor the empty
+    years after an event that was stamped far in the past.
     """
     cutoff = midnight(start)
     past = hourly.where(F.col("event_hour") < cutoff)
     known_span = past.agg(F.min("event_hour"), instant(cutoff - HOUR))
     history = _hours_in_week(known_span).join(past, "event_hour", "left").fillna(0, ["events"])
+    weight = F.ceil(_NEWEST_WEIGHT * F.pow(0.5, F.datediff(F.lit(start), "day") / HALF_LIFE_DAYS))
+
+    def typical(value: Column | str) -> Column:
+        return F.percentile(value, 0.5, weight)
 
-    daily = history.groupBy("weekday", utc_day("event_hour")).agg(F.avg("events").alias("mean"))
-    levels = daily.groupBy("weekday").agg(F.median("mean").alias("level"))
+    daily = history.groupBy("weekday", "day").agg(F.avg("events").alias("mean"))
+    levels = daily.groupBy("weekday").agg(typical("mean").alias("level"))
     levelled = history.join(levels, "weekday")
     shape = levelled.groupBy("hour").agg(
-        F.median(F.try_divide("events", "level")).alias("factor"), F.median("events").alias("usual")
+        typical(F.try_divide("events", "level")).alias("factor"), typical("events").alias("usual")
     )
 
     one_row = hourly.sparkSession.range(1, numPartitions=1)
@@ -40,8 +49,9 @@ def forecast_hours(hourly: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _hours_in_week(span: DataFrame) -> DataFrame:
+    day = utc_day("event_hour")
     return every_hour(span, "event_hour").withColumns(
-        {"weekday": F.weekday(utc_day("event_hour")), "hour": hour_of_day("event_hour")}
+        {"day": day, "weekday": F.weekday(day), "hour": hour_of_day("event_hour")}
     )
 
 

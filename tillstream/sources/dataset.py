@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.schemas import INPUT_TABLES, Columns, ddl
 from tillstream.storage.files import Folder
 
-# Bounds one micro-batch, so that a long backlog is worked off in steps that are saved one by one.
-MAX_BATCH_BYTES = 8 * 2**30
+# A long backlog is worked off in batches that fill the cluster and are saved one by one.
+BATCH_BYTES_PER_CORE = 2**27
+SMALLEST_BATCH_LIMIT = 8 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,5 +39,6 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        limit = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", max(limit, SMALLEST_BATCH_LIMIT))
     return reader.parquet(path).select(*columns)

@@ -8,7 +8,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAY, utc_hour
+from tillstream.functions.clock import DAY, MILLISECOND, utc_hour
 from tillstream.functions.events import CHECKOUT, is_type
 from tillstream.marts import CONVERSION_FUNNEL
 from tillstream.operators.totals import side_by_side
@@ -42,12 +42,13 @@ def stop_after_one_batch(topic: Topic, warehouse: Warehouse, name: str, sink: Si
     """Like ``drain``, but stop the stream while it waits for its second batch."""
     messages = topic.subscribe(warehouse.spark)
     query = start_ingest(messages, [[sink]], warehouse.progress_folder(name), Pace(DAY))
-    try:
-        while query.lastProgress is None:
-            query.awaitTermination(0.05)
-    finally:
-        query.stop()
-    log.info("stopped %s after %d messages", name, query.lastProgress.numInputRows)
+
+    def stop_once_saved() -> None:
+        if query.lastProgress is not None:
+            log.info("stopping %s after %d messages", name, query.lastProgress.numInputRows)
+            query.stop()
+
+    finish(query, stop_once_saved, every=50 * MILLISECOND)
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
