@@ -12,7 +12,6 @@ from tillstream.session import build_session
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "2",

@@ -92,7 +92,7 @@ def test_load_rebuild_and_expire(spark, command, saved, tmp_path):
     assert saved("sql", warehouse, "SELECT checkouts FROM marts_conversion_funnel") == [(2,)]
 
 
-def test_upload_reports_what_it_refused(saved, tmp_path):
+def test_upload_stores_the_plan_and_reports_what_it_refused(saved, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
     (folder / "plan.tsv").write_text("header\n2026-03-02\tAcme\t100\t\n")
@@ -101,3 +101,5 @@ def test_upload_reports_what_it_refused(saved, tmp_path):
     refused = saved("upload", tmp_path / "dwh", folder)
 
     assert [(row[1], row[3]) for row in refused] == [("notes.txt", "bad_file_type")]
+    plan = saved("sql", tmp_path / "dwh", "SELECT brand, planned_revenue FROM uploads_revenue_plan")
+    assert plan == [("Acme", 100.0)]

@@ -166,7 +166,10 @@ def test_old_manifests_are_thinned_out(table, rows, monkeypatch, tmp_path):
         table.append(rows(name))
 
     assert len(list(tmp_path.rglob("*.json"))) == 2
-    assert names_in(reopened(table)) == "abc"
+    later_run = reopened(table)
+    later_run.append(rows("d"))
+    assert names_in(later_run) == "abcd"
+    assert later_run.leftovers() == [f"{table.path}/_manifests/000000000002.json"]
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):

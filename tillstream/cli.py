@@ -91,17 +91,17 @@ def load(spark: SparkSession, arguments: Arguments) -> None:
 def upload(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Apply a folder of CSV and TSV revenue plans, and report what was refused."""
     files = read_upload_folder(spark, arguments.folder)
-    PlanBook(spark, f"{arguments.warehouse}/plans").apply(files)
+    PlanBook(spark, arguments.warehouse).apply(files)
     return refusals(check_uploads(files))
 
 
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
-    """Expire and compact a stopped warehouse, and list the folders that it no longer uses."""
+    """Expire and compact a stopped warehouse, and list the paths that it no longer uses."""
     warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.maintain(arguments.as_of)
     for table in warehouse.tables():
-        for folder in table.leftovers():
-            print(folder)
+        for path in table.leftovers():
+            print(path)
 
 
 def rebuild(spark: SparkSession, arguments: Arguments) -> None:
@@ -113,7 +113,7 @@ def rebuild(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Query dwh_raw_events and marts_<name>."""
+    """Query a warehouse's tables; SHOW VIEWS names them."""
     workbench = Workbench.on_warehouse(Warehouse(spark, arguments.warehouse))
     return workbench.sql(arguments.statement, **arguments.values)
 

@@ -69,8 +69,8 @@ class PlanBook:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = Table(spark, f"{root}/figures", FIGURES_LAYOUT)
-        self.plan = KeyedTable(spark, f"{root}/current", PLAN_LAYOUT)
+        self.ledger = Table(spark, f"{root}/uploads/plan_figures", FIGURES_LAYOUT)
+        self.plan = KeyedTable(spark, f"{root}/uploads/revenue_plan", PLAN_LAYOUT)
 
     def apply(self, uploads: DataFrame) -> None:
         incoming = materialize(figures_by_file(uploads))
@@ -85,8 +85,8 @@ def import_uploads(uploads: DataFrame, root: str | None) -> tuple[Table, Table]:
     """Write the good records to one table, and the refused files and records to another."""
     spark = uploads.sparkSession
     root = root or scratch_folder(spark, "uploads")
-    records = Table(spark, f"{root}/plan_records", RECORDS_LAYOUT)
-    refused = Table(spark, f"{root}/refusals", REFUSALS_LAYOUT)
+    records = Table(spark, f"{root}/uploads/plan_records", RECORDS_LAYOUT)
+    refused = Table(spark, f"{root}/uploads/refusals", REFUSALS_LAYOUT)
     with cached(check_uploads(uploads)) as checked:
         writes = [
             lambda: records.overwrite(good_records(checked)),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import utc_day
 from tillstream.marts import MARTS
+from tillstream.plans.budgets.revenue_plans import PlanBook
 from tillstream.sources.dataset import read_table
 from tillstream.warehouse import Warehouse
 
@@ -48,26 +49,36 @@ GROUP BY ALL
 
 
 class Workbench:
-    """Offers ``dwh_raw_events`` and ``marts_<name>`` as views, the marts with one row per key."""
+    """Offers tables under stable names: ``dwh_raw_events``, and ``marts_<name>`` merged per key."""
 
     # All workbenches of a session share the view names, so they take turns to resolve them.
     _naming = threading.Lock()
 
-    def __init__(self, raw: DataFrame, marts: Mapping[str, DataFrame]):
-        self._spark = raw.sparkSession
-        self._views = {f"marts_{name}": rows for name, rows in marts.items()}
-        self._views["dwh_raw_events"] = raw
+    def __init__(self, spark: SparkSession, views: Mapping[str, DataFrame]):
+        self._spark = spark
+        self._views = views
 
     @classmethod
     def on_warehouse(cls, warehouse: Warehouse) -> Workbench:
         """The stored tables as they are now; open a new workbench to see later batches."""
-        return cls(warehouse.raw.read(), {mart.name: warehouse.mart(mart).read() for mart in MARTS})
+        views = {
+            "dwh_raw_events": warehouse.raw.read(),
+            "dwh_rejected_messages": warehouse.quarantine.read(),
+            **{f"marts_{mart.name}": warehouse.mart(mart).read() for mart in MARTS},
+            "monitoring_metric_samples": warehouse.metrics.read(),
+            "monitoring_stage_counters": warehouse.counters.read(),
+            "uploads_revenue_plan": PlanBook(warehouse.spark, warehouse.root).plan.read(),
+        }
+        return cls(warehouse.spark, views)
 
     @classmethod
     def on_events(cls, events: DataFrame) -> Workbench:
         """Events that are in no warehouse; a mart is computed when a statement uses it."""
-        raw = events.withColumn("event_date", utc_day())
-        return cls(raw, {mart.name: mart.of(events) for mart in MARTS})
+        views = {
+            "dwh_raw_events": events.withColumn("event_date", utc_day()),
+            **{f"marts_{mart.name}": mart.of(events) for mart in MARTS},
+        }
+        return cls(events.sparkSession, views)
 
     def sql(self, text: str, /, **parameters: object) -> DataFrame:
         """Run a statement. Values are bound to its ``:name`` markers, never pasted into it."""

@@ -35,6 +35,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._child(name))]
 
+    def last_match(self, pattern: str) -> str | None:
+        """Of the files that match, the name that sorts last."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -66,10 +66,10 @@ class Table:
     def manifest(self) -> Manifest:
         """What the table consists of now; version 0 if it does not exist."""
         with self._lock:
-            names = [name for name in self._folder.names("_manifests") if name.endswith(".json")]
-            if not names:
+            newest = self._folder.last_match("_manifests/*.json")
+            if newest is None:
                 return Manifest(0, frozenset(), {})
-            saved = json.loads(self._folder.read(f"_manifests/{max(names)}"))
+            saved = json.loads(self._folder.read(f"_manifests/{newest}"))
         return Manifest(**saved | {"parts": frozenset(map(Part._make, saved["parts"]))})
 
     def holds(self, batch: Batch | None) -> bool:
@@ -148,10 +148,12 @@ class Table:
                 self._folder.discard_own(part.write if is_last else self._name_of(part))
 
     def leftovers(self) -> list[str]:
-        """Data folders that are no part of the table, including those of writes still running."""
+        """Old manifests, and data folders outside the table, also those of running writes."""
         writes = [f"data/{name}" for name in self._folder.names("data")]
         unused = {part for write in writes for part in self._parts_of(write)} - set(self.parts())
-        return sorted(f"{self.path}/{self._name_of(part)}" for part in unused)
+        manifests = sorted(f"_manifests/{name}" for name in self._folder.names("_manifests"))
+        names = [*manifests[:-MANIFESTS_KEPT], *sorted(map(self._name_of, unused))]
+        return [f"{self.path}/{name}" for name in names]
 
     def _commit(self, old: Collection[Part], new: Iterable[Part], batch: Batch | None) -> None:
         with self._lock:
