@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import DateTimeException
 
 from tests.support import START, add_file, event, events_frame
 from tillstream.cli import job_settings, main
@@ -37,6 +38,7 @@ def saved(command, tmp_path_factory):
 
 def test_jobs_are_listed_and_can_be_run(command, odd_data):
     assert [line.split()[0] for line in command("jobs").splitlines()] == list(JOBS)
+    assert "--set as_of=" in command("jobs", "health_snapshot")
 
     shown = command("run", "templated_sql_report", odd_data, "--set", "devices=desktop")
 
@@ -92,6 +94,16 @@ def test_load_rebuild_and_expire(spark, command, saved, tmp_path):
     assert saved("sql", warehouse, "SELECT checkouts FROM marts_conversion_funnel") == [(2,)]
 
 
+def test_a_load_with_a_bad_line_stores_nothing(command, tmp_path):
+    line = {"timestamp": "2026-03-02 00:00:00.000", "processed_at": "corrupted on purpose"}
+    (tmp_path / "lines.json").write_text(json.dumps(line))
+
+    with pytest.raises(DateTimeException):
+        command("load", tmp_path / "dwh", tmp_path / "lines.json")
+
+    assert not list(tmp_path.rglob("_manifests"))
+
+
 def test_upload_stores_the_plan_and_reports_what_it_refused(saved, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()

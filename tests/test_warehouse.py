@@ -26,6 +26,7 @@ from tillstream.plans.marts.corrections import reconcile_funnel
 from tillstream.plans.marts.merges import users_by_month
 from tillstream.plans.reports.workbench import BRAND_SHARE, Workbench
 from tillstream.storage.table import Batch
+from tillstream.streaming.service import end_of_yesterday
 from tillstream.warehouse import Warehouse
 
 
@@ -156,3 +157,14 @@ def test_upkeep_expires_raw_rows_by_whole_seconds_and_leaves_the_marts(spark, wa
     assert tuples(warehouse.raw.read().select("timestamp")) == [(moments[-1],)]
     assert warehouse.mart(CONVERSION_FUNNEL).read().agg(F.sum("checkouts")).first()[0] == 4
     assert not any(table.leftovers() for table in warehouse.tables())
+
+
+def test_the_services_upkeep_drops_whole_days_and_rewrites_none(spark, warehouse):
+    as_of = end_of_yesterday()
+    moments = [as_of - timedelta(days=90, seconds=-seconds) for seconds in (0.999, 1, 2)]
+    warehouse.raw.append(events_frame(spark, [event("search", moment) for moment in moments]))
+    _, kept = warehouse.raw.parts()
+
+    warehouse.maintain(as_of)
+
+    assert warehouse.raw.parts() == [kept]

@@ -18,7 +18,7 @@ from tillstream.plans.budgets.revenue_plans import PlanBook
 from tillstream.plans.monitoring.dashboard import stored_panels
 from tillstream.plans.reports.workbench import Workbench
 from tillstream.schemas import METRIC_SAMPLES, RAW_EVENTS, SITE_ACTIONS
-from tillstream.session import build_session
+from tillstream.session import build_session, cached
 from tillstream.sources.catalog import read_catalog_document
 from tillstream.sources.dataset import stream_files
 from tillstream.sources.json_lines import as_raw_events, read_json_lines
@@ -84,8 +84,8 @@ def live(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, arguments: Arguments) -> None:
     """Insert a folder of JSON lines into the raw table and the marts, once per folder."""
-    events = as_raw_events(read_json_lines(spark, arguments.folder))
-    Warehouse(spark, arguments.warehouse).insert(events, Batch(arguments.folder))
+    with cached(as_raw_events(read_json_lines(spark, arguments.folder))) as events:
+        Warehouse(spark, arguments.warehouse).insert(events, Batch(arguments.folder))
 
 
 def upload(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -123,6 +123,16 @@ def health(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return stored_panels(Warehouse(spark, arguments.warehouse).metrics, arguments.as_of)
 
 
+def list_jobs() -> str:
+    return "\n".join(f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+
+
+def describe_job(job: Callable) -> str:
+    settings = list(inspect.signature(job).parameters.values())[2:]
+    defaults = [f"--set {setting.name}=...  (default: {setting.default})" for setting in settings]
+    return "\n".join([inspect.getdoc(job), "", *defaults])
+
+
 def job_settings(job: Callable, texts: dict[str, str]) -> dict[str, object]:
     """Convert settings given as text to the types that the job declares."""
     known = list(inspect.signature(job).parameters)[2:]
@@ -136,7 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillstream", description="A click-stream warehouse on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("jobs", help="List the jobs.").set_defaults(command=None)
+    sub = commands.add_parser("jobs", help="List the jobs, or describe one.")
+    sub.add_argument("job", nargs="?", choices=JOBS, metavar="job")
+    sub.set_defaults(command=None)
 
     def add(command: Callable, *groups: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__, help=command.__doc__)
@@ -186,8 +198,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     if arguments.command is None:
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print(describe_job(JOBS[arguments.job]) if arguments.job else list_jobs())
         return
     spark = SparkSession.getActiveSession() or build_session(arguments.local)
     result = arguments.command(spark, arguments)

@@ -45,10 +45,17 @@ def dominant_users(events: DataFrame, percent: float = 1) -> DataFrame:
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long events take to reach the warehouse, and how many land in an earlier day's marts."""
+    """Measure, per day of processing, the delay between an event and its storage.
+
+    ``late_events`` belong to an earlier day, and so changed figures that may have been reported
+    already. A sender's fast clock gives negative delays.
+    """
     return delays_by_day(read_table(spark, data_dir, "raw_events"))
 
 
 def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user ids that cause 1% or more of a day's traffic, such as crawlers."""
+    """List the users behind 1% or more of a day's events, who are usually crawlers.
+
+    Counts are exact, and the unknown user '' can be among them.
+    """
     return dominant_users(read_table(spark, data_dir, "raw_events"))

@@ -1,4 +1,4 @@
--- with: judged_messages
+-- with: checked_messages
 SELECT field_name,
        CASE WHEN stored_as = 'VARCHAR' THEN 'string'
             WHEN stored_as IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
@@ -11,7 +11,7 @@ FROM (
     SELECT broker_ts,
            unnest(json_keys(doc)) AS field_name,
            unnest(json_type(doc, '$.*')) AS stored_as
-    FROM judged_messages
+    FROM checked_messages
     WHERE json_type(doc) = 'OBJECT'
 )
 GROUP BY ALL

@@ -46,10 +46,18 @@ def field_usage(messages: DataFrame) -> DataFrame:
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How messages, offsets and keys spread over the topic's partitions, to find gaps and skew."""
+    """Describe each partition of the topic: size, missing offsets, and its busiest key.
+
+    All messages count, valid or not. Missing offsets hint at loss, and a dominant key explains why
+    one consumer falls behind.
+    """
     return partition_spread(read_table(spark, data_dir, "topic_messages"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types in use, to see what the ingest ignores or cannot convert."""
+    """Count the top-level keys of the payloads by the JSON kind of their values.
+
+    ``known`` tells whether the ingest stores the key. New keys and unexpected kinds, with the time
+    they were first seen, reveal a sender that has changed.
+    """
     return field_usage(read_table(spark, data_dir, "topic_messages"))

@@ -61,10 +61,18 @@ def shared_audiences(events: DataFrame) -> DataFrame:
 
 
 def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the ten others most often viewed by the same user on the same day."""
+    """Find each product's ten closest companions, for an "also viewed" shelf.
+
+    ``together`` counts the days on which one user looked at both, over all known users, however
+    much they viewed.
+    """
     return viewed_together(read_table(spark, data_dir, "raw_events"))
 
 
 def brand_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users each pair of brands has in common."""
+    """Estimate the audience that each two brands share, to find rivals and partners.
+
+    A brand's audience is the known users with any event about it. Pairs that share nobody are
+    listed too.
+    """
     return shared_audiences(read_table(spark, data_dir, "raw_events"))

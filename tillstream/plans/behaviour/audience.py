@@ -84,15 +84,26 @@ def profiles(events: DataFrame) -> DataFrame:
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active users and newcomers for every day."""
+    """Track the audience: exact users of the last 1, 7 and 30 days, and first-time users.
+
+    There is a row for every day from the first event to the last. Unknown users are left out.
+    """
     return rolling_actives(read_table(spark, data_dir, "raw_events"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each week's new users who come back, and who buy, in each later week."""
+    """Tell whether users stay, by following those first seen in the same week.
+
+    One row per cohort and later week with any activity, with the members who were active and who
+    bought. Weeks start on Monday.
+    """
     return weekly_cohorts(read_table(spark, data_dir, "raw_events"))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row per user: activity, recency, spending, favourite category and device."""
+    """Condense each known user's history to one row, for marketing and support.
+
+    It has their first and last event, active days, purchases and spending, and their most frequent
+    category and device; the smaller value wins a tie.
+    """
     return profiles(read_table(spark, data_dir, "raw_events"))

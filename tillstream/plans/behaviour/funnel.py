@@ -62,5 +62,9 @@ def _earliest_path(sorted_marks: Column, entry: int) -> Column:
 
 
 def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users per day go from page view to product view to cart to checkout in order."""
+    """Count, per day, the users who get through the funnel's four steps in order.
+
+    The steps are page view, product view, cart addition and checkout, each strictly after the one
+    before. It shows where people drop out, and how long the whole way takes.
+    """
     return users_by_step(read_table(spark, data_dir, "raw_events"))

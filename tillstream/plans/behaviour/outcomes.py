@@ -122,20 +122,36 @@ def fulfilled_wishes(events: DataFrame) -> DataFrame:
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of cart additions within a day, per category: bought, removed or abandoned."""
+    """Measure the sales that are left in carts, per day and category.
+
+    Each addition is settled by the user's next checkout or removal of that product within 24 hours.
+    With neither, it is abandoned, and its price adds to ``abandoned_value``.
+    """
     return cart_outcomes(read_table(spark, data_dir, "raw_events"))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the outside site that last sent the buyer within seven days."""
+    """Tell which outside sites bring sales, per month, by last touch.
+
+    A checkout goes to the host of its user's latest outside referrer of the past seven days, or
+    else to 'direct'. Each is credited once.
+    """
     return sales_by_source(read_table(spark, data_dir, "raw_events"))
 
 
 def top_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent site searches of each month, and how often a purchase followed."""
+    """Chart what visitors search for: each month's top hundred phrases.
+
+    Case and extra white space are ignored. A search has ``converted`` if its user checks out within
+    the next 30 minutes; frequent phrases that do not are gaps in the range.
+    """
     return leading_searches(read_table(spark, data_dir, "raw_events"))
 
 
 def wishlist_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, how many users saved it, how many bought it afterwards, and how soon."""
+    """Tell, per product, whether wishes turn into purchases, and how long that takes.
+
+    A user's first wish for a product counts, and their first later checkout of it fulfils it,
+    however much later.
+    """
     return fulfilled_wishes(read_table(spark, data_dir, "raw_events"))

@@ -78,15 +78,27 @@ def _spans(events: DataFrame, measures: dict[str, Column]) -> DataFrame:
 
 
 def daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily session counts, depth and conversion, using the session ids that clients send."""
+    """Summarise each day's sessions as the clients label them.
+
+    It gives their number, mean size and length, and the share with a checkout. Rows without a
+    session id are left out.
+    """
     return sessions_by_day(read_table(spark, data_dir, "raw_events"))
 
 
 def sessionize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each user's events into visits at pauses of over 30 minutes."""
+    """Derive visits from behaviour, since clients reuse their session ids.
+
+    A known user's visit ends after more than 30 idle minutes, and not at midnight. Each comes with
+    its number, span, events, purchases and revenue.
+    """
     return visits(read_table(spark, data_dir, "raw_events"))
 
 
 def landing_page_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page, how many visits start and end there, and how many go no further."""
+    """Find the pages on which visits begin and end, and those that put visitors off.
+
+    A bounce is a visit of a single hit. Pages are taken without their query string, and among
+    simultaneous hits the smallest page counts.
+    """
     return entries_and_exits(read_table(spark, data_dir, "raw_events"))

@@ -97,7 +97,11 @@ def import_uploads(uploads: DataFrame, root: str | None) -> tuple[Table, Table]:
 
 
 def upload_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the CSV and TSV uploads into one typed table, with a table of refusals beside it."""
+    """Turn the uploaded plan files into a typed table of records, and return it.
+
+    A record needs a real date, a brand, a decimal amount and a note, which may be empty. Other
+    records, and files that are not CSV or TSV, go to a table of refusals beside it.
+    """
     records, _ = import_uploads(read_table(spark, data_dir, "upload_files"), out_dir)
     return records.read().select(*PLAN_RECORDS)
 
@@ -108,7 +112,11 @@ def upload_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_plan_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep one current figure per day and brand: apply the older uploads, then the newer ones."""
+    """Apply the older and then the newer half of the uploads to the stored plan, and return it.
+
+    For each day and brand, the latest file that mentions it sets the figure, so an analyst corrects
+    a plan by uploading only the lines that change. ``uploads`` counts those files.
+    """
     uploads = read_table(spark, data_dir, "upload_files")
     book = PlanBook(spark, out_dir or scratch_folder(spark, "plan"))
     uploaded = F.unix_micros("uploaded_at")
@@ -119,7 +127,11 @@ def upload_plan_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the current revenue plan with each brand's actual revenue per day."""
+    """Set each day's and brand's checkout revenue against the current plan.
+
+    Sales without a plan and plans without sales are both shown. ``attainment`` is their ratio where
+    a positive amount was planned.
+    """
     plan = current_figures(figures_by_file(read_table(spark, data_dir, "upload_files")))
     checkouts = read_table(spark, data_dir, "raw_events").where(is_type(CHECKOUT))
     return attainment(plan, BRAND_STATS.of(checkouts))

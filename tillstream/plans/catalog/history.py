@@ -52,11 +52,19 @@ def price_periods(events: DataFrame) -> DataFrame:
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unlisted products, products nobody touched, and attributes that disagree."""
+    """Find where events and the catalogue have drifted apart, per product.
+
+    ``status`` is 'seen', 'not_listed' or 'never_seen'. The ``other_`` columns count the events
+    whose brand, category or price is not that of the product's last listing.
+    """
     entries = read_table(spark, data_dir, "catalog_entries")
     return disagreements(read_table(spark, data_dir, "raw_events"), entries)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each product's price periods from the prices that its events carried."""
+    """Reconstruct past prices from events, since the catalogue knows only today's.
+
+    One row per product and unbroken stretch of one positive price; ``valid_to`` is null for the
+    current one. Of several prices at one instant, the highest counts.
+    """
     return price_periods(read_table(spark, data_dir, "raw_events"))

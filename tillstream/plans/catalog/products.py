@@ -28,19 +28,30 @@ def category_index(entries: DataFrame) -> DataFrame:
 
 
 def catalog_flatten(spark: SparkSession, data_dir: str, document: str | None = None) -> DataFrame:
-    """One row per listed product with its category, from the table or from a JSON ``document``."""
+    """Unnest the catalogue to one row per listing, the form in which it can be joined.
+
+    It is read from the table, or from a JSON ``document`` if one is given. Products without an id,
+    and those listed twice, are all shown.
+    """
     if document:
         return listings(read_catalog_document(spark, document))
     return listings(read_table(spark, data_dir, "catalog_entries"))
 
 
 def catalog_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue indexed by category id."""
+    """List each category's product ids in the order in which the shop shows them.
+
+    If a category appears twice in the catalogue, its later entry replaces the earlier.
+    """
     return category_index(read_table(spark, data_dir, "catalog_entries"))
 
 
 def denormalise_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the catalogue's name, category, brand, price and address on every product event."""
+    """Complete the shop's product actions from the catalogue, so that reports need no join.
+
+    A product's last listing counts. Every action gives exactly one row; ``matched`` is false for
+    other event types and for unknown products.
+    """
     own = ("event_id", "event_type", "timestamp", "user_id", "product_id")
     actions = read_table(spark, data_dir, "site_actions").select(*own, "url")
     completed = with_products(actions, products(read_table(spark, data_dir, "catalog_entries")))

@@ -71,14 +71,22 @@ def compact_raw_table(spark: SparkSession, data_dir: str, shift_hours: int = 8)
 def raw_json_lines_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the raw events as JSON lines to a new folder and return what loading it gives."""
+    """Export the raw events in the bulk insert format, and return what loading it gives.
+
+    The files go to a new folder, for handing events to another warehouse. Times come back as the
+    UTC text in the files; all other values survive unchanged.
+    """
     path = out_dir or scratch_folder(spark, "json-lines")
     write_json_lines(read_table(spark, data_dir, "raw_events"), path)
     return read_json_lines(spark, path)
 
 
 def dedupe_raw_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the raw events without the copies that retries and redeliveries left among them."""
+    """Write a copy of the raw table in which each event appears once, and return it.
+
+    Retries and redeliveries inflate every count taken from the raw table; ``copies`` shows by how
+    much. Rows that merely share an id stay separate events.
+    """
     table = Table(spark, out_dir or scratch_folder(spark, "deduped-events"), DEDUPED_LAYOUT)
     table.overwrite(without_copies(read_table(spark, data_dir, "raw_events")))
     return table.read().select(*DEDUPED_LAYOUT.columns)

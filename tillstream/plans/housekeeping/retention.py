@@ -21,7 +21,11 @@ from tillstream.warehouse import Warehouse
 def raw_retention_90d(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep: timedelta = RAW_RETENTION
 ) -> DataFrame:
-    """Remove raw events once they are 90 days old; report each day's rows before and after."""
+    """Store the raw events, delete those that are ``keep`` old at ``as_of``, and report.
+
+    Per day, it gives the rows before and after and the oldest time kept, read back from storage as
+    proof of the deletion. Age goes by event time in whole seconds.
+    """
     events = read_table(spark, data_dir, "raw_events")
     raw = Warehouse(spark).raw
     report = _store_and_expire(events, raw, "timestamp", first_kept_event(as_of, keep))
@@ -31,7 +35,11 @@ def raw_retention_90d(
 def metrics_retention_15d(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep: timedelta = METRIC_RETENTION
 ) -> DataFrame:
-    """Remove samples older than 15 days; report each day's and metric's rows before and after."""
+    """Store the metric samples, delete those older than ``keep`` at ``as_of``, and report.
+
+    Per day and metric, it gives the rows before and after and the oldest time kept, read back from
+    storage.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     metrics = Warehouse(spark).metrics
     report = _store_and_expire(samples, metrics, "ts", first_kept_sample(as_of, keep), "metric")
@@ -41,7 +49,11 @@ def metrics_retention_15d(
 def marts_survive_retention(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, keep: timedelta = RAW_RETENTION
 ) -> DataFrame:
-    """Load events, fill two marts and expire old raw rows. The marts keep every month's totals."""
+    """Load a warehouse, expire its old raw rows, and compare it with its marts by month.
+
+    The raw figures cover only what is left. The marts' event counts and branded revenue must still
+    cover everything that was loaded.
+    """
     warehouse = Warehouse(spark)
     warehouse.insert(read_table(spark, data_dir, "raw_events"), marts=(DAILY_EVENTS, BRAND_STATS))
     expire(warehouse.raw, "timestamp", first_kept_event(as_of, keep))

@@ -13,22 +13,38 @@ from tillstream.warehouse import Warehouse
 def daily_events_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Events and unique users per day, event type and device."""
+    """Rebuild the daily events mart from all raw events, and return it.
+
+    One row per day, event type and device, with the exact number of events and an estimate of the
+    users behind them. The unknown user '' counts as one user.
+    """
     return _build(spark, data_dir, out_dir, DAILY_EVENTS)
 
 
 def category_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Views, cart additions, purchases and revenue per day and category."""
+    """Rebuild the category mart from all raw events, and return it.
+
+    One row per day and category with any event: product views, cart additions, purchases and their
+    revenue. Of several names for a category, the greatest is shown.
+    """
     return _build(spark, data_dir, out_dir, CATEGORY_STATS)
 
 
 def brand_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Views, cart additions, purchases and revenue per day and brand."""
+    """Rebuild the brand mart from all raw events, and return it.
+
+    One row per day and brand with any event: product views, cart additions, purchases and their
+    revenue. Spellings are not unified, and a missing price adds nothing.
+    """
     return _build(spark, data_dir, out_dir, BRAND_STATS)
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Page views, product views, cart additions and checkouts per hour, counted as events."""
+    """Rebuild the hourly funnel mart from all raw events, and return it.
+
+    It counts page views, product views, cart additions and checkouts as events, so a later step can
+    exceed an earlier one. ``ordered_user_funnel`` follows users instead.
+    """
     return _build(spark, data_dir, out_dir, CONVERSION_FUNNEL)
 
 

@@ -83,6 +83,10 @@ def rebuild_mart_days(
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored funnel mart with the raw table, to find the days that need rebuilding."""
+    """Recount the funnel from raw events and tell, per day, whether the mart agrees.
+
+    ``status`` is 'equal', 'differs', 'mart_only' or 'raw_only'. Days that differ or are missing
+    from the mart are the ones to rebuild; 'mart_only' is normal once raw rows have expired.
+    """
     funnel_mart = read_table(spark, data_dir, "funnel_increments")
     return reconcile_funnel(funnel_mart, read_table(spark, data_dir, "raw_events"))

@@ -52,35 +52,55 @@ def daily_conversion(funnel_mart: DataFrame) -> DataFrame:
 
 
 def merge_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the daily mart to one row per key, adding event counts and uniting the users."""
+    """Collapse the daily mart's rows from many batches to one per key, to save space and reading.
+
+    Event counts are added. Users are united in a sketch that later batches can still be merged
+    with.
+    """
     listing_users = read_table(spark, data_dir, "daily_increments")
     increments = sketch_user_lists(listing_users, "batch_id", *DAILY_EVENTS.key)
     return _store_and_merge(increments, DAILY_EVENTS, drop_zero_rows=False)
 
 
 def merge_category_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the category mart to one row per day and category; rows that sum to nothing go."""
+    """Collapse the category mart's rows from many batches to one per day and category.
+
+    A renamed category stays one row. Rows whose measures all sum to 0 are removed.
+    """
     return _store_and_merge(read_table(spark, data_dir, "category_increments"), CATEGORY_STATS)
 
 
 def merge_brand_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the brand mart to one row per day and brand; rows that sum to nothing go."""
+    """Collapse the brand mart's rows from many batches to one per day and brand.
+
+    Rows whose measures all sum to 0 are removed.
+    """
     return _store_and_merge(read_table(spark, data_dir, "brand_increments"), BRAND_STATS)
 
 
 def merge_funnel_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the funnel mart to one row per hour; rows that sum to nothing go."""
+    """Collapse the funnel mart's rows from many batches to one per hour.
+
+    Hours whose counts all sum to 0 are removed.
+    """
     return _store_and_merge(read_table(spark, data_dir, "funnel_increments"), CONVERSION_FUNNEL)
 
 
 def monthly_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique users per month, type and device from the daily mart, which outlives the raw rows."""
+    """Estimate monthly audiences from the daily mart, which outlives the raw rows.
+
+    Each month comes by event type and device, by each of them alone, and in total; '(all)' stands
+    for a dimension that is left out.
+    """
     listing_users = read_table(spark, data_dir, "daily_increments")
     return users_by_month(sketch_user_lists(listing_users, *DAILY_EVENTS.key))
 
 
 def funnel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily step-to-step conversion rates from the funnel mart."""
+    """Turn the funnel mart into daily ratios of each step to the one before.
+
+    ``overall_rate`` is checkouts per page view. A ratio is null if its divisor is 0.
+    """
     return daily_conversion(read_table(spark, data_dir, "funnel_increments"))
 
 

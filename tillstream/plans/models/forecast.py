@@ -58,7 +58,10 @@ def _hours_in_week(span: DataFrame) -> DataFrame:
 def traffic_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START, days: int = 14
 ) -> DataFrame:
-    """Forecast hourly events for two weeks, for capacity planning, beside what really came."""
+    """Predict the events of each hour for ``days`` days from ``start``, to size the system.
+
+    Only earlier hours shape the forecast. ``actual`` is what really came, for judging it.
+    """
     hourly = hourly_events(read_table(spark, data_dir, "raw_events"))
     compared = forecast_hours(hourly, start, days).join(hourly, "event_hour", "left")
     return compared.select("event_hour", "forecast", F.coalesce("events", F.lit(0)).alias("actual"))

@@ -69,7 +69,11 @@ def _features(age: Column) -> Column:
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Score every user known before the cutoff, beside whether they bought in the next 30 days."""
+    """Score known users by their chance of buying in the 30 days from ``cutoff``.
+
+    The scores, meant for choosing whom to address, use only earlier events. ``bought`` is what
+    really happened, for judging them.
+    """
     events = read_table(spark, data_dir, "raw_events")
     in_horizon = on_days(cutoff, cutoff + timedelta(HORIZON_DAYS - 1))
     buyers = events.where(is_type(CHECKOUT) & in_horizon).groupBy("user_id").count()

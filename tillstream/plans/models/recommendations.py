@@ -92,6 +92,10 @@ def _popularity_band() -> Column:
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Ten products to suggest to each user, learned from all contacts before the cutoff."""
+    """Suggest ten products to each user that they have had nothing to do with yet.
+
+    Only events before ``cutoff`` are used, so that later ones can show how good the suggestions
+    were.
+    """
     events = read_table(spark, data_dir, "raw_events")
     return suggestions(events.where(F.col("timestamp") < midnight(cutoff)))

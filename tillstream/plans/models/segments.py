@@ -42,5 +42,9 @@ def segments(events: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users into five segments of similar browsing and buying activity."""
+    """Sort known users into five groups by how much they browse and buy.
+
+    Each user comes with the four counts that placed them. The segments' numbers mean nothing in
+    themselves.
+    """
     return segments(read_table(spark, data_dir, "raw_events"))

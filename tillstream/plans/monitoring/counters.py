@@ -88,15 +88,25 @@ def component_loss(samples: DataFrame) -> DataFrame:
 
 
 def received_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events received per second by each collector component, over a sliding minute."""
+    """Chart how fast each collector component takes events in.
+
+    One row per series and sample, with the events per second over the minute up to it. A counter
+    that drops is taken to have restarted from 0.
+    """
     return counter_rate(read_table(spark, data_dir, "metric_samples"), RECEIVED)
 
 
 def sent_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events sent per second by each collector component, over a sliding minute."""
+    """Chart how fast each collector component passes events on.
+
+    The counterpart of ``received_rate``; a component whose two rates part is dropping or stalling.
+    """
     return counter_rate(read_table(spark, data_dir, "metric_samples"), SENT)
 
 
 def stage_loss_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each collector component received and sent per hour, to see where events get lost."""
+    """Find where events go missing: each component's intake, output and errors per hour.
+
+    Instances are added up. ``lost`` is intake less output, and is negative while a backlog drains.
+    """
     return component_loss(read_table(spark, data_dir, "metric_samples"))

@@ -102,17 +102,29 @@ def stored_panels(samples: Table, as_of: datetime) -> DataFrame:
 
 
 def errors_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of all components' error counters, every 15 seconds."""
+    """Chart the sum of all error counters, every 15 seconds.
+
+    A series takes part with its latest value until five minutes pass without a sample, so the sum
+    falls when a collector restarts or ends.
+    """
     totals = total_over_time(read_table(spark, data_dir, "metric_samples"), ERRORS)
     return totals.select("ts", "series_count", F.col("total").alias("total_errors"))
 
 
 def consumer_lag_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages waiting in the topic, over all consumers and partitions, every 15 seconds."""
+    """Chart the topic's unread messages, in total and for the worst series, every 15 seconds.
+
+    A series takes part with its latest value until five minutes pass without a sample. A rising
+    total means that the consumers cannot keep up.
+    """
     totals = total_over_time(read_table(spark, data_dir, "metric_samples"), LAG)
     return totals.withColumnsRenamed({"total": "total_lag", "peak": "max_lag"})
 
 
 def health_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The monitoring dashboard's four panels at one moment."""
+    """Tell how the pipeline is doing at ``as_of``.
+
+    The panels 'received' and 'sent' have each series' rate over the last minute. The panels
+    'errors' and 'lag' have one total each, null if nothing was sampled for five minutes.
+    """
     return panels(read_table(spark, data_dir, "metric_samples"), as_of)

@@ -69,7 +69,11 @@ def availability(pages: DataFrame) -> DataFrame:
 
 
 def scrape_to_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the samples on fetched metric pages to a table, and return the table."""
+    """Parse fetched metric pages into a table of samples, and return the table.
+
+    Each fetch also gives an ``up`` sample, 0 if it failed. A line without a time of its own takes
+    that of the fetch. ``series`` is the labels in order of their names.
+    """
     table = store_pages(stream_table(spark, data_dir, "scrape_pages"), out_dir)
     series = series_name(label_set()).alias("series")
     return table.read().select("scrape_id", "metric", series, "ts", "value")
@@ -83,7 +87,10 @@ def scrape_to_dashboard(
 
 
 def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the latest value of every series to a new folder of text files that a scraper reads."""
+    """Hand the newest value of every series to an outside scraper, as text files.
+
+    The files go to a new folder. Returns each sample together with its ``line``.
+    """
     lines = materialize(exposition(read_table(spark, data_dir, "metric_samples")))
     page = lines.sortWithinPartitions("metric", "series").select("line")
     page.write.text(out_dir or scratch_folder(spark, "metric-page"))
@@ -91,7 +98,11 @@ def metrics_exposition(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a collector delivered nothing for longer than the one-minute window."""
+    """List each collector's silences of more than a minute.
+
+    Rates cannot be computed across them, so they explain holes in the charts. The time before a
+    collector's first sample and after its last is no silence.
+    """
     return silences(read_table(spark, data_dir, "metric_samples"))
 
 

@@ -66,15 +66,26 @@ def _with_share(rows: DataFrame, group: str, amount: str) -> DataFrame:
 
 
 def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where visitors go from each page or outside source."""
+    """Count the moves from each page or outside source to each page, for a flow chart.
+
+    Page and product views count, without query strings. ``share`` is a move's part of all moves
+    from the same origin.
+    """
     return flows(read_table(spark, data_dir, "raw_events"))
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the shop's pages by how much of the visitors' navigation flows to them."""
+    """Score how central each page is to the site, by PageRank over visitors' clicks.
+
+    Every click from one of the site's pages to another is a link. The scores add up to 1.
+    """
     return rank_pages(link_graph(read_table(spark, data_dir, "raw_events")))
 
 
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest clicks from the home page to each page, along links that visitors really used."""
+    """Find pages that are hard to reach: each page's distance in clicks from the home page.
+
+    Only links that someone followed count. ``via`` is the page before it on a shortest way, and
+    both are null if there is no way.
+    """
     return depths(link_graph(read_table(spark, data_dir, "raw_events")))

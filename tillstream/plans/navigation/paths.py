@@ -74,5 +74,9 @@ def chance_of_checkout(moves: DataFrame, tolerance: float = 5e-4) -> DataFrame:
 
 
 def checkout_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page, the chance that a visitor now on it reaches checkout before leaving."""
+    """Value each page by the chance that browsing on from it ends in a checkout.
+
+    Users' views of a day, up to their first checkout, form a Markov chain. ``moves`` is the number
+    of observations behind a page's figure.
+    """
     return chance_of_checkout(page_moves(read_table(spark, data_dir, "raw_events")))

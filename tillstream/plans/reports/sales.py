@@ -75,15 +75,27 @@ def best_sellers(events: DataFrame, count: int = 10) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases, revenue and buyers for every combination of month, category and device."""
+    """Build a sales cube over month, category and device, for pivot tables.
+
+    '(all)' marks a subtotal and '(none)' a missing category. Buyers are distinct known users, so
+    they cannot be added up across rows.
+    """
     return sales_cube(read_table(spark, data_dir, "raw_events"))
 
 
 def brand_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's daily revenue with its trailing week and the week before, for growth charts."""
+    """Show whether each brand is growing: its last seven days against the seven before.
+
+    One row per day on which the brand had any event. ``week_ratio`` is null if the earlier week
+    brought in less than 0.01.
+    """
     return weekly_trend(BRAND_STATS.of(read_table(spark, data_dir, "raw_events")))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products of each category and month."""
+    """Chart each category's top ten products month by month.
+
+    Purchases decide, then views, then the id. A product that was seen under two categories competes
+    in both.
+    """
     return best_sellers(read_table(spark, data_dir, "raw_events"))

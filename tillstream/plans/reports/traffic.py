@@ -41,28 +41,36 @@ def weekly_profile(events: DataFrame) -> DataFrame:
 
 
 def unusual_hours(events: DataFrame, factor: float = 3) -> DataFrame:
-    """Judge each hour against the median of the same hour on the seven days before."""
+    """Compare each hour with the median of the same hour on the seven days before."""
     hourly = hourly_events(events)
     calendar = every_hour(hourly.agg(F.min("event_hour"), F.max("event_hour")), "event_hour")
     filled = calendar.join(hourly, "event_hour", "left").fillna(0, ["events"])
 
     same_hour = Window.partitionBy(hour_of_day("event_hour")).orderBy("event_hour")
     past_week = F.sort_array(F.collect_list("events").over(same_hour.rowsBetween(-7, -1)))
-    judged = filled.withColumn("past_week", past_week).where(F.size("past_week") == 7)
+    compared = filled.withColumn("past_week", past_week).where(F.size("past_week") == 7)
     count, baseline = F.col("events"), F.get("past_week", 3)
     status = (
         F.when(count > baseline * factor, "spike")
         .when(count * factor < baseline, "dip")
         .otherwise("normal")
     )
-    return judged.select("event_hour", "events", baseline.alias("baseline"), status.alias("status"))
+    return compared.withColumns({"baseline": baseline, "status": status}).drop("past_week")
 
 
 def traffic_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly load profile: events and checkouts per weekday and hour."""
+    """Show when in the week the site is busy, to plan capacity and maintenance.
+
+    Always 168 rows, from Monday (1) at hour 0, with totals, the average per day and the busiest
+    single day.
+    """
     return weekly_profile(read_table(spark, data_dir, "raw_events"))
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the hours with over three times, or under a third of, the traffic usual for them."""
+    """Flag each hour as 'spike', 'dip' or 'normal', to spot bursts and outages.
+
+    The baseline is the median of that hour on the seven days before, and a factor of more than
+    three either way is unusual. Empty hours count, and the first week is not compared.
+    """
     return unusual_hours(read_table(spark, data_dir, "raw_events"))

@@ -89,7 +89,11 @@ class Workbench:
 
 
 def adhoc_sql_brand_share(spark: SparkSession, data_dir: str, text: str = BRAND_SHARE) -> DataFrame:
-    """Answer a question in SQL; by default each brand's monthly share of purchases and buyers."""
+    """Run an analyst's SQL ``text`` on the raw events and the marts.
+
+    The default asks for each brand's share of a month's purchases, which the brand mart knows, and
+    for its distinct buyers, which only the raw table does.
+    """
     return Workbench.on_events(read_table(spark, data_dir, "raw_events")).sql(text)
 
 
@@ -102,7 +106,11 @@ def templated_sql_report(
     excluded_brand: str | None = "x' OR '1'='1",
     text: str = DEVICE_REPORT,
 ) -> DataFrame:
-    """Run a saved report with a dashboard's filters. Quotes in a value are just characters."""
+    """Run a saved SQL report with the values of a dashboard's filters.
+
+    The default reports events, users and sales per day and device. Values are bound and not pasted
+    in, so quotes in one are just characters.
+    """
     return Workbench.on_events(read_table(spark, data_dir, "raw_events")).sql(
         text,
         first_day=first_day,

@@ -1,4 +1,4 @@
--- with: judged_messages
+-- with: checked_messages
 -- The valid messages as cleaned events, with their position in the topic, day and what they paid.
 SELECT *, timestamp::DATE AS event_date,
        CASE WHEN event_type = 'checkout' THEN coalesce(price, 0) ELSE 0 END AS paid
@@ -20,6 +20,6 @@ FROM (
            doc ->> '$.search_query' AS search_query,
            if(json_exists(doc, '$.device'), coalesce(doc ->> '$.device', ''), 'unknown') AS device,
            broker_ts, msg_partition, msg_offset
-    FROM judged_messages
+    FROM checked_messages
     WHERE reason IS NULL
 )

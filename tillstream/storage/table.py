@@ -29,7 +29,7 @@ from tillstream.storage.layout import Layout
 
 MANIFESTS_KEPT = 10
 # Compaction leaves larger parts alone, so a few late rows never cause a full day to be rewritten.
-SMALL_PART_BYTES = 2**30
+SMALL_PART_BYTES = 256 * 2**20
 
 
 class Batch(NamedTuple):

@@ -125,7 +125,11 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
 def topic_to_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, echo: int = 0
 ) -> DataFrame:
-    """Run the whole system over the topic, then set the five tables' daily totals side by side."""
+    """Bring a whole warehouse up to date with the topic.
+
+    Returns each day's totals from the raw table and from the four marts side by side, so that a
+    table which has fallen behind stands out.
+    """
     warehouse = Warehouse(spark, out_dir)
     finish(start_warehouse(FolderTopic.of(data_dir), warehouse, UNTIL_DRAINED, echo))
     return daily_totals(warehouse)
@@ -134,14 +138,22 @@ def topic_to_warehouse(
 def ingest_topic_to_raw(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append the topic's valid messages, cleaned and typed, to the raw table and return it."""
+    """Fill the raw table from the topic, and return the table.
+
+    Every valid message becomes one cleaned row, repeats included; the others are skipped. This is
+    the ingest for a site that needs the event history but no marts.
+    """
     warehouse = Warehouse(spark, out_dir)
     drain(FolderTopic.of(data_dir), warehouse, "raw_events", into_raw(warehouse))
     return warehouse.raw.read().select(*RAW_EVENTS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set aside each refused message with the reason, so that it can be mended and sent again."""
+    """Quarantine the messages that fail validation, and return them.
+
+    Each keeps its position in the topic, its untouched payload and the first check that it failed,
+    which is what a sender needs to mend it. A message is quarantined exactly if it is not stored.
+    """
     warehouse = Warehouse(spark, out_dir)
     drain(FolderTopic.of(data_dir), warehouse, "rejected_messages", into_quarantine(warehouse))
     return warehouse.quarantine.read().select("msg_partition", "msg_offset", "reason", "payload")
@@ -150,26 +162,39 @@ def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_daily_events_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep events and unique users per day, event type and device up to date from the topic."""
+    """Feed the daily events mart straight from the topic, and return it.
+
+    One row per day, event type and device. Users are stored as sketches, so someone who appears in
+    many batches still counts once.
+    """
     return _stream_mart(Warehouse(spark, out_dir), data_dir, DAILY_EVENTS)
 
 
 def stream_category_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each category's daily views, cart additions and sales up to date from the topic."""
+    """Feed the category mart straight from the topic, and return it.
+
+    One row per day and category. A late event adds to its own day without a recount.
+    """
     return _stream_mart(Warehouse(spark, out_dir), data_dir, CATEGORY_STATS)
 
 
 def stream_brand_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each brand's daily views, cart additions and sales up to date from the topic."""
+    """Feed the brand mart straight from the topic, and return it.
+
+    One row per day and brand, as spelt by the sender. A late event adds to its own day.
+    """
     return _stream_mart(Warehouse(spark, out_dir), data_dir, BRAND_STATS)
 
 
 def stream_conversion_funnel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the hourly counts of the four funnel steps up to date from the topic."""
+    """Feed the hourly funnel mart straight from the topic, and return it.
+
+    Hours are those of the events, not of their arrival.
+    """
     return _stream_mart(Warehouse(spark, out_dir), data_dir, CONVERSION_FUNNEL)
 
 

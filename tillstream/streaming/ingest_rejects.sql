@@ -1,2 +1,2 @@
--- with: judged_messages
-SELECT msg_partition, msg_offset, reason, payload FROM judged_messages WHERE reason IS NOT NULL
+-- with: checked_messages
+SELECT msg_partition, msg_offset, reason, payload FROM checked_messages WHERE reason IS NOT NULL

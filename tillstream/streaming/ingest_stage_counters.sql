@@ -1,4 +1,4 @@
--- with: judged_messages
+-- with: checked_messages
 WITH reached AS (
     SELECT date_trunc('hour', broker_ts) AS broker_hour,
            CASE WHEN reason IN ('bad_json', 'not_object') THEN 1
@@ -6,7 +6,7 @@ WITH reached AS (
                 WHEN reason IN ('bad_event_type', 'bad_timestamp') THEN 3
                 WHEN reason = 'bad_price' THEN 4
                 ELSE 5 END AS stopped_at
-    FROM judged_messages
+    FROM checked_messages
 )
 SELECT broker_hour, stage,
        count(*) FILTER (stopped_at >= stage_no) AS received,

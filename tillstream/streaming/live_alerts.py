@@ -53,8 +53,8 @@ FAR_BEHIND = LagRule()
 def high_lag_runs(samples: DataFrame, rule: LagRule) -> DataFrame:
     """Each series' stretches of consecutive samples above the threshold, of any length."""
     lags = samples.groupBy("label_set", "ts").agg(F.max("value").alias("peak_lag"))
-    judged = lags.withColumn("high", F.col("peak_lag") > rule.threshold)
-    found = runs(judged, ["label_set"], "ts", "high", rule.max_gap, {"peak_lag": F.max})
+    marked = lags.withColumn("high", F.col("peak_lag") > rule.threshold)
+    found = runs(marked, ["label_set"], "ts", "high", rule.max_gap, {"peak_lag": F.max})
     return found.where("high").withColumnRenamed("points", "samples").select(*EPISODES.columns)
 
 
@@ -102,6 +102,10 @@ def _extent(spans: DataFrame) -> DataFrame:
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The episodes in which a consumer stays over 1,000 messages behind for a minute or longer."""
+    """Maintain alerts for consumers whose backlog stays above 1,000 for at least a minute.
+
+    An episode ends at a sample that is not above the limit, or after five minutes without one.
+    Episodes that are still going on are included.
+    """
     samples = stream_table(spark, data_dir, "metric_samples")
     return track_lag_alerts(samples, out_dir, UNTIL_DRAINED).result()

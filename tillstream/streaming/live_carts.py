@@ -100,13 +100,21 @@ def track_cart_matches(
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current contents of every user's cart, from additions, removals and checkouts."""
+    """Maintain what lies in each known user's cart, for instance for reminders.
+
+    A product is in the cart if it was last added after its last removal and checkout. The row has
+    the time and the price of that addition.
+    """
     return track_carts(stream_table(spark, data_dir, "raw_events"), out_dir, UNTIL_DRAINED).result()
 
 
 def stream_cart_to_checkout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match each checkout with the same user's cart additions of that product in the past hour."""
+    """Pair checkouts with the cart additions that came up to an hour before them.
+
+    A pair shares its user and product, and ``seconds`` is how long the buyer hesitated. Either
+    action may arrive first, and a resent action makes no second pair.
+    """
     actions = stream_table(spark, data_dir, "site_actions")
     return track_cart_matches(actions, out_dir, UNTIL_DRAINED).result()

@@ -80,7 +80,11 @@ def track_traffic(
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pass each event of the topic on once, however often and however late it is sent again."""
+    """Maintain a table with one row per event id, for consumers that must not see repeats.
+
+    The row comes from the message that the broker received first, and ``copies`` counts them all.
+    Messages without an id are left out.
+    """
     messages = FolderTopic.of(data_dir).subscribe(spark)
     return track_unique_events(messages, out_dir, UNTIL_DRAINED).result()
 
@@ -88,6 +92,10 @@ def stream_dedupe_events(
 def stream_sliding_traffic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Event rates per type over a five-minute window that moves every minute."""
+    """Maintain five-minute event counts per type, with a new window every minute.
+
+    They give a live chart that is smoother than counts per minute. A late action corrects the five
+    windows that it belongs to.
+    """
     actions = stream_table(spark, data_dir, "site_actions")
     return track_traffic(actions, out_dir, UNTIL_DRAINED).result()

@@ -85,6 +85,10 @@ def _visits_around(spans: DataFrame, visits: KeyedTable, gap: timedelta) -> Data
 
 
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Users' visits, split at pauses of over 30 minutes and kept current as actions arrive."""
+    """Maintain each known user's visits while their actions are still arriving.
+
+    Over 30 idle minutes end a visit. Open visits are included, and a late action that bridges a
+    pause replaces the two visits around it by one.
+    """
     actions = stream_table(spark, data_dir, "site_actions")
     return track_visits(actions, out_dir, UNTIL_DRAINED).result()

@@ -47,7 +47,11 @@ def start_publishing(
 def publish_actions_to_topic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the shop's actions to a folder topic and return its messages as text."""
+    """Send the shop's actions to a folder topic, and return the messages as text.
+
+    Product events carry their catalogue attributes, so no consumer needs the catalogue. A user's
+    messages share a partition. ``field_names`` lists the keys of each payload.
+    """
     topic = _publish(spark, data_dir, out_dir or scratch_folder(spark, "shop"))
     payload = F.col("payload").cast("string")
     return topic.read(spark).select(

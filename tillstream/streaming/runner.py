@@ -32,8 +32,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Spark turns this off for a stream with state, but the sinks need it to split hot partitions.
-_SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+_SINK_SETTINGS = {
+    # Spark turns this off for a stream with state, but the sinks need it to split hot partitions.
+    "spark.sql.adaptive.enabled": "true",
+    # A batch is cached for seconds, and compressing it costs half as much as decoding it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 @dataclass(frozen=True)

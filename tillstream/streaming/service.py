@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
+from tillstream.functions.clock import SECOND, midnight
 from tillstream.sources.topic import Topic
 from tillstream.streaming.ingest import start_warehouse
 from tillstream.streaming.runner import BACKING_OFF, CONTINUOUS, Pace, finish
@@ -14,6 +15,11 @@ from tillstream.warehouse import Warehouse
 UPKEEP_INTERVAL = timedelta(minutes=10)
 
 
+def end_of_yesterday() -> datetime:
+    """Expiry as of this moment drops whole days, and does not rewrite one at every upkeep."""
+    return midnight(datetime.now(UTC).date()) - SECOND
+
+
 def run_warehouse(
     topic: Topic,
     warehouse: Warehouse,
@@ -28,7 +34,7 @@ def run_warehouse(
     recorder = ProgressRecorder(query, topic, warehouse.metrics, consumed)
 
     def maintain() -> None:
-        BACKING_OFF.run(lambda: warehouse.maintain(datetime.now(UTC)))
+        BACKING_OFF.run(lambda: warehouse.maintain(end_of_yesterday()))
 
     # Upkeep has a thread of its own, so that a long compaction does not hold up the metrics.
     with ThreadPoolExecutor(1) as pool:

@@ -87,7 +87,11 @@ def messages_consumed(warehouse: Warehouse) -> int:
 def ingest_stage_counters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """How many messages each ingest stage received, sent on and dropped per hour of arrival."""
+    """Count messages into and out of each ingest stage, per hour of arrival.
+
+    The stages are decode, validate, enrich and store. The one at which drops rise tells what a
+    sender has broken.
+    """
     warehouse = Warehouse(spark, out_dir)
     drain(FolderTopic.of(data_dir), warehouse, "stage_counters", warehouse.counters.add)
     return warehouse.counters.read()

@@ -82,12 +82,12 @@ class Warehouse:
     def insert(
         self, events: DataFrame, batch: Batch | None = None, marts: Iterable[Summary] = MARTS
     ) -> None:
-        """Bulk-load clean events into the raw table and add them to the marts.
+        """Bulk-load clean events into the raw table and then add them to the marts.
 
         Name the ``batch`` to be able to repeat a load that failed halfway.
         """
-        writes = [self.raw.append, *(self.mart(mart).add for mart in marts)]
-        run_together(self.spark, [partial(write, events, batch) for write in writes])
+        self.raw.append(events, batch)
+        run_together(self.spark, [partial(self.mart(mart).add, events, batch) for mart in marts])
 
     def rebuild(
         self,
