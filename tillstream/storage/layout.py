@@ -13,9 +13,8 @@ from tillstream.functions.clock import utc_day
 from tillstream.schemas import Columns
 from tillstream.session import unless_chosen
 
-# Late rows touch many days with a few rows each. Such a write costs per file and not per byte, so
-# it should not be gathered into one task for being small.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Bounds on the shuffled bytes that one task writes.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 * 2**20, 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ class Layout:
             rows = rows.withColumn(self.split.name, self.split.value())
         balanced = rows.hint("rebalance", *(partition or self.order))
         ordered = balanced.sortWithinPartitions(*partition, *self.order)
-        with unless_chosen(rows.sparkSession, _WRITE_SETTINGS):
+        with unless_chosen(rows.sparkSession, _write_settings(rows)):
             ordered.write.partitionBy(*partition).parquet(path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -73,3 +72,18 @@ def distinct_days(rows: DataFrame, day: Column) -> list[str]:
     """The dates that occur, as partition names. The calendar bounds their number."""
     days = rows.select(day.alias("day")).distinct().select(F.col("day").cast("string"))
     return sorted(row.day for row in days.collect())
+
+
+def _write_settings(rows: DataFrame) -> dict[str, str]:
+    """Task sizes that keep all cores busy, also when the write is too small to need splitting.
+
+    Late rows touch many days with a few rows each. That costs per file and not per byte, so even a
+    tiny write is not gathered into one task.
+    """
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    per_core = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
