@@ -8,6 +8,7 @@ from tests.support import add_file, assert_same_rows, at, defined, event, rows_o
 from tillstream.jobs import JOBS
 from tillstream.plans.monitoring.series import LAG
 from tillstream.sources.dataset import stream_table
+from tillstream.storage.files import Folder
 from tillstream.streaming.live import without_repeats
 from tillstream.streaming.live_carts import track_carts
 from tillstream.streaming.runner import UNTIL_DRAINED, finish, start_stream
@@ -57,6 +58,19 @@ def test_shuffled_batches_and_a_replay_give_the_same_table(feed, odd_data, tmp_p
     assert_same_rows(feed(name, rows[2::3]), defined(odd_data, name))
 
 
+@pytest.mark.parametrize("name", ["stream_dedupe_events", "stream_visits"])
+def test_a_retried_write_does_not_advance_the_state_twice(feed, odd_data, monkeypatch, name):
+    def fail_once(*_):
+        monkeypatch.undo()
+        raise OSError("failing on purpose")
+
+    rows = rows_of(odd_data, SOURCES[name])
+    monkeypatch.setattr(Folder, "publish", fail_once)
+    feed(name, rows[0::2])
+
+    assert_same_rows(feed(name, rows[1::2]), defined(odd_data, name))
+
+
 def test_a_late_action_joins_a_visit_of_several_days_with_the_next(feed):
     days = 3 * 24 * 60
     assert feed("stream_visits", actions(*range(0, days + 1, 30), days + 60)).count() == 2

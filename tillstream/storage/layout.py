@@ -86,4 +86,6 @@ def _write_settings(rows: DataFrame) -> dict[str, str]:
     return {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        # What one task has read cannot be split later, so large files must not be packed together.
+        "spark.sql.files.openCostInBytes": "128k",
     }
