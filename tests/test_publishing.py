@@ -12,6 +12,7 @@ from tillstream.schemas import TOPIC_MESSAGES
 from tillstream.sources.catalog import PRODUCT_ATTRIBUTES
 from tillstream.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 from tillstream.streaming.publish import publish_actions_to_topic
+from tillstream.streaming.runner import UNTIL_DRAINED, finish, start_stream
 
 
 def payloads_by_python(data_dir):
@@ -54,6 +55,22 @@ def test_a_batch_that_runs_again_publishes_nothing_twice(spark, tmp_path):
     assert publish_actions_to_topic(spark, str(tmp_path), str(tmp_path / "out")).count() == 1
 
 
+def test_a_consumer_can_start_before_the_first_message(spark, tmp_path):
+    add_file(tmp_path, "site_actions", [event("search")])
+    add_file(tmp_path, "catalog_entries", [])
+    (tmp_path / "topic").mkdir()
+    messages = FolderTopic(str(tmp_path / "topic")).subscribe(spark)
+    publish_actions_to_topic(spark, str(tmp_path), str(tmp_path))
+    received = []
+
+    def sink(rows, _):
+        received.extend(tuples(rows.select("topic", "message_key")))
+
+    finish(start_stream(messages, sink, str(tmp_path / "progress"), UNTIL_DRAINED))
+
+    assert received == [("raw_events", b"u1")]
+
+
 def test_catalogue_is_also_read_from_a_nested_document(spark, tmp_path):
     hat = {"id": "p1", "name": "Шляпа", "brand": "Acme", "price": 990, "url": "/p1", "extra": 1}
     categories = [{"id": "c0", "products": []}, {"id": "c1", "name": "Hats", "products": [hat, {}]}]

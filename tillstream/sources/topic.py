@@ -28,6 +28,10 @@ PRODUCER_SETTINGS = {
     "compression.type": "lz4",
 }
 
+# Spark moves a column that it finds in folder names to the end. A stream that started on an empty
+# folder would not expect that, unless the column is last already.
+_FOLDER_COLUMNS = dict(sorted(TOPIC_MESSAGES.items(), key=lambda item: item[0] == "msg_partition"))
+
 # The least that is worth a decoding task, and the size from which Spark splits a file by itself.
 _SMALLEST_TASK_BYTES = 2**18
 _FILE_SPLIT_BYTES = 2**27
@@ -48,7 +52,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages published to a folder get no offsets; the file sink's log makes retries safe."""
+    """Messages published to a folder get no offsets.
+
+    The file sink's log makes retries safe. It goes by batch number, so a folder takes only one
+    publisher, which must keep its saved progress.
+    """
 
     path: str
     name: str = EVENT_TOPIC
@@ -60,7 +68,7 @@ class FolderTopic:
         return cls(table_path(data_dir, "topic_messages"))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        messages = stream_files(spark, self.path, TOPIC_MESSAGES, self.files_per_batch)
+        messages = stream_files(spark, self.path, _FOLDER_COLUMNS, self.files_per_batch)
         # Decoding costs far more than a shuffle, so a few small files are dealt out to idle cores.
         size = Folder(spark, self.path).size()
         wanted = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
