@@ -84,7 +84,10 @@ def add_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> N
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(INPUT_TABLES[name], rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    target, draft = folder / f"part-{len(list(folder.iterdir()))}.parquet", folder / ".draft"
+    pq.write_table(table, draft)
+    draft.rename(target)
 
 
 def run_sql(data_dir: str | Path, text: str) -> pa.Table:

@@ -28,6 +28,7 @@ CLEANED = {
     ),
     "null as a word": ({"url": "/null"}, {"referrer": "direct", "price": 0.0}),
     "nested keys": ({"extra": {"price": None, "url": "/x"}}, {"price": 0.0, "url": None}),
+    "keys that the parser uses": ({"end": 1, "damaged": "x"}, {"user_id": "u1"}),
     "keys in another case": ({"Device": "tv"}, {"device": "unknown"}),
     "type is lower-cased only": ({"event_type": " CheckOut "}, {"event_type": " checkout "}),
     "type of digits": ({"event_type": "5"}, {"event_type": "5"}),
@@ -50,9 +51,10 @@ CLEANED = {
 }
 REFUSED = {
     "bad_json": [None, "", " ", "nope", TEXT[:-1], TEXT + " x", TEXT + TEXT, f"{TEXT},{TEXT}"]
-    + [TEXT + "]", TEXT.replace('"', "'"), TEXT.encode().replace(b"u1", b"\xff")],
+    + [TEXT + "]", TEXT + "}", "[" + TEXT, TEXT[:-1] + ",}", TEXT + "\f"]
+    + [TEXT.replace('"', "'"), TEXT.encode().replace(b"u1", b"\xff")],
     "not_object": ["null", "[]", f"[{TEXT}]", "5", '""', "true"],
-    "missing_required": ["{}", TEXT.replace("user_id", "User_Id"), {"event": MINIMAL}],
+    "missing_required": ["{}", " { }\n", TEXT.replace("user_id", "User_Id"), {"event": MINIMAL}],
     "bad_event_type": [MINIMAL | {"event_type": value} for value in (None, 5, True, ["a"], {})],
     "bad_timestamp": [
         MINIMAL | {"timestamp": value}
@@ -91,6 +93,10 @@ def test_refused_payload_is_kept_untouched_with_its_reason(spark, reason):
     assert [(row["reason"], row["payload"]) for row in rows] == expected
 
 
+def test_white_space_around_a_payload_is_allowed(spark):
+    assert accepted(decode_all(spark, [f" \n{TEXT}\t \r\n"])).count() == 1
+
+
 def test_processing_time_is_the_clock_and_envelope_fields_are_gone(spark):
     before = datetime.now(UTC) - timedelta(milliseconds=1)
     payload = MINIMAL | {"processed_at": "2001-01-01T00:00:00Z", "offset": 3}

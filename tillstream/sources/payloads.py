@@ -3,6 +3,9 @@
 A payload is parsed once, into the text of each known key, and that nearly always settles the
 checks. Only where it cannot tell an absent key from an explicit null, or the number 5 from the
 string "5", is that one payload looked at again.
+
+Spark's JSON parsers stop after the first value and ignore what follows. So the payload's checksum
+is written at its end before parsing; reading it back proves that the payload was one whole value.
 """
 
 from __future__ import annotations
@@ -61,19 +64,13 @@ def decode(messages: DataFrame) -> DataFrame:
 
     The payload is kept for refused messages only.
     """
-    texts = (
-        _with_members(messages)
-        .withColumns({name: _text_of(name) for name in PAYLOAD_FIELDS})
-        .withColumns({"moment": _instant_of("timestamp"), "amount": _amount_of("price")})
-    )
-    no_object = F.when(_document().isNull(), "bad_json").otherwise("not_object")
-    reason = (
-        F.when(F.col("members").isNull(), no_object)
-        .when(reduce(or_, map(_is_absent, REQUIRED_KEYS)), "missing_required")
-        .when(~_is_string("event_type"), "bad_event_type")
-        .when(F.col("moment").isNull(), "bad_timestamp")
-        .when(F.col("price").isNotNull() & F.col("amount").isNull(), "bad_price")
-    )
+    time_text = F.col("timestamp")
+    typed = {
+        "moment": F.when(time_text.rlike(_ISO_INSTANT), time_text.try_cast("timestamp")),
+        "amount": F.col("price").try_cast("double"),
+    }
+    texts = {name: _text_of(name) for name in PAYLOAD_FIELDS}
+    parsed = _with_members(messages).withColumns(texts).withColumns(typed)
     cleaned = {
         "reason": F.col("reason"),
         "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
@@ -83,7 +80,7 @@ def decode(messages: DataFrame) -> DataFrame:
         "timestamp": floor_time("moment", MILLISECOND),
         "price": F.col("amount"),
     }
-    return texts.withColumn("reason", reason).select(*_ENVELOPE, computed_once(cleaned))
+    return parsed.withColumn("reason", _refusal_reason()).select(*_ENVELOPE, computed_once(cleaned))
 
 
 def accepted(decoded: DataFrame, *envelope: str) -> DataFrame:
@@ -104,8 +101,8 @@ def stage_counts() -> list[Column]:
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add the payload as the VARIANT ``document``, null unless it is one UTF-8 JSON value."""
-    parsed = messages.withColumn("frame", F.try_parse_json(_framed_payload()))
-    return parsed.withColumn("document", _unframed(F.col("frame"))).drop("frame")
+    parsed = messages.withColumn("pair", _parsed_with_checksum())
+    return parsed.withColumn("document", _if_whole(F.col("pair"))).drop("pair")
 
 
 def json_kind(value: Column) -> Column:
@@ -114,41 +111,54 @@ def json_kind(value: Column) -> Column:
     return by_initials[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
-def _framed_payload() -> Column:
-    """``[<payload>, {"end": <checksum>}]``, or null if the payload is not UTF-8.
-
-    Spark's JSON parsers stop after the first value and ignore what follows. Finding the checksum
-    in second place proves that the payload was exactly one value.
-    """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return F.concat(F.lit("["), text, F.lit(',{"end":'), F.crc32("payload"), F.lit("}]"))
+def _refusal_reason() -> Column:
+    # Only payloads without members get here: the unreadable, other values, and the empty object.
+    by_kind = literal_map({"none": "bad_json", "object": "missing_required"})
+    kind = F.coalesce(json_kind(_if_whole(_parsed_with_checksum())), F.lit("none"))
+    has_time = F.col("moment").between(instant(datetime.min), instant(datetime.max))
+    is_amount = is_decimal_text(F.col("price")) | (_kind_of("price") == "number")
+    has_price = F.col("price").isNull() | (is_finite(F.col("amount")) & is_amount)
+    return (
+        F.when(F.col("members").isNull(), F.coalesce(by_kind[kind], F.lit("not_object")))
+        .when(reduce(or_, map(_is_absent, REQUIRED_KEYS)), "missing_required")
+        .when(~_is_string("event_type"), "bad_event_type")
+        .when(~has_time.eqNullSafe(True), "bad_timestamp")
+        .when(~has_price.eqNullSafe(True), "bad_price")
+    )
 
 
 def _with_members(messages: DataFrame) -> DataFrame:
-    """Add ``members``, null unless the payload is an object, and ``keys`` if it may hold a null."""
-    texts = ddl(dict.fromkeys((*PAYLOAD_FIELDS, "end"), "string"))
-    # The parser can skip a damaged value and carry on, and says so only for an object.
-    wrapped = F.concat(F.lit('{"frame":'), _framed_payload(), F.lit("}"))
-    parsed = F.from_json(wrapped, f"frame array<struct<{texts}>>, damaged string", _STRICT_JSON)
-    is_whole = F.col("parsed.damaged").isNull() & (
-        F.get("parsed.frame", 1)["end"] == F.crc32("payload").cast("string")
-    )
-    text = F.col("payload").cast("string")
-    return messages.withColumn("parsed", parsed).withColumns(
-        {
-            "members": F.when(is_whole, F.get("parsed.frame", 0)),
-            "keys": F.when(text.contains("null"), F.json_object_keys(text)),
-        }
+    """Add an object's known ``members``, and all its ``keys`` if it may hold a null."""
+    text = F.col("text")
+    is_closed = text.endswith("}")
+    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    marked = F.when(is_closed, F.concat(opened, F.lit(',"end":'), _checksum(), F.lit("}")))
+    schema = ddl(dict.fromkeys((*PAYLOAD_FIELDS, "end", "damaged"), "string"))
+    is_whole = F.col("parsed.damaged").isNull() & (F.col("parsed.end") == _checksum())
+    return (
+        messages.withColumn("text", _utf8_text())
+        .withColumn("text", F.when(is_closed, text).otherwise(F.rtrim(text, F.lit(" \t\r\n"))))
+        .withColumn("parsed", F.from_json(marked, schema, _STRICT_JSON))
+        .withColumn("members", F.when(is_whole, F.col("parsed")))
+        .withColumn("keys", F.when(text.contains("null"), F.json_object_keys(text)))
     )
 
 
-def _unframed(frame: Column) -> Column:
-    is_whole = F.try_variant_get(frame, "$[1].end", "bigint") == F.crc32("payload")
-    return F.when(is_whole, F.try_variant_get(frame, "$[0]", "variant"))
+def _utf8_text() -> Column:
+    return F.try_validate_utf8(F.col("payload").cast("string"))
+
+
+def _checksum() -> Column:
+    return F.crc32("payload").cast("string")
+
 
+def _parsed_with_checksum() -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), _utf8_text(), F.lit(","), _checksum(), F.lit("]")))
 
-def _document() -> Column:
-    return _unframed(F.try_parse_json(_framed_payload()))
+
+def _if_whole(pair: Column) -> Column:
+    is_whole = F.try_variant_get(pair, "$[1]", "string") == _checksum()
+    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _kind_of(key: str) -> Column:
@@ -169,16 +179,3 @@ def _is_string(key: str) -> Column:
     """No other JSON value than a string, true or false is written with a letter first."""
     is_word = F.col(key).rlike(r"^(?!true\z|false\z)[A-Za-z]")
     return F.when(is_word, True).otherwise(_kind_of(key).eqNullSafe("string"))
-
-
-def _instant_of(key: str) -> Column:
-    moment = F.col(key).try_cast("timestamp")
-    is_real = moment.between(instant(datetime.min), instant(datetime.max))
-    return F.when(F.col(key).rlike(_ISO_INSTANT) & is_real, moment)
-
-
-def _amount_of(key: str) -> Column:
-    """The value of a finite JSON number or of decimal text, else null."""
-    amount = F.col(key).try_cast("double")
-    is_amount = is_decimal_text(F.col(key)) | (_kind_of(key) == "number")
-    return F.when(is_finite(amount), F.when(is_amount, amount))
