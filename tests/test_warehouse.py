@@ -20,6 +20,7 @@ from tests.support import (
     tuples,
 )
 from tillstream.defaults import AS_OF
+from tillstream.jobs import JOBS
 from tillstream.marts import BRAND_STATS, CONVERSION_FUNNEL, DAILY_EVENTS, MARTS
 from tillstream.plans.marts.builds import brand_stats
 from tillstream.plans.marts.corrections import reconcile_funnel
@@ -64,6 +65,21 @@ def test_readers_get_the_same_totals_before_during_and_after_a_merge(loaded, odd
     assert mart.table.read().count() == expected.num_rows
 
 
+@pytest.mark.parametrize("name", ["cart_abandonment", "templated_sql_report"])
+def test_jobs_read_a_warehouse_like_a_data_folder(spark, loaded, odd_data, name):
+    assert_same_rows(JOBS[name](spark, loaded.root), defined(odd_data, name))
+
+
+def test_jobs_on_a_warehouses_marts_agree_with_its_raw_table(spark, loaded, odd_data):
+    verdicts = JOBS["mart_reconciliation"](spark, loaded.root).select("status")
+    audiences = JOBS["monthly_unique_users"](spark, loaded.root)
+
+    assert set(tuples(verdicts)) == {("equal",)}
+    february = audiences.where("month_key = 202602 AND event_type = '(all)' AND device = '(all)'")
+    users = [r["user_id"] for r in rows_of(odd_data, "raw_events") if r["timestamp"].month == 2]
+    assert tuples(february.select("event_count", "unique_users")) == [(len(users), len(set(users)))]
+
+
 def test_tables_are_split_by_period_and_sorted_by_key(loaded):
     splits = {}
     for table in loaded.tables():

@@ -55,7 +55,7 @@ _MARTS = {mart.name: mart for mart in MARTS}
 
 
 def run(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Run one job on a data folder."""
+    """Run one job on a data folder or a warehouse."""
     job = JOBS[arguments.job]
     return job(spark, arguments.data_dir, **job_settings(job, dict(arguments.set)))
 
@@ -160,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     topic_help = "a folder of Parquet files, or kafka://SERVERS/TOPIC"
     sub = add(run, _result_arguments)
     sub.add_argument("job", choices=JOBS, metavar="job")
-    sub.add_argument("data_dir", help="the folder with one <table>.parquet per input table")
+    sub.add_argument("data_dir", help="a folder of <table>.parquet inputs, or a warehouse")
     sub.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE")
 
     sub = add(publish, _pace_arguments)

@@ -127,7 +127,9 @@ STAGE_COUNTERS = Summary(
 
 
 def sketch_user_lists(increments: DataFrame, *keys: str) -> DataFrame:
-    """Daily mart rows that list their ``user_ids``, summed per ``keys`` in the stored form."""
+    """Daily mart rows in the stored form; those that list ``user_ids`` are summed per ``keys``."""
+    if "user_ids" not in increments.columns:
+        return increments
     listed = increments.select("*", F.posexplode_outer("user_ids").alias("index", "user_id"))
     on_first_row = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("event_count"))
     return listed.groupBy(*keys).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import INPUT_TABLES, Columns, ddl
 from tillstream.storage.files import Folder
+from tillstream.warehouse import Warehouse, is_warehouse
 
 # A long backlog is worked off in batches that fill the cluster and are saved one by one.
 BATCH_BYTES_PER_CORE = 2**27
@@ -17,6 +18,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. A warehouse can stand in for the data folder, with the tables that it has."""
+    if is_warehouse(spark, data_dir):
+        if table := Warehouse(spark, data_dir).as_inputs().get(name):
+            return table.read().select(*table.layout.columns)
     columns = INPUT_TABLES[name]
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name)).select(*columns)
 

@@ -18,6 +18,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date, timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,8 +127,12 @@ class Table:
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the small parts of each partition that has several as one, through ``fold``."""
-        candidates = sharing_partitions(self.parts())
-        small = [part for part in candidates if self.size_of(part) < SMALL_PART_BYTES]
+        size_of_write = cache(self._folder.size)
+        small = [
+            part
+            for part in sharing_partitions(self.parts())
+            if size_of_write(part.write) < SMALL_PART_BYTES or self.size_of(part) < SMALL_PART_BYTES
+        ]
         if parts := sharing_partitions(small):
             self.replace(parts, fold(self.read(parts)))
 

@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.defaults import METRIC_RETENTION, RAW_RETENTION, READER_GRACE
 from tillstream.functions.clock import midnight
-from tillstream.marts import MARTS, STAGE_COUNTERS
+from tillstream.marts import (
+    BRAND_STATS,
+    CATEGORY_STATS,
+    CONVERSION_FUNNEL,
+    DAILY_EVENTS,
+    MARTS,
+    STAGE_COUNTERS,
+)
 from tillstream.schemas import METRIC_SAMPLES, RAW_EVENTS
 from tillstream.session import run_together, scratch_folder
+from tillstream.storage.files import Folder
 from tillstream.storage.layout import Layout, by_day
 from tillstream.storage.retention import expire, first_kept_event, first_kept_sample
 from tillstream.storage.summary import Summary, SummaryTable
@@ -41,6 +49,10 @@ QUARANTINE_LAYOUT = Layout(
 METRICS_LAYOUT = Layout(METRIC_SAMPLES, order=("metric", "ts"), split=by_day("sample_date", "ts"))
 
 
+def is_warehouse(spark: SparkSession, path: str) -> bool:
+    return "raw_events" in Folder(spark, path).names("dwh")
+
+
 class Rebuild(NamedTuple):
     """The outcome of ``Warehouse.rebuild``."""
 
@@ -70,6 +82,17 @@ class Warehouse:
         summaries = [self.counters, *self._marts.values()]
         return [self.raw, self.quarantine, self.metrics, *(each.table for each in summaries)]
 
+    def as_inputs(self) -> dict[str, Table]:
+        """The tables that batch jobs can read, under the names that they have in a data folder."""
+        return {
+            "raw_events": self.raw,
+            "metric_samples": self.metrics,
+            "daily_increments": self.mart(DAILY_EVENTS).table,
+            "category_increments": self.mart(CATEGORY_STATS).table,
+            "brand_increments": self.mart(BRAND_STATS).table,
+            "funnel_increments": self.mart(CONVERSION_FUNNEL).table,
+        }
+
     def progress_folder(self, stream: str) -> str:
         """Where the stream of that name saves its progress."""
         return f"{self.root}/checkpoints/{stream}"
