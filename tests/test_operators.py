@@ -20,6 +20,7 @@ from tests.support import (
     plan_of,
     tuples,
 )
+from tillstream.jobs import JOBS
 from tillstream.operators.asof import asof_join
 from tillstream.operators.cooccurrence import top_companions
 from tillstream.operators.lookup import lookup_join, salted_join
@@ -136,13 +137,34 @@ def names(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_shuffled"), [(10_000, False), (100, True)])
-def test_lookup_is_broadcast_only_below_the_limit(facts, names, limit, is_shuffled):
-    joined = lookup_join(facts, names, ["key"], broadcast_limit=limit)
+def test_lookup_is_broadcast_only_below_the_limit(facts, names, monkeypatch, limit, is_shuffled):
+    monkeypatch.setattr("tillstream.operators.lookup.BROADCAST_LIMIT", limit)
+
+    joined = lookup_join(facts, names, ["key"])
 
     assert ("SortMergeJoin" in plan_of(joined)) == is_shuffled
     assert_same_rows(joined, facts.join(names, "key", "left"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "denormalise_products",
+        "publish_actions_to_topic",
+        "stream_lag_alerts",
+        "page_flows",
+        "click_depth",
+        "checkout_reach_probability",
+        "product_recommendations",
+    ],
+)
+def test_jobs_give_the_same_rows_with_lookups_too_large_to_send(spark, odd_data, monkeypatch, name):
+    expected = JOBS[name](spark, odd_data).toArrow()
+    monkeypatch.setattr("tillstream.operators.lookup.BROADCAST_LIMIT", -1)
+
+    assert_same_rows(JOBS[name](spark, odd_data), expected)
+
+
 def test_salted_join_spreads_the_busy_and_the_null_key(spark, facts, names):
     many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, many_tasks):

@@ -49,6 +49,7 @@ def test_filters_on_decoded_events_do_not_parse_the_payload_again(spark, given_d
         ("top_search_queries", 2, "EqualTo(event_type,search)"),
         ("revenue_rollup", 1, "EqualTo(event_type,checkout)"),
         ("ordered_user_funnel", 1, "In(event_type"),
+        ("templated_sql_report", 1, "GreaterThanOrEqual(timestamp,"),
         ("received_rate", 1, "EqualTo(metric,"),
         ("health_snapshot", 2, "GreaterThanOrEqual(ts,"),
     ],

@@ -15,17 +15,15 @@ FACTS_PER_LANE = 500_000
 BUSIEST_KEYS = 10_000
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per ``keys``, to every fact.
 
     The lookup is measured first and broadcast only if its rows, written as JSON, take at most
-    ``broadcast_limit`` bytes. A larger one is shuffled. A stream's busy keys cannot be counted in
+    ``BROADCAST_LIMIT`` bytes. A larger one is shuffled. A stream's busy keys cannot be counted in
     advance, so they are left to adaptive execution, which splits them in each batch.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_limit:
+    if size <= BROADCAST_LIMIT:
         return facts.join(F.broadcast(lookup), list(keys), "left")
     if facts.isStreaming:
         return facts.join(lookup.hint("merge"), list(keys), "left")

@@ -22,7 +22,8 @@ def users_by_step(events: DataFrame) -> DataFrame:
 
     Within ten minutes of one user, an event matters only if it lies on the earliest path from one
     of the steps at which the user may have entered them. That leaves at most ten events per slot
-    for the user's day to be worked out from, however busy the user is.
+    for the user's day to be worked out from, however busy the user is. A slot itself is a set of
+    instants, so the clock bounds its size.
     """
     slots = (
         events.where(is_identified() & is_type(*FUNNEL_STEPS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.defaults import TRAINING_CUTOFF
@@ -46,14 +46,11 @@ def suggestions(events: DataFrame, count: int = 10) -> DataFrame:
     known = contacts.select("user_id", "product_id")
     tastes = _on_charts(lookup_join(known, products, ["product_id"]))
     tastes = tastes.groupBy("user_id", "chart").agg(F.count("*").alias("own"))
-    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("own") + count)))
     charts = materialize(_charts(products, contacts.count()))
-    offered = lookup_join(wanted, charts, ["chart", "rank"]).where(F.col("product_id").isNotNull())
 
     # A product on both of its charts keeps the greater score, which includes the user's taste.
-    score = F.col("prior") + F.col("own") * F.col("share")
     candidates = (
-        offered.select("user_id", "product_id", score.alias("score"))
+        _contenders(tastes, charts, count)
         .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_known"))
@@ -63,6 +60,25 @@ def suggestions(events: DataFrame, count: int = 10) -> DataFrame:
     return best.select("user_id", "place", "product_id", "score")
 
 
+def _contenders(tastes: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """The scored products that can be among a user's best, known ones still included.
+
+    Down to its last needed place, any one chart holds enough new products. So nothing that scores
+    below that place can be wanted from another chart.
+    """
+    score = F.col("prior") + F.col("own") * F.col("share")
+    last_needed = F.col("own") + count
+
+    def at_rank(rows: DataFrame, rank: Column) -> DataFrame:
+        return lookup_join(rows.withColumn("rank", rank), charts, ["chart", "rank"])
+
+    floor = F.max(F.coalesce(score, F.lit(0.0))).over(Window.partitionBy("user_id"))
+    with_floor = at_rank(tastes, last_needed).select(*tastes.columns, floor.alias("floor"))
+    offered = at_rank(with_floor, F.explode(F.sequence(F.lit(1), last_needed)))
+    scored = offered.withColumn("score", score).where("score >= floor")
+    return scored.select("user_id", "product_id", "score")
+
+
 def _on_charts(rows: DataFrame) -> DataFrame:
     """Each row twice: for the ``chart`` of its category, and for the overall one."""
     charts = F.array(F.concat(F.lit("in "), "category_id"), F.lit(_OVERALL))

@@ -42,6 +42,9 @@ SELECT event_date, device,
        sum(if(event_type = 'checkout', coalesce(price, 0), 0)) AS revenue
 FROM dwh_raw_events
 WHERE event_date BETWEEN :first_day AND :last_day
+  -- The same period again, so that files which are not split by day can be skipped too.
+  AND timestamp >= timestamp(:first_day || 'T00:00:00Z')
+  AND timestamp < timestamp(date_add(:last_day, 1) || 'T00:00:00Z')
   AND array_contains(:devices, device)
   AND (brand IS NULL OR brand IS DISTINCT FROM :excluded_brand)
 GROUP BY ALL
