@@ -6,9 +6,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -74,9 +72,8 @@ def data_files(table: Table) -> list[Path]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    """The physical plan as text. ``explain`` only prints it, which threads cannot capture."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def add_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:

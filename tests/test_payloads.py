@@ -93,6 +93,24 @@ def test_refused_payload_is_kept_untouched_with_its_reason(spark, reason):
     assert [(row["reason"], row["payload"]) for row in rows] == expected
 
 
+def test_hostile_payloads_do_not_stop_the_run(spark):
+    payloads = {
+        "[" * 50_000: "bad_json",
+        "[" * 900 + "]" * 900: "not_object",
+        TEXT.replace('"search"', "[" * 900 + "]" * 900): "bad_event_type",
+        TEXT[:-1] + ', "price": 1e999999999}': "bad_price",
+        json.dumps(MINIMAL | {"price": "9" * 5000}): "bad_price",
+        json.dumps(MINIMAL | {"price": 10**60}): None,
+        TEXT.replace("05Z", f"05.{'1' * 5000}Z"): None,
+        TEXT.replace("05Z", "05+99:99"): "bad_timestamp",
+        TEXT.replace("u1", "null" * 1_000_000): None,
+    }
+
+    rows = records(decode_all(spark, payloads).orderBy("msg_offset").select("reason"))
+
+    assert [row["reason"] for row in rows] == list(payloads.values())
+
+
 def test_white_space_around_a_payload_is_allowed(spark):
     assert accepted(decode_all(spark, [f" \n{TEXT}\t \r\n"])).count() == 1
 

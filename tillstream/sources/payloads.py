@@ -112,14 +112,17 @@ def json_kind(value: Column) -> Column:
 
 
 def _refusal_reason() -> Column:
-    # Only payloads without members get here: the unreadable, other values, and the empty object.
-    by_kind = literal_map({"none": "bad_json", "object": "missing_required"})
-    kind = F.coalesce(json_kind(_if_whole(_parsed_with_checksum())), F.lit("none"))
+    why_no_members = (
+        F.when(_if_whole(_parsed_with_checksum()).isNull(), "bad_json")
+        .when(~F.col("text").endswith("}"), "not_object")
+        # That leaves the empty object.
+        .otherwise("missing_required")
+    )
     has_time = F.col("moment").between(instant(datetime.min), instant(datetime.max))
     is_amount = is_decimal_text(F.col("price")) | (_kind_of("price") == "number")
     has_price = F.col("price").isNull() | (is_finite(F.col("amount")) & is_amount)
     return (
-        F.when(F.col("members").isNull(), F.coalesce(by_kind[kind], F.lit("not_object")))
+        F.when(F.col("members").isNull(), why_no_members)
         .when(reduce(or_, map(_is_absent, REQUIRED_KEYS)), "missing_required")
         .when(~_is_string("event_type"), "bad_event_type")
         .when(~has_time.eqNullSafe(True), "bad_timestamp")
@@ -128,7 +131,7 @@ def _refusal_reason() -> Column:
 
 
 def _with_members(messages: DataFrame) -> DataFrame:
-    """Add an object's known ``members``, and all its ``keys`` if it may hold a null."""
+    """Add the ``text``, an object's known ``members``, and all ``keys`` if it may hold a null."""
     text = F.col("text")
     is_closed = text.endswith("}")
     opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
