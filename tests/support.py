@@ -24,6 +24,8 @@ START = datetime(2026, 3, 2, tzinfo=UTC)
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -89,11 +91,9 @@ def add_file(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> N
 
 def run_sql(data_dir: str | Path, text: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(database.sql(text))
 
 
