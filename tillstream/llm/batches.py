@@ -76,3 +76,9 @@ def places_in_runs(starts_run: np.ndarray) -> np.ndarray:
     """How far each element lies behind the latest one that starts a run."""
     index = np.arange(len(starts_run))
     return index - np.maximum.accumulate(np.where(starts_run, index, 0))
+
+
+def counting_up(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths laid end to end: each element's run, and its place in it."""
+    runs = np.repeat(np.arange(len(lengths)), lengths)
+    return runs, np.arange(len(runs)) - (np.cumsum(lengths) - lengths)[runs]

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import bpe, quality
 from tillstream.llm.corpus import text_bytes
+from tillstream.llm.jaccard import near_duplicate_groups
+from tillstream.llm.line_dedup import remove_repeated_lines
 from tillstream.llm.neighbours import nearest_neighbours
 from tillstream.llm.packing import pack_documents
+from tillstream.llm.ppm import PpmModel
 from tillstream.llm.sharding import assign_shards
+from tillstream.llm.substring_dedup import remove_repeated_substrings
 from tillstream.llm.tables import read_corpus_table, read_documents, tokenizer_file
+from tillstream.llm.toxicity import ClassifierChain
+from tillstream.llm.unigram import unigram_scores
 from tillstream.llm.vocabulary import Vocabulary
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,6 +40,27 @@ def bpe_round_trip(
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str, min_lines: int = 2) -> DataFrame:
+    """Every text without the runs of lines that stand earlier in the corpus, and what it lost."""
+    return remove_repeated_lines(read_documents(spark, data_dir), min_lines).select(
+        "doc_id", "text", "n_removed_lines", "n_removed_runs"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Whether each document is toxic, by a chain over the categories that ``labels`` has.
+
+    Those are two: low quality, which is predicted first, and toxicity itself.
+    """
+    docs = read_documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"
+    )
+    scores = ClassifierChain.train(docs, labels, ["low_quality", "toxic"]).score(docs)
+    toxic = (F.col("toxic_probability") > threshold).alias("toxic")
+    return scores.select("doc_id", toxic, "toxic_probability", "low_quality_probability")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, window: int = 1024, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -73,6 +100,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 4) -> DataFrame:
+    """Each document's log10 probability under a PPM model, beside that under a unigram model.
+
+    Both learn from all documents but a fifth, which is marked ``held_out``.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    training = docs.where(~held_out)
+    baseline = unigram_scores(training, docs)
+    return baseline.join(PpmModel.train(training, order).score(docs), "doc_id").select(
+        "doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score", "bits_per_byte"
+    )
+
+
+def substring_removals(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a digest of the rest."""
+    size = F.length("kept_bytes") + F.col("n_removed")
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return (
+        remove_repeated_substrings(read_documents(spark, data_dir), min_bytes)
+        .withColumn("n_removed", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b))
+        .select(
+            "doc_id",
+            size.alias("n_bytes"),
+            "n_removed",
+            F.size("spans").cast("long").alias("n_spans"),
+            F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        )
+    )
+
+
+def jaccard_components(
+    spark: SparkSession, data_dir: str, words: int = 3, similarity: float = 0.9
+) -> DataFrame:
+    """Each document's shingle count, and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(read_documents(spark, data_dir), words, similarity)
+
+
 def embedding_neighbours(
     spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
 ) -> DataFrame:

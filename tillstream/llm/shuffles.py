@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookup import lookup_join
 from tillstream.session import configured, materialize
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -65,3 +66,13 @@ def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
         .where("repeated")
         .drop("repeated", "sighting")
     )
+
+
+def copies_by(rows: DataFrame, digest: str) -> DataFrame:
+    """Each ``doc_id`` that shares its ``digest``, with the smallest such id as ``first_id``.
+
+    ``rows`` is read twice, so it should be settled.
+    """
+    groups = rows.groupBy(digest).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
+    marked = lookup_join(rows, settle(groups.where("size > 1").drop("size")), [digest])
+    return settle(marked.where("first_id IS NOT NULL").select("doc_id", "first_id"))
