@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import named
 from tillstream.llm.shuffles import settle
 from tillstream.operators.lookup import lookup_join
 
@@ -79,7 +78,9 @@ class Corpus:
         """The caller's columns from ``rows``, plus ``columns``, which replace namesakes."""
         original = {name: F.col("original")[name] for name in self._columns}
         kept = {n: c for n, c in original.items() if n in columns or n.lower() not in columns}
-        return rows.select(*named({**kept, **columns}))
+        # Names come last: inside a lambda, Spark would take a new ``text`` for the old one.
+        result = {**kept, **columns}
+        return rows.select(*result.values()).toDF(*result)
 
 
 def _one_row_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:

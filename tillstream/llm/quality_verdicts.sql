@@ -18,14 +18,15 @@ WITH docs AS (
                     AS frequent
           FROM lines)
     GROUP BY doc_id
+), windows AS (
+    SELECT doc_id, start, string_agg(word, ' ') OVER ahead AS eight
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS n_repeat_words
-    FROM (SELECT doc_id, start
-          FROM (SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-                       unnest([array_to_string(words[n:n + 7], ' ') FOR n IN range(1, len(words) - 6)])
-                           AS eight
-                FROM docs)
-          QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1), range(8) AS steps(step)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1),
+         range(8) AS steps(step)
     GROUP BY doc_id
 ), measures AS (
     SELECT doc_id, len(words) AS n_words,

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import computed_once
 from tillstream.llm.batches import Batches, counting_up, flattened, map_batches, scrambled
 from tillstream.llm.corpus import Corpus, text_bytes
 from tillstream.llm.phrases import SHORTEST_WINDOW, Fingerprints, Phrases
@@ -56,11 +57,12 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFra
     """
     corpus = Corpus(docs)
     rows = lookup_join(corpus.rows, repeated_spans(corpus.rows, min_bytes), ["doc_id"])
-    data, spans = text_bytes(), F.col("spans")
+    rows = rows.select("*", computed_once({"data": text_bytes()}))
+    data, spans = F.col("data"), F.col("spans")
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(data))
     parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    valid = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    valid = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
 
     def unless_whole(whole: Column, remains: Column) -> Column:
         return F.when(spans.isNull(), whole).otherwise(remains)
