@@ -94,7 +94,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.array("position", "core")).alias("ties"))
     )
-    with_ties = lookup_join(texts, ties, ["doc_id"]).where("ties IS NOT NULL")
+    # The ties are a fixed share of the corpus, so they are never worth a broadcast.
+    with_ties = texts.join(ties.hint("merge"), "doc_id")
     ranges = map_batches(with_ties, partial(_flanked_cores, window=window), _RANGES)
     return settle(_merged(_equal_windows(ranges, window).union(copied)))
 
