@@ -77,7 +77,9 @@ def write_all(folder: Path, seed: int) -> None:
         "scrape_pages": scrape_pages(random, 30),
         "upload_files": upload_files(random, 25),
         **increments(random, 120),
+        "insert_files": insert_files(random, 12),
     }
+    tables["topic_messages"] += mendable_messages(random, 60)
     for name, rows in tables.items():
         add_file(folder, name, rows)
 
@@ -146,6 +148,40 @@ def topic_messages(random: Random, count: int) -> list[dict]:
     ]
 
 
+def mendable_messages(random: Random, count: int) -> list[dict]:
+    """Payloads with the faults that a replay mends, and with look-alikes that it must not."""
+    times = [1770000000123, "1770000000123", 177000000012, "2026-02-01T10:00:00.98765"]
+    times += ["2026-02-30T10:00:00", "2026-02-01T10:00:00", "2026-02-01T10:00:00Z"]
+    prices = ["12,5", "12,50", "12,505", "-1,5", ",5", 3]
+
+    def payload() -> dict:
+        faults = {"timestamp": random.choice(times), "price": random.choice(prices)}
+        return raw_event(random) | faults
+
+    return [message(payload(), 1 + 2 * number, broker_ts=AS_OF) for number in range(count)]
+
+
+def insert_files(random: Random, count: int) -> list[dict]:
+    def line() -> str:
+        row = raw_event(random)
+        kept = {key: value for key, value in row.items() if random.random() > 0.1}
+        for key in random.sample(["timestamp", "price", "extra"], random.choice([0, 0, 1])):
+            kept[key] = random.choice([*ODD_VALUES[key], "2026-02-30 00:00:00"])
+        text = json.dumps(kept, ensure_ascii=False, default=lambda time: f"{time:%F %T.%f}")
+        # Some lines are deliberately cut off, blank or no object.
+        return random.choice([text] * 12 + [text[:-1], "", " ", "[1]", "{}"])
+
+    def body() -> str:
+        return random.choice(["\n", "\r\n"]).join(line() for _ in range(random.choice([0, 30, 30])))
+
+    bodies = [body() for _ in range(count)]
+    rows = [
+        {"load_id": number, "received_at": AS_OF, "body": text}
+        for number, text in enumerate(bodies + bodies[:2], -1)
+    ]
+    return rows + rows[:3]
+
+
 def site_actions(random: Random, count: int) -> list[dict]:
     rows = []
     for number in range(count):

@@ -3,9 +3,9 @@
 import json
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import DateTimeException
 
 from tests.support import START, add_file, event, events_frame
 from tillstream.cli import job_settings, main
@@ -94,14 +94,20 @@ def test_load_rebuild_and_expire(spark, command, saved, tmp_path):
     assert saved("sql", warehouse, "SELECT checkouts FROM marts_conversion_funnel") == [(2,)]
 
 
-def test_a_load_with_a_bad_line_stores_nothing(command, tmp_path):
-    line = {"timestamp": "2026-03-02 00:00:00.000", "processed_at": "corrupted on purpose"}
-    (tmp_path / "lines.json").write_text(json.dumps(line))
+def test_a_bad_line_is_set_aside_and_a_user_can_be_erased(command, saved, tmp_path):
+    lines, warehouse, users = tmp_path / "lines", tmp_path / "dwh", tmp_path / "users.parquet"
+    good = [json.dumps({"timestamp": "2026-03-02 00:00:00", "user_id": user}) for user in "ab"]
+    lines.mkdir()
+    (lines / "one.json").write_text("\n".join([*good, "corrupted on purpose"]))
+    pq.write_table(pa.table({"user_id": ["a"]}), users)
 
-    with pytest.raises(DateTimeException):
-        command("load", tmp_path / "dwh", tmp_path / "lines.json")
+    assert json.loads(command("load", warehouse, lines)) == {"loaded": 1, "skipped": 0}
+    assert "raw_events/data/write=" in command("erase", warehouse, users, "--as-of", "2026-03-03")
 
-    assert not list(tmp_path.rglob("_manifests"))
+    refused = saved("sql", warehouse, "SELECT load, reason FROM dwh_rejected_lines")
+    assert refused == [("one.json", "bad_json")]
+    both = "SELECT user_id, unique_users FROM dwh_raw_events NATURAL JOIN marts_daily_events_summary"
+    assert saved("sql", warehouse, both, "--days", "2026-03-02", "2026-03-02") == [("b", 1)]
 
 
 def test_upload_stores_the_plan_and_reports_what_it_refused(saved, tmp_path):

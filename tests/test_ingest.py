@@ -21,6 +21,8 @@ from tests.support import (
 from tillstream.marts import BRAND_STATS, MARTS
 from tillstream.plans.monitoring.series import ERRORS, LAG, RECEIVED, SENT
 from tillstream.sources.payloads import PAYLOAD_FIELDS
+from tillstream.session import configured
+from tillstream.sources import topic as topic_module
 from tillstream.sources.topic import FolderTopic
 from tillstream.streaming import drills, ingest, runner, telemetry
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, Retry, finish
@@ -126,6 +128,38 @@ def test_progress_samples_add_up_to_the_topic(spark, odd_data):
     assert min(values(telemetry.THROUGHPUT, "ingest")) > 0
 
 
+def test_no_batch_is_lost_and_no_file_is_counted_twice(spark, odd_data, monkeypatch):
+    counted = []
+
+    def noting(paths):
+        counted.extend(paths := list(paths))
+        return paths
+
+    monkeypatch.setattr(topic_module, "literal_paths", noting)
+    with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        samples = records(telemetry.ingest_progress_metrics(spark, odd_data, 6).orderBy("ts"))
+
+    lags = [row["value"] for row in samples if row["metric"] == LAG]
+    received = max(row["value"] for row in samples if row["metric"] == RECEIVED)
+    assert len(lags) >= 5 and lags[-1] == 0 and received == len(rows_of(odd_data, "topic_messages"))
+    assert len(counted) == len(set(counted))
+
+
+def test_the_service_compacts_when_parts_pile_up_and_when_it_ends(spark, tmp_path, monkeypatch):
+    now, upkeeps = datetime.now(UTC), []
+    for _ in range(6):
+        late = [message(event("search", now - timedelta(days))) for days in range(3)]
+        add_file(tmp_path, "topic_messages", late)
+    warehouse = Warehouse(spark)
+    monkeypatch.setattr(warehouse, "purge", upkeeps.append)
+    topic = topic_module.topic_at(str(tmp_path / "topic_messages.parquet"), batch_size=1)
+
+    run_warehouse(topic, warehouse, UNTIL_DRAINED, most_parts=6)
+
+    assert list(warehouse.raw.manifest().last_batches.values()) == [5] and len(upkeeps) > 1
+    assert len(warehouse.raw.parts()) == 3 and warehouse.raw.read().count() == 18
+
+
 def test_the_running_service_ingests_echoes_monitors_and_expires(spark, tmp_path, capsys):
     now = datetime.now(UTC)
     warehouse, topic = Warehouse(spark), FolderTopic.of(str(tmp_path))

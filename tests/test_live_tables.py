@@ -3,14 +3,19 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_file, assert_same_rows, at, defined, event, rows_of, tuples
 from tillstream.jobs import JOBS
 from tillstream.plans.monitoring.series import LAG
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.files import Folder
+from tillstream.storage.table import Table
+from tillstream.streaming import live_carts
 from tillstream.streaming.live import without_repeats
+from tillstream.streaming.live_alerts import track_lag_alerts
 from tillstream.streaming.live_carts import track_carts
+from tillstream.streaming.live_visits import track_visits
 from tillstream.streaming.runner import UNTIL_DRAINED, finish, start_stream
 
 SOURCES = {
@@ -34,6 +39,19 @@ def feed(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The partitions that tables have been asked to read."""
+    partitions, read = set(), Table.read
+
+    def noting(table, parts=None):
+        partitions.update(part.partition for part in (table.parts() if parts is None else parts))
+        return read(table, parts)
+
+    monkeypatch.setattr(Table, "read", noting)
+    return partitions
+
+
 def actions(*minutes):
     return [event("page_view", at(minutes=minute), event_id=str(minute)) for minute in minutes]
 
@@ -90,6 +108,58 @@ def test_late_samples_split_and_rejoin_an_episode(feed):
     assert spans({0: 1001}) == whole
 
 
+def test_samples_a_month_apart_open_only_the_days_around_them(spark, feed, opened, tmp_path):
+    noons = [(day * 24 + 12) * 60 for day in range(31)]
+    feed("stream_lag_alerts", lags(dict.fromkeys(noons, 2000)))
+    add_file(tmp_path, "metric_samples", lags({noons[0] + 1: 2000, noons[-1] + 1: 2000}))
+    samples = stream_table(spark, str(tmp_path), "metric_samples")
+    opened.clear()
+
+    alerts = track_lag_alerts(samples, str(tmp_path / "out"), UNTIL_DRAINED)
+    finish(alerts.query)
+
+    # An episode that reaches a sample may have started the day before.
+    assert {name[:10] for name in opened} == {"2026-03-02", "2026-03-31", "2026-04-01"}
+    assert alerts.read().count() == 2
+
+
+def test_an_action_opens_only_its_users_bucket_of_the_day(spark, feed, opened, tmp_path):
+    feed("stream_visits", [event("search", at(hours=5), f"u{n}", event_id=f"e{n}") for n in range(40)])
+    add_file(tmp_path, "site_actions", actions(5 * 60 + 1))
+    stream = stream_table(spark, str(tmp_path), "site_actions")
+    opened.clear()
+
+    visits = track_visits(stream, str(tmp_path / "out"), UNTIL_DRAINED)
+    finish(visits.query)
+
+    assert len(opened) == 1
+    assert tuples(visits.read().agg(F.count("*"), F.sum("events"))) == [(40, 41)]
+
+
+def test_one_users_cart_matches_are_made_in_all_tasks(feed, monkeypatch):
+    per_task = []
+
+    def count_per_task(rows, _):
+        per_task.extend(tuples(rows.groupBy(F.spark_partition_id()).count().select("count")))
+
+    monkeypatch.setattr(live_carts, "once_per_batch", lambda *_: count_per_task)
+    kinds = ["add_to_cart"] * 100 + ["checkout"] * 10
+
+    feed("stream_cart_to_checkout", [event(k, event_id=str(n), product_id="p") for n, k in enumerate(kinds)])
+
+    assert sum(count for (count,) in per_task) == 1000 and len(per_task) == 2
+
+
+def test_a_drained_stream_compacts_its_table(spark, feed, tmp_path):
+    feed("stream_open_carts", [event("add_to_cart", product_id="a")])
+    add_file(tmp_path, "raw_events", [event("add_to_cart", at(hours=1), product_id="a")])
+    events = stream_table(spark, str(tmp_path), "raw_events")
+
+    carts = track_carts(events, str(tmp_path / "out"), UNTIL_DRAINED)
+
+    assert carts.result().count() == len(carts.stores[0].table.parts()) == 1
+
+
 def test_a_removal_deletes_the_stored_cart_row(spark, feed, tmp_path):
     feed("stream_open_carts", [event("add_to_cart", product_id=product) for product in "ab"])
     add_file(tmp_path, "raw_events", [event("remove_from_cart", product_id="a")])

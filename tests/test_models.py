@@ -45,6 +45,11 @@ def events(large_data):
     return pd.read_parquet(f"{large_data}/raw_events.parquet")
 
 
+def area_under_curve(scored):
+    buyers = scored.bought.sum()
+    return (scored.score.rank()[scored.bought].mean() - (buyers + 1) / 2) / (len(scored) - buyers)
+
+
 def test_propensity_ranks_buyers_above_others(spark, large_data, events):
     scored = purchase_propensity(spark, large_data).toArrow().to_pandas()
 
@@ -55,8 +60,25 @@ def test_propensity_ranks_buyers_above_others(spark, large_data, events):
     assert sorted(scored.user_id) == sorted(known)
     assert set(scored.user_id[scored.bought]) == buyers
     assert scored.score.between(0, 1).all()
-    mean_rank = scored.score.rank()[scored.bought].mean()
-    assert (mean_rank - (len(buyers) + 1) / 2) / (len(known) - len(buyers)) >= 0.68
+    assert area_under_curve(scored) >= 0.68
+
+
+def test_propensity_learns_from_a_history_shorter_than_its_horizon(spark, events, tmp_path):
+    recent = events[events.timestamp >= midnight(TRAINING_CUTOFF) - 29 * 24 * HOUR]
+    recent.to_parquet(tmp_path / "raw_events.parquet", index=False)
+
+    scored = purchase_propensity(spark, str(tmp_path)).toArrow().to_pandas()
+
+    assert scored.score.between(0, 1).all() and area_under_curve(scored) >= 0.68
+
+
+def test_propensity_ranks_by_activity_when_there_is_nothing_to_learn_from(spark):
+    kinds = {"a": ["search"], "b": ["search"] * 3, "c": ["search", "add_to_cart", "checkout"]}
+    one_day = events_frame(spark, [event(kind, user=user) for user in kinds for kind in kinds[user]])
+
+    scores = dict(tuples(purchase_scores(one_day, at(days=1).date())))
+
+    assert 0 < scores["a"] < scores["b"] < scores["c"] < 1
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_data, events):

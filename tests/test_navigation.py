@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, defined, frame, records, tuples
-from tillstream.operators.graph import accumulate_flow
+from tillstream.operators.graph import accumulate_flow, hops_from
 from tillstream.plans.navigation.links import depths, page_rank
 from tillstream.plans.navigation.paths import (
     chance_of_checkout,
@@ -84,6 +84,24 @@ def test_chances_with_a_crawlers_loop_a_long_chain_and_a_dead_end(spark):
     assert_chances(chance_of_checkout(from_tuples(spark, MOVES, moves)), moves)
 
 
+def test_chances_with_several_long_loops_that_feed_each_other(spark):
+    moves = []
+    for name, pages, laps, way_out in [("a", 3, 100_000, None), ("b", 7, 100_000, "a1"), ("c", 3, 3000, "b4")]:
+        moves += [(f"{name}{n}", f"{name}{(n + 1) % pages}", False, laps) for n in range(pages)]
+        moves += [(f"{name}0", way_out, way_out is None, 1), (f"{name}2", None, False, 2)]
+
+    assert_chances(chance_of_checkout(from_tuples(spark, MOVES, moves)), moves)
+
+
+def test_search_leaves_a_hub_by_all_its_lanes(spark):
+    links = [("hub", f"leaf{number}") for number in range(9)] + [("leaf3", "hub"), ("leaf5", "far")]
+
+    found = hops_from(from_tuples(spark, EDGES, links), "hub", edges_per_lane=2)
+
+    leaves = [(leaf, 1, "hub") for _, leaf in links[:9]]
+    assert tuples(found) == [("far", 2, "leaf5"), ("hub", 0, None), *leaves]
+
+
 def test_flow_through_a_hub_in_several_lanes(spark):
     leaves = [f"leaf{number}" for number in range(20)]
     edges = [("hub", leaf, 0.04) for leaf in leaves] + [(leaf, "hub", 0.5) for leaf in leaves[:9]]
@@ -93,6 +111,7 @@ def test_flow_through_a_hub_in_several_lanes(spark):
         from_tuples(spark, EDGES, edges),
         from_tuples(spark, {"node": "string", "seed": "double"}, seeds.items()),
         tolerance=1e-6,
+        horizon=10,
         edges_per_lane=3,
     )
 

@@ -22,7 +22,7 @@ from tests.support import (
 )
 from tillstream.jobs import JOBS
 from tillstream.operators.asof import asof_join
-from tillstream.operators.cooccurrence import top_companions
+from tillstream.operators.cooccurrence import basket_tiles, top_companions
 from tillstream.operators.lookup import lookup_join, salted_join
 from tillstream.operators.ranking import exact_median, top_per_group
 from tillstream.operators.sequences import runs
@@ -125,6 +125,27 @@ def test_companions_are_exact_with_a_basket_of_everything(spark, baskets_per_tas
     assert Counter(tuples(found)) == Counter(expected)
 
 
+def test_large_and_small_baskets_add_up_in_one_tile(spark):
+    pair = spark.createDataFrame([(1, "7"), (1, "399")], "basket int, item string")
+    contents = pair.union(spark.range(400).selectExpr("0", "string(id)"))
+
+    found = {row[0]: row[1:3] for row in tuples(top_companions(contents, 1))}
+
+    others = {"0": ("1", 1), "7": ("399", 2), "399": ("7", 2)}
+    assert found == dict.fromkeys(map(str, range(400)), ("0", 1)) | others
+
+
+def test_a_crawlers_tiles_are_made_in_many_tasks(spark):
+    slices = spark.range(12).selectExpr("'crawler' AS basket", "id AS block", "array(id) AS items")
+    none_busy = spark.createDataFrame([], "block long, shares long")
+    spread = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+
+    with configured(spark, spread):
+        per_task = tuples(basket_tiles(slices, none_busy).groupBy(F.spark_partition_id()).count())
+
+    assert sum(rows for _, rows in per_task) == 144 and len(per_task) >= 6
+
+
 @pytest.fixture
 def facts(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 200)

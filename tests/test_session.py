@@ -1,10 +1,11 @@
 """Where intermediate results go, and the helpers around the session."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
-from tillstream.session import configured, run_together, scratch_folder, shared_folder
+from tillstream.session import configured, run_together, scratch_folder, shared_folder, unless_chosen
 
 
 def session_without_shared_folder(master):
@@ -43,6 +44,16 @@ def test_settings_are_put_back(spark):
     assert spark.conf.get("made.up", None) is None
 
 
+def test_a_default_stays_until_the_last_overlapping_block_ends(spark):
+    first, second = (unless_chosen(spark, {"made.up": "x"}) for _ in range(2))
+    with ExitStack() as longer:
+        with first:
+            longer.enter_context(second)
+        assert spark.conf.get("made.up") == "x"
+
+    assert spark.conf.get("made.up", None) is None
+
+
 def test_a_failed_action_does_not_cut_the_others_short(spark):
     done = []
 

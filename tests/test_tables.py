@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, data_files, frame, tuples
+from tests.support import at, data_files, frame, plan_of, tuples
 from tillstream.session import configured
-from tillstream.storage import keyed, table as table_module
+from tillstream.storage import table as table_module
 from tillstream.storage.files import Folder
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.layout import Layout, by_day
+from tillstream.storage.layout import Layout, by_day, by_hash
 from tillstream.storage.retention import expire
 from tillstream.storage.table import Batch, Table
 
@@ -97,7 +97,7 @@ def test_compaction_leaves_one_sorted_file_per_day(table, rows):
 def test_compaction_does_not_rewrite_a_large_part_for_a_few_late_rows(table, rows, monkeypatch):
     table.append(rows([str(number) for number in range(5000)]))
     (large,) = table.parts()
-    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", table.size_of(large))
+    monkeypatch.setattr(table_module, "FILE_BYTES", table.sizes([large])[large].bytes)
     table.append(rows("a"))
     table.append(rows("b"))
 
@@ -107,6 +107,26 @@ def test_compaction_does_not_rewrite_a_large_part_for_a_few_late_rows(table, row
     assert table.read().count() == 5002
 
 
+@pytest.mark.parametrize("appends", [1, 2])
+def test_a_large_day_of_small_files_gets_few_large_ones(spark, table, monkeypatch, appends):
+    name = F.sha1(F.col("id").cast("string")).alias("name")
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        for first in range(appends):
+            table.append(spark.range(first, 24_000, appends).select(name, F.lit(at()).alias("moment")))
+    before = data_files(table)
+    monkeypatch.setattr(table_module, "FILE_BYTES", sum(f.stat().st_size for f in before) // 3 + 1)
+
+    table.compact()
+    table.purge()
+
+    stored = [pq.read_table(file)["name"].to_pylist() for file in data_files(table)]
+    assert len(before) >= 24 and len(stored) == 3 and sum(map(len, stored)) == 24_000
+    assert all(names == sorted(names) and len(names) > 7000 for names in stored)
+    compacted = table.manifest()
+    reopened(table).compact()
+    assert table.manifest() == compacted
+
+
 def test_a_stop_during_compaction_loses_and_doubles_nothing(table, rows, monkeypatch):
     table.append(rows("a"))
     table.append(rows("b"))
@@ -157,7 +177,7 @@ def test_files_of_an_earlier_run_are_named_but_never_deleted(table, rows):
 
     assert names_in(later_run) == "b"
     assert earlier_file.exists()
-    assert later_run.leftovers() == [f"file:{earlier_file.parent}"]
+    assert later_run.leftovers() == {f"file:{earlier_file.parent}": earlier_file.stat().st_size}
 
 
 def test_old_manifests_are_thinned_out(table, rows, monkeypatch, tmp_path):
@@ -169,7 +189,7 @@ def test_old_manifests_are_thinned_out(table, rows, monkeypatch, tmp_path):
     later_run = reopened(table)
     later_run.append(rows("d"))
     assert names_in(later_run) == "abcd"
-    assert later_run.leftovers() == [f"{table.path}/_manifests/000000000002.json"]
+    assert list(later_run.leftovers()) == [f"{table.path}/_manifests/000000000002.json"]
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
@@ -231,8 +251,7 @@ def test_swap_writes_only_what_differs(keyed_table, counts):
     assert keyed_table.table.read().count() == 6
 
 
-def test_a_large_keyed_table_is_not_rewritten_for_a_small_change(keyed_table, counts, monkeypatch):
-    monkeypatch.setattr(keyed, "SMALL_PART_BYTES", 0)
+def test_a_large_keyed_table_is_not_rewritten_for_a_small_change(keyed_table, counts):
     keyed_table.upsert(counts(**{f"k{number}": number for number in range(5000)}))
     keyed_table.upsert(counts(k1=-1))
     before = keyed_table.table.manifest()
@@ -240,3 +259,29 @@ def test_a_large_keyed_table_is_not_rewritten_for_a_small_change(keyed_table, co
     keyed_table.compact()
 
     assert keyed_table.table.manifest() == before
+
+
+def test_small_changes_merge_with_each_other_and_keep_their_deletions(keyed_table, counts):
+    keyed_table.upsert(counts(**{f"k{number}": number for number in range(20_000)}))
+    (base,) = keyed_table.table.parts()
+    keyed_table.upsert(counts(k1=-1, k2=-2))
+    keyed_table.upsert(counts(k2=0), deleted=F.lit(True))
+
+    keyed_table.compact()
+
+    assert len(keyed_table.table.parts()) == 2 and base in keyed_table.table.parts()
+    assert tuples(keyed_table.read().where("count < 3")) == [("k0", 0), ("k1", -1)]
+
+
+def test_a_one_row_change_shuffles_and_rewrites_only_its_bucket(spark, tmp_path, counts):
+    layout = Layout(COUNTS, order=("name",), split=by_hash("bucket", ["name"], 8))
+    bucketed = KeyedTable(spark, str(tmp_path), layout)
+    bucketed.upsert(counts(**{f"k{number}": 1 for number in range(200)}))
+    before = set(bucketed.table.parts())
+    bucketed.upsert(counts(k1=2))
+
+    assert plan_of(bucketed.read()).count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in plan_of(bucketed.read())
+    bucketed.compact()
+    assert len(before - set(bucketed.table.parts())) == 1
+    assert tuples(bucketed.read().agg(F.sum("count"))) == [(201,)]

@@ -103,6 +103,43 @@ def test_sql_sees_merged_marts_and_opens_only_the_days_asked_for(loaded, odd_dat
     assert "ReadSchema: struct<user_id:string,url:string>" in plan
 
 
+def folders_read(rows):
+    return {file.split("/")[-2] for file in rows.inputFiles()}
+
+
+def test_reports_for_a_period_open_only_its_days_and_months(spark, loaded):
+    day = date(2026, 2, 7)
+
+    report = JOBS["warehouse_period_report"](spark, loaded.root, day, day)
+
+    assert folders_read(report) == {"event_date=2026-02-07", "event_month=2026-02-01"}
+    assert report.first().raw_rows == report.first().summary_events > 0
+    assert folders_read(loaded.mart(BRAND_STATS).read(day, day)) == {"event_month=2026-02-01"}
+    saved_report = JOBS["templated_sql_report"](spark, loaded.root, day, day)
+    assert folders_read(saved_report) == {"event_date=2026-02-07"}
+
+
+def test_sql_on_a_warehouse_still_shows_months_whose_raw_rows_have_expired(spark, warehouse):
+    warehouse.insert(sales(spark, -40, 0))
+    warehouse.maintain(AS_OF)
+
+    shares = JOBS["adhoc_sql_brand_share"](spark, warehouse.root)
+
+    assert tuples(shares.select("month_key", "purchases", "buyers")) == [(202601, 1, 0), (202603, 1, 1)]
+
+
+def test_scraped_samples_are_seen_by_monitoring_and_expire(spark, given_data, warehouse):
+    panels = JOBS["scrape_to_dashboard"](spark, given_data, warehouse.root)
+
+    snapshot = JOBS["health_snapshot"](spark, warehouse.root)
+
+    assert_same_rows(snapshot, panels)
+    assert folders_read(snapshot) <= {"sample_date=2026-05-08"}
+    assert JOBS["received_rate"](spark, warehouse.root).count() > 0
+    assert sum(warehouse.maintain(AS_OF + timedelta(16)).values()) > 0
+    assert warehouse.metrics.read().count() == 0
+
+
 @pytest.mark.parametrize("value", ["' OR ''='", "Acme' --", "${spark.app.name}", ":brand", "{x}"])
 def test_a_parameter_cannot_change_a_statement(spark, value):
     rows = [event("checkout", brand=brand) for brand in ("Acme", value)]

@@ -12,19 +12,21 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.defaults import METRIC_RETENTION, RAW_RETENTION
 from tillstream.jobs import JOBS
 from tillstream.marts import MARTS
 from tillstream.plans.budgets.revenue_plans import PlanBook
+from tillstream.plans.housekeeping.loading import Loader
+from tillstream.plans.housekeeping.replay import replay_quarantine
 from tillstream.plans.monitoring.dashboard import stored_panels
 from tillstream.plans.reports.workbench import Workbench
 from tillstream.schemas import METRIC_SAMPLES, RAW_EVENTS, SITE_ACTIONS
-from tillstream.session import build_session, cached
+from tillstream.session import build_session
 from tillstream.sources.catalog import read_catalog_document
 from tillstream.sources.dataset import stream_files
-from tillstream.sources.json_lines import as_raw_events, read_json_lines
 from tillstream.sources.topic import topic_at
 from tillstream.sources.uploads import check_uploads, read_upload_folder, refusals
-from tillstream.storage.table import Batch
+from tillstream.storage.retention import first_kept_event
 from tillstream.streaming import live_alerts, live_carts, live_events, live_visits
 from tillstream.streaming.publish import start_publishing
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, finish
@@ -51,6 +53,7 @@ _SETTING_READERS = {
     timedelta: lambda days: timedelta(float(days)),
     Sequence[str]: lambda text: text.split(","),
 }
+_days = _SETTING_READERS[timedelta]
 _MARTS = {mart.name: mart for mart in MARTS}
 
 
@@ -71,7 +74,8 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
 def ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a warehouse up to date from a topic, with metrics, retention and compaction."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    run_warehouse(topic_at(arguments.topic), warehouse, arguments.pace, arguments.echo)
+    topic = topic_at(arguments.topic, arguments.batch_size)
+    run_warehouse(topic, warehouse, arguments.pace, arguments.echo)
 
 
 def live(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -83,9 +87,23 @@ def live(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def load(spark: SparkSession, arguments: Arguments) -> None:
-    """Insert a folder of JSON lines into the raw table and the marts, once per folder."""
-    with cached(as_raw_events(read_json_lines(spark, arguments.folder))) as events:
-        Warehouse(spark, arguments.warehouse).insert(events, Batch(arguments.folder))
+    """Insert a folder's new files of JSON lines into the raw table and the marts."""
+    outcome = Loader(Warehouse(spark, arguments.warehouse)).load(arguments.folder)
+    print(json.dumps(outcome._asdict()))
+
+
+def replay(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Mend and store what can be saved of a stopped warehouse's quarantine."""
+    tried = replay_quarantine(Warehouse(spark, arguments.warehouse))
+    return tried.fillna({"reason": "stored"}).groupBy("first_reason", "reason").count()
+
+
+def erase(spark: SparkSession, arguments: Arguments) -> None:
+    """Delete users' events from a stopped warehouse, and list the paths that still hold them."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    whole_from = first_kept_event(arguments.as_of, arguments.raw_days)
+    warehouse.erase(spark.read.parquet(arguments.users), whole_from)
+    _print_sizes(warehouse.purge())
 
 
 def upload(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -98,10 +116,8 @@ def upload(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
     """Expire and compact a stopped warehouse, and list the paths that it no longer uses."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    warehouse.maintain(arguments.as_of)
-    for table in warehouse.tables():
-        for path in table.leftovers():
-            print(path)
+    periods = arguments.raw_days, arguments.metric_days
+    _print_sizes(warehouse.maintain(arguments.as_of, *periods, grace=timedelta(0)))
 
 
 def rebuild(spark: SparkSession, arguments: Arguments) -> None:
@@ -114,7 +130,7 @@ def rebuild(spark: SparkSession, arguments: Arguments) -> None:
 
 def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Query a warehouse's tables; SHOW VIEWS names them."""
-    workbench = Workbench.on_warehouse(Warehouse(spark, arguments.warehouse))
+    workbench = Workbench.on_warehouse(Warehouse(spark, arguments.warehouse), arguments.days)
     return workbench.sql(arguments.statement, **arguments.values)
 
 
@@ -172,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(ingest, _warehouse_argument, _pace_arguments)
     sub.add_argument("topic", help=topic_help)
     sub.add_argument("--echo", type=int, default=0, metavar="N", help="print N events per batch")
+    sub.add_argument("--batch-size", type=int, help="most bytes of a folder, or messages of Kafka")
 
     sub = add(live, _warehouse_argument, _pace_arguments, _result_arguments)
     sub.add_argument("table", choices=LIVE_TABLES)
@@ -179,7 +196,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(load, _warehouse_argument).add_argument("folder")
     add(upload, _warehouse_argument, _result_arguments).add_argument("folder")
-    add(maintain, _warehouse_argument, _moment_argument)
+    add(replay, _warehouse_argument, _result_arguments)
+
+    sub = add(erase, _warehouse_argument, _moment_argument, _retention_argument)
+    sub.add_argument("users", help="a Parquet table with the column user_id")
+
+    sub = add(maintain, _warehouse_argument, _moment_argument, _retention_argument)
+    sub.add_argument("--metric-days", type=_days, default=METRIC_RETENTION, help="default: 15")
 
     sub = add(rebuild, _warehouse_argument, _moment_argument)
     sub.add_argument("mart", choices=_MARTS)
@@ -189,6 +212,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(sql, _warehouse_argument, _result_arguments)
     sub.add_argument("statement")
     sub.add_argument("--values", type=json.loads, default={}, help="JSON object for :name markers")
+    sub.add_argument(
+        "--days",
+        nargs=2,
+        type=date.fromisoformat,
+        default=(date.min, date.max),
+        metavar=("FIRST", "LAST"),
+        help="show and open only these days",
+    )
 
     add(health, _warehouse_argument, _moment_argument, _result_arguments)
     return parser
@@ -224,6 +255,10 @@ def _moment_argument(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="default: now")
 
 
+def _retention_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--raw-days", type=_days, default=RAW_RETENTION, help="default: 90")
+
+
 def _pace_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--every",
@@ -238,6 +273,11 @@ def _pace_arguments(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _print_sizes(sizes: dict[str, int]) -> None:
+    for path, size in sizes.items():
+        print(size, path, sep="\t")
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

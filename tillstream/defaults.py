@@ -1,4 +1,4 @@
-"""Default settings of the jobs; each can be overridden by a keyword argument."""
+"""Default settings of the jobs; most can be overridden by a keyword argument."""
 
 from datetime import UTC, date, datetime, timedelta
 
@@ -11,6 +11,9 @@ METRIC_RETENTION = timedelta(days=15)
 # Replaced files stay this long, so that readers who have already listed them can finish.
 READER_GRACE = timedelta(hours=1)
 
+# Live tables are split this many ways by a hash of their key. A stored table must keep its number.
+KEY_BUCKETS = 8
+
 # A longer pause than this ends a visit.
 VISIT_GAP = timedelta(minutes=30)
 

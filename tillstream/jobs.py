@@ -4,12 +4,12 @@ from tillstream.plans.audits import arrivals, topic
 from tillstream.plans.behaviour import affinity, audience, funnel, outcomes, visits
 from tillstream.plans.budgets import revenue_plans
 from tillstream.plans.catalog import history, products
-from tillstream.plans.housekeeping import raw_table, retention
+from tillstream.plans.housekeeping import loading, raw_table, replay, retention, upkeep
 from tillstream.plans.marts import builds, corrections, merges
 from tillstream.plans.models import forecast, propensity, recommendations, segments
 from tillstream.plans.monitoring import counters, dashboard, scraping
 from tillstream.plans.navigation import links, paths
-from tillstream.plans.reports import sales, traffic, workbench
+from tillstream.plans.reports import sales, stored, traffic, workbench
 from tillstream.streaming import (
     drills,
     ingest,
@@ -62,6 +62,11 @@ JOBS = {
         raw_table.compact_raw_table,
         raw_table.raw_json_lines_export,
         raw_table.dedupe_raw_events,
+        loading.load_json_lines,
+        replay.replay_rejects,
+        upkeep.warehouse_upkeep,
+        upkeep.erase_users,
+        stored.warehouse_period_report,
         counters.received_rate,
         counters.sent_rate,
         counters.stage_loss_hourly,

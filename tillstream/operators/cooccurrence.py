@@ -18,10 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookup import lookup_join
 from tillstream.operators.ranking import top_per_group
+from tillstream.session import materialize
 
 ITEMS_PER_BLOCK = 2048
 BASKETS_PER_TASK = 200_000
+# Baskets with more pairs than this in a tile are counted by a matrix product.
+MANY_PAIRS = 4096
+BASKETS_AT_ONCE = 1024
 
 # The tile counter travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,72 +40,94 @@ def top_companions(
 ) -> DataFrame:
     """For each ``item``, the ``count`` partners that share the most baskets with it.
 
-    ``contents`` holds distinct rows of ``basket`` and a string ``item``; it is read several times.
+    ``contents`` holds distinct rows of ``basket`` and a string ``item``; it is read twice.
     The result has ``item``, ``partner``, ``together`` and ``place``. The smaller partner wins ties.
     """
     items = contents.agg(F.approx_count_distinct("item")).first()[0]
     cores = contents.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(items / items_per_block), math.isqrt(min(cores, 64)))
     blocked = contents.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    slices = blocked.groupBy("basket", "block").agg(F.collect_list("item").alias("items"))
+    slices = materialize(blocked.groupBy("basket", "block").agg(F.collect_list("item").alias("items")))
     shares = F.ceil(F.count("*") / baskets_per_task).alias("shares")
-    slices = slices.join(slices.groupBy("block").agg(shares), "block")
-
-    rows, columns = slices.alias("rows"), slices.alias("columns")
-    tile_shares = F.least("rows.shares", "columns.shares")
-    tiles = rows.join(columns, "basket").select(
-        F.col("rows.block").alias("row_block"),
-        F.col("columns.block").alias("column_block"),
-        F.pmod(F.xxhash64("basket"), tile_shares).alias("share"),
-        (tile_shares == 1).alias("whole"),
-        F.col("rows.items").alias("items"),
-        F.col("columns.items").alias("partners"),
-    )
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        return _count_tile(tile, count if tile["whole"][0].as_py() else None)
-
-    counted = tiles.groupBy("row_block", "column_block", "share").applyInArrow(
-        count_tile, "item string, partner string, together bigint"
-    )
-    totals = counted.groupBy("item", "partner").agg(F.sum("together").alias("together"))
+    busy = materialize(slices.groupBy("block").agg(shares).where("shares > 1"))
+    tiles = basket_tiles(slices, busy)
+
+    def counted(rows: DataFrame, leaders: int | None) -> DataFrame:
+        return rows.groupBy("row_block", "column_block", "share").applyInArrow(
+            lambda tile: _count_tile(tile, leaders), "item string, partner string, together bigint"
+        )
+
+    totals = counted(tiles.where("whole"), count)
+    if not busy.isEmpty():
+        partial = counted(tiles.where("NOT whole"), None)
+        totals = totals.union(partial.groupBy("item", "partner").agg(F.sum("together")))
     return top_per_group(totals, ["item"], [F.desc("together"), "partner"], count)
 
 
-def _count_tile(tile: pa.Table, leaders: int | None) -> pa.Table:
-    """Count one matrix row at a time, keeping its ``leaders`` or else all non-zero cells."""
-    items, partners = tile["items"].combine_chunks(), tile["partners"].combine_chunks()
-    item_names, item_codes = _encode(items.flatten())
-    partner_names, partner_codes = _encode(partners.flatten())
-    ends = np.cumsum(pc.list_value_length(partners).to_numpy(), dtype=np.int32)
-    partner_lists = pa.ListArray.from_arrays(np.insert(ends, 0, 0), partner_codes)
-    baskets = pc.list_parent_indices(items).to_numpy()[np.argsort(item_codes, kind="stable")]
-    baskets_by_item = np.split(baskets, np.cumsum(np.bincount(item_codes))[:-1])
-    own_codes = pc.index_in(item_names, partner_names).to_pylist()
-
-    kept, together = [], []
-    for own_code, holding in zip(own_codes, baskets_by_item):
-        met = partner_lists.take(holding).flatten().to_numpy()
-        counts = np.bincount(met, minlength=len(partner_names))
-        if own_code is not None:
-            counts[own_code] = 0
-        found = np.flatnonzero(counts)
-        if leaders and len(found) > leaders:
-            most_frequent_then_smallest = found - counts[found] * len(counts)
-            found = found[np.argpartition(most_frequent_then_smallest, leaders)[:leaders]]
-        kept.append(found)
-        together.append(counts[found])
-    owners = np.repeat(np.arange(len(kept)), [len(codes) for codes in kept])
-    return pa.table(
-        {
-            "item": item_names.take(owners),
-            "partner": partner_names.take(np.concatenate(kept)),
-            "together": np.concatenate(together),
-        }
+def basket_tiles(slices: DataFrame, busy: DataFrame) -> DataFrame:
+    """A row per basket and tile that it touches, with its ``items`` and ``partners`` there.
+
+    Only block numbers are paired per basket. The item lists join them by basket and block, so a
+    crawler's lists are copied in as many tasks as there are blocks.
+    """
+    touched = F.collect_list(F.struct("block", F.coalesce("shares", F.lit(1)).alias("shares")))
+    shares = F.least("row.shares", "column.shares")
+    return (
+        lookup_join(slices.drop("items"), busy, ["block"])
+        .groupBy("basket")
+        .agg(touched.alias("blocks"))
+        .withColumn("row", F.explode("blocks"))
+        .withColumn("column", F.explode("blocks"))
+        .select(
+            "basket",
+            F.col("row.block").alias("row_block"),
+            F.col("column.block").alias("column_block"),
+            F.pmod(F.xxhash64("basket"), shares).alias("share"),
+            (shares == 1).alias("whole"),
+        )
+        .join(slices.toDF("basket", "row_block", "items").hint("merge"), ["basket", "row_block"])
+        .join(slices.toDF("basket", "column_block", "partners"), ["basket", "column_block"])
     )
 
 
-def _encode(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values in code-point order, and each value's position among them."""
-    names = values.unique().sort()
-    return names, pc.index_in(values, names).to_numpy()
+def _count_tile(tile: pa.Table, leaders: int | None) -> pa.Table:
+    """Each matrix row's ``leaders``, or else all its non-zero cells."""
+    (item_names, items), (partner_names, partners) = map(_encode, (tile["items"], tile["partners"]))
+    counts = np.zeros((len(item_names), len(partner_names)), np.int64)
+    for start in range(0, len(tile), BASKETS_AT_ONCE):
+        _add_pairs(counts, items.slice(start, BASKETS_AT_ONCE), partners.slice(start, BASKETS_AT_ONCE))
+    itself = pc.index_in(item_names, partner_names).fill_null(-1).to_numpy()
+    counts[itself >= 0, itself[itself >= 0]] = 0
+
+    wanted, width = counts > 0, len(partner_names)
+    if leaders and width > leaders:
+        merit = counts * width - np.arange(width)
+        wanted &= merit >= np.partition(merit, -leaders, axis=1)[:, [-leaders]]
+    rows, columns = np.nonzero(wanted)
+    found = [item_names.take(rows), partner_names.take(columns), counts[rows, columns]]
+    return pa.table(found, ["item", "partner", "together"])
+
+
+def _add_pairs(counts: np.ndarray, items: pa.ListArray, partners: pa.ListArray) -> None:
+    large = pc.greater(pc.multiply(items.value_lengths(), partners.value_lengths()), MANY_PAIRS)
+    if large.true_count:
+        height, width = counts.shape
+        product = _ones(items.filter(large), height).T @ _ones(partners.filter(large), width)
+        counts += product.astype(np.int64)
+    items, partners = items.filter(pc.invert(large)), partners.filter(pc.invert(large))
+    met = partners.take(items.value_parent_indices())
+    rows = items.flatten().take(met.value_parent_indices())
+    np.add.at(counts, (rows.to_numpy(), met.flatten().to_numpy()), 1)
+
+
+def _ones(baskets: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(baskets), width), np.float32)
+    matrix[baskets.value_parent_indices().to_numpy(), baskets.flatten().to_numpy()] = 1
+    return matrix
+
+
+def _encode(column: pa.ChunkedArray) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct items in code-point order, and the lists as positions among them."""
+    lists = column.combine_chunks()
+    names = lists.flatten().unique().sort()
+    return names, pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, names))

@@ -1,25 +1,30 @@
 """Iterative computations on weighted, directed graphs, as repeated joins.
 
-Edges are rows of ``source``, ``target`` and ``weight``. Intermediate results are checkpointed to
-the shared folder, so plans stay short and a lost executor costs only the current steps.
+Edges are rows of ``source``, ``target`` and ``weight``. They are placed once, in join order and
+with a hub's edges dealt out to several lanes, so that a step shuffles and sorts only the nodes.
+Results are checkpointed to the shared folder, so a lost executor costs only the current steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import named
+from tillstream.operators.acceleration import best_mix
 from tillstream.operators.lookup import lookup_join
 from tillstream.session import cached, materialize
 
-STEPS_PER_CHECK = 6
+STEPS_PER_SWEEP = 6
+SWEEPS_REMEMBERED = 40
 EDGES_PER_LANE = 200_000
 FEWEST_TASKS = 4
-LEVELS_PER_CHECKPOINT = 8
+LEVELS_PER_PLACEMENT = 4
+# Sums of doubles cannot be told to agree more closely than this.
+ROUNDING = 1e-12
 
 _LANE = ["source", "lane"]
 
@@ -28,104 +33,120 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def hops_from(edges: DataFrame, root: str) -> DataFrame:
-    """Breadth-first search: ``node``, ``depth`` and smallest predecessor ``via`` of all reached."""
-    start = {"node": F.lit(root), "depth": F.lit(0), "via": F.lit(None).cast("string")}
-    one_row = edges.sparkSession.range(1, numPartitions=1)
-    reached = frontier = materialize(one_row.select(named(start)))
-    for depth in count(1):
-        frontier = materialize(
-            lookup_join(edges, frontier.selectExpr("node AS source", "depth"), ["source"])
-            .where(F.col("depth").isNotNull())
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("via"))
-            .join(reached.select("node"), "node", "left_anti")
-            .select("node", F.lit(depth).alias("depth"), "via")
-        )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
-        if depth % LEVELS_PER_CHECKPOINT == 0:
-            reached = materialize(reached.repartition("node"))
+def hops_from(edges: DataFrame, root: str, edges_per_lane: int = EDGES_PER_LANE) -> DataFrame:
+    """Breadth-first search: ``node``, ``depth`` and smallest predecessor ``via`` of all reached.
+
+    Every few levels, the edges into nodes that have been reached are dropped.
+    """
+    nodes = materialize(_with_lanes(nodes_of(edges), edges, edges_per_lane))
+    hubs = nodes.where("lanes > 1").withColumnRenamed("node", "source")
+    routes = lookup_join(edges, hubs, ["source"]).select("source", _lane_of_edge(), "target")
+    start = {"depth": F.lit(0), "via": F.lit(None).cast("string")}
+    reached = frontier = nodes.where(F.col("node") == root).withColumns(start)
+    for first_depth in count(1, LEVELS_PER_PLACEMENT):
+        reached = materialize(reached.repartition("node"))
+        done = reached.selectExpr("node AS target", "depth")
+        onward = lookup_join(routes, done, ["target"]).where("depth IS NULL").drop("depth")
+        with _placed(onward, edges_per_lane) as routes:
+            for depth in range(first_depth, first_depth + LEVELS_PER_PLACEMENT):
+                frontier = materialize(
+                    routes.join(_senders(frontier), _LANE)
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
+                    .join(reached.select("node"), "node", "left_anti")
+                    .join(nodes, "node")
+                )
+                if frontier.isEmpty():
+                    return reached.select("node", "depth", "via")
+                reached = reached.unionByName(frontier)
 
 
 def accumulate_flow(
-    edges: DataFrame, seeds: DataFrame, tolerance: float, edges_per_lane: int = EDGES_PER_LANE
+    edges: DataFrame,
+    seeds: DataFrame,
+    tolerance: float,
+    horizon: float,
+    edges_per_lane: int = EDGES_PER_LANE,
 ) -> DataFrame:
     """Solve ``total[node] = seed[node] + sum(weight * total[source])`` over incoming edges.
 
-    ``seeds`` has ``node`` and a non-negative ``seed`` for every node. The seeds are pushed along
-    the edges step by step and what arrives is added up; the flow must die away in the long run.
-    Once it shrinks by a steady factor, the rest is a geometric series and is added in one go. The
-    factor is taken over two steps, because visitors go back and forth between pages.
+    ``seeds`` has ``node`` and a non-negative ``seed`` for every node. The flow must die away in
+    the long run, and what reaches a node must have travelled at most ``horizon`` steps on average.
+    A sweep applies the equation a few times, and Anderson acceleration chooses where the next one
+    starts. So flow that circles for long takes a few more sweeps, and not one step per move.
 
-    There is no step limit: the loop ends when every node's estimated relative error is within
+    There is no step limit. An error is passed on for as long as flow travels, so the loop ends
+    when no node's relative change in a sweep, times the sweeps in the horizon, exceeds
     ``tolerance``. A node that no seed reaches gets exactly 0.
     """
-    routes, state = _routes(edges, seeds, edges_per_lane)
-    # Kept in join order, the edges are neither shuffled nor sorted again by the steps.
-    tasks = max(routes.count() // edges_per_lane, FEWEST_TASKS)
-    with cached(routes.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE)) as placed:
-        push = _step_along(placed)
-        for steps in count(STEPS_PER_CHECK, STEPS_PER_CHECK):
-            for _ in range(STEPS_PER_CHECK):
-                state = push(state)
-            state = materialize(state)
-            if (total := _settled_total(state, steps, tolerance)) is not None:
-                return state.select("node", total.alias("total"))
-
-
-def _settled_total(state: DataFrame, steps: int, tolerance: float) -> Column | None:
-    """Each node's total with the flow still to come, if that can be told well enough by now."""
-    flow, earlier_flow = state.agg(F.sum("flow"), F.sum("two_steps_ago")).first()
-    if not flow:
-        return F.col("total")
-    decay = flow / earlier_flow
-    if decay >= 1:
-        return None
-    estimate = F.col("total") + (F.col("flow") + F.col("one_step_ago")) * (decay / (1 - decay))
-    residual = F.abs(F.col("flow") - F.col("two_steps_ago") * decay) / (1 - decay)
-    worst = state.agg(F.max(F.try_divide(residual, estimate))).first()[0]
-    # A residual is passed on for as long as flow travels: the steps so far, and the tail's.
-    return estimate if worst * (steps + 2 / (1 - decay)) <= tolerance else None
-
-
-def _routes(edges: DataFrame, seeds: DataFrame, edges_per_lane: int) -> tuple[DataFrame, DataFrame]:
-    """The edges with those of a hub dealt out to several lanes, and the starting state.
-
-    Each node also gets a weightless route to itself that carries its state to the next step.
-    """
+    numbered = _with_lanes(seeds, edges, edges_per_lane).withColumnRenamed("node", "name")
+    nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
+    allowed = max(tolerance / (1 + horizon / STEPS_PER_SWEEP), ROUNDING)
+    total, guess, none = F.col("total"), F.col("guess"), F.array().cast("array<double>")
+    state = nodes.drop("name").withColumns({"guess": F.col("seed"), "totals": none, "changes": none})
+    size = F.greatest(F.abs(total), F.abs(guess))
+    relative = F.transform("changes", lambda change: F.nvl(F.try_divide(change, size), F.lit(0.0)))
+
+    with _placed(_numbered_routes(edges, nodes), edges_per_lane) as routes:
+        while True:
+            history = {"totals": _noted("totals", total), "changes": _noted("changes", total - guess)}
+            swept = materialize(state.join(_sweep(state, routes), "node").withColumns(history))
+            worst, spreading = swept.agg(
+                F.max(F.abs(F.element_at(relative, -1))), F.bool_or((guess == 0) & (total != 0))
+            ).first()
+            if not worst or worst <= allowed:
+                named = swept.join(nodes.select("node", "name"), "node")
+                return named.select(F.col("name").alias("node"), "total")
+            # Relative changes say nothing until the flow has got everywhere that it can.
+            following = total if spreading else best_mix(swept, relative, F.col("totals"))
+            state = swept.withColumn("guess", following).drop("total")
+
+
+def _noted(history: str, value: Column) -> Column:
+    oldest = F.greatest(F.size(history) - SWEEPS_REMEMBERED + 2, F.lit(1))
+    return F.slice(F.array_append(history, value), oldest, SWEEPS_REMEMBERED)
+
+
+def _sweep(state: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each node's ``total`` after a few steps from its ``guess``."""
+    lanes, seed = (F.max(F.when(F.col("home"), F.col(name))) for name in ("lanes", "seed"))
+    total = seed + F.sum(F.col("weight") * F.col("total"))
+    carried = [lanes.alias("lanes"), seed.alias("seed"), total.alias("total")]
+    rows = state.select("node", "lanes", "seed", F.col("guess").alias("total"))
+    for _ in range(STEPS_PER_SWEEP):
+        rows = routes.join(_senders(rows), _LANE).groupBy(F.col("target").alias("node")).agg(*carried)
+    return rows.select("node", "total")
+
+
+def _numbered_routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between node numbers, and one from each node ``home`` to carry its own columns."""
+    sources = nodes.selectExpr("name AS source", "node AS start", "lanes")
+    targets = nodes.selectExpr("name AS target", "node AS end")
+    onward = lookup_join(lookup_join(edges, sources, ["source"]), targets, ["target"])
+    return (
+        onward.select("start", _lane_of_edge(), "end", "weight", F.lit(False))
+        .union(nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(True)))
+        .toDF(*_LANE, "target", "weight", "home")
+    )
+
+
+def _with_lanes(nodes: DataFrame, edges: DataFrame, edges_per_lane: int) -> DataFrame:
     lanes = F.ceil(F.count("*") / edges_per_lane).cast("int").alias("lanes")
     widths = edges.groupBy(F.col("source").alias("node")).agg(lanes)
-    nodes = materialize(seeds.join(widths, "node", "left").fillna({"lanes": 1}))
-    hubs = nodes.where("lanes > 1").select(F.col("node").alias("source"), "lanes")
-    lane = F.coalesce(F.pmod(F.hash("target"), "lanes"), F.lit(0)).alias("lane")
-    onward = lookup_join(edges, hubs, ["source"]).select(
-        "source", lane, "target", "weight", F.lit(False).alias("home")
-    )
-    home = nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(True))
-    start = {"total": F.col("seed"), "flow": F.col("seed"), "one_step_ago": F.lit(0.0)}
-    return materialize(onward.union(home)), nodes.withColumns(start)
-
-
-def _step_along(routes: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("home"), F.col(column)))
-
-    arriving = F.sum(F.col("weight") * F.col("flow"))
-    next_state = named(
-        {
-            "lanes": own("lanes"),
-            "total": own("total") + arriving,
-            "flow": arriving,
-            "one_step_ago": own("flow"),
-            "two_steps_ago": own("one_step_ago"),
-        }
-    )
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return nodes.join(widths, "node", "left").fillna({"lanes": 1})
+
+
+def _lane_of_edge() -> Column:
+    return F.coalesce(F.pmod(F.hash("target"), "lanes"), F.lit(0)).alias("lane")
 
-    def push(state: DataFrame) -> DataFrame:
-        senders = state.withColumns({"source": F.col("node"), "lane": lane})
-        return routes.join(senders, _LANE).groupBy(F.col("target").alias("node")).agg(*next_state)
 
-    return push
+def _senders(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", "node AS source", "explode(sequence(0, lanes - 1)) AS lane")
+
+
+@contextmanager
+def _placed(routes: DataFrame, edges_per_lane: int) -> Iterator[DataFrame]:
+    routes = materialize(routes)
+    tasks = max(routes.count() // edges_per_lane, FEWEST_TASKS)
+    with cached(routes.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE)) as placed:
+        yield placed

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import sum_where
 from tillstream.sources.dataset import read_table
-from tillstream.sources.payloads import PAYLOAD_FIELDS, json_kind, with_document
+from tillstream.sources.json_objects import json_kind, with_document
+from tillstream.sources.payloads import PAYLOAD_FIELDS
 
 
 def partition_spread(messages: DataFrame) -> DataFrame:

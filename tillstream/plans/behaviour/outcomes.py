@@ -65,7 +65,7 @@ def sales_by_source(events: DataFrame, within: timedelta = timedelta(days=7)) ->
         .groupBy("user_id", "timestamp")
         .agg(F.count("*").alias("purchases"), F.sum(price_or_zero()).alias("revenue"))
     )
-    credited = asof_join(checkouts, touches, ["user_id"], "source", within=within)
+    credited = _nearest_of_user(checkouts, touches, "source", within=within)
     source = F.coalesce("source", F.lit("direct")).alias("source")
     return credited.groupBy(month_key(utc_day()).alias("month_key"), source).agg(
         F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
@@ -85,8 +85,8 @@ def leading_searches(
         .count()
     )
     checkouts = events.where(is_type(CHECKOUT) & is_identified()).withColumn("bought", F.lit(True))
-    followed = asof_join(
-        searches, checkouts, ["user_id"], "bought", forward=True, strict=True, within=within
+    followed = _nearest_of_user(
+        searches, checkouts, "bought", forward=True, strict=True, within=within
     )
     phrases = followed.groupBy(month_key(utc_day()).alias("month_key"), "phrase").agg(
         F.sum("count").alias("searches"),
@@ -97,6 +97,12 @@ def leading_searches(
     return leading.select("month_key", "place", "phrase", "searches", "users", "converted")
 
 
+def _nearest_of_user(left: DataFrame, right: DataFrame, value: str, **rules: object) -> DataFrame:
+    """An as-of join by user. Unknown users have many rows and match none, so they go around it."""
+    matched = asof_join(left.where(is_identified()), right, ["user_id"], value, **rules)
+    return matched.unionByName(left.where(~is_identified()), allowMissingColumns=True)
+
+
 def fulfilled_wishes(events: DataFrame) -> DataFrame:
     """Per product: the users who wished for it, those who bought it later, and the median wait."""
     known = events.where(has_user_and_product())

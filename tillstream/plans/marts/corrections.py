@@ -76,7 +76,7 @@ def rebuild_mart_days(
     warehouse = Warehouse(spark)
     mart = warehouse.mart(CATEGORY_STATS)
     mart.table.append(CATEGORY_STATS.merge(read_table(spark, data_dir, "category_increments")))
-    events = read_table(spark, data_dir, "raw_events")
+    events = read_table(spark, data_dir, "raw_events", (first_day, last_day))
     days = warehouse.rebuild(CATEGORY_STATS, first_day, last_day, as_of, events=events).rebuilt
     rebuilt = F.col("event_date").between(days[0], days[-1]) if days else F.lit(False)
     return mart.read().withColumn("rebuilt", rebuilt)

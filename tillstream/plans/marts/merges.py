@@ -110,6 +110,6 @@ def _store_and_merge(
     """The data folder is never changed, so the increments are merged in a mart of their own."""
     mart = Warehouse(increments.sparkSession).mart(summary)
     mart.table.append(increments)
-    mart.merge_all(drop_zero_rows)
+    mart.compact(drop_zero_rows)
     mart.table.purge()
     return summary.finish(mart.table.read())

@@ -23,9 +23,11 @@ def purchase_scores(events: DataFrame, cutoff: date, horizon_days: int = HORIZON
     """Each known user's chance of a checkout in the ``horizon_days`` from ``cutoff``.
 
     The model learns by standing one horizon earlier, where the outcome is already known, and is
-    then applied to the same features as of the cutoff.
+    then applied to the same features as of the cutoff. If most users' history is shorter than two
+    horizons, it learns on half of that history, and its chances are scaled up to the horizon. With
+    only one outcome to learn from, users are ranked by their activity.
     """
-    user_days = (
+    user_days = materialize(
         events.where(is_identified() & (F.col("timestamp") < midnight(cutoff)))
         .groupBy("user_id", F.datediff(F.lit(cutoff), utc_day()).alias("days_ago"))
         .agg(
@@ -35,23 +37,27 @@ def purchase_scores(events: DataFrame, cutoff: date, horizon_days: int = HORIZON
         )
     )
     days_ago = F.col("days_ago")
-    bought_since = F.bool_or((days_ago <= horizon_days) & (F.col("buys") > 0))
+    ages = user_days.groupBy("user_id").agg(F.max(days_ago).alias("age"))
+    history = ages.agg(F.percentile("age", 0.9)).first()[0] or 0
+    lesson_days = max(min(horizon_days, int(history) // 2), 1)
+    bought_since = F.bool_or((days_ago <= lesson_days) & (F.col("buys") > 0))
     users = materialize(
         user_days.groupBy("user_id").agg(
             _features(days_ago).alias("now"),
-            _features(days_ago - horizon_days).alias("then"),
-            (F.max(days_ago) > horizon_days).alias("known_then"),
+            _features(days_ago - lesson_days).alias("then"),
+            (F.max(days_ago) > lesson_days).alias("known_then"),
             bought_since.cast("double").alias("label"),
         )
     )
     examples = users.where("known_then").select(array_to_vector("then").alias("features"), "label")
     seen, bought = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if bought in (0, seen):
-        # With one outcome or none there is nothing to tell users apart by.
-        return users.select("user_id", F.lit((bought + 1) / (seen + 2)).alias("score"))
+        activity = F.aggregate(F.slice("now", 1, F.size("now") - 1), F.lit(0.0), lambda a, b: a + b)
+        return users.select("user_id", (activity / (activity + F.size("now"))).alias("score"))
     model = LogisticRegression(regParam=0.05, tol=1e-5).fit(examples)
     scored = model.transform(users.select("user_id", array_to_vector("now").alias("features")))
-    return scored.select("user_id", vector_to_array("probability")[1].alias("score"))
+    never = vector_to_array("probability")[0] ** (horizon_days / lesson_days)
+    return scored.select("user_id", (1 - never).alias("score"))
 
 
 def _features(age: Column) -> Column:

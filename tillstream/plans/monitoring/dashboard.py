@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,8 +97,11 @@ def panels(samples: DataFrame, as_of: datetime) -> DataFrame:
 
 def stored_panels(samples: Table, as_of: datetime) -> DataFrame:
     """``panels`` of a stored table, of which only the last day or two are opened."""
-    recent = samples.parts_between(in_utc(as_of - LOOKBACK).date(), in_utc(as_of).date())
-    return panels(samples.read(recent), as_of)
+    return panels(samples.read_days(*_days_needed(as_of)), as_of)
+
+
+def _days_needed(as_of: datetime) -> tuple[date, date]:
+    return in_utc(as_of - LOOKBACK).date(), in_utc(as_of).date()
 
 
 def errors_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +130,4 @@ def health_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     The panels 'received' and 'sent' have each series' rate over the last minute. The panels
     'errors' and 'lag' have one total each, null if nothing was sampled for five minutes.
     """
-    return panels(read_table(spark, data_dir, "metric_samples"), as_of)
+    return panels(read_table(spark, data_dir, "metric_samples", _days_needed(as_of)), as_of)

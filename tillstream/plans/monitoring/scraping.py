@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,22 +12,21 @@ from tillstream.functions.clock import seconds_between, shifted, slot, utc_day
 from tillstream.functions.labels import label_set, series_name
 from tillstream.plans.monitoring.dashboard import stored_panels
 from tillstream.plans.monitoring.series import RATE_WINDOW, latest, usable_samples
-from tillstream.schemas import METRIC_SAMPLES
 from tillstream.session import materialize, scratch_folder
 from tillstream.sources.dataset import read_table, stream_table
 from tillstream.sources.metric_pages import TARGET_LABELS, parse_pages, sample_line
 from tillstream.storage.table import Table
 from tillstream.streaming.runner import UNTIL_DRAINED, finish, start_stream
-from tillstream.warehouse import METRICS_LAYOUT
-
-SCRAPED_LAYOUT = replace(METRICS_LAYOUT, columns={**METRIC_SAMPLES, "scrape_id": "bigint"})
+from tillstream.warehouse import Warehouse
 
 
 def store_pages(pages: DataFrame, root: str | None) -> Table:
-    """Append the samples of a stream of pages to a table. A later run adds only the new pages."""
-    root = root or scratch_folder(pages.sparkSession, "scrapes")
-    table = Table(pages.sparkSession, f"{root}/monitoring/scraped_samples", SCRAPED_LAYOUT)
-    progress_folder = f"{root}/checkpoints/scraped_samples"
+    """Append the samples of a stream of pages to the metric table of the warehouse at ``root``.
+
+    A later run adds only the new pages.
+    """
+    warehouse = Warehouse(pages.sparkSession, root)
+    table, progress_folder = warehouse.metrics, warehouse.progress_folder("metric_pages")
     finish(start_stream(parse_pages(pages), table.append, progress_folder, UNTIL_DRAINED))
     return table
 
@@ -69,14 +67,15 @@ def availability(pages: DataFrame) -> DataFrame:
 
 
 def scrape_to_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse fetched metric pages into a table of samples, and return the table.
+    """Parse fetched metric pages into a warehouse's metric table, and return their samples.
 
     Each fetch also gives an ``up`` sample, 0 if it failed. A line without a time of its own takes
     that of the fetch. ``series`` is the labels in order of their names.
     """
     table = store_pages(stream_table(spark, data_dir, "scrape_pages"), out_dir)
     series = series_name(label_set()).alias("series")
-    return table.read().select("scrape_id", "metric", series, "ts", "value")
+    scraped = table.read().where(F.col("scrape_id").isNotNull())
+    return scraped.select("scrape_id", "metric", series, "ts", "value")
 
 
 def scrape_to_dashboard(

@@ -68,7 +68,9 @@ def chance_of_checkout(moves: DataFrame, tolerance: float = 5e-4) -> DataFrame:
         (F.col("count") / F.col("leaving")).alias("weight"),
     )
     seeds = pages.selectExpr("page AS node", "buying / leaving AS seed")
-    chances = accumulate_flow(edges, seeds, tolerance).withColumnRenamed("node", "page")
+    # Every observed loop was left at least once, so a walk circles no longer than users did.
+    horizon = moves.agg(sum_where(leaves, "count")).first()[0] or 0
+    chances = accumulate_flow(edges, seeds, tolerance, horizon).withColumnRenamed("node", "page")
     probability = F.least("total", F.lit(1.0)).alias("probability")
     return pages.join(chances, "page").select("page", "moves", probability)
 

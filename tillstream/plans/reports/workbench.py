@@ -12,7 +12,7 @@ from tillstream.functions.clock import utc_day
 from tillstream.marts import MARTS
 from tillstream.plans.budgets.revenue_plans import PlanBook
 from tillstream.sources.dataset import read_table
-from tillstream.warehouse import Warehouse
+from tillstream.warehouse import Warehouse, is_warehouse
 
 BRAND_SHARE = """
 WITH sales AS (
@@ -62,14 +62,30 @@ class Workbench:
         self._views = views
 
     @classmethod
-    def on_warehouse(cls, warehouse: Warehouse) -> Workbench:
-        """The stored tables as they are now; open a new workbench to see later batches."""
+    def on_folder(
+        cls, spark: SparkSession, folder: str, days: tuple[date, date] = (date.min, date.max)
+    ) -> Workbench:
+        """A warehouse's stored tables of those ``days``, or else a data folder's events."""
+        if is_warehouse(spark, folder):
+            return cls.on_warehouse(Warehouse(spark, folder), days)
+        return cls.on_events(read_table(spark, folder, "raw_events"))
+
+    @classmethod
+    def on_warehouse(
+        cls, warehouse: Warehouse, days: tuple[date, date] = (date.min, date.max)
+    ) -> Workbench:
+        """The stored tables as they are now; open a new workbench to see later batches.
+
+        ``days`` is a dashboard's date filter: the first and last day that all tables but the
+        revenue plan show. No folder of another day or month is listed or opened.
+        """
         views = {
-            "dwh_raw_events": warehouse.raw.read(),
-            "dwh_rejected_messages": warehouse.quarantine.read(),
-            **{f"marts_{mart.name}": warehouse.mart(mart).read() for mart in MARTS},
-            "monitoring_metric_samples": warehouse.metrics.read(),
-            "monitoring_stage_counters": warehouse.counters.read(),
+            "dwh_raw_events": warehouse.raw.read_days(*days),
+            "dwh_rejected_messages": warehouse.quarantine.read_days(*days),
+            "dwh_rejected_lines": warehouse.bad_lines.read_days(*days),
+            **{f"marts_{mart.name}": warehouse.mart(mart).read(*days) for mart in MARTS},
+            "monitoring_metric_samples": warehouse.metrics.read_days(*days),
+            "monitoring_stage_counters": warehouse.counters.read(*days),
             "uploads_revenue_plan": PlanBook(warehouse.spark, warehouse.root).plan.read(),
         }
         return cls(warehouse.spark, views)
@@ -95,9 +111,10 @@ def adhoc_sql_brand_share(spark: SparkSession, data_dir: str, text: str = BRAND_
     """Run an analyst's SQL ``text`` on the raw events and the marts.
 
     The default asks for each brand's share of a month's purchases, which the brand mart knows, and
-    for its distinct buyers, which only the raw table does.
+    for its distinct buyers, which only the raw table does. A warehouse answers from its stored
+    marts, so months whose raw rows have expired keep their purchases.
     """
-    return Workbench.on_events(read_table(spark, data_dir, "raw_events")).sql(text)
+    return Workbench.on_folder(spark, data_dir).sql(text)
 
 
 def templated_sql_report(
@@ -114,7 +131,7 @@ def templated_sql_report(
     The default reports events, users and sales per day and device. Values are bound and not pasted
     in, so quotes in one are just characters.
     """
-    return Workbench.on_events(read_table(spark, data_dir, "raw_events")).sql(
+    return Workbench.on_folder(spark, data_dir, (first_day, last_day)).sql(
         text,
         first_day=first_day,
         last_day=last_day,

@@ -116,6 +116,7 @@ INPUT_TABLES: Mapping[str, Columns] = {
         "uploaded_at": "timestamp",
         "body": "string",
     },
+    "insert_files": {"load_id": "bigint", "received_at": "timestamp", "body": "string"},
 }
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +31,10 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# How many running ``unless_chosen`` blocks rely on each session's setting.
+_relying: Counter[tuple[SparkSession, str]] = Counter()
+_relying_lock = threading.Lock()
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -102,15 +108,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session leaves open."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of the block, those of the settings that the session leaves open.
+
+    Where blocks of several threads overlap, a setting stays until the last of them has ended.
+    """
+    with _relying_lock:
+        names = [n for n in settings if _relying[spark, n] or spark.conf.get(n, None) is None]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _relying[spark, name] += 1
     try:
         yield
     finally:
-        for name in open_names:
-            spark.conf.unset(name)
+        with _relying_lock:
+            for name in names:
+                _relying[spark, name] -= 1
+                if not _relying[spark, name]:
+                    del _relying[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import INPUT_TABLES, Columns, ddl
@@ -17,11 +19,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table. A warehouse can stand in for the data folder, with the tables that it has."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, days: tuple[date, date] = (date.min, date.max)
+) -> DataFrame:
+    """An input table. A warehouse can stand in for the data folder, with the tables that it has.
+
+    ``days`` are the first and last that the caller needs. A warehouse opens no others, while a
+    plain table comes whole, for the caller's own filter to reach its scan.
+    """
     if is_warehouse(spark, data_dir):
         if table := Warehouse(spark, data_dir).as_inputs().get(name):
-            return table.read().select(*table.layout.columns)
+            return table.read_days(*days).select(*table.layout.columns)
     columns = INPUT_TABLES[name]
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name)).select(*columns)
 
@@ -31,9 +39,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files at ``path``, oldest first, and those that are added later."""
+    """Stream the Parquet files at ``path``, oldest first, and those that are added later.
+
+    A batch has at least one whole file, whatever its limit.
+    """
     location = Folder(spark, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so match the one file with a pattern.
@@ -44,6 +59,7 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        limit = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-        reader = reader.option("maxBytesPerTrigger", max(limit, SMALLEST_BATCH_LIMIT))
+        fills_cluster = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        limit = bytes_per_batch or max(fills_cluster, SMALLEST_BATCH_LIMIT)
+        reader = reader.option("maxBytesPerTrigger", limit)
     return reader.parquet(path).select(*columns)

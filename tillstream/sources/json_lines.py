@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MILLISECOND, floor_time, utc_text
+from tillstream.functions.columns import computed_once
 from tillstream.schemas import RAW_EVENTS, ddl
-from tillstream.sources.payloads import NEVER_NULL
+from tillstream.sources.json_objects import why_no_object, with_members
+from tillstream.sources.payloads import NEVER_NULL, TEXT_FIELDS, has_usable_price, is_real_time
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+_TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d(?:\.\d+)?\z"
 _TIMES = [name for name, kind in RAW_EVENTS.items() if kind == "timestamp"]
 
 
@@ -23,17 +26,40 @@ def write_json_lines(events: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the declared columns and ignore other keys. A malformed line fails the load."""
+    """Read an export back: the declared columns, with times as text. A malformed line fails."""
     columns = {**RAW_EVENTS, **dict.fromkeys(_TIMES, "string")}
     return spark.read.schema(ddl(columns)).json(path, mode="FAILFAST")
 
 
-def as_raw_events(lines: DataFrame) -> DataFrame:
-    """Turn what ``read_json_lines`` returns into raw table rows. A bad time fails the load."""
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Add a refusal ``reason`` or null, and the raw table's columns, to another writer's lines.
+
+    ``lines`` has each as a binary ``payload``, which is kept only if it is refused, and the time
+    it was ``loaded_at``, which stands in for a missing ``processed_at``. A line needs a timestamp,
+    and its price, if any, must be a number. Unlike the ingest, this fills in no defaults.
+    """
 
     def moment(name: str) -> Column:
-        text = F.coalesce(name, F.raise_error(f"a line has no {name}"))
-        return floor_time(F.concat(text, F.lit("Z")).cast("timestamp"), MILLISECOND)
+        in_utc = F.concat(name, F.lit("Z")).try_cast("timestamp")
+        return F.when(F.col(name).rlike(_TIME_TEXT) & is_real_time(in_utc), in_utc)
 
-    filled = {name: F.coalesce(name, F.lit("")) for name in ("event_type", *NEVER_NULL)}
-    return lines.withColumns(filled | {name: moment(name) for name in _TIMES})
+    reason = (
+        F.when(~F.col("is_object"), why_no_object().otherwise("bad_timestamp"))
+        .when(F.col("moment").isNull(), "bad_timestamp")
+        .when(~has_usable_price(), "bad_price")
+    )
+    cleaned = {
+        "reason": F.col("reason"),
+        "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+        **{name: F.col(name) for name in TEXT_FIELDS},
+        **{name: F.coalesce(name, F.lit("")) for name in ("event_type", *NEVER_NULL)},
+        "price": F.col("price").try_cast("double"),
+        "timestamp": floor_time("moment", MILLISECOND),
+        "processed_at": floor_time(F.coalesce(moment("processed_at"), "loaded_at"), MILLISECOND),
+    }
+    return (
+        with_members(lines, list(RAW_EVENTS), TEXT_FIELDS)
+        .withColumn("moment", moment("timestamp"))
+        .withColumn("reason", reason)
+        .select(*lines.drop("payload").columns, computed_once(cleaned))
+    )

@@ -1,15 +1,8 @@
-"""Decoding, validation and cleaning of JSON event payloads, the same for batches and streams.
-
-A payload is parsed once, into the text of each known key, and that nearly always settles the
-checks. Only where it cannot tell an absent key from an explicit null, or the number 5 from the
-string "5", is that one payload looked at again.
-
-Spark's JSON parsers stop after the first value and ignore what follows. So the payload's checksum
-is written at its end before parsing; reading it back proves that the payload was one whole value.
-"""
+"""Decoding, validation and cleaning of JSON event payloads, the same for batches and streams."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -18,11 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MILLISECOND, floor_time, instant
-from tillstream.functions.columns import computed_once, literal_map, named
+from tillstream.functions.columns import computed_once, named
 from tillstream.functions.numbers import is_decimal_text, is_finite
-from tillstream.schemas import RAW_EVENTS, ddl
+from tillstream.schemas import RAW_EVENTS
+from tillstream.sources.json_objects import (
+    is_absent,
+    is_string,
+    kind_of,
+    why_no_object,
+    with_members,
+)
 
 PAYLOAD_FIELDS = tuple(name for name in RAW_EVENTS if name != "processed_at")
+TEXT_FIELDS = tuple(name for name, kind in RAW_EVENTS.items() if kind == "string")
 REQUIRED_KEYS = ("event_type", "user_id", "timestamp")
 
 # What an absent key becomes. An explicit null does not get these.
@@ -39,38 +40,30 @@ STAGES = {
     "store": ("bad_price",),
 }
 
-# The JSON kind for each type that a VARIANT can report.
-_KINDS = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ENVELOPE = ("msg_partition", "msg_offset", "broker_ts")
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(
+    messages: DataFrame, repairs: Mapping[str, Column] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per message: its position, a refusal ``reason`` or null, and the raw table's columns.
 
-    The payload is kept for refused messages only.
+    The payload is kept for refused messages only. ``repairs`` replace the text of keys before it is
+    checked. The columns named in ``carry`` are passed through.
     """
     time_text = F.col("timestamp")
-    typed = {
-        "moment": F.when(time_text.rlike(_ISO_INSTANT), time_text.try_cast("timestamp")),
-        "amount": F.col("price").try_cast("double"),
+    defaults = {
+        key: F.when(is_absent(key), default).otherwise(F.col(key))
+        for key, default in WHEN_ABSENT.items()
     }
-    texts = {name: _text_of(name) for name in PAYLOAD_FIELDS}
-    parsed = _with_members(messages).withColumns(texts).withColumns(typed)
+    parsed = (
+        with_members(messages, PAYLOAD_FIELDS, TEXT_FIELDS)
+        .withColumns(dict(repairs or {}))
+        .withColumns(defaults)
+        .withColumn("moment", F.when(time_text.rlike(_ISO_INSTANT), time_text.try_cast("timestamp")))
+        .withColumn("reason", _refusal_reason())
+    )
     cleaned = {
         "reason": F.col("reason"),
         "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
@@ -78,14 +71,14 @@ def decode(messages: DataFrame) -> DataFrame:
         **{name: F.coalesce(name, F.lit("")) for name in NEVER_NULL},
         "event_type": F.lower("event_type"),
         "timestamp": floor_time("moment", MILLISECOND),
-        "price": F.col("amount"),
+        "price": F.col("price").try_cast("double"),
     }
-    return parsed.withColumn("reason", _refusal_reason()).select(*_ENVELOPE, computed_once(cleaned))
+    return parsed.select(*_ENVELOPE, *carry, computed_once(cleaned))
 
 
 def accepted(decoded: DataFrame, *envelope: str) -> DataFrame:
     """The valid messages as raw table rows, stamped now, with the named envelope columns."""
-    stamped = decoded.withColumn("processed_at", floor_time(F.current_timestamp(), MILLISECOND))
+    stamped = decoded.withColumn("processed_at", processing_time())
     return stamped.where(F.col("reason").isNull()).select(*RAW_EVENTS, *envelope)
 
 
@@ -99,86 +92,26 @@ def stage_counts() -> list[Column]:
     return named({"messages": F.count("*"), **dropped})
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add the payload as the VARIANT ``document``, null unless it is one UTF-8 JSON value."""
-    parsed = messages.withColumn("pair", _parsed_with_checksum())
-    return parsed.withColumn("document", _if_whole(F.col("pair"))).drop("pair")
+def processing_time() -> Column:
+    return floor_time(F.current_timestamp(), MILLISECOND)
 
 
-def json_kind(value: Column) -> Column:
-    """A VARIANT's kind: 'string', 'number', 'boolean', 'null', 'object' or 'array'."""
-    by_initials = literal_map({name[:4]: kind for name, kind in _KINDS.items()})
-    return by_initials[F.substring(F.schema_of_variant(value), 1, 4)]
+def is_real_time(moment: Column) -> Column:
+    return moment.between(instant(datetime.min), instant(datetime.max)).eqNullSafe(True)
 
 
-def _refusal_reason() -> Column:
-    why_no_members = (
-        F.when(_if_whole(_parsed_with_checksum()).isNull(), "bad_json")
-        .when(~F.col("text").endswith("}"), "not_object")
-        # That leaves the empty object.
-        .otherwise("missing_required")
-    )
-    has_time = F.col("moment").between(instant(datetime.min), instant(datetime.max))
-    is_amount = is_decimal_text(F.col("price")) | (_kind_of("price") == "number")
-    has_price = F.col("price").isNull() | (is_finite(F.col("amount")) & is_amount)
-    return (
-        F.when(F.col("members").isNull(), why_no_members)
-        .when(reduce(or_, map(_is_absent, REQUIRED_KEYS)), "missing_required")
-        .when(~_is_string("event_type"), "bad_event_type")
-        .when(~has_time.eqNullSafe(True), "bad_timestamp")
-        .when(~has_price.eqNullSafe(True), "bad_price")
-    )
+def has_usable_price() -> Column:
+    """Whether an object's ``price`` is null, a finite number or decimal text."""
+    price = F.col("price")
+    is_amount = is_decimal_text(price) | (kind_of("price") == "number")
+    return (price.isNull() | (is_finite(price.try_cast("double")) & is_amount)).eqNullSafe(True)
 
 
-def _with_members(messages: DataFrame) -> DataFrame:
-    """Add the ``text``, an object's known ``members``, and all ``keys`` if it may hold a null."""
-    text = F.col("text")
-    is_closed = text.endswith("}")
-    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    marked = F.when(is_closed, F.concat(opened, F.lit(',"end":'), _checksum(), F.lit("}")))
-    schema = ddl(dict.fromkeys((*PAYLOAD_FIELDS, "end", "damaged"), "string"))
-    is_whole = F.col("parsed.damaged").isNull() & (F.col("parsed.end") == _checksum())
+def _refusal_reason() -> Column:
     return (
-        messages.withColumn("text", _utf8_text())
-        .withColumn("text", F.when(is_closed, text).otherwise(F.rtrim(text, F.lit(" \t\r\n"))))
-        .withColumn("parsed", F.from_json(marked, schema, _STRICT_JSON))
-        .withColumn("members", F.when(is_whole, F.col("parsed")))
-        .withColumn("keys", F.when(text.contains("null"), F.json_object_keys(text)))
+        F.when(~F.col("is_object"), why_no_object().otherwise("missing_required"))
+        .when(reduce(or_, map(is_absent, REQUIRED_KEYS)), "missing_required")
+        .when(~is_string("event_type"), "bad_event_type")
+        .when(~is_real_time(F.col("moment")), "bad_timestamp")
+        .when(~has_usable_price(), "bad_price")
     )
-
-
-def _utf8_text() -> Column:
-    return F.try_validate_utf8(F.col("payload").cast("string"))
-
-
-def _checksum() -> Column:
-    return F.crc32("payload").cast("string")
-
-
-def _parsed_with_checksum() -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), _utf8_text(), F.lit(","), _checksum(), F.lit("]")))
-
-
-def _if_whole(pair: Column) -> Column:
-    is_whole = F.try_variant_get(pair, "$[1]", "string") == _checksum()
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
-
-
-def _kind_of(key: str) -> Column:
-    document = F.try_parse_json(F.col("payload").cast("string"))
-    return json_kind(F.try_variant_get(document, f"$.{key}", "variant"))
-
-
-def _is_absent(key: str) -> Column:
-    return F.col("members")[key].isNull() & ~F.array_contains("keys", key).eqNullSafe(True)
-
-
-def _text_of(key: str) -> Column:
-    text = F.col("members")[key]
-    return F.when(_is_absent(key), WHEN_ABSENT[key]).otherwise(text) if key in WHEN_ABSENT else text
-
-
-def _is_string(key: str) -> Column:
-    """No other JSON value than a string, true or false is written with a letter first."""
-    is_word = F.col(key).rlike(r"^(?!true\z|false\z)[A-Za-z]")
-    return F.when(is_word, True).otherwise(_kind_of(key).eqNullSafe("string"))

@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstream.schemas import TOPIC_MESSAGES, ddl
 from tillstream.session import scratch_folder
 from tillstream.sources.dataset import stream_files, table_path
-from tillstream.storage.files import Folder
+from tillstream.storage.files import Folder, literal_paths
 
 EVENT_TOPIC = "raw_events"
 PARTITIONS = 3
@@ -50,6 +51,21 @@ class Topic(Protocol):
         """The messages still unread, given a progress report and the number read so far."""
 
 
+class _Tally:
+    """The number of rows in a growing set of files. Each file is counted once."""
+
+    def __init__(self) -> None:
+        self._counted: set[str] = set()
+        self._rows = 0
+
+    def total(self, rows: DataFrame) -> int:
+        if new := set(rows.inputFiles()) - self._counted:
+            paths = literal_paths(map(unquote, new))
+            self._rows += rows.sparkSession.read.schema(rows.schema).parquet(*paths).count()
+            self._counted |= new
+        return self._rows
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages published to a folder get no offsets.
@@ -61,14 +77,17 @@ class FolderTopic:
     path: str
     name: str = EVENT_TOPIC
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     partitions: int = PARTITIONS
+    _tally: _Tally = field(default_factory=_Tally, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, data_dir: str) -> FolderTopic:
         return cls(table_path(data_dir, "topic_messages"))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        messages = stream_files(spark, self.path, _FOLDER_COLUMNS, self.files_per_batch)
+        limits = self.files_per_batch, self.bytes_per_batch
+        messages = stream_files(spark, self.path, _FOLDER_COLUMNS, *limits)
         # Decoding costs far more than a shuffle, so a few small files are dealt out to idle cores.
         size = Folder(spark, self.path).size()
         wanted = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
@@ -91,7 +110,7 @@ class FolderTopic:
         return writer.option("path", self.path)
 
     def backlog(self, spark: SparkSession, progress: Mapping, consumed: int) -> int:
-        return max(self.read(spark).count() - consumed, 0)
+        return max(self._tally.total(self.read(spark)) - consumed, 0)
 
     def in_batches(self, spark: SparkSession, batches: int) -> FolderTopic:
         """The same messages as a topic that a stream reads in about that many batches.
@@ -154,12 +173,15 @@ class KafkaTopic:
         return {f"kafka.{name}": value for name, value in chosen.items()}
 
 
-def topic_at(address: str) -> Topic:
-    """The topic named ``kafka://<servers>[/<topic>]``, or else the folder at that path."""
+def topic_at(address: str, batch_size: int | None = None) -> Topic:
+    """The topic named ``kafka://<servers>[/<topic>]``, or else the folder at that path.
+
+    ``batch_size`` limits a batch, in messages for Kafka and in bytes for a folder.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address, bytes_per_batch=batch_size)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name or EVENT_TOPIC)
+    return KafkaTopic(servers, name or EVENT_TOPIC, batch_size or KafkaTopic.messages_per_batch)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -3,9 +3,22 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def files_below(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """``path`` and ``length`` of the data files at any depth. Spark lists them; none is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(literal_paths(folders)).select("path", "length")
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths, written so that Spark's readers see no wildcards in them."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 class Folder:
@@ -67,9 +80,12 @@ class Folder:
         self._made.remove(draft)
         self._made.add(name)
 
+    def made(self, name: str) -> bool:
+        """Whether this object made ``name`` or the folder that it lies in."""
+        return name in self._made or posixpath.dirname(name) in self._made
+
     def discard_own(self, name: str) -> None:
-        """Delete ``name`` if this object made it or the folder that it lies in."""
-        if name in self._made or posixpath.dirname(name) in self._made:
+        if self.made(name):
             self._fs.delete(self._child(name), True)
             self._made.discard(name)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterator
 from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby
@@ -12,14 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.storage.layout import Layout
-from tillstream.storage.table import SMALL_PART_BYTES, Batch, Table, sharing_partitions
+from tillstream.storage.table import Batch, Part, Table, sharing_partitions
+
+# A partition is rewritten once its changes take this share of its size. So at any size of table,
+# a changed byte costs at most ten rewritten ones.
+CHANGES_WORTH_A_REWRITE = 0.1
 
 
 class KeyedTable:
     """Appends each batch's changed rows; readers take every key's newest row.
 
-    A change therefore costs as much as its own rows, however large the table is. ``compact``
-    settles the changes. The layout's order is the key, and its split must follow from the key.
+    A change therefore costs as much as its own rows, however large the table is. Each partition's
+    oldest part is its *base*, and the others are changes to it. The layout's order is the key,
+    which is never null, and its split must follow from the key.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -29,21 +34,25 @@ class KeyedTable:
         stored = {**layout.columns, "_version": "bigint", "_deleted": "boolean"}
         self.table = Table(spark, path, replace(layout, columns=stored))
 
-    def read(
-        self,
-        partitions: Collection[str] | None = None,
-        choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The current rows, of the keys that ``choose_keys`` lets through.
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of those partitions, or of all.
 
-        Only those keys' rows in partitions with unsettled changes are shuffled.
+        Only the changes are reduced by key. Spark broadcasts their keys to the bases while their
+        files are small, and partitions without changes are not joined at all.
         """
+
+        def rows_of(parts: Collection[Part]) -> DataFrame:
+            return self.table.read(parts).select(*self.table.layout.columns)
+
         parts = self.table.parts(partitions)
-        unsettled = sharing_partitions(parts)
-        rows = self._present(choose_keys(self.table.read(sorted(set(parts) - set(unsettled)))))
-        if unsettled:
-            rows = rows.unionByName(self._newest(choose_keys(self.table.read(unsettled))))
-        return rows
+        changed = list(_bases_and_changes(parts))
+        rows = rows_of(sorted(set(parts).difference(sharing_partitions(parts))))
+        if changed:
+            bases, changes = ([part for parts in side for part in parts] for side in zip(*changed))
+            keys = self.table.read(changes).select(self.key)
+            unchanged = rows_of(bases).join(keys, self.key, "left_anti")
+            rows = rows.unionByName(unchanged).unionByName(self._newest(rows_of(changes)))
+        return rows.where(~F.col("_deleted")).select(self.columns)
 
     def upsert(
         self, changes: DataFrame, batch: Batch | None = None, deleted: Column | None = None
@@ -63,27 +72,30 @@ class KeyedTable:
         self.upsert(changes.select(*self.key, "_new", "_new.*"), batch, F.col("_new").isNull())
 
     def compact(self) -> None:
-        """Leave one stored row per key.
-
-        That takes a rewrite of the whole partition, so a large one waits until its changes amount
-        to a tenth of it.
-        """
-        due = []
-        for _, group in groupby(sharing_partitions(self.table.parts()), attrgetter("partition")):
-            parts = list(group)
-            *changes, largest = sorted(map(self.table.size_of, parts))
-            if largest < SMALL_PART_BYTES or sum(changes) * 10 >= largest:
-                due += parts
-        if due:
-            settled = {"_version": F.lit(0), "_deleted": F.lit(False)}
-            self.table.replace(due, self._newest(self.table.read(due)).withColumns(settled))
+        """Merge each partition's changes: into its base if that is worth it, else with each other."""
+        parts = sharing_partitions(self.table.parts())
+        sizes = self.table.sizes(parts)
+        with_base, without_base = [], []
+        for base, changes in _bases_and_changes(parts):
+            settled, changed = (sum(sizes[part].bytes for part in side) for side in (base, changes))
+            if changed >= CHANGES_WORTH_A_REWRITE * settled:
+                with_base += base + changes
+            elif len(changes) > 1:
+                without_base += changes
+        self.table.rewrite(with_base, lambda rows: self._newest(rows).where(~F.col("_deleted")))
+        self.table.rewrite(without_base, self._newest)
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
         self.table.purge(grace)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._values, "_deleted"), "_version").alias("_row")
-        return self._present(rows.groupBy(self.key).agg(newest).select(*self.key, "_row.*"))
+        newest = F.max_by(F.struct(*self._values, "_version", "_deleted"), "_version")
+        return rows.groupBy(self.key).agg(newest.alias("_row")).select(*self.key, "_row.*")
 
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(self.columns)
+
+def _bases_and_changes(parts: Collection[Part]) -> Iterator[tuple[list[Part], list[Part]]]:
+    """For each partition with several parts. One whose parts are equally old has no base."""
+    for _, group in groupby(sharing_partitions(parts), attrgetter("partition")):
+        by_age = sorted(group, key=attrgetter("version"))
+        bases = int(by_age[0].version < by_age[1].version)
+        yield by_age[:bases], by_age[bases:]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,79 +16,105 @@ from tillstream.functions.clock import utc_day
 from tillstream.schemas import Columns
 from tillstream.session import unless_chosen
 
-# Bounds on the shuffled bytes that one task writes.
-_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 * 2**20, 64 * 2**20
+# They are the same for every write, so writes that run side by side cannot disturb each other.
+_WRITE_SETTINGS = {
+    # Late rows touch many days with a few rows each. That costs per file and not per byte, so even
+    # a tiny write is not gathered into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # What one task has read cannot be split later, so large files must not be packed together.
+    "spark.sql.files.openCostInBytes": "128k",
+}
 
 
 @dataclass(frozen=True)
 class Split:
-    """A date column, derived from each row, by which a table is partitioned.
+    """A column, derived from each row, by which a table is partitioned.
 
-    ``start_of`` gives its value for the rows of a calendar day.
+    A split by date also knows each row's ``day``, and the ``start_of`` a day's partition.
     """
 
     name: str
     value: Callable[[], Column]
+    kind: str = "date"
+    day: Callable[[], Column] | None = None
     start_of: Callable[[date], date] = lambda day: day
 
 
 def by_day(name: str, moment: str) -> Split:
-    return Split(name, lambda: utc_day(moment))
+    return Split(name, lambda: utc_day(moment), day=lambda: F.col(name))
 
 
 def by_month(name: str, day: str) -> Split:
-    return Split(name, lambda: F.trunc(day, "month"), lambda any_day: any_day.replace(day=1))
+    return Split(
+        name,
+        lambda: F.trunc(day, "month"),
+        day=lambda: F.col(day),
+        start_of=lambda any_day: any_day.replace(day=1),
+    )
+
+
+def by_hash(name: str, keys: Sequence[str], buckets: int) -> Split:
+    return Split(name, lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)), "bigint")
 
 
 @dataclass(frozen=True)
 class Layout:
+    """Writers may leave out the ``optional`` columns."""
+
     columns: Columns
     order: Sequence[str]
     split: Split | None = None
+    optional: Sequence[str] = ()
 
     @property
     def stored_columns(self) -> Columns:
-        return {**self.columns, self.split.name: "date"} if self.split else self.columns
+        return {**self.columns, self.split.name: self.split.kind} if self.split else self.columns
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder.
+        """Write rows of unknown size to a new folder.
 
         Rebalancing gathers a small partition into one file and spreads a large one over many
         tasks, so a day that holds most of the rows is written in parallel too.
         """
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
-        partition = []
-        if self.split:
-            partition = [self.split.name]
-            rows = rows.withColumn(self.split.name, self.split.value())
-        balanced = rows.hint("rebalance", *(partition or self.order))
-        ordered = balanced.sortWithinPartitions(*partition, *self.order)
-        with unless_chosen(rows.sparkSession, _write_settings(rows)):
-            ordered.write.partitionBy(*partition).parquet(path)
+        balanced = self._stored(rows).hint("rebalance", *(self._partition or self.order))
+        with unless_chosen(rows.sparkSession, _WRITE_SETTINGS):
+            self._save(balanced, path)
+
+    def write_files(
+        self, rows: DataFrame, path: str, sizes: Mapping[str, int], file_bytes: int
+    ) -> None:
+        """Write each partition, of about ``sizes`` bytes, as even files of up to ``file_bytes``."""
+        files = [max(math.ceil(size / file_bytes), 1) for size in sizes.values()]
+        plan = json.dumps(dict(zip(sizes, zip(accumulate(files), files))))
+        name = F.col(self.split.name).cast("string") if self.split else F.lit("")
+        share = F.from_json(F.lit(plan), "map<string, array<int>>")[name]
+        task = share[0] + F.pmod(F.hash(*self.order, F.spark_partition_id()), share[1])
+        # Task numbers wrap around, so that many small partitions do not take a task each.
+        full_tasks = math.ceil(sum(sizes.values()) / file_bytes)
+        tasks = max(full_tasks, min(sum(files), rows.sparkSession.sparkContext.defaultParallelism))
+        dealt = self._stored(rows).withColumn("_task", task).repartitionById(tasks, "_task")
+        self._save(dealt.drop("_task"), path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        return distinct_days(rows, self.split.value())
+        return partition_names(rows, self.split.value())
 
+    @property
+    def _partition(self) -> list[str]:
+        return [self.split.name] if self.split else []
 
-def distinct_days(rows: DataFrame, day: Column) -> list[str]:
-    """The dates that occur, as partition names. The calendar bounds their number."""
-    days = rows.select(day.alias("day")).distinct().select(F.col("day").cast("string"))
-    return sorted(row.day for row in days.collect())
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None) for name in self.optional if name not in rows.columns}
+        typed = (F.col(name).cast(kind) for name, kind in self.columns.items())
+        rows = rows.withColumns(absent).select(*typed)
+        return rows.withColumn(self.split.name, self.split.value()) if self.split else rows
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.sortWithinPartitions(*self._partition, *self.order)
+        ordered.write.partitionBy(*self._partition).parquet(path)
 
-def _write_settings(rows: DataFrame) -> dict[str, str]:
-    """Task sizes that keep all cores busy, also when the write is too small to need splitting.
 
-    Late rows touch many days with a few rows each. That costs per file and not per byte, so even a
-    tiny write is not gathered into one task.
-    """
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    per_core = estimate // rows.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-    return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-        # What one task has read cannot be split later, so large files must not be packed together.
-        "spark.sql.files.openCostInBytes": "128k",
-    }
+def partition_names(rows: DataFrame, value: Column) -> list[str]:
+    """The values of a split that occur. The calendar, or a bucket count, bounds their number."""
+    names = rows.select(value.alias("name")).distinct().select(F.col("name").cast("string"))
+    return sorted(row.name for row in names.collect())

@@ -6,7 +6,7 @@ no more than a punctual one and nothing is ever recounted. Merging in storage on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -75,9 +75,9 @@ class SummaryTable:
         self.summary = summary
         self.table = Table(spark, path, summary.layout)
 
-    def read(self) -> DataFrame:
-        """One finished row per key, whether or not storage has been merged."""
-        return self.summary.finish(self.summary.merge(self.table.read()))
+    def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """One finished row per key of those days, whether or not storage has been merged."""
+        return self.summary.finish(self.summary.merge(self.table.read_days(first_day, last_day)))
 
     def add(self, source: DataFrame, batch: Batch | None = None) -> None:
         """Append the share of new source rows."""
@@ -88,13 +88,13 @@ class SummaryTable:
         self.table.overwrite(self.summary.increments(source))
         return self.summary.finish(self.table.read())
 
-    def recount(self, events: DataFrame, first_day: date, last_day: date) -> None:
+    def recount(self, events: DataFrame, days: Collection[date]) -> None:
         """Replace the rows of those days by the aggregate of their ``events``."""
         summary = self.summary
-        parts = self.table.parts_between(first_day, last_day)
-        other_days = self.table.read(parts).where(~summary.day().between(first_day, last_day))
-        recounted = summary.increments(events.where(on_days(first_day, last_day)))
-        self.table.replace(parts, summary.merge(other_days).unionByName(recounted))
+        parts = self.table.parts({summary.layout.split.start_of(day).isoformat() for day in days})
+        other_days = self.table.read(parts).where(~summary.day().isin(*days))
+        chosen = events.where(on_days(min(days), max(days)) & utc_day().isin(*days))
+        self.table.replace(parts, summary.merge(other_days).unionByName(summary.increments(chosen)))
 
     def upsert(self, increments: DataFrame, batch: Batch | None = None) -> None:
         """Add ``increments`` in place: only the partitions that they touch are rewritten."""
@@ -102,17 +102,14 @@ class SummaryTable:
         stored = self.table.read(parts).select(increments.columns)
         self.table.replace(parts, self.summary.merge(stored.unionByName(increments)), batch)
 
-    def compact(self) -> None:
-        """Merge the small parts that batches have left."""
-        self.table.compact(self.summary.merge)
-
-    def merge_all(self, drop_zero_rows: bool = False) -> None:
-        """Merge every partition, also one that a bulk load filled with unmerged rows."""
-        parts = self.table.parts()
-        merged = self.summary.merge(self.table.read(parts))
-        if drop_zero_rows:
-            merged = self.summary.without_zero_rows(merged)
-        self.table.replace(parts, merged)
+    def compact(self, drop_zero_rows: bool = False) -> None:
+        """Leave one stored row per key. Partitions that have gained nothing are not touched."""
+
+        def fold(rows: DataFrame) -> DataFrame:
+            merged = self.summary.merge(rows)
+            return self.summary.without_zero_rows(merged) if drop_zero_rows else merged
+
+        self.table.rewrite(self.table.uncompacted_parts(), fold)
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
         self.table.purge(grace)

@@ -4,7 +4,7 @@ Spark's overwrite deletes a partition before it moves the new files in, and its
 a retry from new data. So every write is an ordinary Parquet write to a new folder, and a small
 manifest says which folders make up the table::
 
-    data/write=<id>/<partition column>=<date>/*.parquet
+    data/write=<id>/<partition column>=<value>/*.parquet
     _manifests/<version>.json
 
 One process writes to a table at a time; its threads can share a ``Table``.
@@ -18,19 +18,21 @@ import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date, timedelta
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import ddl
-from tillstream.storage.files import Folder
+from tillstream.storage.files import Folder, files_below
 from tillstream.storage.layout import Layout
 
 MANIFESTS_KEPT = 10
-# Compaction leaves larger parts alone, so a few late rows never cause a full day to be rewritten.
-SMALL_PART_BYTES = 256 * 2**20
+# Compaction writes files of up to this size, and takes those below half of it to be small.
+FILE_BYTES = 256 * 2**20
+
+# The letter also keeps Spark from reading an id such as 12e345 as a huge number.
+_WRITTEN, _COMPACTED = "data/write=w", "data/write=c"
 
 
 class Batch(NamedTuple):
@@ -41,10 +43,23 @@ class Batch(NamedTuple):
 
 
 class Part(NamedTuple):
-    """The folder that one write made for one partition: an ISO date, or '' without a split."""
+    """The folder that one write made for one partition, which is '' without a split.
+
+    ``version`` is that of the table when the newest of its rows were added.
+    """
 
     partition: str
     write: str
+    version: int = 0
+
+    @property
+    def is_compacted(self) -> bool:
+        return self.write.startswith(_COMPACTED)
+
+
+class Size(NamedTuple):
+    files: int = 0
+    bytes: int = 0
 
 
 class Manifest(NamedTuple):
@@ -63,18 +78,26 @@ class Table:
         self.path = self._folder.path
         self._lock = threading.RLock()
         self._replaced_at: dict[Part, float] = {}
+        # Neither a manifest nor a part ever changes, so each is looked at once.
+        self._manifest = Manifest(0, frozenset(), {})
+        self._sizes: dict[Part, Size] = {}
 
     def manifest(self) -> Manifest:
         """What the table consists of now; version 0 if it does not exist."""
         with self._lock:
             newest = self._folder.last_match("_manifests/*.json")
-            if newest is None:
-                return Manifest(0, frozenset(), {})
-            saved = json.loads(self._folder.read(f"_manifests/{newest}"))
-        return Manifest(**saved | {"parts": frozenset(map(Part._make, saved["parts"]))})
+            if newest and f"_manifests/{newest}" != _manifest_name(self._manifest.version):
+                saved = json.loads(self._folder.read(f"_manifests/{newest}"))
+                parts = frozenset(Part(*part) for part in saved["parts"])
+                self._manifest = Manifest(**saved | {"parts": parts})
+            return self._manifest
+
+    def last_batch(self, writer: str) -> Batch:
+        """The writer's newest batch in the table; number -1 if there is none."""
+        return Batch(writer, self.manifest().last_batches.get(writer, -1))
 
     def holds(self, batch: Batch | None) -> bool:
-        return bool(batch) and batch.number <= self.manifest().last_batches.get(batch.writer, -1)
+        return bool(batch) and batch <= self.last_batch(batch.writer)
 
     def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
         """The current parts of those partitions, or of all."""
@@ -86,8 +109,14 @@ class Table:
         first, last = self.layout.split.start_of(first_day).isoformat(), last_day.isoformat()
         return [part for part in self.parts() if first <= part.partition <= last]
 
-    def size_of(self, part: Part) -> int:
-        return self._folder.size(self._name_of(part))
+    def sizes(self, parts: Collection[Part]) -> dict[Part, Size]:
+        """The files and bytes of each part, from one listing by Spark."""
+        unknown = {self._path_of(part): part for part in parts if part not in self._sizes}
+        if unknown:
+            folder = F.regexp_replace("path", "/[^/]*$", "")
+            totals = files_below(self.spark, unknown).groupBy(folder).agg(F.count("*"), F.sum("length"))
+            self._sizes |= {unknown[path]: Size(*size) for path, *size in totals.collect()}
+        return {part: self._sizes.get(part, Size()) for part in parts}
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows of those parts, or of the whole table as it is now, with the split column."""
@@ -97,8 +126,14 @@ class Table:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
-        folders = [f"{self.path}/{self._name_of(part)}" for part in parts]
-        return reader.parquet(*folders).select(*columns)
+        return reader.parquet(*map(self._path_of, parts)).select(*columns)
+
+    def read_days(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The rows of those UTC days, both included. No other day or month is listed or opened."""
+        if (first_day, last_day) == (date.min, date.max):
+            return self.read()
+        rows = self.read(self.parts_between(first_day, last_day))
+        return rows.where(self.layout.split.day().between(first_day, last_day))
 
     def create(self) -> None:
         """Start an empty table unless there already is one."""
@@ -112,8 +147,7 @@ class Table:
     def replace(self, parts: Collection[Part], rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap ``parts`` for ``rows`` in one step. Whatever was appended meanwhile stays."""
         if not self.holds(batch):
-            # The letter keeps Spark from reading an id such as 12e345 as a huge number.
-            write = self._folder.new_name("data/write=w")
+            write = self._folder.new_name(_WRITTEN)
             self.layout.write(rows, f"{self.path}/{write}")
             self._commit(parts, self._parts_of(write), batch)
 
@@ -125,16 +159,36 @@ class Table:
         if parts:
             self._commit(parts, [], None)
 
-    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the small parts of each partition that has several as one, through ``fold``."""
-        size_of_write = cache(self._folder.size)
+    def compact(self) -> None:
+        """Merge the small files of each partition that has several, whatever its size.
+
+        Large files stay as they are, so a few late rows never cause a full day to be rewritten.
+        """
+        sizes = self.sizes(self.uncompacted_parts())
         small = [
             part
-            for part in sharing_partitions(self.parts())
-            if size_of_write(part.write) < SMALL_PART_BYTES or self.size_of(part) < SMALL_PART_BYTES
+            for part, size in sizes.items()
+            if 2 * size.bytes < FILE_BYTES * (1 if part.is_compacted else size.files)
         ]
-        if parts := sharing_partitions(small):
-            self.replace(parts, fold(self.read(parts)))
+        scattered = (part for part in small if sizes[part].files > 1 and not part.is_compacted)
+        self.rewrite({*sharing_partitions(small), *scattered})
+
+    def uncompacted_parts(self) -> list[Part]:
+        """All parts of the partitions that hold rows which compaction has not written."""
+        return self.parts({part.partition for part in self.parts() if not part.is_compacted})
+
+    def rewrite(
+        self, parts: Collection[Part], fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Swap ``parts`` for what ``fold`` makes of their rows, in few and large files."""
+        if not parts:
+            return
+        sizes: Counter[str] = Counter()
+        for part, size in sorted(self.sizes(parts).items()):
+            sizes[part.partition] += size.bytes
+        write = self._folder.new_name(_COMPACTED)
+        self.layout.write_files(fold(self.read(parts)), f"{self.path}/{write}", sizes, FILE_BYTES)
+        self._commit(parts, self._parts_of(write), None, max(part.version for part in parts))
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
         """Delete the parts that this object wrote and that left the table ``grace`` ago.
@@ -147,32 +201,40 @@ class Table:
             gone = [part for part, moment in self._replaced_at.items() if moment <= due]
             for part in gone:
                 del self._replaced_at[part]
+                self._sizes.pop(part, None)
             in_use = {part.write for part in (*self.parts(), *self._replaced_at)}
-            for part in gone:
-                is_last = part.write not in in_use
-                self._folder.discard_own(part.write if is_last else self._name_of(part))
-
-    def leftovers(self) -> list[str]:
-        """Old manifests, and data folders outside the table, also those of running writes."""
-        writes = [f"data/{name}" for name in self._folder.names("data")]
-        unused = {part for write in writes for part in self._parts_of(write)} - set(self.parts())
-        manifests = sorted(f"_manifests/{name}" for name in self._folder.names("_manifests"))
-        names = [*manifests[:-MANIFESTS_KEPT], *sorted(map(self._name_of, unused))]
-        return [f"{self.path}/{name}" for name in names]
-
-    def _commit(self, old: Collection[Part], new: Iterable[Part], batch: Batch | None) -> None:
+        for name in {self._name_of(p) if p.write in in_use else p.write for p in gone}:
+            self._folder.discard_own(name)
+
+    def leftovers(self) -> dict[str, int]:
+        """The paths that the table no longer uses and that ``purge`` may not delete, with bytes."""
         with self._lock:
-            version, parts, last_batches = self.manifest()
+            live = {self._name_of(part) for part in self.parts()}
+            writes = [f"data/{name}" for name in self._folder.names("data")]
+            manifests = sorted(f"_manifests/{name}" for name in self._folder.names("_manifests"))
+        foreign = [p for write in writes if not self._folder.made(write) for p in self._parts_of(write)]
+        unused = self.sizes(sorted(part for part in foreign if self._name_of(part) not in live))
+        old = [name for name in manifests[:-MANIFESTS_KEPT] if not self._folder.made(name)]
+        return {f"{self.path}/{name}": self._folder.size(name) for name in old} | {
+            self._path_of(part): size.bytes for part, size in unused.items()
+        }
+
+    def _commit(
+        self, old: Collection[Part], new: Iterable[Part], batch: Batch | None, age: int | None = None
+    ) -> None:
+        """Publish the next version. New parts count as added in it, or else in version ``age``."""
+        with self._lock:
+            previous, parts, last_batches = self.manifest()
             if not parts.issuperset(old):
                 raise RuntimeError(f"{self.path}: these rows have been replaced in the meantime")
-            saved = {
-                "version": version + 1,
-                "parts": sorted(parts.difference(old).union(new)),
-                "last_batches": {**last_batches, **dict([batch] if batch else [])},
-            }
-            self._folder.publish(_manifest_name(version + 1), json.dumps(saved))
-            self._folder.discard_own(_manifest_name(version + 1 - MANIFESTS_KEPT))
+            version = previous + 1
+            added = (part._replace(version=version if age is None else age) for part in new)
+            batches = {**last_batches, **dict([batch] if batch else [])}
+            manifest = Manifest(version, parts.difference(old).union(added), batches)
+            self._folder.publish(_manifest_name(version), json.dumps(manifest._asdict(), default=sorted))
+            self._manifest = manifest
             self._replaced_at |= dict.fromkeys(old, time.monotonic())
+            self._folder.discard_own(_manifest_name(version - MANIFESTS_KEPT))
 
     def _parts_of(self, write: str) -> list[Part]:
         if not self.layout.split:
@@ -184,6 +246,9 @@ class Table:
         split = self.layout.split
         return f"{part.write}/{split.name}={part.partition}" if split else part.write
 
+    def _path_of(self, part: Part) -> str:
+        return f"{self.path}/{self._name_of(part)}"
+
 
 def sharing_partitions(parts: Collection[Part]) -> list[Part]:
     """Those of ``parts`` that are not alone in their partition."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.marts import BRAND_STATS, CATEGORY_STATS, CONVERSION_FUNNEL, DAILY_EVENTS, MARTS
-from tillstream.operators.totals import side_by_side
-from tillstream.schemas import FUNNEL_MEASURES, RAW_EVENTS
+from tillstream.plans.reports.stored import daily_totals
+from tillstream.schemas import RAW_EVENTS
 from tillstream.session import run_together
 from tillstream.sources.json_lines import with_text_times
 from tillstream.sources.payloads import accepted, decode, refused, stage_counts
@@ -100,28 +100,6 @@ def drain(topic: Topic, warehouse: Warehouse, name: str, sink: Sink) -> None:
     finish(start_ingest(messages, [[sink]], warehouse.progress_folder(name), UNTIL_DRAINED))
 
 
-def daily_totals(warehouse: Warehouse) -> DataFrame:
-    """Per day, what the raw table and each mart hold. The totals show whether they agree."""
-
-    def stored(mart: Summary) -> DataFrame:
-        return warehouse.mart(mart).table.read()
-
-    def sales(mart: Summary, prefix: str) -> DataFrame:
-        purchases = F.col("purchases").alias(f"{prefix}_purchases")
-        revenue = F.col("total_revenue").alias(f"{prefix}_revenue")
-        return stored(mart).select("event_date", purchases, revenue)
-
-    funnel_events = sum(map(F.col, FUNNEL_MEASURES)).alias("funnel_events")
-    return side_by_side(
-        "event_date",
-        warehouse.raw.read().select("event_date", F.lit(1).alias("raw_rows")),
-        stored(DAILY_EVENTS).select("event_date", F.col("event_count").alias("summary_events")),
-        sales(CATEGORY_STATS, "category"),
-        sales(BRAND_STATS, "brand"),
-        stored(CONVERSION_FUNNEL).select("event_date", funnel_events),
-    )
-
-
 def topic_to_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, echo: int = 0
 ) -> DataFrame:

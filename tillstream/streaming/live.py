@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.defaults import READER_GRACE
@@ -28,8 +29,10 @@ class LiveTable:
     stores: tuple[KeyedTable | Table, ...]
 
     def result(self) -> DataFrame:
-        """The rows once the stream has ended. Storage is compacted now and then until it does."""
+        """The rows once the stream has ended. Storage is compacted now and then, and at the end."""
         finish(self.query, self.compact)
+        # No later run may delete this one's files, so they cannot be left for readers now.
+        self.compact(timedelta(0))
         return self.read()
 
     def compact(self, grace: timedelta = READER_GRACE) -> None:
@@ -72,8 +75,19 @@ def upserting(
     return LiveTable(query, keyed.read, (keyed,))
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on once, for a stream in update mode.
+
+    An aggregate combines copies before its shuffle. The clock stands still within a batch, so a
+    row is new exactly if it has been seen at one time only.
+    """
+    seen = stream.withColumn("_seen", F.current_timestamp())
+    is_new = F.min("_seen") == F.max("_seen")
+    return seen.groupBy(stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 def without_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each ``key`` on once, where rows that share it are equal.
+    """Pass each ``key`` on once, ahead of a join of streams, where Spark allows no aggregate.
 
     Spark's streaming de-duplication has no step before its shuffle, so a row that was sent
     millions of times would arrive in one task that often. Each Arrow batch is thinned out first.

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import days_touched, shifted
 from tillstream.functions.labels import LABEL_SET_TYPE, series_name
 from tillstream.operators.lookup import lookup_join
-from tillstream.operators.sequences import runs
+from tillstream.operators.sequences import runs, sessionize
 from tillstream.plans.monitoring.series import LAG, LOOKBACK, points, usable_samples
-from tillstream.session import cached
+from tillstream.session import materialize
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.layout import Layout, by_day, distinct_days
+from tillstream.storage.layout import Layout, by_day, partition_names
 from tillstream.storage.table import Batch, Table
 from tillstream.streaming.live import LiveTable, paths_for
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, start_stream
+from tillstream.streaming.spans import Filing
 
+_FILING = Filing("label_set", buckets=1)
 LAG_SAMPLES = Layout(
     {"label_set": LABEL_SET_TYPE, "ts": "timestamp", "value": "double"},
     order=("ts",),
@@ -34,7 +36,8 @@ EPISODES = Layout(
         "samples": "bigint",
         "peak_lag": "double",
     },
-    order=("label_set", "started_at"),
+    order=("label_set", "started_at", "ended_at"),
+    split=_FILING.split(),
 )
 
 
@@ -64,28 +67,24 @@ def track_lag_alerts(
     """Keep the episodes up to date.
 
     A late sample can split an episode as well as extend one, so the samples are stored too. Each
-    batch works out anew just the stretch of each series that its samples can have changed.
+    batch works out anew one stretch per cluster of its samples: the cluster and the episodes that
+    it touches. Only the days of those stretches are opened.
     """
     spark = samples.sparkSession
     paths = paths_for(spark, root, "lag_episodes")
     history = Table(spark, f"{paths.table}_samples", LAG_SAMPLES)
     episodes = KeyedTable(spark, paths.table, EPISODES)
 
+    def joined_up(spans: DataFrame) -> DataFrame:
+        named = spans.toDF(*episodes.key)
+        return sessionize(named, ["label_set"], rule.max_gap, {}).select(episodes.key)
+
     def revise(new: DataFrame, batch: Batch) -> None:
         history.append(points(new), batch)
-        arrived = _extent(new.select("label_set", "ts", "ts"))
-        old = (
-            episodes.read()
-            .join(arrived, "label_set")
-            .where(shifted("ended_at", rule.max_gap) >= F.col("since"))
-            .where(shifted("started_at", -rule.max_gap) <= F.col("until"))
-        )
-        spans = arrived.union(old.select("label_set", "started_at", "ended_at"))
-        with cached(_extent(spans)) as stretches:
-            days = distinct_days(stretches, F.explode(days_touched("since", "until")))
-            stored = lookup_join(history.read(history.parts(days)), stretches, ["label_set"])
-            affected = stored.where("ts BETWEEN since AND until")
-            episodes.swap(old, high_lag_runs(affected, rule), batch)
+        clusters = materialize(joined_up(new.select("label_set", "ts", "ts")))
+        old = materialize(_FILING.around(clusters, episodes, rule.max_gap))
+        stretches = joined_up(clusters.union(old.select(episodes.key)))
+        episodes.swap(old, high_lag_runs(_samples_within(stretches, history), rule), batch)
 
     def alerts() -> DataFrame:
         lasting = episodes.read().where(F.col("ended_at") >= shifted("started_at", rule.duration))
@@ -95,10 +94,15 @@ def track_lag_alerts(
     return LiveTable(query, alerts, (history, episodes))
 
 
-def _extent(spans: DataFrame) -> DataFrame:
-    """From rows of a label set, a start and an end: each series' earliest start and latest end."""
-    by_series = spans.toDF("label_set", "since", "until").groupBy("label_set")
-    return by_series.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+def _samples_within(stretches: DataFrame, history: Table) -> DataFrame:
+    daily = materialize(
+        stretches.withColumn("sample_date", F.explode(days_touched("started_at", "ended_at")))
+        .groupBy("label_set", "sample_date")
+        .agg(F.collect_list(F.array("started_at", "ended_at")).alias("periods"))
+    )
+    stored = history.read(history.parts(set(partition_names(daily, F.col("sample_date")))))
+    within = F.exists("periods", lambda period: F.col("ts").between(period[0], period[1]))
+    return lookup_join(stored, daily, ["label_set", "sample_date"]).where(within)
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.defaults import KEY_BUCKETS
 from tillstream.functions.clock import micros, micros_between, seconds_between, slot
 from tillstream.functions.events import (
     ADD_TO_CART,
@@ -16,7 +17,7 @@ from tillstream.functions.events import (
     is_type,
 )
 from tillstream.sources.dataset import stream_table
-from tillstream.storage.layout import Layout, by_day
+from tillstream.storage.layout import Layout, by_day, by_hash
 from tillstream.storage.table import Table
 from tillstream.streaming.live import (
     LiveTable,
@@ -30,6 +31,7 @@ from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, start_s
 OPEN_CARTS = Layout(
     {"user_id": "string", "product_id": "string", "added_at": "timestamp", "price": "double"},
     order=("user_id", "product_id"),
+    split=by_hash("bucket", ["user_id", "product_id"], KEY_BUCKETS),
 )
 _MATCH_COLUMNS = {
     "cart_event_id": "string",
@@ -71,11 +73,14 @@ def track_cart_matches(
     root: str | None,
     pace: Pace = CONTINUOUS,
     within: timedelta = timedelta(hours=1),
+    lanes: int = 16,
 ) -> LiveTable:
     """Append each pair of an addition and a checkout of that product at most ``within`` later.
 
     The join key includes a slot of time, so a checkout meets only the additions of its own slot
-    and the one before, however long the user's history is.
+    and the one before, however long the user's history is. Additions are also dealt out to
+    ``lanes``, and the rarer checkouts copied to each, so one user's pairs are made in many tasks.
+    A stream must keep its number of lanes.
     """
 
     def side(event_type: str, event_id: str, moment: str) -> DataFrame:
@@ -87,9 +92,11 @@ def track_cart_matches(
     checkouts = side(CHECKOUT, "checkout_event_id", "bought_at")
     bought_in = slot("bought_at", within)
     looking_back = checkouts.withColumn("slot", F.explode(F.array(bought_in, bought_in - 1)))
+    in_all_lanes = looking_back.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    lane = F.pmod(F.hash("cart_event_id"), F.lit(lanes))
     matches = (
-        additions.withColumn("slot", slot("added_at", within))
-        .join(looking_back, ["user_id", "product_id", "slot"])
+        additions.withColumns({"slot": slot("added_at", within), "lane": lane})
+        .join(in_all_lanes, ["user_id", "product_id", "slot", "lane"])
         .where(micros_between("added_at", "bought_at").between(0, micros(within)))
         .withColumn("seconds", seconds_between("added_at", "bought_at"))
     )

@@ -10,10 +10,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.defaults import KEY_BUCKETS
 from tillstream.sources.dataset import stream_table
 from tillstream.sources.payloads import accepted, decode
 from tillstream.sources.topic import FolderTopic
-from tillstream.storage.layout import Layout, by_day
+from tillstream.storage.layout import Layout, by_day, by_hash
 from tillstream.streaming.live import LiveTable, paths_for, upserting
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace
 
@@ -27,6 +28,7 @@ UNIQUE_EVENTS = Layout(
         "copies": "bigint",
     },
     order=("event_id",),
+    split=by_hash("bucket", ["event_id"], KEY_BUCKETS),
 )
 TRAFFIC_WINDOWS = Layout(
     {

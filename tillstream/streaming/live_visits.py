@@ -2,57 +2,50 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.defaults import VISIT_GAP
-from tillstream.functions.clock import DAY, days_touched, shifted, utc_day
+from tillstream.defaults import KEY_BUCKETS, VISIT_GAP
 from tillstream.functions.events import CHECKOUT, is_identified, is_type
 from tillstream.operators.sequences import sessionize
-from tillstream.session import cached, materialize
+from tillstream.session import materialize
 from tillstream.sources.dataset import stream_table
 from tillstream.storage.keyed import KeyedTable
-from tillstream.storage.layout import Layout, Split, distinct_days
+from tillstream.storage.layout import Layout
 from tillstream.storage.table import Batch
-from tillstream.streaming.live import LiveTable, once_per_batch, paths_for, without_repeats
+from tillstream.streaming.live import LiveTable, first_arrivals, once_per_batch, paths_for
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, start_stream
-
-# The few visits that outlast a day are stored under this date. All others that an action can
-# touch then started within a day of it.
-LONG_VISITS = date.max
-
-
-def _filed_under() -> Column:
-    is_long = F.col("ended_at") > shifted("started_at", DAY)
-    return F.when(is_long, LONG_VISITS).otherwise(utc_day("started_at"))
-
-
-VISITS = Layout(
-    {
-        "user_id": "string",
-        "started_at": "timestamp",
-        "ended_at": "timestamp",
-        "events": "bigint",
-        "purchases": "bigint",
-    },
-    order=("user_id", "started_at", "ended_at"),
-    split=Split("start_date", _filed_under),
-)
+from tillstream.streaming.spans import Filing
+
+VISITS = {
+    "user_id": "string",
+    "started_at": "timestamp",
+    "ended_at": "timestamp",
+    "events": "bigint",
+    "purchases": "bigint",
+}
 _MEASURES = {"events": F.sum, "purchases": F.sum}
 
 
 def track_visits(
-    actions: DataFrame, root: str | None, pace: Pace = CONTINUOUS, gap: timedelta = VISIT_GAP
+    actions: DataFrame,
+    root: str | None,
+    pace: Pace = CONTINUOUS,
+    gap: timedelta = VISIT_GAP,
+    buckets: int = KEY_BUCKETS,
 ) -> LiveTable:
     """Keep users' visits up to date. Repeats of an event id count once.
 
     A visit is a span with sums, so new actions are merged with the stored visits around them and
-    earlier actions are never read again.
+    earlier actions are never read again. Visits are filed by day and in ``buckets`` by user, and a
+    batch opens only the buckets of its own users on the days around their actions.
     """
     paths = paths_for(actions.sparkSession, root, "visits")
-    visits = KeyedTable(actions.sparkSession, paths.table, VISITS)
+    filing = Filing("user_id", buckets)
+    layout = Layout(VISITS, order=("user_id", "started_at", "ended_at"), split=filing.split())
+    visits = KeyedTable(actions.sparkSession, paths.table, layout)
 
     def merge(new_actions: DataFrame, batch: Batch) -> None:
         spans = new_actions.select(
@@ -63,27 +56,15 @@ def track_visits(
             is_type(CHECKOUT).cast("int").alias("purchases"),
         )
         new = materialize(sessionize(spans, ["user_id"], gap, _MEASURES).select(visits.columns))
-        with cached(_visits_around(new, visits, gap)) as old:
-            visits.swap(old, sessionize(new.unionByName(old), ["user_id"], gap, _MEASURES), batch)
+        old = materialize(filing.around(new, visits, gap))
+        visits.swap(old, sessionize(new.unionByName(old), ["user_id"], gap, _MEASURES), batch)
 
     known = actions.where(is_identified()).select("event_id", "user_id", "timestamp", "event_type")
     sink = once_per_batch(visits.table, merge)
-    query = start_stream(without_repeats(known, "event_id"), sink, paths.progress, pace)
+    query = start_stream(first_arrivals(known), sink, paths.progress, pace, output_mode="update")
     return LiveTable(query, visits.read, (visits,))
 
 
-def _visits_around(spans: DataFrame, visits: KeyedTable, gap: timedelta) -> DataFrame:
-    """Stored visits, among them all that are within ``gap`` of a span of their user."""
-    since, until = shifted("started_at", -gap), shifted("ended_at", gap)
-    start_days = distinct_days(spans, F.explode(days_touched(shifted(since, -DAY), until)))
-    reach = spans.groupBy("user_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
-
-    def in_reach(stored: DataFrame) -> DataFrame:
-        return stored.join(reach, "user_id").where("ended_at >= since AND started_at <= until")
-
-    return visits.read({*start_days, LONG_VISITS.isoformat()}, in_reach)
-
-
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain each known user's visits while their actions are still arriving.
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import utc_text
-from tillstream.session import scratch_folder
+from tillstream.plans.reports.stored import daily_totals
+from tillstream.session import materialize, scratch_folder
 from tillstream.sources.catalog import products, with_products
 from tillstream.sources.dataset import read_table, stream_table
 from tillstream.sources.payloads import PAYLOAD_FIELDS
 from tillstream.sources.topic import FolderTopic, Topic
-from tillstream.streaming.ingest import daily_totals, start_warehouse
+from tillstream.streaming.ingest import start_warehouse
 from tillstream.streaming.runner import CONTINUOUS, UNTIL_DRAINED, Pace, finish
 from tillstream.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ from tillstream.warehouse import Warehouse
 def to_messages(actions: DataFrame, entries: DataFrame) -> DataFrame:
     """One message per action, keyed by user. Keys without a value are left out of the payload."""
     wall_clock = utc_text("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    events = with_products(actions, products(entries)).withColumns(
+    events = with_products(actions, materialize(products(entries))).withColumns(
         {
             "timestamp": F.concat(F.replace(wall_clock, F.lit(".000000")), F.lit("+00:00")),
             "referrer": F.nullif(F.col("referrer"), F.lit("")),

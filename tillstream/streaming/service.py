@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
+from tillstream.defaults import READER_GRACE
 from tillstream.functions.clock import SECOND, midnight
 from tillstream.sources.topic import Topic
 from tillstream.streaming.ingest import start_warehouse
@@ -13,6 +15,8 @@ from tillstream.streaming.telemetry import SAMPLE_INTERVAL, ProgressRecorder, me
 from tillstream.warehouse import Warehouse
 
 UPKEEP_INTERVAL = timedelta(minutes=10)
+# Late rows add a part to many days with each batch, and every commit lists all parts.
+MOST_UNMERGED_PARTS = 1000
 
 
 def end_of_yesterday() -> datetime:
@@ -27,18 +31,30 @@ def run_warehouse(
     echo: int = 0,
     sample_every: timedelta = SAMPLE_INTERVAL,
     maintain_every: timedelta = UPKEEP_INTERVAL,
+    most_parts: int = MOST_UNMERGED_PARTS,
 ) -> None:
-    """Ingest until the stream ends, recording metrics and expiring and compacting on the way."""
-    consumed = messages_consumed(warehouse)
-    query = start_warehouse(topic, warehouse, pace, echo)
-    recorder = ProgressRecorder(query, topic, warehouse.metrics, consumed)
+    """Ingest until the stream ends, recording metrics on the way.
 
-    def maintain() -> None:
-        BACKING_OFF.run(lambda: warehouse.maintain(end_of_yesterday()))
+    Upkeep runs at intervals, whenever a table has gathered ``most_parts``, and at the end.
+    """
+    last_upkeep = time.monotonic()
 
+    def maintain(grace: timedelta) -> None:
+        nonlocal last_upkeep
+        BACKING_OFF.run(lambda: warehouse.maintain(end_of_yesterday(), grace=grace))
+        last_upkeep = time.monotonic()
+
+    def maintain_if_due() -> None:
+        waited = timedelta(seconds=time.monotonic() - last_upkeep)
+        if waited >= maintain_every or warehouse.most_unmerged_parts() >= most_parts:
+            maintain(READER_GRACE)
+
+    recorder = ProgressRecorder(topic, warehouse.metrics, messages_consumed(warehouse))
     # Upkeep has a thread of its own, so that a long compaction does not hold up the metrics.
-    with ThreadPoolExecutor(1) as pool:
-        upkeep = pool.submit(finish, query, maintain, maintain_every)
-        finish(query, recorder.record, sample_every)
+    with recorder, ThreadPoolExecutor(1) as pool:
+        query = start_warehouse(topic, warehouse, pace, echo)
+        upkeep = pool.submit(finish, query, maintain_if_due, SECOND)
+        recorder.follow(query, sample_every)
     upkeep.result()
-    recorder.record()
+    # No later run may delete this one's files, so they cannot be left for readers now.
+    maintain(timedelta(0))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+import threading
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tillstream.functions.columns import literal_map
 from tillstream.functions.labels import label_set, series_name
@@ -25,36 +26,61 @@ from tillstream.warehouse import Warehouse
 BATCH_SECONDS = "ingest_batch_duration_seconds"
 THROUGHPUT = "ingest_messages_per_second"
 SAMPLE_INTERVAL = timedelta(seconds=15)
+_LAST_REPORT_SECONDS = 60
 
 
-class ProgressRecorder:
+class ProgressRecorder(StreamingQueryListener):
     """Turns a running ingest's progress reports into samples that the monitoring jobs can read.
 
-    Counters start at 0 with each run, which is an ``instance`` of its own. ``consumed`` is the
-    number of messages that earlier runs have read.
+    Start the stream inside a ``with`` block of the recorder, which queues every report, and then
+    ``follow`` it. Counters start at 0 with each run, which is an ``instance`` of its own.
+    ``consumed`` is the number of messages that earlier runs have read.
     """
 
-    def __init__(self, query: StreamingQuery, topic: Topic, metrics: Table, consumed: int = 0):
-        self._query = query
+    def __init__(self, topic: Topic, metrics: Table, consumed: int = 0):
         self._topic = topic
         self._metrics = metrics
         self._consumed = consumed
-        self._last_batch = -1
         self._counts: Counter[str] = Counter()
-
-    def record(self) -> None:
-        """Append the samples of the batches that have ended since the last call."""
-        samples = []
-        for report in self._query.recentProgress:
-            progress = json.loads(report.json)
-            if progress["batchId"] > self._last_batch and "addBatch" in progress["durationMs"]:
-                self._last_batch = progress["batchId"]
-                samples.extend(self._samples(progress))
-        if samples:
-            run = literal_map({"job": "ingest", "instance": self._query.runId})
+        self._reports: deque[dict] = deque()
+        self._ended_runs: set[str] = set()
+        self._news = threading.Condition()
+
+    def __enter__(self) -> ProgressRecorder:
+        self._metrics.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._metrics.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        """A run has nothing to report before its first batch."""
+
+    def onQueryProgress(self, event) -> None:
+        self._reports.append(json.loads(event.progress.json))
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended_runs.add(str(event.runId))
+            self._news.notify_all()
+
+    def follow(self, query: StreamingQuery, every: timedelta = SAMPLE_INTERVAL) -> None:
+        """Store the samples of the stream's batches at intervals, until it has ended."""
+        finish(query, lambda: self._record(query), every)
+        # Reports arrive in order and a little late; that of the end is the last.
+        with self._news:
+            self._news.wait_for(lambda: query.runId in self._ended_runs, _LAST_REPORT_SECONDS)
+        self._record(query)
+
+    def _record(self, query: StreamingQuery) -> None:
+        queued = [self._reports.popleft() for _ in range(len(self._reports))]
+        own = [p for p in queued if p["runId"] == query.runId and "addBatch" in p["durationMs"]]
+        if own:
+            samples = [sample for progress in own for sample in self._samples(progress)]
+            run = literal_map({"job": "ingest", "instance": query.runId})
             labels = F.map_concat(run, F.create_map(F.lit("component_id"), "component"))
             rows = self._metrics.spark.createDataFrame(pa.Table.from_pylist(samples))
-            batch = Batch(self._query.id, self._last_batch)
+            batch = Batch(query.id, own[-1]["batchId"])
             self._metrics.append(rows.withColumn("labels", labels), batch)
 
     def _samples(self, progress: Mapping) -> Iterator[dict]:
@@ -106,9 +132,7 @@ def ingest_progress_metrics(spark: SparkSession, data_dir: str, batches: int = 3
     warehouse = Warehouse(spark)
     topic = FolderTopic.of(data_dir).in_batches(spark, batches)
     steps, progress_folder = [[into_raw(warehouse)]], warehouse.progress_folder("raw_events")
-    query = start_ingest(topic.subscribe(spark), steps, progress_folder, UNTIL_DRAINED)
-    recorder = ProgressRecorder(query, topic, warehouse.metrics)
-    finish(query, recorder.record, SAMPLE_INTERVAL)
-    recorder.record()
+    with ProgressRecorder(topic, warehouse.metrics) as recorder:
+        recorder.follow(start_ingest(topic.subscribe(spark), steps, progress_folder, UNTIL_DRAINED))
     series = series_name(label_set()).alias("series")
     return warehouse.metrics.read().select("metric", series, "ts", "value")

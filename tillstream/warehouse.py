@@ -9,6 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.defaults import METRIC_RETENTION, RAW_RETENTION, READER_GRACE
 from tillstream.functions.clock import midnight
@@ -20,13 +21,14 @@ from tillstream.marts import (
     MARTS,
     STAGE_COUNTERS,
 )
+from tillstream.operators.lookup import lookup_join
 from tillstream.schemas import METRIC_SAMPLES, RAW_EVENTS
-from tillstream.session import run_together, scratch_folder
+from tillstream.session import materialize, run_together, scratch_folder
 from tillstream.storage.files import Folder
 from tillstream.storage.layout import Layout, by_day
 from tillstream.storage.retention import expire, first_kept_event, first_kept_sample
 from tillstream.storage.summary import Summary, SummaryTable
-from tillstream.storage.table import Batch, Table
+from tillstream.storage.table import Batch, Table, sharing_partitions
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +48,22 @@ QUARANTINE_LAYOUT = Layout(
     order=("msg_partition", "msg_offset"),
     split=by_day("broker_date", "broker_ts"),
 )
-METRICS_LAYOUT = Layout(METRIC_SAMPLES, order=("metric", "ts"), split=by_day("sample_date", "ts"))
+METRICS_LAYOUT = Layout(
+    {**METRIC_SAMPLES, "scrape_id": "bigint"},
+    order=("metric", "ts"),
+    split=by_day("sample_date", "ts"),
+    optional=("scrape_id",),
+)
+BAD_LINES_LAYOUT = Layout(
+    {"load": "string", "loaded_at": "timestamp", "reason": "string", "payload": "binary"},
+    order=("load",),
+    split=by_day("load_date", "loaded_at"),
+)
 
 
 def is_warehouse(spark: SparkSession, path: str) -> bool:
-    return "raw_events" in Folder(spark, path).names("dwh")
+    folder = Folder(spark, path)
+    return "raw_events" in folder.names("dwh") or "metric_samples" in folder.names("monitoring")
 
 
 class Rebuild(NamedTuple):
@@ -69,6 +82,7 @@ class Warehouse:
         self.root = root = root or scratch_folder(spark, "warehouse")
         self.raw = Table(spark, f"{root}/dwh/raw_events", RAW_LAYOUT)
         self.quarantine = Table(spark, f"{root}/dwh/rejected_messages", QUARANTINE_LAYOUT)
+        self.bad_lines = Table(spark, f"{root}/dwh/rejected_lines", BAD_LINES_LAYOUT)
         self.metrics = Table(spark, f"{root}/monitoring/metric_samples", METRICS_LAYOUT)
         self.counters = SummaryTable(spark, f"{root}/monitoring/stage_counters", STAGE_COUNTERS)
         self._marts = {
@@ -80,7 +94,14 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         summaries = [self.counters, *self._marts.values()]
-        return [self.raw, self.quarantine, self.metrics, *(each.table for each in summaries)]
+        return [*self._plain_tables(), *(each.table for each in summaries)]
+
+    def most_unmerged_parts(self) -> int:
+        """The greatest number of parts that share a partition, in any one table."""
+        return max(
+            sum(not part.is_compacted for part in sharing_partitions(table.parts()))
+            for table in self.tables()
+        )
 
     def as_inputs(self) -> dict[str, Table]:
         """The tables that batch jobs can read, under the names that they have in a data folder."""
@@ -142,23 +163,66 @@ class Warehouse:
         if outcome.rebuilt:
             days = (outcome.rebuilt[0], last_day)
             source = self.raw.read(self.raw.parts_between(*days)) if events is None else events
-            self.mart(summary).recount(source, *days)
+            self.mart(summary).recount(source, outcome.rebuilt)
         return outcome
 
+    def erase(self, users: DataFrame, whole_from: datetime | None = None) -> list[date]:
+        """Delete the events of each ``user_id`` in ``users``, and return the days that had any.
+
+        Sketches cannot forget a user, so the marts recount those days from the remaining rows. Days
+        that start before ``whole_from`` have lost rows to retention, and keep their totals. The raw
+        table changes last, so a run that stops midway finds the same days again. As for
+        ``rebuild``, the ingest must be stopped.
+        """
+        listed = materialize(users.select("user_id", F.lit(True).alias("listed")).distinct())
+        theirs = lookup_join(self.raw.read(), listed, ["user_id"]).where("listed")
+        days = sorted(row.event_date for row in theirs.select("event_date").distinct().collect())
+        if not days:
+            return days
+        parts = self.raw.parts({day.isoformat() for day in days})
+        others = lookup_join(self.raw.read(parts), listed, ["user_id"]).where("listed IS NULL")
+        whole = [day for day in days if whole_from is None or midnight(day) >= whole_from]
+        if whole != days:
+            log.warning("marts keep their totals of the days that start before %s", whole_from)
+        if whole:
+            run_together(self.spark, [partial(m.recount, others, whole) for m in self._marts.values()])
+        self.raw.replace(parts, others)
+        return days
+
     def maintain(
         self,
         as_of: datetime,
         raw_retention: timedelta = RAW_RETENTION,
         metric_retention: timedelta = METRIC_RETENTION,
         grace: timedelta = READER_GRACE,
-    ) -> None:
-        """Expire old raw events and samples, and compact every table. The marts never expire.
+    ) -> dict[str, int]:
+        """Expire old raw events and samples, compact every table, and ``purge``.
 
-        This is safe while an ingest on this object is running.
+        The marts never expire. They end with one row per key, and those of sales and of the funnel
+        without keys whose sums are all 0. This is safe while an ingest on this object is running.
         """
         expire(self.raw, "timestamp", first_kept_event(as_of, raw_retention))
         expire(self.metrics, "ts", first_kept_sample(as_of, metric_retention))
-        stores = [self.raw, self.quarantine, self.metrics, self.counters, *self._marts.values()]
-        run_together(self.spark, [store.compact for store in stores])
-        for store in stores:
-            store.purge(grace)
+        merges = [partial(self.mart(mart).compact, mart is not DAILY_EVENTS) for mart in MARTS]
+        compactions = [table.compact for table in self._plain_tables()]
+        run_together(self.spark, [*compactions, self.counters.compact, *merges])
+        return self.purge(grace)
+
+    def purge(self, grace: timedelta = timedelta(0)) -> dict[str, int]:
+        """Delete this run's files that left their table ``grace`` ago.
+
+        Those of earlier runs are for the operator to delete. Their paths and bytes are logged and
+        returned.
+        """
+        leftovers: dict[str, int] = {}
+        for table in self.tables():
+            table.purge(grace)
+            if found := table.leftovers():
+                message = "%s: %d bytes in %d unused paths of earlier runs are left on disk"
+                log.warning(message, table.path, sum(found.values()), len(found))
+                log.info("unused paths and their bytes: %s", found)
+                leftovers |= found
+        return leftovers
+
+    def _plain_tables(self) -> list[Table]:
+        return [self.raw, self.quarantine, self.bad_lines, self.metrics]
