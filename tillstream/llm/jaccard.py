@@ -21,7 +21,7 @@ from tillstream.llm.batches import Batches, map_batches
 from tillstream.llm.corpus import Corpus, text_bytes
 from tillstream.llm.overlaps import BLOCK_WEIGHT, verified_components
 from tillstream.llm.segments import DEEP, DELETED, FLAG_BITS, GUEST, Scheme
-from tillstream.llm.shuffles import copies_by, settle, sightings, with_repeated_key
+from tillstream.llm.shuffles import copies_by, repeated_keys, settle, sightings
 from tillstream.operators.lookup import lookup_join
 
 _SETS = "doc_id long, bytes long, n_shingles long, digest binary, spare array<long>"
@@ -58,9 +58,8 @@ def _groups(corpus: Corpus, scheme: Scheme, block_weight: int) -> DataFrame:
     copies = copies_by(sets.where("n_shingles > 0"), "digest").where("doc_id <> first_id")
     distinct = lookup_join(texts, copies, ["doc_id"]).where("first_id IS NULL").drop("first_id")
 
-    entries = map_batches(distinct, partial(_index_entries, scheme=scheme), _ENTRIES)
-    members = _cells(settle(with_repeated_key(entries, "signature")), sets)
-    components = verified_components(members, texts, scheme, block_weight)
+    entries = repeated_keys(distinct, partial(_index_entries, scheme=scheme), _ENTRIES, "signature")
+    components = verified_components(_cells(entries, sets), texts, scheme, block_weight)
     return (
         sets.join(copies, "doc_id", "left")
         .withColumn("first_id", F.coalesce("first_id", "doc_id"))

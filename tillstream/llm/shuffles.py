@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import Batches, map_batches
 from tillstream.operators.lookup import lookup_join
 from tillstream.session import configured, materialize
 
@@ -43,7 +44,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFram
 
 
 def sightings(keys: np.ndarray) -> np.ndarray:
-    """The column ``sighting`` that ``with_repeated_key`` needs, for one batch of keys."""
+    """The column ``sighting`` that ``repeated_keys`` needs, for one batch of keys."""
     order = np.argsort(keys)
     in_order = keys[order]
     repeats = np.flatnonzero(in_order[1:] == in_order[:-1])
@@ -53,15 +54,19 @@ def sightings(keys: np.ndarray) -> np.ndarray:
     return marks
 
 
-def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
-    """Those rows whose ``key`` occurs more than once, found with one shuffle.
+def repeated_keys(
+    docs: DataFrame, emit: Callable[[Batches], Batches], schema: str, key: str
+) -> DataFrame:
+    """Of the rows that ``emit`` makes from documents, those whose ``key`` occurs more than once.
 
-    Each batch sends only its first row of a key to the key's task. Its later rows are known to be
-    repeats and are dealt out by ``doc_id``.
+    This takes one shuffle. Each batch sends only its first row of a key to the key's task. Its
+    later rows are known to be repeats and are dealt out by ``doc_id``.
     """
+    # A task that is run again must form the same batches, to send its rows the same way.
+    rows = map_batches(docs.sortWithinPartitions("doc_id"), emit, schema)
     lane = F.when(F.col("sighting") == _LATER, F.col("doc_id")).otherwise(0)
     company = F.count("*").over(Window.partitionBy(key, lane))
-    return (
+    return settle(
         rows.withColumn("repeated", (company > 1) | (F.col("sighting") != _ALONE))
         .where("repeated")
         .drop("repeated", "sighting")

@@ -29,7 +29,7 @@ from tillstream.functions.columns import computed_once
 from tillstream.llm.batches import Batches, counting_up, flattened, map_batches, scrambled
 from tillstream.llm.corpus import Corpus, text_bytes
 from tillstream.llm.phrases import SHORTEST_WINDOW, Fingerprints, Phrases
-from tillstream.llm.shuffles import copies_by, settle, sightings, with_repeated_key
+from tillstream.llm.shuffles import copies_by, repeated_keys, settle, sightings
 from tillstream.operators.lookup import lookup_join
 
 _SUFFIXES = "doc_id long, position int, depth int, rank long, sighting byte"
@@ -88,7 +88,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     distinct = marked.where("first_id IS NULL OR first_id = doc_id").drop("first_id")
     copied = marked.where("first_id IS NOT NULL").select("doc_id", F.lit(0), F.length("text"))
 
-    suffixes = map_batches(distinct, partial(_suffixes, window=window), _SUFFIXES)
+    suffixes = repeated_keys(distinct, partial(_suffixes, window=window), _SUFFIXES, "rank")
     ties = settle(
         _tied_cores(suffixes)
         .groupBy("doc_id")
@@ -120,10 +120,9 @@ def _suffixes(batches: Batches, window: int) -> Batches:
         )
 
 
-def _tied_cores(suffixes: DataFrame) -> DataFrame:
+def _tied_cores(tied: DataFrame) -> DataFrame:
     """Prefix doubling: the suffixes still tied at their full depth, with the tie as ``core``."""
     depth, finished, covered = F.col("depth"), [], 1
-    tied = settle(with_repeated_key(suffixes, "rank"))
     while True:
         core = F.xxhash64(F.lit(covered), "rank").alias("core")
         finished.append(tied.where(depth <= covered).select("doc_id", "position", core))
