@@ -45,4 +45,5 @@ def by_id(result: DataFrame) -> dict[int, dict]:
 
 def prose(chance: random.Random, words: int) -> str:
     syllables = ("ba", "ke", "li", "mo", "nu", "ré", "sha", "tö", "vi", "zu", "an", "or")
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    lengths = (chance.randint(1, 4) for _ in range(words))
+    return " ".join("".join(chance.choices(syllables, k=length)) for length in lengths)

@@ -33,8 +33,9 @@ SPLITTER = Splitter()
 
 
 def tiktoken_for(path):
-    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, path.read_bytes().splitlines())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def rank_file(folder, tokens):

@@ -108,4 +108,5 @@ def test_one_document_of_each_group_stays(spark):
 def test_job_matches_its_sql(spark):
     folder = data_folder("sf0.01")
 
-    assert_same_rows(queries.jaccard_components(spark, folder), defined(folder, "jaccard_components"))
+    result = queries.jaccard_components(spark, folder)
+    assert_same_rows(result, defined(folder, "jaccard_components"))

@@ -30,7 +30,7 @@ def brute_force(texts, min_lines):
 def test_suffixes_are_sorted_and_common_prefixes_are_exact(spark):
     chance = random.Random(1)
     sequences = [tuple(chance.choices([3, -5, 9], k=n)) for n in range(1, 20)] + [(3,) * 11] * 2
-    rows = [(n, at, symbol) for n, symbols in enumerate(sequences) for at, symbol in enumerate(symbols)]
+    rows = [(n, *entry) for n, symbols in enumerate(sequences) for entry in enumerate(symbols)]
     in_order = sorted({sequences[n][at:] for n, at, _ in rows})
 
     array = SuffixArray.of(spark.createDataFrame(rows, "id int, position int, symbol long"), ["id"])

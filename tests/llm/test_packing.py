@@ -83,7 +83,8 @@ def test_layout_of_the_input_changes_nothing(spark, vocabulary):
     docs = documents(spark, rows + [(n, prose(chance, n % 17)) for n in range(200)])
 
     first, second = (
-        tuples(pack_documents(docs.repartition(n), vocabulary, 64, docs_per_lane=70)) for n in (1, 5)
+        tuples(pack_documents(docs.repartition(parts), vocabulary, 64, docs_per_lane=70))
+        for parts in (1, 5)
     )
 
     assert first == second
@@ -101,7 +102,8 @@ def test_sequences_are_padded_to_the_window(spark, vocabulary, library_ids):
 
 
 def test_job_packs_all_documents_with_little_padding(spark, given_data, library_ids):
-    ids = {doc["doc_id"]: [*library_ids(doc["text"]), 0] for doc in rows_of(given_data, "documents")}
+    docs = rows_of(given_data, "documents")
+    ids = {doc["doc_id"]: [*library_ids(doc["text"]), 0] for doc in docs}
 
     pieces = records(queries.packed_pieces(spark, given_data))
 

@@ -22,12 +22,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
     run, twin, passage = f"{own[10]}\n{own[11]}", prose(chance, 200), prose(chance, 60)
     rows = [(n, f"{own[n]}\nAll rights reserved", "host") for n in range(6)]
     rows += [(6, f"{own[6]}\n{run}"), (7, f"{own[7]}\n{run}"), (8, f"{own[6]}\n{run}")]
-    rows += [(9, twin), (10, f"{twin} more"), (11, f"{own[8]}<{passage}"), (12, f"{passage}>{own[9]}")]
+    rows += [(9, twin), (10, f"{twin} more")]
+    rows += [(11, f"{own[8]}<{passage}"), (12, f"{passage}>{own[9]}")]
     rows += [(13, prose(chance, 50_000)), (None, twin), rows[0], *enumerate(ODD_TEXTS, 20)]
 
     pieces = records(run_on(spark, tmp_path, rows))
 
-    tables = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    tables = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     given = spark.read.parquet(str(tmp_path / "documents.parquet"))
     assert all(table.dtypes == given.dtypes for table in tables[:-1])
     ruled, lined, single, cut = (by_id(table) for table in tables[:-1])

@@ -14,7 +14,8 @@ from tillstream.llm.sharding import assign_shards, permuted, write_shards
 
 
 def places(spark, total, seed=0):
-    return [row[0] for row in spark.range(total).select(permuted(F.col("id"), total, seed)).collect()]
+    rows = spark.range(total).select(permuted(F.col("id"), total, seed)).collect()
+    return [place for (place,) in rows]
 
 
 def assert_even_and_gapless(rows, shards):
@@ -59,7 +60,8 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
 
     for shard in range(3):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))
 
 
 def test_job_shards_all_documents_without_python(spark, given_data):
@@ -67,6 +69,7 @@ def test_job_shards_all_documents_without_python(spark, given_data):
 
     rows = records(result)
     assert_even_and_gapless(rows, 16)
-    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 1 for doc in rows_of(given_data, "documents")}
+    docs = rows_of(given_data, "documents")
+    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 1 for doc in docs}
     assert {row["doc_id"]: row["size"] for row in rows} == sizes
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "SinglePartition"))

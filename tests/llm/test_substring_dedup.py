@@ -18,7 +18,9 @@ from tillstream.session import configured
 def brute_force(texts, window):
     """Each text's removed spans and remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[n : n + window] for data in encoded for n in range(len(data) - window + 1))
+    counts = Counter(
+        data[n : n + window] for data in encoded for n in range(len(data) - window + 1)
+    )
     for data in encoded:
         removed = np.zeros(len(data), bool)
         for n in range(len(data) - window + 1):
@@ -31,7 +33,8 @@ def brute_force(texts, window):
 
 def collage(chance, window, count):
     """Texts put together from excerpts of a few sources, of about a window's length each."""
-    sources = [prose(chance, window), "".join(chance.choices("ab", k=4 * window)), "xyz" * 3 * window]
+    two_letters = "".join(chance.choices("ab", k=4 * window))
+    sources = [prose(chance, window), two_letters, "xyz" * 3 * window]
     for _ in range(count):
         parts = []
         for source in chance.choices(sources, [6, 3, 1], k=chance.randint(1, 3)):
@@ -88,7 +91,8 @@ def test_odd_rows_and_cuts_inside_characters(spark):
 
     found = by_id(remove_repeated_substrings(with_clashing_columns(documents(spark, rows)), 20))
 
-    assert {n: row["text"] for n, row in found.items()} == {1: "xy", 2: "xz", 3: rows[-1][1], 4: None}
+    texts = {n: row["text"] for n, row in found.items()}
+    assert texts == {1: "xy", 2: "xz", 3: rows[-1][1], 4: None}
     assert (found[1]["kept_bytes"], found[1]["rank"]) == (b"x\xc3\xa9y", "mine")
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
 

@@ -26,7 +26,8 @@ def test_job_finds_toxic_documents_whose_labels_it_never_saw(spark, tmp_path):
     found = by_id(queries.toxicity_scores(spark, str(tmp_path)))
 
     hidden = [row for row in rows_of(folder, "labels") if row["doc_id"] % 3 == 0]
-    caught, accused = ([found[r["doc_id"]]["toxic"] for r in hidden if r["toxic"] == t] for t in (1, 0))
+    caught = [found[row["doc_id"]]["toxic"] for row in hidden if row["toxic"]]
+    accused = [found[row["doc_id"]]["toxic"] for row in hidden if not row["toxic"]]
     assert len(found) == 10_000
     assert np.mean(caught) > 0.6 and np.mean(accused) < 0.01
 

@@ -47,7 +47,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return map_batches(
-        encodable(docs), lambda texts: encode_batches(texts, shared.value), "doc_id long, ids binary"
+        encodable(docs),
+        lambda batches: encode_batches(batches, shared.value),
+        "doc_id long, ids binary",
     )
 
 

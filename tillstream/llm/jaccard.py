@@ -64,7 +64,8 @@ def _groups(corpus: Corpus, scheme: Scheme, block_weight: int) -> DataFrame:
         sets.join(copies, "doc_id", "left")
         .withColumn("first_id", F.coalesce("first_id", "doc_id"))
         .join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id"))
+        .withColumn("component_id", F.coalesce("component_id", "first_id"))
+        .select("doc_id", "n_shingles", "component_id")
     )
 
 

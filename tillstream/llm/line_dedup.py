@@ -92,7 +92,7 @@ def _intervals(array: SuffixArray, min_lines: int) -> DataFrame:
 
 
 def _deletions(suffixes: DataFrame) -> DataFrame:
-    """Per document, the line ``numbers`` that later copies cover, and how many ``runs`` they form."""
+    """Per document, the line ``numbers`` that later copies cover, and the ``runs`` they form."""
     position, number = F.col("position"), F.col("number")
     is_copy = F.struct("doc_id", "position") > F.col("earliest")
     copy_end = F.when(is_copy, position + F.col("run"))

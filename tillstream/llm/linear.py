@@ -25,7 +25,8 @@ def describe(text: bytes) -> tuple[np.ndarray, list[float]]:
     words = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
     distinct = set(words)
     terms = distinct | {word[:STEM_BYTES] + b"-" for word in distinct if len(word) >= STEM_BYTES}
-    shares = [1 - (len(text.translate(None, kind)) + 1) / (len(text) + 1) for kind in (_MARKS, _CAPITALS)]
+    counts = [len(text) - len(text.translate(None, kind)) for kind in (_MARKS, _CAPITALS)]
+    shares = [count / (len(text) + 1) for count in counts]
     style = [math.log1p(len(words)), len(distinct) / (len(words) + 1), *shares]
     return np.fromiter(map(zlib.crc32, terms), np.uint32, len(terms)), style
 

@@ -95,7 +95,8 @@ def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     block = F.when(is_passive, active + _block(passive)).otherwise(_block(active))
     met = F.sequence(F.lit(0), F.when(own < active, active + passive).otherwise(active) - 1)
     tiles = F.transform(
-        F.array_remove(met, own), lambda other: F.greatest(own, other) * active + F.least(own, other)
+        F.array_remove(met, own),
+        lambda other: F.greatest(own, other) * active + F.least(own, other),
     )
     placed = members.join(cells, "cell").withColumn("block", block)
     return placed.select("doc_id", "cell", tiles.alias("tiles"))
@@ -146,7 +147,8 @@ def overlap_counts(texts: tuple[bytes, ...], length: int) -> np.ndarray:
 
     # Only shingles in two or more texts get a column of the matrix.
     is_shared = np.bincount(shingles) > 1
-    rows, columns = rows[is_shared[shingles]], (is_shared.cumsum() - 1)[shingles[is_shared[shingles]]]
+    wanted = is_shared[shingles]
+    rows, columns = rows[wanted], (is_shared.cumsum() - 1)[shingles[wanted]]
     counts = np.zeros((len(texts), len(texts)), np.int64)
     total = is_shared.sum()
     width = max(min(_MATRIX_CELLS // len(texts), total), 1)

@@ -145,7 +145,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, n: Column) -> Column:
-            return entry["text"].isin(F.get(in_order, n - 1)["text"], F.get(in_order, n + 1)["text"])
+            neighbours = [F.get(in_order, n + step)["text"] for step in (-1, 1)]
+            return entry["text"].isin(*neighbours)
 
         return F.sort_array(F.filter(in_order, has_twin)["start"])
 

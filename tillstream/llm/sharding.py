@@ -41,7 +41,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one folder per shard. Its files, in the order of their names, hold the slots in turn."""
+    """Write one folder per shard, whose files hold the slots in the order of their names."""
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

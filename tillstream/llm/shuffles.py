@@ -38,7 +38,8 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFram
     local = settle(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS)
     sizes = dict(local.groupBy(part).count().collect())
-    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0))
+    in_turn = (sizes.get(n, 0) for n in range(max(sizes, default=0) + 1))
+    starts = list(accumulate(in_turn, initial=0))
     start = F.from_json(F.lit(str(starts)), "array<long>")[part.cast("int")]
     return local.withColumn(name, start + F.col(name) % 2**_ROW_BITS), starts[-1]
 

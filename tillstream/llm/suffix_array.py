@@ -52,7 +52,8 @@ class SuffixArray:
         these count, and the second halves are compared next.
         """
         spark = self.suffixes.sparkSession
-        rows = spark.range(self.size).selectExpr("id AS rank", "0L AS lcp", "id - 1 AS a", "id AS b")
+        ranks = spark.range(self.size).toDF("rank")
+        rows = ranks.selectExpr("rank", "0L AS lcp", "rank - 1 AS a", "rank AS b")
         for level, halves in reversed(list(enumerate(self.halves))):
             for side in ("a", "b"):
                 both = F.struct("first", "second").alias(f"of_{side}")

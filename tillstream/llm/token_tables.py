@@ -71,7 +71,7 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def document_totals(terms: DataFrame, values: DataFrame) -> DataFrame:
-    """Per document: ``n_tokens``, ``n_known``, those that have a value, and the values' ``total``."""
+    """Per document: ``n_tokens``, the ``n_known`` that have a value, and their ``total``."""
     # Rows without a token match nothing. The lane keeps them from meeting in one task.
     lane = F.when(F.col("token").isNull(), F.col("doc_id")).otherwise(0)
     table = values.select("token", "value", F.lit(0).cast("long").alias("lane"))

@@ -124,7 +124,8 @@ def _describe(batches: Batches) -> Batches:
     for batch in batches:
         terms, sizes, measures = Examples.of(batch["text"].to_pylist())
         packed = cut(terms, np.append(0, sizes.cumsum()))
-        yield pa.record_batch({"place": batch["place"], "terms": packed, "measures": list(measures)})
+        columns = {"place": batch["place"], "terms": packed, "measures": list(measures)}
+        yield pa.record_batch(columns)
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
