@@ -106,7 +106,7 @@ def test_a_bad_line_is_set_aside_and_a_user_can_be_erased(command, saved, tmp_pa
 
     refused = saved("sql", warehouse, "SELECT load, reason FROM dwh_rejected_lines")
     assert refused == [("one.json", "bad_json")]
-    both = "SELECT user_id, unique_users FROM dwh_raw_events NATURAL JOIN marts_daily_events_summary"
+    both = "SELECT user_id, event_count FROM dwh_raw_events NATURAL JOIN marts_daily_events_summary"
     assert saved("sql", warehouse, both, "--days", "2026-03-02", "2026-03-02") == [("b", 1)]
 
 

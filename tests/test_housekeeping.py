@@ -75,8 +75,10 @@ def test_each_load_counts_once_however_its_folder_is_spelt(reopened, tmp_path):
 
     assert totals(reopened()) == [(4, 4, 4)]
     unpriced = reopened().raw.read().where("price IS NULL AND referrer IS NULL")
-    assert tuples(unpriced.select("timestamp", "processed_at")) == [(at(milliseconds=1), at(hours=1))] * 2
-    assert tuples(reopened().bad_lines.read().select("load", "reason")) == [("b [1]+é.json", "bad_price")]
+    times = (at(milliseconds=1), at(hours=1))
+    assert tuples(unpriced.select("timestamp", "processed_at")) == [times, times]
+    refused = reopened().bad_lines.read().select("load", "reason")
+    assert tuples(refused) == [("b [1]+é.json", "bad_price")]
 
 
 def test_a_load_that_stops_midway_is_finished_by_the_next(reopened, tmp_path):
@@ -93,7 +95,8 @@ def test_a_load_that_stops_midway_is_finished_by_the_next(reopened, tmp_path):
 
 def test_a_replay_stores_each_mended_message_once(spark, reopened, tmp_path):
     mendable, hopeless = (event("checkout", brand="Acme", price=price) for price in ("1,5", "x"))
-    add_file(tmp_path, "topic_messages", [message(p, None) for p in (mendable, mendable, hopeless, None)])
+    payloads = (mendable, mendable, hopeless, None)
+    add_file(tmp_path, "topic_messages", [message(payload, None) for payload in payloads])
     JOBS["topic_to_warehouse"](spark, str(tmp_path), reopened().root)
     with stopping_at("rejected_messages"):
         replay_quarantine(reopened())
@@ -109,7 +112,8 @@ def test_a_replay_stores_each_mended_message_once(spark, reopened, tmp_path):
 
 
 def test_erasing_leaves_the_marts_as_if_the_users_had_never_come(spark, odd_data, reopened):
-    rows = rows_of(odd_data, "raw_events") + [event("search", user="u2"), event("search", at(days=1))]
+    rows = rows_of(odd_data, "raw_events")
+    rows += [event("search", user="u2"), event("search", at(days=1))]
     reopened().insert(events_frame(spark, rows))
     (untouched,) = reopened().raw.parts({"2026-03-02"})
     users = spark.createDataFrame([("crawler",), ("u1",), ("u1",), (None,)], "user_id string")
@@ -146,7 +150,8 @@ def test_upkeep_reports_what_retention_and_the_merges_leave(spark, odd_data):
     assert per_day("raw", "rows_before") == Counter(e["timestamp"].date() for e in events)
     assert per_day("raw", "rows_after") == Counter(e["timestamp"].date() for e in kept)
     assert per_day("raw", "checkouts").total() == sum(e["event_type"] == "checkout" for e in kept)
-    samples = rows_of(odd_data, "metric_samples") + records(JOBS["scrape_to_samples"](spark, odd_data))
+    samples = rows_of(odd_data, "metric_samples")
+    samples += records(JOBS["scrape_to_samples"](spark, odd_data))
     recent = Counter(s["ts"].date() for s in samples if s["ts"] >= AS_OF - timedelta(days=15))
     assert per_day("metrics", "rows_after") == recent
     assert all((row["checkouts"] is None) == (row["table_name"] == "metrics") for row in report)
@@ -158,7 +163,7 @@ def test_upkeep_reports_what_retention_and_the_merges_leave(spark, odd_data):
     assert per_day("funnel", "checkouts").total() == sum(row["checkouts"] for row in merged)
 
 
-def test_second_upkeep_changes_nothing_and_earlier_files_are_reported(spark, odd_data, reopened, caplog):
+def test_upkeep_is_repeatable_and_reports_earlier_files(spark, odd_data, reopened, caplog):
     store_inputs(reopened(), {name: read_table(spark, odd_data, name) for name in STORED_INPUTS}, 2)
     leftovers = reopened().maintain(AS_OF)
     after_first = [table.manifest() for table in reopened().tables()]

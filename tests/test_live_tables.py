@@ -124,7 +124,8 @@ def test_samples_a_month_apart_open_only_the_days_around_them(spark, feed, opene
 
 
 def test_an_action_opens_only_its_users_bucket_of_the_day(spark, feed, opened, tmp_path):
-    feed("stream_visits", [event("search", at(hours=5), f"u{n}", event_id=f"e{n}") for n in range(40)])
+    users = [f"u{number}" for number in range(40)]
+    feed("stream_visits", [event("search", at(hours=5), user, event_id=user) for user in users])
     add_file(tmp_path, "site_actions", actions(5 * 60 + 1))
     stream = stream_table(spark, str(tmp_path), "site_actions")
     opened.clear()
@@ -145,7 +146,8 @@ def test_one_users_cart_matches_are_made_in_all_tasks(feed, monkeypatch):
     monkeypatch.setattr(live_carts, "once_per_batch", lambda *_: count_per_task)
     kinds = ["add_to_cart"] * 100 + ["checkout"] * 10
 
-    feed("stream_cart_to_checkout", [event(k, event_id=str(n), product_id="p") for n, k in enumerate(kinds)])
+    rows = [event(kind, event_id=str(n), product_id="p") for n, kind in enumerate(kinds)]
+    feed("stream_cart_to_checkout", rows)
 
     assert sum(count for (count,) in per_task) == 1000 and len(per_task) == 2
 

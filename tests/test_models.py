@@ -74,7 +74,8 @@ def test_propensity_learns_from_a_history_shorter_than_its_horizon(spark, events
 
 def test_propensity_ranks_by_activity_when_there_is_nothing_to_learn_from(spark):
     kinds = {"a": ["search"], "b": ["search"] * 3, "c": ["search", "add_to_cart", "checkout"]}
-    one_day = events_frame(spark, [event(kind, user=user) for user in kinds for kind in kinds[user]])
+    rows = [event(kind, user=user) for user in kinds for kind in kinds[user]]
+    one_day = events_frame(spark, rows)
 
     scores = dict(tuples(purchase_scores(one_day, at(days=1).date())))
 

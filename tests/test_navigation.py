@@ -86,7 +86,8 @@ def test_chances_with_a_crawlers_loop_a_long_chain_and_a_dead_end(spark):
 
 def test_chances_with_several_long_loops_that_feed_each_other(spark):
     moves = []
-    for name, pages, laps, way_out in [("a", 3, 100_000, None), ("b", 7, 100_000, "a1"), ("c", 3, 3000, "b4")]:
+    loops = [("a", 3, 100_000, None), ("b", 7, 100_000, "a1"), ("c", 3, 3000, "b4")]
+    for name, pages, laps, way_out in loops:
         moves += [(f"{name}{n}", f"{name}{(n + 1) % pages}", False, laps) for n in range(pages)]
         moves += [(f"{name}0", way_out, way_out is None, 1), (f"{name}2", None, False, 2)]
 

@@ -112,13 +112,14 @@ def test_hostile_payloads_do_not_stop_the_run(spark):
 
 
 def test_numbers_in_text_columns_are_stored_as_written(spark):
-    texts = ["1.50", "1e3", "12345678.5", "1e400", "-0", "0.12345678901234567891", '[1.0,{"a":2E1}]']
+    texts = ["1.50", "1e3", "12345678.5", "1e400", "-0", "0.1234567890123456789", '[1.0,{"a":2E1}]']
     decoy = {"extra": {"user_id": 1.5}, "url": 'say "1.50" \\'}
     payloads = [json.dumps(decoy | MINIMAL).replace('"u1"', text) for text in texts]
 
     rows = records(decode_all(spark, payloads).orderBy("msg_offset"))
 
-    assert [(row["user_id"], row["url"]) for row in rows] == [(text, decoy["url"]) for text in texts]
+    assert [row["user_id"] for row in rows] == texts
+    assert {row["url"] for row in rows} == {decoy["url"]}
 
 
 def test_white_space_around_a_payload_is_allowed(spark):

@@ -5,7 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillstream.session import configured, run_together, scratch_folder, shared_folder, unless_chosen
+from tillstream.session import (
+    configured,
+    run_together,
+    scratch_folder,
+    shared_folder,
+    unless_chosen,
+)
 
 
 def session_without_shared_folder(master):

@@ -112,7 +112,8 @@ def test_a_large_day_of_small_files_gets_few_large_ones(spark, table, monkeypatc
     name = F.sha1(F.col("id").cast("string")).alias("name")
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
         for first in range(appends):
-            table.append(spark.range(first, 24_000, appends).select(name, F.lit(at()).alias("moment")))
+            numbers = spark.range(first, 24_000, appends)
+            table.append(numbers.select(name, F.lit(at()).alias("moment")))
     before = data_files(table)
     monkeypatch.setattr(table_module, "FILE_BYTES", sum(f.stat().st_size for f in before) // 3 + 1)
 

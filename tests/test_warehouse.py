@@ -125,7 +125,8 @@ def test_sql_on_a_warehouse_still_shows_months_whose_raw_rows_have_expired(spark
 
     shares = JOBS["adhoc_sql_brand_share"](spark, warehouse.root)
 
-    assert tuples(shares.select("month_key", "purchases", "buyers")) == [(202601, 1, 0), (202603, 1, 1)]
+    months = tuples(shares.select("month_key", "purchases", "buyers"))
+    assert months == [(202601, 1, 0), (202603, 1, 1)]
 
 
 def test_scraped_samples_are_seen_by_monitoring_and_expire(spark, given_data, warehouse):

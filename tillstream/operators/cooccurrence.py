@@ -47,7 +47,8 @@ def top_companions(
     cores = contents.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(items / items_per_block), math.isqrt(min(cores, 64)))
     blocked = contents.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    slices = materialize(blocked.groupBy("basket", "block").agg(F.collect_list("item").alias("items")))
+    listed = F.collect_list("item").alias("items")
+    slices = materialize(blocked.groupBy("basket", "block").agg(listed))
     shares = F.ceil(F.count("*") / baskets_per_task).alias("shares")
     busy = materialize(slices.groupBy("block").agg(shares).where("shares > 1"))
     tiles = basket_tiles(slices, busy)
@@ -95,7 +96,8 @@ def _count_tile(tile: pa.Table, leaders: int | None) -> pa.Table:
     (item_names, items), (partner_names, partners) = map(_encode, (tile["items"], tile["partners"]))
     counts = np.zeros((len(item_names), len(partner_names)), np.int64)
     for start in range(0, len(tile), BASKETS_AT_ONCE):
-        _add_pairs(counts, items.slice(start, BASKETS_AT_ONCE), partners.slice(start, BASKETS_AT_ONCE))
+        some = slice(start, start + BASKETS_AT_ONCE)
+        _add_pairs(counts, items[some], partners[some])
     itself = pc.index_in(item_names, partner_names).fill_null(-1).to_numpy()
     counts[itself >= 0, itself[itself >= 0]] = 0
 

@@ -83,13 +83,14 @@ def accumulate_flow(
     nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
     allowed = max(tolerance / (1 + horizon / STEPS_PER_SWEEP), ROUNDING)
     total, guess, none = F.col("total"), F.col("guess"), F.array().cast("array<double>")
-    state = nodes.drop("name").withColumns({"guess": F.col("seed"), "totals": none, "changes": none})
+    start = {"guess": F.col("seed"), "totals": none, "changes": none}
+    state = nodes.drop("name").withColumns(start)
+    history = {"totals": _noted("totals", total), "changes": _noted("changes", total - guess)}
     size = F.greatest(F.abs(total), F.abs(guess))
     relative = F.transform("changes", lambda change: F.nvl(F.try_divide(change, size), F.lit(0.0)))
 
     with _placed(_numbered_routes(edges, nodes), edges_per_lane) as routes:
         while True:
-            history = {"totals": _noted("totals", total), "changes": _noted("changes", total - guess)}
             swept = materialize(state.join(_sweep(state, routes), "node").withColumns(history))
             worst, spreading = swept.agg(
                 F.max(F.abs(F.element_at(relative, -1))), F.bool_or((guess == 0) & (total != 0))
@@ -114,7 +115,8 @@ def _sweep(state: DataFrame, routes: DataFrame) -> DataFrame:
     carried = [lanes.alias("lanes"), seed.alias("seed"), total.alias("total")]
     rows = state.select("node", "lanes", "seed", F.col("guess").alias("total"))
     for _ in range(STEPS_PER_SWEEP):
-        rows = routes.join(_senders(rows), _LANE).groupBy(F.col("target").alias("node")).agg(*carried)
+        arriving = routes.join(_senders(rows), _LANE)
+        rows = arriving.groupBy(F.col("target").alias("node")).agg(*carried)
     return rows.select("node", "total")
 
 

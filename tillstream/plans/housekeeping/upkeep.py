@@ -22,7 +22,8 @@ from tillstream.warehouse import Warehouse
 def crawlers(events: DataFrame, per_minute: int) -> DataFrame:
     """The known users with at least that many distinct event times in one minute of the clock."""
     minutes = events.where(is_identified()).groupBy("user_id", slot("timestamp", MINUTE))
-    busy = minutes.agg(F.count_distinct("timestamp").alias("times")).where(F.col("times") >= per_minute)
+    counted = minutes.agg(F.count_distinct("timestamp").alias("times"))
+    busy = counted.where(F.col("times") >= per_minute)
     return busy.select("user_id").distinct()
 
 
@@ -40,7 +41,8 @@ def warehouse_upkeep(
     and day, it gives the rows put in, the rows stored afterwards, and the checkouts that those
     record. The ``maintain`` command does the same upkeep on a warehouse that exists.
     """
-    inputs = {name: read_table(spark, data_dir, name) for name in ("metric_samples", *STORED_INPUTS)}
+    names = ("metric_samples", *STORED_INPUTS)
+    inputs = {name: read_table(spark, data_dir, name) for name in names}
     scraped = parse_pages(read_table(spark, data_dir, "scrape_pages"))
     inputs["metric_samples"] = inputs["metric_samples"].unionByName(scraped, True)
     warehouse = Warehouse(spark, store_inputs(Warehouse(spark), inputs, appends).root)
@@ -89,4 +91,5 @@ def erase_users(spark: SparkSession, data_dir: str, per_minute: int = 20) -> Dat
     after = daily_figures(warehouse, figures.split())
     before = events.select(utc_day().alias("event_date"), F.lit(1).alias("loaded"))
     erased = (F.col("loaded") - F.col("raw_rows")).alias("erased_rows")
-    return side_by_side("event_date", before, after).select("event_date", erased, *after.columns[1:])
+    both = side_by_side("event_date", before, after)
+    return both.select("event_date", erased, *after.columns[1:])

@@ -53,6 +53,7 @@ def decode(
     checked. The columns named in ``carry`` are passed through.
     """
     time_text = F.col("timestamp")
+    moment = F.when(time_text.rlike(_ISO_INSTANT), time_text.try_cast("timestamp"))
     defaults = {
         key: F.when(is_absent(key), default).otherwise(F.col(key))
         for key, default in WHEN_ABSENT.items()
@@ -61,7 +62,7 @@ def decode(
         with_members(messages, PAYLOAD_FIELDS, TEXT_FIELDS)
         .withColumns(dict(repairs or {}))
         .withColumns(defaults)
-        .withColumn("moment", F.when(time_text.rlike(_ISO_INSTANT), time_text.try_cast("timestamp")))
+        .withColumn("moment", moment)
         .withColumn("reason", _refusal_reason())
     )
     cleaned = {

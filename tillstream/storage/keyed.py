@@ -72,7 +72,7 @@ class KeyedTable:
         self.upsert(changes.select(*self.key, "_new", "_new.*"), batch, F.col("_new").isNull())
 
     def compact(self) -> None:
-        """Merge each partition's changes: into its base if that is worth it, else with each other."""
+        """Merge a partition's changes into its base if that is worth it, else with each other."""
         parts = sharing_partitions(self.table.parts())
         sizes = self.table.sizes(parts)
         with_base, without_base = [], []

@@ -114,7 +114,8 @@ class Table:
         unknown = {self._path_of(part): part for part in parts if part not in self._sizes}
         if unknown:
             folder = F.regexp_replace("path", "/[^/]*$", "")
-            totals = files_below(self.spark, unknown).groupBy(folder).agg(F.count("*"), F.sum("length"))
+            files = files_below(self.spark, unknown)
+            totals = files.groupBy(folder).agg(F.count("*"), F.sum("length"))
             self._sizes |= {unknown[path]: Size(*size) for path, *size in totals.collect()}
         return {part: self._sizes.get(part, Size()) for part in parts}
 
@@ -212,7 +213,8 @@ class Table:
             live = {self._name_of(part) for part in self.parts()}
             writes = [f"data/{name}" for name in self._folder.names("data")]
             manifests = sorted(f"_manifests/{name}" for name in self._folder.names("_manifests"))
-        foreign = [p for write in writes if not self._folder.made(write) for p in self._parts_of(write)]
+        earlier = (write for write in writes if not self._folder.made(write))
+        foreign = [part for write in earlier for part in self._parts_of(write)]
         unused = self.sizes(sorted(part for part in foreign if self._name_of(part) not in live))
         old = [name for name in manifests[:-MANIFESTS_KEPT] if not self._folder.made(name)]
         return {f"{self.path}/{name}": self._folder.size(name) for name in old} | {
@@ -220,7 +222,11 @@ class Table:
         }
 
     def _commit(
-        self, old: Collection[Part], new: Iterable[Part], batch: Batch | None, age: int | None = None
+        self,
+        old: Collection[Part],
+        new: Iterable[Part],
+        batch: Batch | None,
+        age: int | None = None,
     ) -> None:
         """Publish the next version. New parts count as added in it, or else in version ``age``."""
         with self._lock:
@@ -231,7 +237,8 @@ class Table:
             added = (part._replace(version=version if age is None else age) for part in new)
             batches = {**last_batches, **dict([batch] if batch else [])}
             manifest = Manifest(version, parts.difference(old).union(added), batches)
-            self._folder.publish(_manifest_name(version), json.dumps(manifest._asdict(), default=sorted))
+            saved = json.dumps(manifest._asdict(), default=sorted)
+            self._folder.publish(_manifest_name(version), saved)
             self._manifest = manifest
             self._replaced_at |= dict.fromkeys(old, time.monotonic())
             self._folder.discard_own(_manifest_name(version - MANIFESTS_KEPT))

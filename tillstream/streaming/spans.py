@@ -1,4 +1,4 @@
-"""Stored spans of time, such as visits, filed so that a batch opens only those near its own rows."""
+"""Stored spans of time, such as visits, filed so that a batch opens only those near its rows."""
 
 from __future__ import annotations
 

@@ -185,7 +185,8 @@ class Warehouse:
         if whole != days:
             log.warning("marts keep their totals of the days that start before %s", whole_from)
         if whole:
-            run_together(self.spark, [partial(m.recount, others, whole) for m in self._marts.values()])
+            marts = self._marts.values()
+            run_together(self.spark, [partial(mart.recount, others, whole) for mart in marts])
         self.raw.replace(parts, others)
         return days
 
