@@ -11,6 +11,7 @@ is what trainers read, and Spark moves it without touching each id.
 from __future__ import annotations
 
 import heapq
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -45,22 +46,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD. Texts are encoded
     whole, however long. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return map_batches(
-        encodable(docs),
-        lambda batches: encode_batches(batches, shared.value),
-        "doc_id long, ids binary",
-    )
+    work = partial(encode_batches, vocabulary=vocabulary)
+    return map_batches(encodable(docs), work, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the bytes that they stand for, as ``decoded``. Null ids are none."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    bytes_by_id = vocabulary.tokens
 
     def decode_batches(batches: Batches) -> Batches:
         for batch in batches:
             data, bounds = flattened(batch["ids"])
-            tokens = shared.value.take(data.view(ID_TYPE))
+            tokens = bytes_by_id.take(data.view(ID_TYPE))
             yield batch.append_column("decoded", joined(tokens, bounds // ID_TYPE.itemsize))
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")

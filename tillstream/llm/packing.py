@@ -65,10 +65,9 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack_lane(batches: Batches) -> Batches:
-        documents = _documents(encode_batches(batches, shared.value), end_id)
+        documents = _documents(encode_batches(batches, vocabulary), end_id)
         windows = enumerate(fill_windows(documents, window), TaskContext.get().partitionId() << 32)
         while some := list(islice(windows, math.ceil(BATCH_BYTES / ID_TYPE.itemsize / window))):
             yield _as_batch(some)

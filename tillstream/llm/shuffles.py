@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import Batches, map_batches
 from tillstream.operators.lookup import lookup_join
-from tillstream.session import configured, materialize
+from tillstream.session import materialize, unless_chosen
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # ``monotonically_increasing_id`` is the partition's number above this many bits of row number.
@@ -23,7 +23,7 @@ _ALONE, _FIRST, _LATER = 0, 1, 2
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with unless_chosen(rows.sparkSession, _DROP_SHUFFLE_FILES):
         # Spark reads the setting when a DataFrame is made.
         tidy = rows.select("*")
     return materialize(tidy)
