@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support import records, rows_of, tuples
-from tillstream.llm import line_dedup, queries
+from tillstream.llm import queries
 from tillstream.llm.corpus import SPACES
 from tillstream.llm.line_dedup import remove_repeated_lines
 from tillstream.llm.suffix_array import SuffixArray
@@ -42,8 +42,7 @@ def test_suffixes_are_sorted_and_common_prefixes_are_exact(spark):
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
-def test_later_copies_go_and_first_ones_stay(spark, monkeypatch, min_lines):
-    monkeypatch.setattr(line_dedup, "RANKS_PER_BAND", 4)
+def test_later_copies_go_and_first_ones_stay(spark, min_lines):
     chance = random.Random(min_lines)
     lines = [*"abcdef", " a\r", "", " "]
     texts = [*ODD_TEXTS, "z\n" * 9, "\n".join(f"line {n}" for n in range(50_000)) + "\na\nb\nc"]

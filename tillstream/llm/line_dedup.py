@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_div
 from tillstream.llm.corpus import SPACES, Corpus, has_word, lines_of, without_lines
-from tillstream.llm.shuffles import settle
+from tillstream.llm.shuffles import numbered, settle
 from tillstream.llm.suffix_array import SuffixArray
 from tillstream.operators.lookup import lookup_join
-from tillstream.operators.ranking import running_total
-
-RANKS_PER_BAND = 100_000
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -74,21 +70,25 @@ def _intervals(array: SuffixArray, min_lines: int) -> DataFrame:
     ``run`` is the number of lines that all of them share, and ``earliest`` where these first stand.
     """
     ranks = array.suffixes.groupBy("rank").agg(
-        F.min("symbol").alias("symbol"),
         F.min(F.col("end") - F.col("position")).alias("length"),
         F.min(F.struct("doc_id", "position")).alias("earliest"),
     )
     ranks = settle(ranks.join(array.common_prefixes(), "rank"))
-    opens = F.col("lcp") < min_lines
-    band = floor_div(F.col("rank"), RANKS_PER_BAND)
-    members = settle(running_total(ranks, ["symbol"], band, ["rank"], opens.cast("long")))
-
-    interval = ["symbol", "running"]
-    shared = F.min(F.when(opens, F.col("length")).otherwise(F.col("lcp")))
-    totals = members.groupBy(interval).agg(shared.alias("run"), F.min("earliest").alias("earliest"))
-    return members.select("rank", *interval).join(settle(totals), interval).select(
-        "rank", F.when(F.col("run") >= min_lines, F.col("run")).alias("run"), "earliest"
+
+    # An interval opens at each rank that shares too little with the one before. With those sorted
+    # to the front, any other rank's place tells how many of them it has behind it.
+    ranks = ranks.withColumn("continues", F.col("lcp") >= min_lines)
+    continues, place = F.col("continues"), F.col("place")
+    opened = F.col("rank") - (place - ranks.where(~continues).count())
+    in_order, _ = numbered(ranks, ["continues", "rank"], "place")
+    members = in_order.withColumn("interval", F.when(continues, opened - 1).otherwise(place))
+
+    totals = members.groupBy("interval").agg(
+        F.min(F.when(continues, F.col("lcp")).otherwise(F.col("length"))).alias("run"),
+        F.min("earliest").alias("earliest"),
     )
+    long_enough = settle(totals.where(F.col("run") >= min_lines))
+    return members.select("rank", "interval").join(long_enough, "interval", "left")
 
 
 def _deletions(suffixes: DataFrame) -> DataFrame:
