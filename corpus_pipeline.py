@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of ``documents``.
+
+Those four stages agree on odd input. A row without an id goes, and of rows that share an id the one
+with the greatest text stays. Texts are processed whole, however long. Other columns pass through
+whatever their names, nulls included; only ``n_chars`` follows a changed text. An empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -25,27 +30,42 @@ SHORTEST_PASSAGE_BYTES = 250
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each host's boilerplate lines, and drop the documents that the rules reject."""
+    """Strip each host's boilerplate lines, and drop the documents that the rules reject.
+
+    Null and empty texts are rejected. Documents without a ``source`` count as one host.
+    """
     return _with_words_left(apply_quality_rules(docs).where("kept"), docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines."""
+    """Delete later copies of runs of lines; the smallest id keeps a run.
+
+    Documents that have no word left go, and so do null texts.
+    """
     return _with_words_left(remove_repeated_lines(docs), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 0.8 similar."""
+    """Keep one document of each group whose five-word shingles are at least 0.8 similar.
+
+    That is the one with the smallest id. Null and empty texts are similar to none, and stay.
+    """
     return drop_near_duplicates(docs, words=5, similarity=0.8)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still occur more than once."""
+    """Cut out the passages that still occur more than once, in all their places.
+
+    Documents that have no word left go, and so do null texts.
+    """
     return _with_words_left(remove_repeated_substrings(docs, SHORTEST_PASSAGE_BYTES), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts and pack their ids into sequences of 1,024; one row per piece."""
+    """Encode the texts and pack their ids into sequences of 1,024; one row per piece.
+
+    Every row is packed, a null or empty text as the end id alone. Other columns are left behind.
+    """
     return pack_documents(docs, Vocabulary.from_tokenizer_file(tokenizer_file(TRAINING_TOKENIZER)))
 
 
