@@ -6,6 +6,7 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_
 from tests.support import assert_same_rows, data_folder, defined, plan_of
 from tillstream.llm import queries
 from tillstream.llm.quality import Limits, apply_quality_rules
+from tillstream.operators import lookup
 
 NOTICE = " ".join(f"notice{chr(97 + n)}" for n in range(25))
 
@@ -55,7 +56,8 @@ def test_line_in_a_small_share_of_a_large_host_stays(spark):
     assert all(row["text"] == texts[n] and row["kept"] for n, row in by_id(result).items())
 
 
-def test_odd_ids_and_clashing_columns(spark):
+def test_odd_ids_and_clashing_columns_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", -1)
     rows = [(None, "no id"), (1, "a"), (1, "b c"), (1, None), (2, "same"), (2, "same"), (3, None)]
 
     result = apply_quality_rules(with_clashing_columns(documents(spark, rows)))

@@ -12,6 +12,7 @@ from tests.support import rows_of
 from tillstream.llm import queries
 from tillstream.llm.phrases import Phrases
 from tillstream.llm.substring_dedup import remove_repeated_substrings
+from tillstream.operators import lookup
 from tillstream.session import configured
 
 
@@ -84,7 +85,8 @@ def test_monotonous_text_brings_few_suffixes_into_the_sort():
     assert len(phrases.worth_sorting()) < 2000
 
 
-def test_odd_rows_and_cuts_inside_characters(spark):
+def test_odd_rows_and_cuts_inside_characters_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", -1)
     shared = "a passage that two texts share"
     rows = [(1, f"xé{shared}éy"), (2, f"x©{shared}èz"), (None, shared), (4, None)]
     rows += [(3, "one row that came twice over")] * 2

@@ -12,9 +12,9 @@ import numpy as np
 
 STEM_BYTES = 5
 STYLE_MEASURES = 4
-MOST_FEATURES = 10_000
+MOST_FEATURES = 5000
 
-_L1, _L2, _SWEEPS = 1.0, 0.01, 30
+_L1, _L2, _SWEEPS = 0.3, 0.01, 30
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _MARKS = (string.punctuation + string.digits).encode()
 _CAPITALS = string.ascii_uppercase.encode()

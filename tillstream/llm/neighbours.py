@@ -59,9 +59,9 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = _blocks_for(queries, block_components)
+    query_blocks = _blocks_for(queries, block_components, k)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(_blocks_for(candidates, block_components), cores // query_blocks)
+    candidate_blocks = max(_blocks_for(candidates, block_components, k), cores // query_blocks)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
@@ -97,8 +97,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_for(vectors: DataFrame, block_components: int) -> int:
-    return math.ceil((vectors.agg(F.sum("dimension")).first()[0] or 1) / block_components)
+def _blocks_for(vectors: DataFrame, block_components: int, k: int) -> int:
+    """A vector's neighbours count like components, so that short vectors make no huge blocks."""
+    components = vectors.agg(F.sum(F.col("dimension") + k)).first()[0] or 1
+    return math.ceil(components / block_components)
 
 
 def _search(rows: pa.Table, k: int) -> pa.Table:
