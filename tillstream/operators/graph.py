@@ -7,13 +7,14 @@ Results are checkpointed to the shared folder, so a lost executor costs only the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
 from tillstream.operators.acceleration import best_mix
 from tillstream.operators.lookup import lookup_join
 from tillstream.session import cached, materialize
@@ -38,27 +39,27 @@ def hops_from(edges: DataFrame, root: str, edges_per_lane: int = EDGES_PER_LANE)
 
     Every few levels, the edges into nodes that have been reached are dropped.
     """
-    nodes = materialize(_with_lanes(nodes_of(edges), edges, edges_per_lane))
-    hubs = nodes.where("lanes > 1").withColumnRenamed("node", "source")
-    routes = lookup_join(edges, hubs, ["source"]).select("source", _lane_of_edge(), "target")
-    start = {"depth": F.lit(0), "via": F.lit(None).cast("string")}
-    reached = frontier = nodes.where(F.col("node") == root).withColumns(start)
+    hubs = _hubs(edges, edges_per_lane)
+    in_lanes = lookup_join(edges, hubs.withColumnRenamed("node", "source"), ["source"])
+    routes = in_lanes.select("source", _lane_of_edge(), "target")
+    start = {"node": F.lit(root), "depth": F.lit(0), "via": F.lit(None).cast("string")}
+    frontier = recent = edges.sparkSession.range(1, numPartitions=1).select(named(start))
+    earlier = []
     for first_depth in count(1, LEVELS_PER_PLACEMENT):
-        reached = materialize(reached.repartition("node"))
-        done = reached.selectExpr("node AS target", "depth")
-        onward = lookup_join(routes, done, ["target"]).where("depth IS NULL").drop("depth")
-        with _placed(onward, edges_per_lane) as routes:
+        onward = lookup_join(routes, recent.selectExpr("node AS target", "depth"), ["target"])
+        routes = materialize(onward.where("depth IS NULL").select(*_LANE, "target"))
+        earlier, recent = [*earlier, recent], recent.limit(0)
+        with _placed(routes, edges_per_lane) as placed:
             for depth in range(first_depth, first_depth + LEVELS_PER_PLACEMENT):
                 frontier = materialize(
-                    routes.join(_senders(frontier), _LANE)
+                    placed.join(_senders(_with_lanes(frontier, hubs)), _LANE)
                     .groupBy(F.col("target").alias("node"))
                     .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-                    .join(reached.select("node"), "node", "left_anti")
-                    .join(nodes, "node")
+                    .join(recent.select("node"), "node", "left_anti")
                 )
                 if frontier.isEmpty():
-                    return reached.select("node", "depth", "via")
-                reached = reached.unionByName(frontier)
+                    return reduce(DataFrame.union, [*earlier, recent])
+                recent = recent.union(frontier)
 
 
 def accumulate_flow(
@@ -79,7 +80,7 @@ def accumulate_flow(
     when no node's relative change in a sweep, times the sweeps in the horizon, exceeds
     ``tolerance``. A node that no seed reaches gets exactly 0.
     """
-    numbered = _with_lanes(seeds, edges, edges_per_lane).withColumnRenamed("node", "name")
+    numbered = _with_lanes(seeds, _hubs(edges, edges_per_lane)).withColumnRenamed("node", "name")
     nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
     allowed = max(tolerance / (1 + horizon / STEPS_PER_SWEEP), ROUNDING)
     total, guess, none = F.col("total"), F.col("guess"), F.array().cast("array<double>")
@@ -89,7 +90,7 @@ def accumulate_flow(
     size = F.greatest(F.abs(total), F.abs(guess))
     relative = F.transform("changes", lambda change: F.nvl(F.try_divide(change, size), F.lit(0.0)))
 
-    with _placed(_numbered_routes(edges, nodes), edges_per_lane) as routes:
+    with _placed(materialize(_numbered_routes(edges, nodes)), edges_per_lane) as routes:
         while True:
             swept = materialize(state.join(_sweep(state, routes), "node").withColumns(history))
             worst, spreading = swept.agg(
@@ -132,10 +133,13 @@ def _numbered_routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _with_lanes(nodes: DataFrame, edges: DataFrame, edges_per_lane: int) -> DataFrame:
+def _hubs(edges: DataFrame, edges_per_lane: int) -> DataFrame:
     lanes = F.ceil(F.count("*") / edges_per_lane).cast("int").alias("lanes")
-    widths = edges.groupBy(F.col("source").alias("node")).agg(lanes)
-    return nodes.join(widths, "node", "left").fillna({"lanes": 1})
+    return materialize(edges.groupBy(F.col("source").alias("node")).agg(lanes).where("lanes > 1"))
+
+
+def _with_lanes(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
+    return lookup_join(nodes, hubs, ["node"]).fillna({"lanes": 1})
 
 
 def _lane_of_edge() -> Column:
@@ -146,9 +150,6 @@ def _senders(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("*", "node AS source", "explode(sequence(0, lanes - 1)) AS lane")
 
 
-@contextmanager
-def _placed(routes: DataFrame, edges_per_lane: int) -> Iterator[DataFrame]:
-    routes = materialize(routes)
+def _placed(routes: DataFrame, edges_per_lane: int) -> AbstractContextManager[DataFrame]:
     tasks = max(routes.count() // edges_per_lane, FEWEST_TASKS)
-    with cached(routes.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE)) as placed:
-        yield placed
+    return cached(routes.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE))

@@ -98,9 +98,10 @@ def leading_searches(
 
 
 def _nearest_of_user(left: DataFrame, right: DataFrame, value: str, **rules: object) -> DataFrame:
-    """An as-of join by user. Unknown users have many rows and match none, so they go around it."""
-    matched = asof_join(left.where(is_identified()), right, ["user_id"], value, **rules)
-    return matched.unionByName(left.where(~is_identified()), allowMissingColumns=True)
+    """An as-of join by user. The unknown user's many rows match nothing, and are kept apart."""
+    lane = F.when(is_identified(), 0).otherwise(F.unix_micros("timestamp"))
+    left, right = (rows.withColumn("lane", lane) for rows in (left, right))
+    return asof_join(left, right, ["user_id", "lane"], value, **rules).drop("lane")
 
 
 def fulfilled_wishes(events: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ class Loader:
     """Loads into a warehouse whose ingest is stopped.
 
     A *load* is a file or subfolder, and is known by its name, in whichever folder it is offered.
-    It must be complete when it appears. Names are entered in a ledger before their lines are
-    stored, so a batch that was cut short is finished by the next call, with the same files.
+    It must be complete when it appears, and stay until it is loaded. Names are entered in a ledger
+    before their lines are stored, so the next call finishes a batch that was cut short.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -110,16 +110,19 @@ def load_json_lines(
 ) -> DataFrame:
     """Bulk-insert the files that another writer has handed in, and total each table per day.
 
-    The files reach a folder in several ``deliveries``, and the whole folder is offered after each.
-    Only new files load, so one that is handed in twice counts once, while repeated lines count
-    each time. A line without a real timestamp or with an unusable price is set aside.
-    ``summary_keys`` is the number of the day's rows in the daily mart.
+    The files reach a folder in several ``deliveries``, in order of time, and the whole folder is
+    offered after each. Only new files load, so one that is handed in twice counts once, while
+    repeated lines count each time. A line without a real timestamp or with an unusable price is
+    set aside. ``summary_keys`` is the number of the day's rows in the daily mart.
     """
     warehouse, inbox = Warehouse(spark, out_dir), scratch_folder(spark, "inbox")
-    files = read_table(spark, data_dir, "insert_files").select("load_id", "body").distinct()
-    for delivery in range(deliveries):
-        arrived = files.where(F.pmod("load_id", F.lit(deliveries)) == delivery)
-        spread = arrived.repartition(spark.sparkContext.defaultParallelism, "load_id")
+    files = read_table(spark, data_dir, "insert_files")
+    received = F.unix_micros("received_at")
+    first, last = (moment or 0 for moment in files.agg(F.min(received), F.max(received)).first())
+    delivered_in = F.width_bucket(received, F.lit(first), F.lit(last + 1), deliveries)
+    for delivery in range(1, deliveries + 1):
+        arrived = files.where(delivered_in == delivery).select("load_id", "body")
+        spread = arrived.distinct().repartition(spark.sparkContext.defaultParallelism, "load_id")
         spread.write.mode("append").partitionBy("load_id").text(inbox)
         Loader(warehouse).load(inbox)
 

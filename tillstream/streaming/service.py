@@ -53,7 +53,7 @@ def run_warehouse(
     # Upkeep has a thread of its own, so that a long compaction does not hold up the metrics.
     with recorder, ThreadPoolExecutor(1) as pool:
         query = start_warehouse(topic, warehouse, pace, echo)
-        upkeep = pool.submit(finish, query, maintain_if_due, SECOND)
+        upkeep = pool.submit(finish, query, maintain_if_due, pace.interval or SECOND)
         recorder.follow(query, sample_every)
     upkeep.result()
     # No later run may delete this one's files, so they cannot be left for readers now.
