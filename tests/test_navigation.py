@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, defined, frame, records, tuples
+from tillstream.operators import graph
 from tillstream.operators.graph import accumulate_flow, hops_from
 from tillstream.plans.navigation.links import depths, page_rank
 from tillstream.plans.navigation.paths import (
@@ -94,6 +95,18 @@ def test_chances_with_several_long_loops_that_feed_each_other(spark):
     assert_chances(chance_of_checkout(from_tuples(spark, MOVES, moves)), moves)
 
 
+def test_chances_along_a_crawlers_chain_and_in_twenty_loops(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SWEEPS_BEFORE_SHORT_CUTS", 1)
+    moves = [("/", None, True, 5), ("/", None, False, 50)]
+    moves += [(f"p{n}", f"p{n - 1}" if n else "/", False, 1) for n in range(500)]
+    for loop in range(20):
+        pages = [f"{loop}/{n}" for n in range(3 + loop % 9)]
+        moves += [(*step, False, 1000 * (loop + 1)) for step in zip(pages, pages[1:] + pages)]
+        moves += [(pages[0], None, True, 1), (pages[1], "/", False, 1), ("/", pages[0], False, 2)]
+
+    assert_chances(chance_of_checkout(from_tuples(spark, MOVES, moves)), moves)
+
+
 def test_search_leaves_a_hub_by_all_its_lanes(spark):
     links = [("hub", f"leaf{number}") for number in range(9)] + [("leaf3", "hub"), ("leaf5", "far")]
 

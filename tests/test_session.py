@@ -7,6 +7,7 @@ import pytest
 
 from tillstream.session import (
     configured,
+    materialize,
     run_together,
     scratch_folder,
     shared_folder,
@@ -42,6 +43,15 @@ def test_a_local_session_gets_one_temporary_folder(monkeypatch, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
+def test_size_estimates_do_not_grow_without_bound_in_a_loop(spark):
+    rows = spark.range(5)
+    for _ in range(7):
+        rows = materialize(rows.join(rows.select("id"), "id"))
+
+    assert rows.count() == 5
+    assert len(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) < 20
+
+
 def test_settings_are_put_back(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "9", "made.up": "x"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "9"

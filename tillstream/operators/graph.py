@@ -7,6 +7,7 @@ Results are checkpointed to the shared folder, so a lost executor costs only the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import count
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named
 from tillstream.operators.acceleration import best_mix
+from tillstream.operators.chains import without_chains
 from tillstream.operators.lookup import lookup_join
 from tillstream.session import cached, materialize
 
 STEPS_PER_SWEEP = 6
-SWEEPS_REMEMBERED = 40
+SWEEPS_REMEMBERED = 60
+SWEEPS_BEFORE_SHORT_CUTS = 16
+# Each step keeps this share of a node's value, which calms flow that goes round in circles.
+INERTIA = 0.2
 EDGES_PER_LANE = 200_000
 FEWEST_TASKS = 4
 LEVELS_PER_PLACEMENT = 4
 # Sums of doubles cannot be told to agree more closely than this.
-ROUNDING = 1e-12
+ROUNDING = 1e-11
 
 _LANE = ["source", "lane"]
 
@@ -75,14 +80,25 @@ def accumulate_flow(
     the long run, and what reaches a node must have travelled at most ``horizon`` steps on average.
     A sweep applies the equation a few times, and Anderson acceleration chooses where the next one
     starts. So flow that circles for long takes a few more sweeps, and not one step per move.
+    A graph that still takes long has its chains cut short, and is solved anew.
 
     There is no step limit. An error is passed on for as long as flow travels, so the loop ends
     when no node's relative change in a sweep, times the sweeps in the horizon, exceeds
     ``tolerance``. A node that no seed reaches gets exactly 0.
     """
+    allowed = max(tolerance / (1 + horizon / (1 - INERTIA) / STEPS_PER_SWEEP), ROUNDING)
+    totals = _solve(edges, seeds, allowed, edges_per_lane, range(SWEEPS_BEFORE_SHORT_CUTS))
+    if totals is None:
+        totals = _solve(*without_chains(edges, seeds), allowed, edges_per_lane, count())
+    return totals
+
+
+def _solve(
+    edges: DataFrame, seeds: DataFrame, allowed: float, edges_per_lane: int, sweeps: Iterable[int]
+) -> DataFrame | None:
+    """The totals, if one of the ``sweeps`` changes none by more than the ``allowed`` share."""
     numbered = _with_lanes(seeds, _hubs(edges, edges_per_lane)).withColumnRenamed("node", "name")
     nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
-    allowed = max(tolerance / (1 + horizon / STEPS_PER_SWEEP), ROUNDING)
     total, guess, none = F.col("total"), F.col("guess"), F.array().cast("array<double>")
     start = {"guess": F.col("seed"), "totals": none, "changes": none}
     state = nodes.drop("name").withColumns(start)
@@ -91,17 +107,18 @@ def accumulate_flow(
     relative = F.transform("changes", lambda change: F.nvl(F.try_divide(change, size), F.lit(0.0)))
 
     with _placed(materialize(_numbered_routes(edges, nodes)), edges_per_lane) as routes:
-        while True:
+        for _ in sweeps:
             swept = materialize(state.join(_sweep(state, routes), "node").withColumns(history))
             worst, spreading = swept.agg(
                 F.max(F.abs(F.element_at(relative, -1))), F.bool_or((guess == 0) & (total != 0))
             ).first()
             if not worst or worst <= allowed:
-                named = swept.join(nodes.select("node", "name"), "node")
-                return named.select(F.col("name").alias("node"), "total")
+                with_names = swept.join(nodes.select("node", "name"), "node")
+                return with_names.select(F.col("name").alias("node"), "total")
             # Relative changes say nothing until the flow has got everywhere that it can.
             following = total if spreading else best_mix(swept, relative, F.col("totals"))
             state = swept.withColumn("guess", following).drop("total")
+    return None
 
 
 def _noted(history: str, value: Column) -> Column:
@@ -112,7 +129,8 @@ def _noted(history: str, value: Column) -> Column:
 def _sweep(state: DataFrame, routes: DataFrame) -> DataFrame:
     """Each node's ``total`` after a few steps from its ``guess``."""
     lanes, seed = (F.max(F.when(F.col("home"), F.col(name))) for name in ("lanes", "seed"))
-    total = seed + F.sum(F.col("weight") * F.col("total"))
+    weight = F.when(F.col("home"), INERTIA).otherwise((1 - INERTIA) * F.col("weight"))
+    total = (1 - INERTIA) * seed + F.sum(weight * F.col("total"))
     carried = [lanes.alias("lanes"), seed.alias("seed"), total.alias("total")]
     rows = state.select("node", "lanes", "seed", F.col("guess").alias("total"))
     for _ in range(STEPS_PER_SWEEP):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -77,7 +78,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _with_bounded_estimate(rows.checkpoint())
+
+
+def _with_bounded_estimate(saved: DataFrame) -> DataFrame:
+    """The same rows, marked as being of unknown size if Spark's estimate has become absurd.
+
+    Spark estimates a join as the product of its sides, and a checkpoint keeps the estimate. In a
+    loop its number of digits doubles with each turn, until planning takes longer than the work.
+    """
+    execution = saved._jdf.queryExecution()
+    if len(str(execution.analyzed().stats().sizeInBytes())) <= len(str(sys.maxsize)):
+        return saved
+    spark, schema = saved.sparkSession, saved._jdf.schema()
+    rows = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), schema, False)
+    return DataFrame(rows, spark)
 
 
 @contextmanager
