@@ -34,7 +34,7 @@ from tillstream.llm.vocabulary import NO_MERGE, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
 # Larger blocks repeat fewer words, and take about twelve times their size in memory.
-BLOCK_BYTES = 10 * 2**20
+BLOCK_BYTES = 7 * 2**20
 
 _BETWEEN_WORDS, _MERGED_AWAY = -1, -2
 _POSITIONS_AT_ONCE = 2**18
@@ -75,6 +75,8 @@ def encode_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:
     for block in gathered(batches, BLOCK_BYTES):
         ids = _encode(block["text"], vocabulary)
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+        # A worker that goes on to lighter tasks should not hold on to a block's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
