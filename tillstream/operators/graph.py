@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +73,7 @@ def accumulate_flow(
     tolerance: float,
     horizon: float,
     edges_per_lane: int = EDGES_PER_LANE,
+    inertia: float = INERTIA,
 ) -> DataFrame:
     """Solve ``total[node] = seed[node] + sum(weight * total[source])`` over incoming edges.
 
@@ -80,21 +81,28 @@ def accumulate_flow(
     the long run, and what reaches a node must have travelled at most ``horizon`` steps on average.
     A sweep applies the equation a few times, and Anderson acceleration chooses where the next one
     starts. So flow that circles for long takes a few more sweeps, and not one step per move.
-    A graph that still takes long has its chains cut short, and is solved anew.
+    A graph that still takes long has its chains cut short, and is solved anew. Flow that loses a
+    fixed share at every step cannot circle for long, and is solved sooner without ``inertia``.
 
     There is no step limit. An error is passed on for as long as flow travels, so the loop ends
     when no node's relative change in a sweep, times the sweeps in the horizon, exceeds
     ``tolerance``. A node that no seed reaches gets exactly 0.
     """
-    allowed = max(tolerance / (1 + horizon / (1 - INERTIA) / STEPS_PER_SWEEP), ROUNDING)
-    totals = _solve(edges, seeds, allowed, edges_per_lane, range(SWEEPS_BEFORE_SHORT_CUTS))
+    allowed = max(tolerance / (1 + horizon / (1 - inertia) / STEPS_PER_SWEEP), ROUNDING)
+    solve = partial(_solve, allowed=allowed, edges_per_lane=edges_per_lane, inertia=inertia)
+    totals = solve(edges, seeds, range(SWEEPS_BEFORE_SHORT_CUTS))
     if totals is None:
-        totals = _solve(*without_chains(edges, seeds), allowed, edges_per_lane, count())
+        totals = solve(*without_chains(edges, seeds), count())
     return totals
 
 
 def _solve(
-    edges: DataFrame, seeds: DataFrame, allowed: float, edges_per_lane: int, sweeps: Iterable[int]
+    edges: DataFrame,
+    seeds: DataFrame,
+    sweeps: Iterable[int],
+    allowed: float,
+    edges_per_lane: int,
+    inertia: float,
 ) -> DataFrame | None:
     """The totals, if one of the ``sweeps`` changes none by more than the ``allowed`` share."""
     numbered = _with_lanes(seeds, _hubs(edges, edges_per_lane)).withColumnRenamed("node", "name")
@@ -108,7 +116,8 @@ def _solve(
 
     with _placed(materialize(_numbered_routes(edges, nodes)), edges_per_lane) as routes:
         for _ in sweeps:
-            swept = materialize(state.join(_sweep(state, routes), "node").withColumns(history))
+            stepped = state.join(_sweep(state, routes, inertia), "node")
+            swept = materialize(stepped.withColumns(history))
             worst, spreading = swept.agg(
                 F.max(F.abs(F.element_at(relative, -1))), F.bool_or((guess == 0) & (total != 0))
             ).first()
@@ -126,11 +135,11 @@ def _noted(history: str, value: Column) -> Column:
     return F.slice(F.array_append(history, value), oldest, SWEEPS_REMEMBERED)
 
 
-def _sweep(state: DataFrame, routes: DataFrame) -> DataFrame:
+def _sweep(state: DataFrame, routes: DataFrame, inertia: float) -> DataFrame:
     """Each node's ``total`` after a few steps from its ``guess``."""
     lanes, seed = (F.max(F.when(F.col("home"), F.col(name))) for name in ("lanes", "seed"))
-    weight = F.when(F.col("home"), INERTIA).otherwise((1 - INERTIA) * F.col("weight"))
-    total = (1 - INERTIA) * seed + F.sum(weight * F.col("total"))
+    weight = F.when(F.col("home"), inertia).otherwise((1 - inertia) * F.col("weight"))
+    total = (1 - inertia) * seed + F.sum(weight * F.col("total"))
     carried = [lanes.alias("lanes"), seed.alias("seed"), total.alias("total")]
     rows = state.select("node", "lanes", "seed", F.col("guess").alias("total"))
     for _ in range(STEPS_PER_SWEEP):

@@ -44,7 +44,7 @@ def rank_pages(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     edges = _with_share(links, "source", "count").withColumn("weight", damping * F.col("share"))
     walkers = nodes_of(links).withColumn("seed", F.lit(1.0))
     # After this many steps, not one in a trillion walkers is left.
-    visits = accumulate_flow(edges, walkers, tolerance, horizon=28 / (1 - damping))
+    visits = accumulate_flow(edges, walkers, tolerance, horizon=28 / (1 - damping), inertia=0.0)
     all_visits = visits.agg(F.sum("total")).first()[0] or 1.0
     incoming = links.groupBy(F.col("target").alias("node")).agg(F.sum("count").alias("links_in"))
     return visits.join(incoming, "node", "left").select(
