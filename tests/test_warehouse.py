@@ -119,6 +119,37 @@ def test_reports_for_a_period_open_only_its_days_and_months(spark, loaded):
     assert folders_read(saved_report) == {"event_date=2026-02-07"}
 
 
+@pytest.mark.parametrize("summary", MARTS, ids=lambda summary: summary.name)
+def test_sql_sees_every_row_of_a_mart(loaded, odd_data, summary):
+    rows = Workbench.on_warehouse(loaded).sql(f"SELECT * FROM marts_{summary.name}")
+
+    assert_same_rows(rows, defined(odd_data, summary.name))
+
+
+@pytest.mark.parametrize(
+    ("summary", "condition"),
+    [
+        (BRAND_STATS, "event_date = :day"),
+        (DAILY_EVENTS, "event_date BETWEEN :day AND date_add(:day, 3)"),
+        (CONVERSION_FUNNEL, "event_hour > :hour - INTERVAL 2 HOURS AND event_hour <= :hour"),
+    ],
+)
+def test_a_statements_own_filter_skips_a_marts_other_partitions(
+    spark, warehouse, summary, condition
+):
+    mart = warehouse.mart(summary)
+    mart.add(sales(spark, -40, 0, 45))
+    earlier, _, later = sorted(data_files(mart.table))
+    # Made-up damage: a scan that opened one of these files would fail.
+    for file in (earlier, later):
+        file.write_bytes(b"not parquet")
+
+    text = f"SELECT * FROM marts_{summary.name} WHERE {condition}"
+    found = Workbench.on_warehouse(warehouse).sql(text, day=START.date(), hour=START)
+
+    assert len(tuples(found)) == 1
+
+
 def test_sql_on_a_warehouse_still_shows_months_whose_raw_rows_have_expired(spark, warehouse):
     warehouse.insert(sales(spark, -40, 0))
     warehouse.maintain(AS_OF)

@@ -68,6 +68,13 @@ def days_touched(start: Column | str, end: Column | str) -> Column:
     return F.sequence(utc_day(start), utc_day(end))
 
 
+def hours_of(day: Column | str) -> Column:
+    """The starts of a UTC day's hours, as an array."""
+    first = F.unix_date(day) * micros(DAY)
+    starts = F.sequence(first, first + micros(DAY - HOUR), F.lit(micros(HOUR)))
+    return F.transform(starts, lambda start: F.timestamp_micros(start))
+
+
 def hour_of_day(moment: Column | str) -> Column:
     return F.pmod(slot(moment, HOUR), F.lit(24)).cast("int")
 

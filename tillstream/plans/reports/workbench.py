@@ -77,13 +77,14 @@ class Workbench:
         """The stored tables as they are now; open a new workbench to see later batches.
 
         ``days`` is a dashboard's date filter: the first and last day that all tables but the
-        revenue plan show. No folder of another day or month is listed or opened.
+        revenue plan show. No folder of another day or month is listed or opened. A statement's own
+        filter on ``event_date``, or on the funnel's ``event_hour``, keeps further files closed.
         """
         views = {
             "dwh_raw_events": warehouse.raw.read_days(*days),
             "dwh_rejected_messages": warehouse.quarantine.read_days(*days),
             "dwh_rejected_lines": warehouse.bad_lines.read_days(*days),
-            **{f"marts_{mart.name}": warehouse.mart(mart).read(*days) for mart in MARTS},
+            **{f"marts_{mart.name}": warehouse.mart(mart).view(*days) for mart in MARTS},
             "monitoring_metric_samples": warehouse.metrics.read_days(*days),
             "monitoring_stage_counters": warehouse.counters.read(*days),
             "uploads_revenue_plan": PlanBook(warehouse.spark, warehouse.root).plan.read(),

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import on_days, utc_day
+from tillstream.functions.clock import hours_of, on_days, utc_day
 from tillstream.storage.layout import Layout
 from tillstream.storage.table import Batch, Table
 
@@ -79,6 +79,19 @@ class SummaryTable:
         """One finished row per key of those days, whether or not storage has been merged."""
         return self.summary.finish(self.summary.merge(self.table.read_days(first_day, last_day)))
 
+    def view(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The rows of ``read``, such that a later filter on their day or hour skips partitions.
+
+        Spark does not know how a period and its partition relate, so the rows are joined with a
+        calendar that does. A filter on the period then applies to the calendar too, and dynamic
+        partition pruning opens only what is left of it. It has at most 31 rows per partition.
+        """
+        rows = self.table.read_days(first_day, last_day)
+        if parts := self.table.parts_between(first_day, last_day):
+            calendar = self._calendar({part.partition for part in parts})
+            rows = rows.join(F.broadcast(calendar), calendar.columns, "left_semi")
+        return self.summary.finish(self.summary.merge(rows))
+
     def add(self, source: DataFrame, batch: Batch | None = None) -> None:
         """Append the share of new source rows."""
         self.table.append(self.summary.increments(source), batch)
@@ -113,3 +126,17 @@ class SummaryTable:
 
     def purge(self, grace: timedelta = timedelta(0)) -> None:
         self.table.purge(grace)
+
+    def _calendar(self, partitions: Collection[str]) -> DataFrame:
+        """Each of the partitions with every period in it: a month's days, or a day's hours."""
+        layout, period = self.summary.layout, self.summary.key[0]
+        start = F.col(layout.split.name)
+        is_daily = layout.columns[period] == "date"
+        periods = F.sequence(start, F.last_day(start)) if is_daily else hours_of(start)
+        starts = F.split(F.lit(",".join(sorted(partitions))), ",").cast("array<date>")
+        # A filter on a local table would be evaluated at once, and so be lost to the pruning.
+        return (
+            self.table.spark.range(1, numPartitions=1)
+            .select(F.explode(starts).alias(layout.split.name))
+            .select(start, F.explode(periods).alias(period))
+        )
