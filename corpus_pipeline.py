@@ -11,19 +11,22 @@ empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import has_word
 from tillstream.llm.jaccard import drop_near_duplicates
 from tillstream.llm.line_dedup import remove_repeated_lines
-from tillstream.llm.packing import pack_documents
+from tillstream.llm.packing import pack_documents, training_sequences
 from tillstream.llm.quality import apply_quality_rules
 from tillstream.llm.queries import TRAINING_TOKENIZER
 from tillstream.llm.substring_dedup import remove_repeated_substrings
 from tillstream.llm.tables import read_documents, tokenizer_file
 from tillstream.llm.vocabulary import Vocabulary
-from tillstream.session import scratch_folder
+from tillstream.session import build_session, scratch_folder
 
 # A little less than fifty words of ordinary prose.
 SHORTEST_PASSAGE_BYTES = 250
@@ -92,7 +95,26 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, write the padded sequences beside their results, and print each row count."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for each stage's result and the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    arguments = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session(arguments.local)
+    pieces = run(spark, arguments.data, arguments.out)
+    training_sequences(pieces).write.parquet(f"{arguments.out}/sequences")
+    for name in [*dict(STAGES), "sequences"]:
+        print(name, spark.read.parquet(f"{arguments.out}/{name}").count(), sep="\t")
+
+
 def _with_words_left(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the ``rewritten`` documents that still have a word, in the columns of ``docs``."""
     counted = rewritten.where(has_word(F.col("text"))).withColumn("n_chars", F.length("text"))
     return counted.select(*(F.col(f"`{f.name}`").cast(f.dataType) for f in docs.schema))
+
+
+if __name__ == "__main__":
+    main()

@@ -45,5 +45,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
         assert ids.tolist() == [*library_ids(doc["text"]), 0] and doc["n_chars"] == len(doc["text"])
 
 
+def test_command_writes_padded_sequences_and_reports_each_stage(
+    spark, tmp_path, capsys, library_ids
+):
+    text = prose(random.Random(2), 40)
+    documents(spark, [text, text, None]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+
+    assert capsys.readouterr().out.split()[1::2] == ["2", "2", "1", "1", "1", "1"]
+    (sequence,) = records(spark.read.parquet(f"{tmp_path}/out/sequences"))
+    ids = library_ids(text)
+    assert np.frombuffer(sequence["ids"], "<u4").tolist() == ids + [0] * (1024 - len(ids))
+
+
 def test_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []).count() == 0
