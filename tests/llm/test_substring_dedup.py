@@ -99,6 +99,18 @@ def test_odd_rows_and_cuts_inside_characters_without_broadcasts(spark, monkeypat
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
 
 
+def test_text_loses_split_characters_but_not_its_own_replacement_marks(spark):
+    # Made-up damaged text, and characters that differ only in their first or last byte.
+    shared = "a passage that all texts share"
+    texts = [f"\ufffda\ufffd{shared}\ufffdb\ufffd", f"c\U0001f600{shared}\U0001f600d"]
+    texts += [f"e\U0005f600{shared}\U0001f601f", f"\u65e5{shared}\u65e5", f"\u75e5{shared}\u65e6"]
+
+    found = by_id(remove_repeated_substrings(documents(spark, texts), 20))
+
+    expected = ["\ufffda\ufffd\ufffdb\ufffd", "cd", "ef", "", ""]
+    assert [found[n]["text"] for n in range(len(texts))] == expected
+
+
 def test_job_reports_sizes_and_digests(spark, given_data):
     docs = rows_of(given_data, "documents")
 

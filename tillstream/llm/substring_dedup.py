@@ -40,6 +40,7 @@ _RANGE_FIELDS = pa.schema(
     + [(name, pa.binary()) for name in ("left", "right")]
 )
 _RANGES_PER_BATCH = 10_000
+_LONGEST_CHARACTER = 4
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -61,8 +62,15 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFra
     data, spans = F.col("data"), F.col("spans")
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(data))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    valid = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(data, start + 1, end - start).cast("string")
+
+    def whole_characters(start: Column, end: Column) -> Column:
+        return part(_character_edge(data, start, 1), _character_edge(data, end, -1))
+
+    kept = F.concat_ws("", F.zip_with(starts, ends, part))
+    readable = F.concat_ws("", F.zip_with(starts, ends, whole_characters))
 
     def unless_whole(whole: Column, remains: Column) -> Column:
         return F.when(spans.isNull(), whole).otherwise(remains)
@@ -70,8 +78,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFra
     return corpus.with_columns(
         rows,
         {
-            "text": unless_whole(F.col("text"), F.concat_ws("", valid)),
-            "kept_bytes": unless_whole(data, F.concat_ws("", parts).cast("binary")),
+            "text": unless_whole(F.col("text"), F.make_valid_utf8(readable)),
+            "kept_bytes": unless_whole(data, kept.cast("binary")),
             "spans": unless_whole(F.array(), spans),
         },
     )
@@ -100,6 +108,13 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return settle(_merged(_equal_windows(ranges, window).union(copied)))
 
 
+def _character_edge(data: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in that direction which is not inside a character of UTF-8 ``data``."""
+    *near, far = (offset + direction * n for n in range(_LONGEST_CHARACTER))
+    edges = (F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in near)
+    return F.coalesce(*edges, far)
+
+
 def _suffixes(batches: Batches, window: int) -> Batches:
     """One row per anchor, ranked by its first phrase, with its core's size as ``depth``."""
     for batch in batches:
