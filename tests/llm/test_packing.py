@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -92,6 +92,16 @@ def test_layout_of_the_input_changes_nothing(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_are_spread_over_the_lanes(spark, vocabulary, doc_id):
+    docs = documents(spark, [(doc_id, f"text {n}") for n in range(400)])
+
+    pieces = records(pack_documents(docs, vocabulary, 64, docs_per_lane=100))
+
+    lanes = Counter(piece["sequence_id"] >> 32 for piece in pieces if piece["start"] == 0)
+    assert lanes.total() == 400 and max(lanes.values()) < 150
+
+
 def test_sequences_are_padded_to_the_window(spark, vocabulary, library_ids):
     pieces = pack_documents(documents(spark, ["a b", "a b"]), vocabulary, 8)
 

@@ -46,8 +46,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD. Texts are encoded
     whole, however long. Other columns are ignored.
     """
-    work = partial(encode_batches, vocabulary=vocabulary)
-    return map_batches(encodable(docs), work, "doc_id long, ids binary")
+    text = F.make_valid_utf8(text_or_empty()).cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    work = partial(_encode_batches, vocabulary=vocabulary)
+    return map_batches(texts, work, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,14 +66,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(rows, decode_batches, "doc_id long, ids binary, decoded binary")
 
 
-def encodable(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, as ``encode_batches`` takes them."""
-    text = F.make_valid_utf8(text_or_empty()).cast("binary")
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-
-
-def encode_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:
-    """Turn a task's batches of ``doc_id`` and ``text`` into ``doc_id`` and ``ids``."""
+def _encode_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:
     for block in gathered(batches, BLOCK_BYTES):
         ids = _encode(block["text"], vocabulary)
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})

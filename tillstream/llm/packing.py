@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import BATCH_BYTES, Batches, flattened, map_batches
-from tillstream.llm.bpe import ID_TYPE, encodable, encode_batches
+from tillstream.llm.bpe import ID_TYPE, encode
 from tillstream.llm.vocabulary import Vocabulary
 
 DOCS_PER_LANE = 10_000
@@ -56,9 +56,9 @@ def pack_documents(
     Returns one row per piece of a document: ``sequence_id``, its gapless ``offset`` there,
     ``doc_id``, its ``start`` in the document, ``length``, ``doc_tokens`` and the binary ``ids``.
 
-    Documents are dealt to lanes by id, and each lane is packed in one pass. So the result does
-    not depend on the input's layout, and a repeated task gives the same rows. Sequence ids are
-    unique but have gaps between lanes.
+    Texts are encoded by the tasks that read them. They are then dealt to lanes by id and content,
+    and each lane is packed in one pass. So the result does not depend on the input's layout, and
+    a repeated task gives the same rows. Sequence ids are unique but have gaps between lanes.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also repeated ones and those
     with a null id. An empty table gives no rows. Other columns are ignored.
@@ -67,16 +67,16 @@ def pack_documents(
         raise ValueError("window must be at least 1")
 
     def pack_lane(batches: Batches) -> Batches:
-        documents = _documents(encode_batches(batches, vocabulary), end_id)
+        documents = _documents(batches, end_id)
         windows = enumerate(fill_windows(documents, window), TaskContext.get().partitionId() << 32)
         while some := list(islice(windows, math.ceil(BATCH_BYTES / ID_TYPE.itemsize / window))):
             yield _as_batch(some)
 
     lanes = min(max(math.ceil(docs.count() / docs_per_lane), 1), MOST_LANES)
     in_lanes = (
-        encodable(docs)
-        .repartition(lanes, "doc_id")
-        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+        encode(docs, vocabulary)
+        .repartition(lanes, "doc_id", "ids")
+        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "ids")
     )
     schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
     return map_batches(in_lanes, pack_lane, schema)

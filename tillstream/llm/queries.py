@@ -66,7 +66,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into training sequences; give each piece's place and checksum."""
     vocabulary = Vocabulary.from_tokenizer_file(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, window)
+    pieces = pack_documents(read_documents(spark, data_dir), vocabulary, window)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
