@@ -91,10 +91,12 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         raise ValueError(f"repeats must be at least {SHORTEST_WINDOW} bytes long")
     texts = docs.select("doc_id", text_bytes()).where(F.length("text") >= window)
     # Copies of a whole document go entirely. One of them stays in the sort, for others to match.
-    digests = settle(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
-    marked = lookup_join(texts, copies_by(digests, "digest"), ["doc_id"])
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = settle(texts.select("doc_id", digest, F.length("text").alias("bytes")))
+    copies = copies_by(digests, "digest")
+    copied = digests.join(copies, "doc_id").select("doc_id", F.lit(0), "bytes")
+    marked = lookup_join(texts, copies, ["doc_id"])
     distinct = marked.where("first_id IS NULL OR first_id = doc_id").drop("first_id")
-    copied = marked.where("first_id IS NOT NULL").select("doc_id", F.lit(0), F.length("text"))
 
     suffixes = repeated_keys(distinct, partial(_suffixes, window=window), _SUFFIXES, "rank")
     ties = settle(
