@@ -100,6 +100,19 @@ def test_every_row_is_encoded_whatever_its_id(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).count() == 0
 
 
+def test_ids_take_a_narrower_type_only_if_all_of_them_fit(spark, vocabulary, library_ids):
+    text = "the last id is <|endoftext|>"
+    docs = documents(spark, [text])
+
+    (row,) = records(bpe.encode(docs, vocabulary, bpe.narrowest_id_type(vocabulary)))
+
+    assert np.frombuffer(row["ids"], "<u2").tolist() == library_ids(text)
+    large = Vocabulary({bytes([byte]): 2**16 - byte for byte in range(256)}, [])
+    assert bpe.narrowest_id_type(large) == bpe.ID_TYPE
+    with pytest.raises(ValueError, match="do not fit"):
+        bpe.encode(docs, large, np.dtype("<u2"))
+
+
 def test_broken_utf8_is_replaced_and_nothing_is_shuffled(spark, vocabulary):
     # A text that is deliberately cut inside a character.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xe6").alias("text"))

@@ -40,15 +40,17 @@ _BETWEEN_WORDS, _MERGED_AWAY = -1, -2
 _POSITIONS_AT_ONCE = 2**18
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, repeated ones and those with a null id included.
 
     A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD. Texts are encoded
-    whole, however long. Other columns are ignored.
+    whole, however long. Other columns are ignored. ``decode`` reads only the default ``id_type``.
     """
+    if not np.can_cast(narrowest_id_type(vocabulary), id_type):
+        raise ValueError(f"the vocabulary's ids do not fit into {id_type}")
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    work = partial(_encode_batches, vocabulary=vocabulary)
+    work = partial(_encode_batches, vocabulary=vocabulary, id_type=id_type)
     return map_batches(texts, work, "doc_id long, ids binary")
 
 
@@ -66,9 +68,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(rows, decode_batches, "doc_id long, ids binary, decoded binary")
 
 
-def _encode_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:
+def narrowest_id_type(vocabulary: Vocabulary) -> np.dtype:
+    return np.min_scalar_type(len(vocabulary.tokens) - 1).newbyteorder("<")
+
+
+def _encode_batches(batches: Batches, vocabulary: Vocabulary, id_type: np.dtype) -> Batches:
     for block in gathered(batches, BLOCK_BYTES):
-        ids = _encode(block["text"], vocabulary)
+        data, bounds = flattened(_encode(block["text"], vocabulary))
+        ids = cut(data.view(ID_TYPE).astype(id_type, copy=False), bounds // ID_TYPE.itemsize)
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
         # A worker that goes on to lighter tasks should not hold on to a block's memory.
         pa.default_memory_pool().release_unused()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import BATCH_BYTES, Batches, flattened, map_batches
-from tillstream.llm.bpe import ID_TYPE, encode
+from tillstream.llm.bpe import ID_TYPE, encode, narrowest_id_type
 from tillstream.llm.vocabulary import Vocabulary
 
 DOCS_PER_LANE = 10_000
@@ -65,16 +65,17 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    shuffled_type = narrowest_id_type(vocabulary)
 
     def pack_lane(batches: Batches) -> Batches:
-        documents = _documents(batches, end_id)
+        documents = _documents(batches, shuffled_type, end_id)
         windows = enumerate(fill_windows(documents, window), TaskContext.get().partitionId() << 32)
         while some := list(islice(windows, math.ceil(BATCH_BYTES / ID_TYPE.itemsize / window))):
             yield _as_batch(some)
 
     lanes = min(max(math.ceil(docs.count() / docs_per_lane), 1), MOST_LANES)
     in_lanes = (
-        encode(docs, vocabulary)
+        encode(docs, vocabulary, shuffled_type)
         .repartition(lanes, "doc_id", "ids")
         .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "ids")
     )
@@ -149,12 +150,12 @@ def _close(waiting: dict[int, list[list[Piece]]], size: int) -> Iterator[list[Pi
         yield window
 
 
-def _documents(encoded: Batches, end_id: int) -> Iterator[Piece]:
+def _documents(encoded: Batches, id_type: np.dtype, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], ID_TYPE)
     for batch in encoded:
         data, bounds = flattened(batch["ids"])
         for doc_id, (start, stop) in zip(batch["doc_id"].to_pylist(), pairwise(bounds)):
-            ids = np.concatenate([data[start:stop].view(ID_TYPE), end])
+            ids = np.concatenate([data[start:stop].view(id_type), end], dtype=ID_TYPE)
             yield Piece(doc_id, len(ids), 0, ids)
 
 
