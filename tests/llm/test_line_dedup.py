@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
-from tests.llm.samples import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import records, rows_of, tuples
 from tillstream.llm import queries
 from tillstream.llm.corpus import SPACES
@@ -13,8 +13,8 @@ from tillstream.llm.line_dedup import remove_repeated_lines
 from tillstream.llm.suffix_array import SuffixArray
 
 
-def brute_force(texts, min_lines):
-    seen = set()
+def brute_force(texts, min_lines, min_bytes=20):
+    seen, seen_lines = set(), set()
     for text in texts:
         lines = (text or "").split("\n")
         filled = [(n, line.strip(SPACES)) for n, line in enumerate(lines) if line.strip(SPACES)]
@@ -24,6 +24,10 @@ def brute_force(texts, min_lines):
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
+        for number, line in filled:
+            if line in seen_lines and (len(line.encode()) >= min_bytes or len(filled) == 1):
+                removed.add(number)
+            seen_lines.add(line)
         yield text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
 
 
@@ -53,6 +57,25 @@ def test_later_copies_go_and_first_ones_stay(spark, min_lines):
     assert [found[n]["text"] for n in range(len(texts))] == list(brute_force(texts, min_lines))
 
 
+def test_single_lines_go_unless_they_are_short_and_among_others(spark):
+    paragraph, enough, short = prose(random.Random(1), 60), "\u00e9" * 10, "s" * 19
+    cases = [
+        (paragraph, paragraph, 0, 0),
+        (paragraph, "", 1, 1),
+        (f"a\n {paragraph}\r\nb", "a\nb", 1, 1),
+        (f"c\n{paragraph}\n\nb", "c", 3, 1),
+        (f"{enough}\nd\n{enough}", f"{enough}\nd", 1, 1),
+        (f"{short}\ne\n {short}", f"{short}\ne\n {short}", 0, 0),
+        ("f", "f", 0, 0),
+        ("f", "", 1, 1),
+    ]
+
+    result = remove_repeated_lines(documents(spark, [case[0] for case in cases]))
+
+    found = tuples(result.select("doc_id", "text", "n_removed_lines", "n_removed_runs"))
+    assert sorted(found) == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_counts_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a\nb"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\n\nb\nx\nb\nc"), (3, "a\nb\nc")]
 

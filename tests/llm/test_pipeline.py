@@ -53,7 +53,7 @@ def test_command_writes_padded_sequences_and_reports_each_stage(
 
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
 
-    assert capsys.readouterr().out.split()[1::2] == ["2", "2", "1", "1", "1", "1"]
+    assert capsys.readouterr().out.split()[1::2] == ["2", "1", "1", "1", "1", "1"]
     (sequence,) = records(spark.read.parquet(f"{tmp_path}/out/sequences"))
     ids = library_ids(text)
     assert np.frombuffer(sequence["ids"], "<u4").tolist() == ids + [0] * (1024 - len(ids))

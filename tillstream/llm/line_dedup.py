@@ -9,14 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import computed_once
 from tillstream.llm.corpus import SPACES, Corpus, has_word, lines_of, without_lines
 from tillstream.llm.shuffles import numbered, settle
 from tillstream.llm.suffix_array import SuffixArray
 from tillstream.operators.lookup import lookup_join
 
+# About four words. A shorter line, such as a heading or a closing brace, recurs by chance.
+SHORTEST_LINE_BYTES = 20
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Every document, less each run of ``min_lines`` or more lines that also starts earlier.
+
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, min_bytes: int = SHORTEST_LINE_BYTES
+) -> DataFrame:
+    """Every document, less each run of lines that also starts earlier.
+
+    One line is a run if it has ``min_bytes`` bytes, or is its document's only line. Shorter lines
+    go in runs of ``min_lines`` or more.
 
     Earlier means in a document with a smaller id, or further up in the same one. A copy may
     overlap its original, so a line repeated many times in a row is left once. Lines are compared
@@ -30,8 +39,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     corpus = Corpus(docs)
-    array = SuffixArray.of(_stretches(corpus.rows, min_lines), ["doc_id", "stretch"])
-    deletions = settle(_deletions(array.suffixes.join(_intervals(array, min_lines), "rank")))
+    array = SuffixArray.of(_stretches(corpus.rows, min_bytes), ["doc_id", "stretch"])
+    deletions = settle(_deletions(array.suffixes.join(_origins(array, min_lines), "rank")))
     return corpus.with_columns(
         lookup_join(corpus.rows, deletions, ["doc_id"]),
         {
@@ -42,39 +51,50 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def _stretches(docs: DataFrame, min_lines: int) -> DataFrame:
-    """The recurring lines, each with its ``number``, and its ``position`` among non-blank ones."""
+def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The recurring lines, each with its ``number``, and its ``position`` among non-blank ones.
+
+    ``is_run`` marks those that are a run by themselves.
+    """
 
     def line_id(line: Column, number: Column) -> Column:
-        symbol = F.xxhash64(F.btrim(line, F.lit(SPACES)))
-        return F.when(has_word(line), F.struct(number.alias("number"), symbol.alias("symbol")))
+        bare = F.btrim(line, F.lit(SPACES))
+        symbol, size = F.xxhash64(bare).alias("symbol"), F.octet_length(bare).alias("bytes")
+        return F.when(has_word(line), F.struct(number.alias("number"), symbol, size))
 
     ids = F.array_compact(F.transform(lines_of(F.col("text")), line_id))
-    exploded = docs.select("doc_id", F.posexplode(ids).alias("position", "line"))
-    lines = settle(exploded.select("doc_id", "position", "line.*"))
+    is_run = (F.col("line.bytes") >= min_bytes) | (F.col("size") == 1)
+    lines = settle(
+        docs.select("doc_id", computed_once({"ids": ids}))
+        .withColumn("size", F.size("ids"))
+        .select("doc_id", "size", F.posexplode("ids").alias("position", "line"))
+        .select("doc_id", "position", "line.number", "line.symbol", is_run.alias("is_run"))
+    )
     recurring = settle(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
     return (
         lines.join(recurring, "symbol")
         .withColumn("stretch", F.col("position") - place)
         .withColumn("end", F.max("position").over(Window.partitionBy("doc_id", "stretch")) + 1)
-        .withColumn("size", F.count("*").over(Window.partitionBy("doc_id", "stretch")))
-        .where(F.col("size") >= min_lines)
-        .drop("size")
     )
 
 
-def _intervals(array: SuffixArray, min_lines: int) -> DataFrame:
-    """For each ``rank``, the LCP interval around it in which suffixes share ``min_lines`` or more.
-
-    ``run`` is the number of lines that all of them share, and ``earliest`` where these first stand.
-    """
+def _origins(array: SuffixArray, min_lines: int) -> DataFrame:
+    """For each ``rank``, its interval, and as ``earliest_line`` where its own line first stands."""
     ranks = array.suffixes.groupBy("rank").agg(
         F.min(F.col("end") - F.col("position")).alias("length"),
         F.min(F.struct("doc_id", "position")).alias("earliest"),
     )
     ranks = settle(ranks.join(array.common_prefixes(), "rank"))
+    single = _intervals(ranks, 1).select("rank", F.col("earliest").alias("earliest_line"))
+    return settle(_intervals(ranks, min_lines).join(single, "rank"))
 
+
+def _intervals(ranks: DataFrame, min_lines: int) -> DataFrame:
+    """For each ``rank``, the LCP interval around it in which suffixes share ``min_lines`` or more.
+
+    ``run`` is the number of lines that all of them share, and ``earliest`` where these first stand.
+    """
     # An interval opens at each rank that shares too little with the one before. With those sorted
     # to the front, any other rank's place tells how many of them it has behind it.
     ranks = ranks.withColumn("continues", F.col("lcp") >= min_lines)
@@ -94,8 +114,10 @@ def _intervals(array: SuffixArray, min_lines: int) -> DataFrame:
 def _deletions(suffixes: DataFrame) -> DataFrame:
     """Per document, the line ``numbers`` that later copies cover, and the ``runs`` they form."""
     position, number = F.col("position"), F.col("number")
-    is_copy = F.struct("doc_id", "position") > F.col("earliest")
-    copy_end = F.when(is_copy, position + F.col("run"))
+    here = F.struct("doc_id", "position")
+    is_copy = here > F.col("earliest")
+    is_copied_line = F.col("is_run") & (here > F.col("earliest_line"))
+    copy_end = F.when(is_copy, position + F.col("run")).when(is_copied_line, position + 1)
     in_order = Window.partitionBy("doc_id").orderBy("position")
     reached = F.max(copy_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(reached > position, F.lit(False))

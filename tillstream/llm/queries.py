@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import bpe, quality
 from tillstream.llm.corpus import text_bytes
 from tillstream.llm.jaccard import near_duplicate_groups
-from tillstream.llm.line_dedup import remove_repeated_lines
+from tillstream.llm.line_dedup import SHORTEST_LINE_BYTES, remove_repeated_lines
 from tillstream.llm.neighbours import nearest_neighbours
 from tillstream.llm.packing import pack_documents
 from tillstream.llm.ppm import PpmModel
@@ -40,9 +40,11 @@ def bpe_round_trip(
     )
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, min_lines: int = 2) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, min_lines: int = 2, min_bytes: int = SHORTEST_LINE_BYTES
+) -> DataFrame:
     """Every text without the runs of lines that stand earlier in the corpus, and what it lost."""
-    return remove_repeated_lines(read_documents(spark, data_dir), min_lines).select(
+    return remove_repeated_lines(read_documents(spark, data_dir), min_lines, min_bytes).select(
         "doc_id", "text", "n_removed_lines", "n_removed_runs"
     )
 
