@@ -56,6 +56,18 @@ def test_line_in_a_small_share_of_a_large_host_stays(spark):
     assert all(row["text"] == texts[n] and row["kept"] for n, row in by_id(result).items())
 
 
+def test_line_in_over_a_hundred_documents_goes_however_large_the_host(spark, tmp_path):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    footers = ["\nfrequent footer"] * 101 + ["\nrarer footer"] * 100 + [""] * 21_000
+    texts = [str(n).translate(letters) + footer for n, footer in enumerate(footers)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = queries.quality_verdicts(spark, str(tmp_path))
+
+    assert sorted(by_id(result.where("n_removed_lines > 0"))) == list(range(101))
+    assert_same_rows(result, defined(tmp_path, "quality_verdicts"))
+
+
 def test_odd_ids_and_clashing_columns_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT", -1)
     rows = [(None, "no id"), (1, "a"), (1, "b c"), (1, None), (2, "same"), (2, "same"), (3, None)]

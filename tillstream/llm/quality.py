@@ -40,6 +40,8 @@ class Limits:
     # A document is depleted if it keeps fewer words, or a smaller share of them.
     min_words_left: int = 10
     min_share_left: float = 0.3
+    # However large the host, ``max_line_share`` allows a line in no more documents than this.
+    line_share_ceiling: int = 100
 
 
 def apply_quality_rules(
@@ -92,9 +94,10 @@ def _removals(docs: DataFrame, limits: Limits) -> DataFrame:
         .agg(documents.alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
     )
+    allowed = limits.max_line_share * F.col("host_documents")
     frequent = settle(
         common.join(settle(host_sizes), "host")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .where(F.col("documents") > F.least(allowed, F.lit(limits.line_share_ceiling)))
         .select("host", "line", "documents")
     )
     return settle(

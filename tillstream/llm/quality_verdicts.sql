@@ -14,7 +14,8 @@ WITH docs AS (
            count(*) FILTER (frequent) AS n_removed_lines,
            sum(n_words) FILTER (frequent) AS n_removed_words
     FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised)
-                    > greatest(5, 0.005 * count(DISTINCT content) OVER (PARTITION BY source))
+                    > greatest(5, least(100,
+                        0.005 * count(DISTINCT content) OVER (PARTITION BY source)))
                     AS frequent
           FROM lines)
     GROUP BY doc_id
