@@ -30,6 +30,8 @@ from tillstream.session import build_session, scratch_folder
 
 # A little less than fifty words of ordinary prose.
 SHORTEST_PASSAGE_BYTES = 250
+# Over fifty short words, or cells of a table, can take fewer bytes than that.
+SHORTEST_PASSAGE_WORDS = 51
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Documents that have no word left go, and so do null texts.
     """
-    return _with_words_left(remove_repeated_substrings(docs, SHORTEST_PASSAGE_BYTES), docs)
+    cut = remove_repeated_substrings(docs, SHORTEST_PASSAGE_BYTES, SHORTEST_PASSAGE_WORDS)
+    return _with_words_left(cut, docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

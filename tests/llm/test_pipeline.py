@@ -45,6 +45,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
         assert ids.tolist() == [*library_ids(doc["text"]), 0] and doc["n_chars"] == len(doc["text"])
 
 
+def test_passages_of_over_fifty_words_go_however_short_the_words(spark):
+    chance = random.Random(3)
+    least, longer, fifty = (" ".join(chance.choices("abcdefgh", k=n)) for n in (51, 70, 50))
+    table = "\n".join(f"{n} | \u00e9" for n in range(17))
+    cases = [
+        (least, None),
+        (f"one {least} two", "one  two"),
+        (f"{longer} three {longer}", " three "),
+        (f"four\n{table}", "four\n"),
+        (f"{table}\nfive", "\nfive"),
+        (f"six {fifty}", f"six {fifty}"),
+        (f"{fifty} seven", f"{fifty} seven"),
+        (None, None),
+    ]
+
+    cut = corpus_pipeline.substring_dedup(spark, documents(spark, [text for text, _ in cases]), "")
+
+    left = {n: text for n, (_, text) in enumerate(cases) if text}
+    assert {n: doc["text"] for n, doc in by_id(cut).items()} == left
+
+
 def test_command_writes_padded_sequences_and_reports_each_stage(
     spark, tmp_path, capsys, library_ids
 ):

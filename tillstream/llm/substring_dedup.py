@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import computed_once
 from tillstream.llm.batches import Batches, counting_up, flattened, map_batches, scrambled
-from tillstream.llm.corpus import Corpus, text_bytes
+from tillstream.llm.corpus import SPACES, Corpus, text_bytes
 from tillstream.llm.phrases import SHORTEST_WINDOW, Fingerprints, Phrases
 from tillstream.llm.shuffles import copies_by, repeated_keys, settle, sightings
 from tillstream.operators.lookup import lookup_join
@@ -40,10 +40,14 @@ _RANGE_FIELDS = pa.schema(
     + [(name, pa.binary()) for name in ("left", "right")]
 )
 _RANGES_PER_BATCH = 10_000
+_PASSAGES = "doc_id long, start long, end long, content long, sighting byte"
+_IN_WORD = ~np.isin(np.arange(256), list(SPACES.encode()))
 _LONGEST_CHARACTER = 4
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """Every document, less each byte covered by ``min_bytes`` bytes that also start elsewhere.
 
     All occurrences go, within one document too, and overlapping ones count. Matches are judged on
@@ -53,11 +57,14 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFra
     - ``kept_bytes``: the remaining bytes;
     - ``text``: the same as valid UTF-8, without what is left of characters that a cut has split.
 
-    A null text stays null and has no bytes. Texts shorter than ``min_bytes`` are never changed.
-    Ids are treated as ``Corpus`` says, so a repeated row is no repeat of itself.
+    With ``min_words``, a repeated passage of that many whole words goes too, however few its bytes.
+    Without it, texts shorter than ``min_bytes`` are never changed.
+
+    A null text stays null and has no bytes. Ids are treated as ``Corpus`` says, so a repeated row
+    is no repeat of itself.
     """
     corpus = Corpus(docs)
-    rows = lookup_join(corpus.rows, repeated_spans(corpus.rows, min_bytes), ["doc_id"])
+    rows = lookup_join(corpus.rows, repeated_spans(corpus.rows, min_bytes, min_words), ["doc_id"])
     rows = rows.select("*", computed_once({"data": text_bytes()}))
     data, spans = F.col("data"), F.col("spans")
     starts = F.array_prepend(spans["end"], 0)
@@ -85,10 +92,12 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400) -> DataFra
     )
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int, words: int | None = None) -> DataFrame:
     """``doc_id`` and the sorted ``spans`` that repeated windows cover, where there are any."""
     if window < SHORTEST_WINDOW:
         raise ValueError(f"repeats must be at least {SHORTEST_WINDOW} bytes long")
+    if words is not None and words < 1:
+        raise ValueError("repeats must be at least one word long")
     texts = docs.select("doc_id", text_bytes()).where(F.length("text") >= window)
     # Copies of a whole document go entirely. One of them stays in the sort, for others to match.
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
@@ -107,7 +116,37 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     # The ties are a fixed share of the corpus, so they are never worth a broadcast.
     with_ties = texts.join(ties.hint("merge"), "doc_id")
     ranges = map_batches(with_ties, partial(_flanked_cores, window=window), _RANGES)
-    return settle(_merged(_equal_windows(ranges, window).union(copied)))
+    repeats = _equal_windows(ranges, window).union(copied)
+    if words is not None:
+        emit = partial(_short_passages, window=window, words=words)
+        passages = repeated_keys(docs.select("doc_id", text_bytes()), emit, _PASSAGES, "content")
+        repeats = repeats.union(passages.drop("content"))
+    return settle(_merged(repeats))
+
+
+def _short_passages(batches: Batches, window: int, words: int) -> Batches:
+    """One row for each passage of that many ``words`` which is too short to hold a window."""
+    for batch in batches:
+        parts = []
+        for text in batch["text"].to_pylist():
+            data = np.frombuffer(text, np.uint8)
+            edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
+            ends = edges[2 * words - 1 :: 2]
+            starts = edges[: 2 * len(ends) : 2]
+            short = ends - starts < window
+            starts, ends = starts[short], ends[short]
+            contents = Fingerprints(data).between(starts, ends) if short.any() else starts
+            parts.append((starts, ends, contents.view(np.int64)))
+        starts, ends, contents = map(np.concatenate, zip(*parts))
+        yield pa.record_batch(
+            {
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(part[0]) for part in parts]),
+                "start": starts,
+                "end": ends,
+                "content": contents,
+                "sighting": sightings(contents),
+            }
+        )
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
