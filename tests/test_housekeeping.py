@@ -25,9 +25,10 @@ from tillstream.marts import BRAND_STATS, MARTS
 from tillstream.plans.housekeeping.loading import Loader
 from tillstream.plans.housekeeping.replay import replay_quarantine
 from tillstream.plans.reports.stored import daily_totals
+from tillstream.session import configured
 from tillstream.sources.dataset import read_table
 from tillstream.sources.transfer import STORED_INPUTS, store_inputs
-from tillstream.storage.files import Folder
+from tillstream.storage.files import Folder, write_texts
 from tillstream.warehouse import Warehouse
 
 
@@ -93,6 +94,60 @@ def test_a_load_that_stops_midway_is_finished_by_the_next(reopened, tmp_path):
     assert totals(reopened()) == [(3, 3, 3)]
 
 
+def test_many_small_loads_do_not_take_a_task_each(spark, tmp_path):
+    loads = [{"load_id": number, "received_at": at(), "body": line()} for number in range(300)]
+    add_file(tmp_path, "insert_files", loads + loads[:5])
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"}):
+        report = JOBS["load_json_lines"](spark, str(tmp_path))
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 20
+    assert tuples(report.select("raw_rows", "brand_purchases")) == [(300, 300)]
+
+
+def test_batches_of_loads_sorted_by_several_tasks_take_each_once(spark, reopened, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "abcde":
+        (tmp_path / "inbox" / name).write_text(line())
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert Loader(reopened()).load(str(tmp_path / "inbox"), loads_per_batch=2) == (5, 0)
+
+    names, batches = zip(*tuples(Loader(reopened()).ledger.read().select("load", "batch")))
+    assert "".join(names) == "abcde" and max(Counter(batches).values()) == 2
+    assert totals(reopened()) == [(5, 5, 5)]
+
+
+def test_texts_on_a_mounted_disk_are_plain_files_even_if_written_twice(spark, tmp_path):
+    texts = spark.createDataFrame([(1, "é\r\nb"), (-2, None), (None, "c")], "id long, body string")
+
+    for _ in range(2):
+        write_texts(texts, "id", str(tmp_path / "in box+%"))
+
+    assert {file.name: file.read_bytes() for file in (tmp_path / "in box+%").iterdir()} == {
+        "id=1": "é\r\nb\n".encode(),
+        "id=-2": b"\n",
+        "id=__HIVE_DEFAULT_PARTITION__": b"c\n",
+    }
+
+
+def test_texts_in_a_store_that_only_spark_reaches_load_too(spark, reopened, tmp_path):
+    (tmp_path / "store").mkdir()
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.loads.link./store", (tmp_path / "store").as_uri())
+    texts = spark.createDataFrame([(1, line()), (2, line(price="made up"))], "id long, body string")
+
+    write_texts(texts, "id", "viewfs://loads/store/inbox")
+
+    assert Loader(reopened()).load("viewfs://loads/store/inbox") == (2, 0)
+    assert totals(reopened()) == [(1, 1, 1)]
+    assert tuples(reopened().bad_lines.read().select("load")) == [("id=2",)]
+
+
 def test_a_replay_stores_each_mended_message_once(spark, reopened, tmp_path):
     mendable, hopeless = (event("checkout", brand="Acme", price=price) for price in ("1,5", "x"))
     payloads = (mendable, mendable, hopeless, None)

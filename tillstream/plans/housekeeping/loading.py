@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from tillstream.marts import DAILY_EVENTS
 from tillstream.plans.reports.stored import daily_totals
-from tillstream.session import cached, materialize, scratch_folder
+from tillstream.session import cached, materialize, scratch_folder, unless_chosen
 from tillstream.sources.dataset import read_table
 from tillstream.sources.json_lines import decode_lines
-from tillstream.storage.files import Folder, files_below, literal_paths
+from tillstream.storage.files import (
+    Folder,
+    files_below,
+    listing_in_bulk,
+    literal_paths,
+    write_texts,
+)
 from tillstream.storage.layout import Layout
 from tillstream.storage.table import Batch, Table
 from tillstream.warehouse import Warehouse
@@ -32,6 +38,12 @@ LEDGER_LAYOUT = Layout(
     order=("batch", "load"),
 )
 _WRITER = "json lines"
+_LOAD_SETTINGS = {
+    # Opening a file costs as much as decoding a few lines. By default, a task gets only 32 files.
+    "spark.sql.files.openCostInBytes": "4k",
+    # A batch is cached for seconds, which is too short for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 class Outcome(NamedTuple):
@@ -58,21 +70,21 @@ class Loader:
         """Store the good lines of all new loads, and set the bad ones aside."""
         self._store_last_batch()
         folder = Folder(self._spark, folder).path
-        offered = materialize(
-            files_below(self._spark, [folder])
-            .groupBy(_load_name(F.col("path"), folder).alias("load"))
-            .agg(F.sum("length").alias("bytes"))
-            .join(self.ledger.read().selectExpr("load", "bytes AS bytes_then"), "load", "left")
-        )
+        with unless_chosen(self._spark, _LOAD_SETTINGS):
+            offered = materialize(
+                files_below(self._spark, [folder])
+                .groupBy(_load_name(F.col("path"), folder).alias("load"))
+                .agg(F.sum("length").alias("bytes"))
+                .join(self.ledger.read().selectExpr("load", "bytes AS bytes_then"), "load", "left")
+            )
         total, skipped, altered = offered.agg(
             F.count("*"), F.count("bytes_then"), F.count_if(F.col("bytes") != F.col("bytes_then"))
         ).first()
         if altered:
             log.warning("%s: skipping %d loads whose names came with other sizes", folder, altered)
 
-        for _ in range(0, total - skipped, loads_per_batch):
+        for new in _in_batches(offered.where("bytes_then IS NULL"), loads_per_batch):
             batch = Batch(_WRITER, self.ledger.last_batch(_WRITER).number + 1)
-            new = offered.join(self.ledger.read(), "load", "left_anti").limit(loads_per_batch)
             entry = {"folder": F.lit(folder), "batch": F.lit(batch.number), "loaded_at": F.now()}
             self.ledger.append(new.withColumns(entry), batch)
             self._store_last_batch()
@@ -87,20 +99,30 @@ class Loader:
         paths = literal_paths(f"{folder}/{entry.load}" for entry in entries)
         # Spark gives a file's path as a URL, in which a plus sign is not a space.
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        lines = (
-            self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-            .where(F.col("value").rlike(r"[^ \t\r]"))
-            .select(
-                _load_name(path, folder).alias("load"),
-                F.lit(loaded_at).alias("loaded_at"),
-                F.rtrim("value", F.lit("\r")).cast("binary").alias("payload"),
-            )
+        with listing_in_bulk(self._spark):
+            texts = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        lines = texts.where(F.col("value").rlike(r"[^ \t\r]")).select(
+            _load_name(path, folder).alias("load"),
+            F.lit(loaded_at).alias("loaded_at"),
+            F.rtrim("value", F.lit("\r")).cast("binary").alias("payload"),
         )
-        with cached(decode_lines(lines)) as decoded:
+        with unless_chosen(self._spark, _LOAD_SETTINGS), cached(decode_lines(lines)) as decoded:
+            # Counting fills the cache now, before a write deals out the files by its own settings.
+            log.info("%s: storing %d lines of %d loads", folder, decoded.count(), len(entries))
             self._warehouse.insert(decoded.where("reason IS NULL"), batch)
             self._warehouse.bad_lines.append(decoded.where("reason IS NOT NULL"), batch)
 
 
+def _in_batches(loads: DataFrame, size: int) -> list[DataFrame]:
+    """All the loads in order of name, up to ``size`` at a time."""
+    # Of a row's id, the lowest 33 bits are its position in its task.
+    row_id = F.col("row_id")
+    numbered = loads.orderBy("load").withColumn("row_id", F.monotonically_increasing_id())
+    dealt = materialize(numbered.withColumn("first_id", row_id - row_id % 2**33 % size))
+    firsts = sorted(row.first_id for row in dealt.where("row_id = first_id").collect())
+    return [dealt.where(F.col("first_id") == first) for first in firsts]
+
+
 def _load_name(path: Column, folder: str) -> Column:
     return F.substring_index(F.substr(path, F.lit(len(folder) + 2)), "/", 1)
 
@@ -120,10 +142,10 @@ def load_json_lines(
     received = F.unix_micros("received_at")
     first, last = (moment or 0 for moment in files.agg(F.min(received), F.max(received)).first())
     delivered_in = F.width_bucket(received, F.lit(first), F.lit(last + 1), deliveries)
+    body = F.concat_ws("\n", F.collect_set("body")).alias("body")
     for delivery in range(1, deliveries + 1):
-        arrived = files.where(delivered_in == delivery).select("load_id", "body")
-        spread = arrived.distinct().repartition(spark.sparkContext.defaultParallelism, "load_id")
-        spread.write.mode("append").partitionBy("load_id").text(inbox)
+        arrived = files.where(delivered_in == delivery).groupBy("load_id").agg(body)
+        write_texts(arrived, "load_id", inbox)
         Loader(warehouse).load(inbox)
 
     totals = daily_totals(warehouse)

@@ -2,18 +2,57 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.session import unless_chosen
+
+# How Spark spells a null in the name of a folder.
+_NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a reader lists its paths with a task per core instead of one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return unless_chosen(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def files_below(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
     """``path`` and ``length`` of the data files at any depth. Spark lists them; none is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(literal_paths(folders)).select("path", "length")
+    with listing_in_bulk(spark):
+        return reader.load(literal_paths(folders)).select("path", "length")
+
+
+def write_texts(texts: DataFrame, key: str, folder: str) -> None:
+    """Add each row's ``body`` to a shared folder as ``<key>=<value>``, for a unique numeric key.
+
+    On a mounted disk, Hadoop may start a process for each file and folder to set its permissions,
+    and then commits them one by one. So there the tasks write plain files, each of which appears
+    whole. In any other store, the name is that of a subfolder with the file in it.
+    """
+    folder = Folder(texts.sparkSession, folder).path
+    if not folder.startswith("file:"):
+        texts.select(key, "body").write.mode("append").partitionBy(key).text(folder)
+        return
+    mounted = folder.removeprefix("file:")
+    os.makedirs(mounted, exist_ok=True)
+
+    def write(row: Row) -> None:
+        draft = f"{mounted}/.draft-{uuid.uuid4().hex}"
+        with open(draft, "xb") as file:
+            file.writelines([row.body or b"", b"\n"])
+        os.replace(draft, f"{mounted}/{key}={row.name}")
+
+    name = F.coalesce(F.col(key).cast("string"), F.lit(_NULL_KEY))
+    texts.select(name.alias("name"), F.col("body").cast("binary")).foreach(write)
 
 
 def literal_paths(paths: Iterable[str]) -> list[str]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import ddl
-from tillstream.storage.files import Folder, files_below
+from tillstream.storage.files import Folder, files_below, listing_in_bulk
 from tillstream.storage.layout import Layout
 
 MANIFESTS_KEPT = 10
@@ -127,7 +127,8 @@ class Table:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._path_of, parts)).select(*columns)
+        with listing_in_bulk(self.spark):
+            return reader.parquet(*map(self._path_of, parts)).select(*columns)
 
     def read_days(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The rows of those UTC days, both included. No other day or month is listed or opened."""
