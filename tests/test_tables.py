@@ -15,6 +15,7 @@ from tillstream.storage.keyed import KeyedTable
 from tillstream.storage.layout import Layout, by_day, by_hash
 from tillstream.storage.retention import expire
 from tillstream.storage.table import Batch, Table
+from tillstream.warehouse import Warehouse
 
 COLUMNS = {"name": "string", "moment": "timestamp"}
 LAYOUT = Layout(COLUMNS, order=("name",), split=by_day("day", "moment"))
@@ -76,6 +77,25 @@ def test_a_batch_is_added_once_even_by_a_later_run(table, rows):
     assert names_in(table) == "abc"
 
 
+def test_a_busy_day_in_one_small_file_is_sorted_by_several_tasks(spark, tmp_path):
+    number = F.col("id")
+    moment = F.timestamp_seconds(number % 1000 + int(at().timestamp()))
+    spark.range(1_100_010, numPartitions=1).select(
+        F.lit("up").alias("metric"),
+        F.create_map(F.lit("job"), F.lit("collector")).alias("labels"),
+        F.when(number < 10, F.lit(at(days=1))).otherwise(moment).alias("ts"),
+        F.lit(1.0).alias("value"),
+    ).write.parquet(str(tmp_path / "samples"))
+    metrics = Warehouse(spark, str(tmp_path / "warehouse")).metrics
+
+    metrics.append(spark.read.parquet(str(tmp_path / "samples")))
+
+    *busy, quiet = (pq.read_table(file, columns=["ts"]) for file in data_files(metrics))
+    assert len(quiet) == 10 and sum(map(len, busy)) == 1_100_000
+    assert all(len(rows) <= 500_000 and rows == rows.sort_by("ts") for rows in busy)
+    assert len({file.name.split("-")[1] for file in data_files(metrics)}) == 4
+
+
 def test_compaction_leaves_one_sorted_file_per_day(table, rows):
     for names in ("ca", "db", "a"):
         table.append(rows(names).union(rows(names, days=1)))

@@ -16,7 +16,8 @@ from tillstream.sources.json_lines import read_json_lines, write_json_lines
 from tillstream.storage.table import Table
 from tillstream.warehouse import RAW_LAYOUT, Warehouse
 
-DEDUPED_LAYOUT = replace(RAW_LAYOUT, columns={**RAW_EVENTS, "copies": "bigint"})
+# These rows come out of a shuffle in even pieces, and counting them would repeat that shuffle.
+DEDUPED_LAYOUT = replace(RAW_LAYOUT, columns=RAW_EVENTS | {"copies": "bigint"}, rows_per_task=None)
 
 
 def without_copies(events: DataFrame) -> DataFrame:

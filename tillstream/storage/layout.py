@@ -59,12 +59,16 @@ def by_hash(name: str, keys: Sequence[str], buckets: int) -> Split:
 
 @dataclass(frozen=True)
 class Layout:
-    """Writers may leave out the ``optional`` columns."""
+    """Writers may leave out the ``optional`` columns.
+
+    ``rows_per_task`` is for tables whose partitions grow with the input; see ``write``.
+    """
 
     columns: Columns
     order: Sequence[str]
     split: Split | None = None
     optional: Sequence[str] = ()
+    rows_per_task: int | None = None
 
     @property
     def stored_columns(self) -> Columns:
@@ -75,23 +79,32 @@ class Layout:
 
         Rebalancing gathers a small partition into one file and spreads a large one over many
         tasks, so a day that holds most of the rows is written in parallel too.
+
+        But it goes by compressed bytes and cannot split what one task has read, which in a
+        well-compressed file is millions of rows. So rows that come from files are counted first,
+        and dealt out by their number if they are more than ``rows_per_task``. A stream's batch
+        names no files, and is read only once.
         """
-        balanced = self._stored(rows).hint("rebalance", *(self._partition or self.order))
         with unless_chosen(rows.sparkSession, _WRITE_SETTINGS):
-            self._save(balanced, path)
+            counts = self._row_counts(rows) if self.rows_per_task and rows.inputFiles() else {}
+            if counts and sum(counts.values()) > self.rows_per_task:
+                self.write_files(rows, path, counts, self.rows_per_task)
+            else:
+                balanced = self._stored(rows).hint("rebalance", *(self._partition or self.order))
+                self._save(balanced, path)
 
     def write_files(
-        self, rows: DataFrame, path: str, sizes: Mapping[str, int], file_bytes: int
+        self, rows: DataFrame, path: str, sizes: Mapping[str, int], file_size: int
     ) -> None:
-        """Write each partition, of about ``sizes`` bytes, as even files of up to ``file_bytes``."""
-        files = [max(math.ceil(size / file_bytes), 1) for size in sizes.values()]
-        plan = json.dumps(dict(zip(sizes, zip(accumulate(files), files))))
-        name = F.col(self.split.name).cast("string") if self.split else F.lit("")
-        share = F.from_json(F.lit(plan), "map<string, array<int>>")[name]
+        """Write each partition as even files of up to ``file_size``, in the unit of ``sizes``."""
+        files = [max(math.ceil(size / file_size), 1) for size in sizes.values()]
+        plan = json.dumps(dict(zip(sizes, zip(accumulate(files, initial=0), files))))
+        share = F.from_json(F.lit(plan), "map<string, array<int>>")[self._partition_name()]
         task = share[0] + F.pmod(F.hash(*self.order, F.spark_partition_id()), share[1])
-        # Task numbers wrap around, so that many small partitions do not take a task each.
-        full_tasks = math.ceil(sum(sizes.values()) / file_bytes)
-        tasks = max(full_tasks, min(sum(files), rows.sparkSession.sparkContext.defaultParallelism))
+        # Task numbers wrap around, so that many small partitions do not take a task each. There
+        # are enough for all files that are at least half full.
+        halves = math.ceil(2 * sum(sizes.values()) / file_size)
+        tasks = min(sum(files), max(halves, rows.sparkSession.sparkContext.defaultParallelism))
         dealt = self._stored(rows).withColumn("_task", task).repartitionById(tasks, "_task")
         self._save(dealt.drop("_task"), path)
 
@@ -103,6 +116,14 @@ class Layout:
     def _partition(self) -> list[str]:
         return [self.split.name] if self.split else []
 
+    def _partition_name(self) -> Column:
+        return F.concat_ws("", *(F.col(name).cast("string") for name in self._partition))
+
+    def _row_counts(self, rows: DataFrame) -> dict[str, int]:
+        """The rows of each partition, largest first, so that tasks taking turns fill evenly."""
+        counts = self._stored(rows).groupBy(self._partition_name()).count().collect()
+        return dict(sorted(counts, key=lambda row: -row["count"]))
+
     def _stored(self, rows: DataFrame) -> DataFrame:
         absent = {name: F.lit(None) for name in self.optional if name not in rows.columns}
         typed = (F.col(name).cast(kind) for name, kind in self.columns.items())

@@ -32,10 +32,14 @@ from tillstream.storage.table import Batch, Table, sharing_partitions
 
 log = logging.getLogger(__name__)
 
+# An event or a sample takes a few hundred bytes while it is being sorted.
+ROWS_PER_TASK = 500_000
+
 RAW_LAYOUT = Layout(
     RAW_EVENTS,
     order=("event_type", "user_id", "timestamp"),
     split=by_day("event_date", "timestamp"),
+    rows_per_task=ROWS_PER_TASK,
 )
 QUARANTINE_LAYOUT = Layout(
     {
@@ -53,6 +57,7 @@ METRICS_LAYOUT = Layout(
     order=("metric", "ts"),
     split=by_day("sample_date", "ts"),
     optional=("scrape_id",),
+    rows_per_task=ROWS_PER_TASK,
 )
 BAD_LINES_LAYOUT = Layout(
     {"load": "string", "loaded_at": "timestamp", "reason": "string", "payload": "binary"},
