@@ -114,11 +114,12 @@ def test_batches_of_loads_sorted_by_several_tasks_take_each_once(spark, reopened
     for name in "abcde":
         (tmp_path / "inbox" / name).write_text(line())
 
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, unmerged | {"spark.sql.shuffle.partitions": "5"}):
         assert Loader(reopened()).load(str(tmp_path / "inbox"), loads_per_batch=2) == (5, 0)
 
     names, batches = zip(*tuples(Loader(reopened()).ledger.read().select("load", "batch")))
-    assert "".join(names) == "abcde" and max(Counter(batches).values()) == 2
+    assert "".join(names) == "abcde" and batches == (0, 0, 1, 1, 2)
     assert totals(reopened()) == [(5, 5, 5)]
 
 

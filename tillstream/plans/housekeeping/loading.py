@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,12 +116,13 @@ class Loader:
 
 def _in_batches(loads: DataFrame, size: int) -> list[DataFrame]:
     """All the loads in order of name, up to ``size`` at a time."""
+    numbered = materialize(loads.orderBy("load").withColumn("id", F.monotonically_increasing_id()))
     # Of a row's id, the lowest 33 bits are its position in its task.
-    row_id = F.col("row_id")
-    numbered = loads.orderBy("load").withColumn("row_id", F.monotonically_increasing_id())
-    dealt = materialize(numbered.withColumn("first_id", row_id - row_id % 2**33 % size))
-    firsts = sorted(row.first_id for row in dealt.where("row_id = first_id").collect())
-    return [dealt.where(F.col("first_id") == first) for first in firsts]
+    task, position = F.shiftright("id", 33).cast("int"), F.col("id") % 2**33
+    counts = dict(numbered.groupBy(task).count().collect())
+    starts = [0, *accumulate(counts.get(n, 0) for n in range(max(counts, default=0) + 1))]
+    place = F.lit(starts)[task] + position
+    return [numbered.where(place.between(n, n + size - 1)) for n in range(0, starts[-1], size)]
 
 
 def _load_name(path: Column, folder: str) -> Column:
