@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -16,14 +17,24 @@ from tillstream.operators import lookup
 from tillstream.session import configured
 
 
-def brute_force(texts, window):
+def passages_of(data, words):
+    found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+    return [slice(first.start(), last.end()) for first, last in zip(found, found[words - 1 :])]
+
+
+def brute_force(texts, window, words=None):
     """Each text's removed spans and remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(
         data[n : n + window] for data in encoded for n in range(len(data) - window + 1)
     )
+    places = {data: passages_of(data, words) if words else [] for data in encoded}
+    passages = Counter(data[place] for data in encoded for place in places[data])
     for data in encoded:
         removed = np.zeros(len(data), bool)
+        for place in places[data]:
+            if passages[data[place]] > 1:
+                removed[place] = True
         for n in range(len(data) - window + 1):
             if counts[data[n : n + window]] > 1:
                 removed[n : n + window] = True
@@ -116,7 +127,45 @@ def test_job_reports_sizes_and_digests(spark, given_data):
 
     found = by_id(queries.substring_removals(spark, given_data))
 
-    for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400)):
+    texts = [doc["text"] for doc in docs]
+    cuts = zip(docs, brute_force(texts, 400), brute_force(texts, 400, 51))
+    for doc, (spans, kept), (_, left) in cuts:
         size = len(doc["text"].encode())
         expected = [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        expected += [size - len(left), left.decode(errors="ignore")]
         assert list(found[doc["doc_id"]].values())[1:] == expected
+
+
+def test_job_cuts_passages_of_over_fifty_words_that_are_under_400_bytes(spark, tmp_path):
+    chance = random.Random(2)
+    shared, fifty = (" ".join(chance.choices(["ab", "cde", "fghi"], k=n)) for n in (51, 50))
+    copied = f"{prose(chance, 80)} {shared} {prose(chance, 80)}"
+    texts = [f"one {shared} two", copied, copied, f"three {fifty}", f"{fifty} four", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = by_id(queries.substring_removals(spark, str(tmp_path)))
+
+    assert [found[n]["text"] for n in range(6)] == ["one  two", "", "", *texts[3:]]
+    size = len(copied.encode())
+    assert [found[n]["n_repeated"] for n in range(6)] == [len(shared), size, size, 0, 0, 0]
+    assert [found[n]["n_removed"] for n in range(6)] == [0, size, size, 0, 0, 0]
+    assert found[0]["kept_sha256"] == hashlib.sha256(texts[0].encode()).hexdigest()
+
+
+@pytest.mark.parametrize(("window", "words"), [(16, 1), (48, 6), (400, 51)])
+def test_exactly_the_repeated_passages_go_beside_the_windows(spark, window, words):
+    chance = random.Random(words)
+    source = prose(chance, 40 * words).split()
+    texts = [*ODD_TEXTS, "a " * words, "b " * (words + 1), "c d " * words, "e " * 9 * window]
+    texts += ["e " * words, *collage(chance, window, 30)]
+    for start in chance.choices(range(len(source)), k=250):
+        excerpt = source[start : start + words + chance.randint(-1, words // 3 + 1)]
+        texts.append(" ".join([*prose(chance, 2).split()[start % 3 :], *excerpt]))
+
+    found = by_id(remove_repeated_substrings(documents(spark, texts), window, words))
+
+    assert len(found) == len(texts)
+    cuts = zip(brute_force(texts, window, words), brute_force(texts, window))
+    for n, (both, by_bytes) in enumerate(cuts):
+        assert (found[n]["spans"], found[n]["kept_bytes"]) == both
+        assert (found[n]["by_bytes"]["spans"], found[n]["by_bytes"]["kept_bytes"]) == by_bytes

@@ -81,8 +81,11 @@ class Phrases:
 
 
 def _anchors(data: np.ndarray, spacing: int) -> tuple[np.ndarray, np.ndarray]:
+    return winnowed(eight_bytes_from(data)[: 1 - _GRAM] * np.uint64(_BASE), spacing)
+
+
+def winnowed(hashes: np.ndarray, spacing: int) -> tuple[np.ndarray, np.ndarray]:
     """The first position that chooses each anchor, and the anchors. Ties go to the left."""
-    hashes = eight_bytes_from(data)[: 1 - _GRAM] * np.uint64(_BASE)
     lowest, width = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(width, spacing - width):
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step

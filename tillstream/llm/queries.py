@@ -5,7 +5,7 @@ Where an operator returns texts or token ids, its job reports their sizes and di
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import bpe, quality
@@ -116,20 +116,29 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 4) ->
     )
 
 
-def substring_removals(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document lies in long repeated strings, and a digest of the rest."""
-    size = F.length("kept_bytes") + F.col("n_removed")
-    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
-    return (
-        remove_repeated_substrings(read_documents(spark, data_dir), min_bytes)
-        .withColumn("n_removed", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b))
-        .select(
-            "doc_id",
-            size.alias("n_bytes"),
-            "n_removed",
-            F.size("spans").cast("long").alias("n_spans"),
-            F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        )
+def substring_removals(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, min_words: int = 51
+) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a digest of the rest.
+
+    ``n_removed``, ``n_spans`` and ``kept_sha256`` go by ``min_bytes`` alone. A repeated passage of
+    ``min_words`` words is often shorter, so ``n_repeated`` counts the bytes in repeats of either
+    kind, and ``text`` is what remains without them.
+    """
+
+    def bytes_in(spans: str) -> Column:
+        lengths = F.transform(spans, lambda span: span["end"] - span["start"])
+        return F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    removed = bytes_in("by_bytes.spans")
+    return remove_repeated_substrings(read_documents(spark, data_dir), min_bytes, min_words).select(
+        "doc_id",
+        (F.length("by_bytes.kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("by_bytes.spans").cast("long").alias("n_spans"),
+        F.sha2("by_bytes.kept_bytes", 256).alias("kept_sha256"),
+        bytes_in("spans").alias("n_repeated"),
+        "text",
     )
 
 

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import computed_once
 from tillstream.llm.batches import Batches, counting_up, flattened, map_batches, scrambled
-from tillstream.llm.corpus import SPACES, Corpus, text_bytes
+from tillstream.llm.corpus import Corpus, text_bytes
+from tillstream.llm.passages import repeated_passages
 from tillstream.llm.phrases import SHORTEST_WINDOW, Fingerprints, Phrases
 from tillstream.llm.shuffles import copies_by, repeated_keys, settle, sightings
 from tillstream.operators.lookup import lookup_join
@@ -40,8 +41,6 @@ _RANGE_FIELDS = pa.schema(
     + [(name, pa.binary()) for name in ("left", "right")]
 )
 _RANGES_PER_BATCH = 10_000
-_PASSAGES = "doc_id long, start long, end long, content long, sighting byte"
-_IN_WORD = ~np.isin(np.arange(256), list(SPACES.encode()))
 _LONGEST_CHARACTER = 4
 
 
@@ -58,7 +57,8 @@ def remove_repeated_substrings(
     - ``text``: the same as valid UTF-8, without what is left of characters that a cut has split.
 
     With ``min_words``, a repeated passage of that many whole words goes too, however few its bytes.
-    Without it, texts shorter than ``min_bytes`` are never changed.
+    The struct ``by_bytes`` then holds the three columns as ``min_bytes`` alone would set them.
+    Without ``min_words``, texts shorter than ``min_bytes`` are never changed.
 
     A null text stays null and has no bytes. Ids are treated as ``Corpus`` says, so a repeated row
     is no repeat of itself.
@@ -66,7 +66,16 @@ def remove_repeated_substrings(
     corpus = Corpus(docs)
     rows = lookup_join(corpus.rows, repeated_spans(corpus.rows, min_bytes, min_words), ["doc_id"])
     rows = rows.select("*", computed_once({"data": text_bytes()}))
-    data, spans = F.col("data"), F.col("spans")
+    columns = _cut_out(F.col("spans"))
+    if min_words is not None:
+        by_bytes = _cut_out(F.col("window_spans"))
+        columns["by_bytes"] = F.struct(*(column.alias(name) for name, column in by_bytes.items()))
+    return corpus.with_columns(rows, columns)
+
+
+def _cut_out(spans: Column) -> dict[str, Column]:
+    """What is left of ``text``, whose bytes are ``data``, without ``spans``; null removes none."""
+    data = F.col("data")
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(data))
 
@@ -82,18 +91,18 @@ def remove_repeated_substrings(
     def unless_whole(whole: Column, remains: Column) -> Column:
         return F.when(spans.isNull(), whole).otherwise(remains)
 
-    return corpus.with_columns(
-        rows,
-        {
-            "text": unless_whole(F.col("text"), F.make_valid_utf8(readable)),
-            "kept_bytes": unless_whole(data, kept.cast("binary")),
-            "spans": unless_whole(F.array(), spans),
-        },
-    )
+    return {
+        "text": unless_whole(F.col("text"), F.make_valid_utf8(readable)),
+        "kept_bytes": unless_whole(data, kept.cast("binary")),
+        "spans": unless_whole(F.array(), spans),
+    }
 
 
 def repeated_spans(docs: DataFrame, window: int, words: int | None = None) -> DataFrame:
-    """``doc_id`` and the sorted ``spans`` that repeated windows cover, where there are any."""
+    """``doc_id`` and the sorted ``spans`` that repeated windows cover, where there are any.
+
+    With ``words``, they cover repeated passages too, and ``window_spans`` the windows alone.
+    """
     if window < SHORTEST_WINDOW:
         raise ValueError(f"repeats must be at least {SHORTEST_WINDOW} bytes long")
     if words is not None and words < 1:
@@ -116,37 +125,14 @@ def repeated_spans(docs: DataFrame, window: int, words: int | None = None) -> Da
     # The ties are a fixed share of the corpus, so they are never worth a broadcast.
     with_ties = texts.join(ties.hint("merge"), "doc_id")
     ranges = map_batches(with_ties, partial(_flanked_cores, window=window), _RANGES)
-    repeats = _equal_windows(ranges, window).union(copied)
-    if words is not None:
-        emit = partial(_short_passages, window=window, words=words)
-        passages = repeated_keys(docs.select("doc_id", text_bytes()), emit, _PASSAGES, "content")
-        repeats = repeats.union(passages.drop("content"))
-    return settle(_merged(repeats))
-
-
-def _short_passages(batches: Batches, window: int, words: int) -> Batches:
-    """One row for each passage of that many ``words`` which is too short to hold a window."""
-    for batch in batches:
-        parts = []
-        for text in batch["text"].to_pylist():
-            data = np.frombuffer(text, np.uint8)
-            edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
-            ends = edges[2 * words - 1 :: 2]
-            starts = edges[: 2 * len(ends) : 2]
-            short = ends - starts < window
-            starts, ends = starts[short], ends[short]
-            contents = Fingerprints(data).between(starts, ends) if short.any() else starts
-            parts.append((starts, ends, contents.view(np.int64)))
-        starts, ends, contents = map(np.concatenate, zip(*parts))
-        yield pa.record_batch(
-            {
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(part[0]) for part in parts]),
-                "start": starts,
-                "end": ends,
-                "content": contents,
-                "sighting": sightings(contents),
-            }
-        )
+    windows = settle(_merged(_equal_windows(ranges, window).union(copied)))
+    if words is None:
+        return windows
+
+    passages = repeated_passages(docs, windows, words, window)
+    both = _merged(windows.select("doc_id", F.inline("spans")).union(passages))
+    alone = windows.withColumnRenamed("spans", "window_spans")
+    return settle(both.join(alone.hint("merge"), "doc_id", "left"))
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
