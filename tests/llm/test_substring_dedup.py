@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tillstream.llm import queries
 from tillstream.llm.phrases import Phrases
+from tillstream.llm.shuffles import with_texts
 from tillstream.llm.substring_dedup import remove_repeated_substrings
 from tillstream.operators import lookup
 from tillstream.session import configured
@@ -169,3 +170,13 @@ def test_exactly_the_repeated_passages_go_beside_the_windows(spark, window, word
     for n, (both, by_bytes) in enumerate(cuts):
         assert (found[n]["spans"], found[n]["kept_bytes"]) == both
         assert (found[n]["by_bytes"]["spans"], found[n]["by_bytes"]["kept_bytes"]) == by_bytes
+
+
+@pytest.mark.parametrize(("limit", "filtered"), [(2**20, True), (-1, False)])
+def test_only_wanted_texts_are_shuffled_while_their_ids_fit(spark, monkeypatch, limit, filtered):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", limit)
+
+    joined = with_texts(spark.range(1, 7, 2).toDF("doc_id"), documents(spark, "abcd"))
+
+    assert {n: row["text"] for n, row in by_id(joined).items()} == {1: "b", 3: "d"}
+    assert ("LeftSemi" in plan_of(joined)) == filtered

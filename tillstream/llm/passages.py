@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import Batches, flattened, scrambled
 from tillstream.llm.corpus import SPACES, text_bytes
 from tillstream.llm.phrases import Fingerprints, winnowed
-from tillstream.llm.shuffles import repeated_keys, settle, sightings
+from tillstream.llm.shuffles import repeated_keys, settle, sightings, with_texts
 from tillstream.operators.lookup import lookup_join
 
 _STRETCHES = "doc_id long, start int, end int, known boolean, anchor long, sighting byte"
@@ -49,10 +49,8 @@ def repeated_passages(docs: DataFrame, known: DataFrame, words: int, window: int
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    # The candidates are a fixed share of the corpus, so they are never worth a broadcast.
-    with_candidates = texts.join(candidates.hint("merge"), "doc_id")
     emit = partial(_rows, describe=_Passages.contents, words=words, window=window)
-    return repeated_keys(with_candidates, emit, _PASSAGES, "content").drop("content")
+    return repeated_keys(with_texts(candidates, texts), emit, _PASSAGES, "content").drop("content")
 
 
 def _rows(batches: Batches, describe: Callable, words: int, window: int) -> Batches:

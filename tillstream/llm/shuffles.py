@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import Batches, map_batches
+from tillstream.operators import lookup
 from tillstream.operators.lookup import lookup_join
 from tillstream.session import materialize, unless_chosen
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # ``monotonically_increasing_id`` is the partition's number above this many bits of row number.
 _ROW_BITS = 33
+# About what one id takes in a broadcast table.
+_ID_BYTES = 32
 
 # What one batch of rows knows about a key: it came once, or this is its first or a later row.
 _ALONE, _FIRST, _LATER = 0, 1, 2
@@ -74,6 +77,17 @@ def repeated_keys(
     )
 
 
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join settled ``rows``, which may be too wide to broadcast, to ``texts`` by ``doc_id``.
+
+    Where their ids alone fit into a broadcast, the texts without a row stay out of the shuffle.
+    """
+    ids = rows.select("doc_id")
+    if ids.count() * _ID_BYTES <= lookup.BROADCAST_LIMIT:
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return texts.join(rows.hint("merge"), "doc_id")
+
+
 def copies_by(rows: DataFrame, digest: str) -> DataFrame:
     """Each ``doc_id`` that shares its ``digest``, with the smallest such id as ``first_id``.
 

@@ -30,7 +30,7 @@ from tillstream.llm.batches import Batches, counting_up, flattened, map_batches,
 from tillstream.llm.corpus import Corpus, text_bytes
 from tillstream.llm.passages import repeated_passages
 from tillstream.llm.phrases import SHORTEST_WINDOW, Fingerprints, Phrases
-from tillstream.llm.shuffles import copies_by, repeated_keys, settle, sightings
+from tillstream.llm.shuffles import copies_by, repeated_keys, settle, sightings, with_texts
 from tillstream.operators.lookup import lookup_join
 
 _SUFFIXES = "doc_id long, position int, depth int, rank long, sighting byte"
@@ -122,9 +122,7 @@ def repeated_spans(docs: DataFrame, window: int, words: int | None = None) -> Da
         .groupBy("doc_id")
         .agg(F.collect_list(F.array("position", "core")).alias("ties"))
     )
-    # The ties are a fixed share of the corpus, so they are never worth a broadcast.
-    with_ties = texts.join(ties.hint("merge"), "doc_id")
-    ranges = map_batches(with_ties, partial(_flanked_cores, window=window), _RANGES)
+    ranges = map_batches(with_texts(ties, texts), partial(_flanked_cores, window=window), _RANGES)
     windows = settle(_merged(_equal_windows(ranges, window).union(copied)))
     if words is None:
         return windows
