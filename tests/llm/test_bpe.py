@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import random
+from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from tillstream.llm import bpe, queries
 from tillstream.llm.batches import cut, flattened
 from tillstream.llm.pretokens import SPLIT_PATTERN, Splitter
 from tillstream.llm.tables import tokenizer_file
-from tillstream.llm.vocabulary import Vocabulary
+from tillstream.llm.vocabulary import NO_MERGE, Vocabulary
 
 HARD_TEXTS = (
     *ODD_TEXTS,
@@ -49,6 +51,21 @@ def ids_of(row):
     return np.frombuffer(row["ids"], "<u4").tolist()
 
 
+def encoded_in_one_task(vocabulary, *groups):
+    batches = (pa.record_batch({"doc_id": range(len(texts)), "text": texts}) for texts in groups)
+    encoded = bpe._encode_batches(batches, vocabulary, bpe.ID_TYPE)
+    return [ids_of(row) for batch in encoded for row in batch.to_pylist()]
+
+
+def merged_rank_by_rank(word, merges):
+    parts = [bytes([byte]) for byte in word.encode()]
+    while pair := min(set(pairwise(parts)) & set(merges), key=merges.index, default=None):
+        for n in range(len(parts)):
+            if tuple(parts[n : n + 2]) == pair:
+                parts[n : n + 2] = [b"".join(pair)]
+    return parts
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_splitter_cuts_as_the_pattern_does(texts):
@@ -77,6 +94,59 @@ def test_tokenizer_file_gives_the_ids_of_its_library(spark, vocabulary, library_
     assert [ids_of(found[n]) for n in sorted(found)] == list(map(library_ids, HARD_TEXTS))
 
 
+def test_independent_merges_share_a_step(vocabulary, library_ids):
+    texts = [token.decode(errors="ignore") for token in vocabulary.tokens.to_pylist()]
+    replay = bpe._MergeReplay
+
+    with mock.patch.object(replay, "_merge", autospec=True, side_effect=replay._merge) as step:
+        found = encoded_in_one_task(vocabulary, texts)
+
+    assert found == list(map(library_ids, texts))
+    assert 0 < step.call_count < len(vocabulary.merges) / 100
+
+
+def test_words_of_the_last_block_are_not_replayed(monkeypatch, vocabulary, library_ids):
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 1)
+    texts = [" one two", " two three", " three two", "", " one<|endoftext|>"]
+
+    with mock.patch.object(bpe, "_MergeReplay", wraps=bpe._MergeReplay) as replay:
+        found = encoded_in_one_task(vocabulary, *([text] for text in texts))
+
+    assert found == list(map(library_ids, texts))
+    replayed = [call.args[0].to_pylist() for call in replay.call_args_list]
+    assert replayed == [[b" one", b" two"], [b" three"], [], [], [b" one"]]
+
+
+def test_merges_that_compete_for_a_token_keep_their_order(monkeypatch):
+    monkeypatch.setattr("tillstream.llm.vocabulary.Splitter", lambda special: SPLITTER)
+    chance = random.Random(5)
+    for _ in range(50):
+        # So few letters make merges overlap, and give some tokens a second way to be made.
+        tokens, merges = [b"a", b"b", b"c"], []
+        while len(merges) < 30:
+            pair = tuple(chance.choices(tokens, [len(token) ** -2 for token in tokens], k=2))
+            if pair not in merges:
+                merges.append(pair)
+                tokens.append(b"".join(pair))
+        every = dict.fromkeys([bytes([byte]) for byte in range(256)] + tokens)
+        ids = {token: n for n, token in enumerate(every)}
+        words = [b"".join(chance.choices(tokens, k=n % 9)).decode() for n in range(100)]
+
+        found = encoded_in_one_task(Vocabulary(ids, merges), words)
+
+        assert found == [[ids[t] for t in merged_rank_by_rank(word, merges)] for word in words]
+
+
+def test_every_merge_has_its_rank_and_no_other_pair_has_one(vocabulary):
+    ranks = {(left, right): n for n, (left, right, _) in enumerate(vocabulary.merges.tolist())}
+    others = np.random.default_rng(6).integers(-1, 1000, (100_000, 2))
+    pairs = np.concatenate([vocabulary.merges[:, :2], others])
+
+    found = vocabulary.rank_of(*pairs.T).tolist()
+
+    assert found == [ranks.get(tuple(pair), NO_MERGE) for pair in pairs.tolist()]
+
+
 def test_token_that_no_merge_makes_stands_only_for_a_whole_word(spark, tmp_path):
     path, text = rank_file(tmp_path, [b"bc", b"ab", b"abc", b"xyz"]), "xyz.xyzz.abcab"
 

@@ -1,8 +1,9 @@
 """Byte-level BPE by merge replay over many documents at once.
 
 A task reduces a block of the corpus to its distinct words and replays the vocabulary's merges on
-all of them together, in rank order. An inverted index says where each pair of tokens stands, so a
-merge visits only its own positions and their neighbours. Nothing is shuffled.
+all of them together, in rank order. Merges that cannot affect each other are applied at once, as a
+wave. An inverted index says where each pair of tokens stands, so a merge visits only its own
+positions and their neighbours. Nothing is shuffled.
 
 Token ids travel as one binary value per document, in little-endian unsigned 32-bit integers. That
 is what trainers read, and Spark moves it without touching each id.
@@ -36,7 +37,7 @@ ID_TYPE = np.dtype("<u4")
 # Larger blocks repeat fewer words, and take about twelve times their size in memory.
 BLOCK_BYTES = 7 * 2**20
 
-_BETWEEN_WORDS, _MERGED_AWAY = -1, -2
+_BETWEEN_WORDS = -1
 _POSITIONS_AT_ONCE = 2**18
 
 
@@ -73,76 +74,99 @@ def narrowest_id_type(vocabulary: Vocabulary) -> np.dtype:
 
 
 def _encode_batches(batches: Batches, vocabulary: Vocabulary, id_type: np.dtype) -> Batches:
+    encoder = _BlockEncoder(vocabulary)
     for block in gathered(batches, BLOCK_BYTES):
-        data, bounds = flattened(_encode(block["text"], vocabulary))
+        data, bounds = flattened(encoder.encode(block["text"]))
         ids = cut(data.view(ID_TYPE).astype(id_type, copy=False), bounds // ID_TYPE.itemsize)
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
         # A worker that goes on to lighter tasks should not hold on to a block's memory.
         pa.default_memory_pool().release_unused()
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    data, text_bounds = flattened(texts)
-    word_bounds = vocabulary.splitter.word_bounds(data, text_bounds)
-    words = cut(data, word_bounds).dictionary_encode()
-    ids = _encode_words(words.dictionary, vocabulary)
-    return joined(ids.take(words.indices), word_bounds.searchsorted(text_bounds))
+class _BlockEncoder:
+    """Encodes block after block, and replays only the words that the last one did not have."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        own_ids = vocabulary.whole_word_ids.astype(ID_TYPE)
+        ids = cut(own_ids, np.arange(len(own_ids) + 1))
+        self._known = self._whole = pa.record_batch({"word": vocabulary.whole_words, "ids": ids})
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, text_bounds = flattened(texts)
+        word_bounds = self._vocabulary.splitter.word_bounds(data, text_bounds)
+        words = cut(data, word_bounds).dictionary_encode()
+        ids = self._encode_words(words.dictionary)
+        return joined(ids.take(words.indices), word_bounds.searchsorted(text_bounds))
 
-def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    own_ids = vocabulary.whole_word_ids.astype(ID_TYPE)
-    whole = cut(own_ids, np.arange(len(own_ids) + 1))
-    looked_up = whole.take(pc.index_in(words, vocabulary.whole_words))
-    return pc.coalesce(looked_up, _MergeReplay(words, vocabulary).run())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids = self._known["ids"].take(pc.index_in(words, self._known["word"]))
+        replayed = _MergeReplay(words.filter(ids.is_null()), self._vocabulary).run()
+        ids = pc.replace_with_mask(ids, ids.is_null(), replayed)
+        self._known = pa.concat_batches([self._whole, pa.record_batch({"word": words, "ids": ids})])
+        return ids
 
 
 class _MergeReplay:
-    """All words as one linked list of tokens, with an index from each merge to its positions."""
+    """All words as one row of tokens, with an index from each wave of merges to its positions.
+
+    There is a position for each byte. A token stands at its first byte. Its other positions are
+    below ``_BETWEEN_WORDS``, and the last of them has minus its length, which leads back to it.
+    """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, bounds = flattened(words)
         self._vocabulary = vocabulary
         self._token = np.insert(vocabulary.byte_ids[data], bounds, _BETWEEN_WORDS)
-        positions = np.arange(len(self._token), dtype=np.int32)
-        self._before, self._after = positions - 1, positions + 1
+        # An entry has a merge's rank in its upper half, and the pair's position in the lower one.
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        for start in range(0, len(positions), _POSITIONS_AT_ONCE):
-            self._index_pairs_at(positions[:-1][start : start + _POSITIONS_AT_ONCE])
+        pairs = len(self._token) - 1
+        for start in range(0, pairs, _POSITIONS_AT_ONCE):
+            at = np.arange(start, min(start + _POSITIONS_AT_ONCE, pairs))
+            self._index_pairs(at, at + 1)
 
     def run(self) -> pa.Array:
         """Apply every merge that occurs, and return each word's ids."""
         while self._due:
             self._merge(heapq.heappop(self._due))
-        remaining = self._token[self._token != _MERGED_AWAY]
+        remaining = self._token.compress(self._token >= _BETWEEN_WORDS)
         gaps = np.flatnonzero(remaining == _BETWEEN_WORDS)
         return cut(np.delete(remaining, gaps).astype(ID_TYPE), gaps - np.arange(len(gaps)))
 
-    def _merge(self, rank: int) -> None:
-        token, before, after = self._token, self._before, self._after
-        left, right, product = self._vocabulary.merges[rank]
-        at = np.sort(np.concatenate(self._index.pop(rank)))
+    def _merge(self, wave: int) -> None:
+        token, vocabulary = self._token, self._vocabulary
+        entries = np.sort(np.concatenate(self._index.pop(wave)))
+        ranks, at = entries >> 32, entries & 0xFFFFFFFF
+        left, right, product = vocabulary.merges.take(ranks, axis=0).T
+        absorbed = at + vocabulary.left_lengths.take(ranks)
         # Entries are not withdrawn when a neighbouring merge takes one of their tokens.
-        at = at[(token[at] == left) & (token[after[at]] == right)]
-        if left == right:
+        stands = (token.take(at) == left) & (token.take(absorbed) == right)
+        # Neighbours that were made in the same wave have both entered their pair.
+        stands[1:] &= entries[1:] != entries[:-1]
+        chosen = np.flatnonzero(stands)
+        if (overlaps := at[chosen[1:]] == absorbed[chosen[:-1]]).any():
             # In a run of equal tokens, pairs overlap; every other one merges, from the left.
-            at = at[places_in_runs(before[at] != np.roll(at, 1)) % 2 == 0]
-        absorbed = after[at]
-        token[at], token[absorbed] = product, _MERGED_AWAY
-        following = after[absorbed]
-        after[at], before[following] = following, at
-        preceding = before[at]
-        self._index_pairs_at(np.concatenate([at, preceding[token[preceding] != product]]))
-
-    def _index_pairs_at(self, at: np.ndarray) -> None:
-        ranks = self._vocabulary.rank_of(self._token[at], self._token[self._after[at]])
-        entries = np.sort((ranks.astype(np.int64) << 32 | at)[ranks != NO_MERGE])
-        if not len(entries):
+            chosen = chosen[places_in_runs(np.append(True, ~overlaps)) % 2 == 0]
+        at, absorbed = at[chosen], absorbed[chosen]
+        following = absorbed + vocabulary.right_lengths.take(ranks[chosen])
+        token[at] = product[chosen]
+        token[absorbed] = token[following - 1] = (at - following).astype(token.dtype)
+        preceding = at + np.minimum(token.take(at - 1), -1)
+        self._index_pairs(np.concatenate([preceding, at]), np.concatenate([at, following]))
+
+    def _index_pairs(self, at: np.ndarray, following: np.ndarray) -> None:
+        ranks = self._vocabulary.rank_of(self._token.take(at), self._token.take(following))
+        merging = np.flatnonzero(ranks != NO_MERGE)
+        if not len(merging):
             return
-        ranks, at = entries >> 32, entries.astype(np.int32)
-        changes = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
-        for start, end in pairwise([0, *changes.tolist(), len(at)]):
-            rank = int(ranks[start])
-            if rank not in self._index:
-                heapq.heappush(self._due, rank)
-            self._index.setdefault(rank, []).append(at[start:end])
+        ranks = ranks[merging].astype(np.int64)
+        waves = self._vocabulary.waves[ranks]
+        order = waves.argsort(kind="stable")
+        entries, waves = (ranks << 32 | at[merging])[order], waves[order]
+        starts = np.append(0, np.flatnonzero(waves[1:] != waves[:-1]) + 1)
+        spans = pairwise([*starts.tolist(), len(entries)])
+        for wave, (start, end) in zip(waves[starts].tolist(), spans):
+            if wave not in self._index:
+                heapq.heappush(self._due, wave)
+            self._index.setdefault(wave, []).append(entries[start:end])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -15,12 +16,15 @@ from tillstream.llm.pretokens import Splitter
 
 NO_MERGE = -1
 
+_SLOT_BITS = 18
+
 
 class Vocabulary:
     """Tokens, and the merges that build them from single bytes, in the order of their rank.
 
     ``unmerged`` tokens are made by no merge and stand only for a whole word. ``special`` ones are
-    also cut out of the text before it is split.
+    also cut out of the text before it is split. ``waves`` has a number for each merge: applying
+    the merges wave by wave, all of one wave at once, gives the same tokens as going rank by rank.
     """
 
     def __init__(
@@ -36,6 +40,9 @@ class Vocabulary:
         self.byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
         self.merges = np.array(triples, np.int32).reshape(-1, 3)
+        self.left_lengths = np.array([len(left) for left, _ in merges], np.int32)
+        self.right_lengths = np.array([len(right) for _, right in merges], np.int32)
+        self.waves = _waves(triples)
         whole = [*unmerged, *special]
         self.whole_words = pa.array(whole, pa.binary())
         self.whole_word_ids = np.array([ids[word] for word in whole], np.int32)
@@ -45,6 +52,12 @@ class Vocabulary:
         # A last entry that is no pair keeps every search inside the table.
         self._pairs = np.append(np.sort(pairs), np.iinfo(np.int64).max)
         self._ranks = np.append(np.argsort(pairs), NO_MERGE).astype(np.int32)
+        # A hash table spares most searches. Each slot points to its pair of the lowest rank.
+        slots, first, sharing = np.unique(_slots(pairs), return_index=True, return_counts=True)
+        self._row_by_slot = np.full(2**_SLOT_BITS, len(pairs), np.min_scalar_type(len(pairs)))
+        self._row_by_slot[slots] = self._pairs.searchsorted(pairs[first])
+        self._is_shared = np.zeros(len(self._pairs), bool)
+        self._is_shared[self._row_by_slot[slots]] = sharing > 1
 
     @classmethod
     def from_rank_file(cls, path: str | Path) -> Vocabulary:
@@ -77,14 +90,43 @@ class Vocabulary:
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, or ``NO_MERGE``."""
         pairs = _pair_keys(left, right)
-        slots = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[slots] == pairs, self._ranks[slots], NO_MERGE)
+        rows = self._row_by_slot.take(_slots(pairs)).astype(np.intp)
+        found = self._pairs.take(rows) == pairs
+        unsure = np.flatnonzero(self._is_shared.take(rows) & ~found)
+        rows[unsure] = self._pairs.searchsorted(pairs[unsure])
+        found[unsure] = self._pairs[rows[unsure]] == pairs[unsure]
+        return np.where(found, self._ranks.take(rows), NO_MERGE)
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Fibonacci hashing: the top bits of the product with 2**64 over the golden ratio."""
+    products = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (products >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+def _waves(merges: Sequence[tuple[int, int, int]]) -> np.ndarray:
+    """The earliest wave for each merge.
+
+    A merge waits only for those of lower rank that make one of its tokens or can take one away:
+    ``x a`` and ``b y`` compete with ``a b``. Its order among all others makes no difference.
+    """
+    made, as_left, as_right = Counter(), Counter(), Counter()
+    waves, barrier, last = [], 0, 0
+    for left, right, product in merges:
+        wave = 1 + max(barrier, made[left], made[right], as_right[left], as_left[right])
+        if product in made:
+            # A second way to make a token can bring earlier merges back, so it keeps its place.
+            wave = barrier = last + 1
+        made[product], last = wave, max(last, wave)
+        as_left[left], as_right[right] = max(as_left[left], wave), max(as_right[right], wave)
+        waves.append(wave)
+    return np.array(waves, np.min_scalar_type(last))
+
+
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, bytes] | None:
     """The two parts from which merging by lowest rank makes ``token``; None if it never does."""
     parts = [token[n : n + 1] for n in range(len(token))]
